@@ -64,7 +64,9 @@ def name_clusters(names: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) + 1 AS cluster_size"))
         .join(keys.toDF("root", "cluster_key"), "root")
     )
-    members = keys.join(roots, "node", "left").selectExpr("name_key", "coalesce(root, node) AS root")
+    members = keys.join(roots, "node", "left").selectExpr(
+        "name_key", "coalesce(root, node) AS root"
+    )
     return lookup(members, clusters, ["root"]).selectExpr(
         "name_key",
         "coalesce(cluster_key, name_key) AS cluster_key",
@@ -75,9 +77,15 @@ def name_clusters(names: DataFrame) -> DataFrame:
 def deaths_by_score_band(days: DataFrame, happiness: DataFrame) -> DataFrame:
     """Death rates of the panel's countries by whole point of one year's harmonized scores."""
     described = days.where("location IS NOT NULL AND total_deaths IS NOT NULL AND population > 0")
-    latest = keep_last(described, ["iso_code"], ["date"]).withColumn("name_key", name_key("location"))
-    scored = happiness.where(IS_USABLE).select(name_key("country").alias("name_key"), ROW_ID, "score")
-    bands = keep_first(scored, ["name_key"], [ROW_ID]).selectExpr("name_key", "floor(score) AS score_band")
+    latest = keep_last(described, ["iso_code"], ["date"]).withColumn(
+        "name_key", name_key("location")
+    )
+    scored = happiness.where(IS_USABLE).select(
+        name_key("country").alias("name_key"), ROW_ID, "score"
+    )
+    bands = keep_first(scored, ["name_key"], [ROW_ID]).selectExpr(
+        "name_key", "floor(score) AS score_band"
+    )
     rate = per_million("total_deaths", "population")
     countries = checkpoint(
         lookup(latest, bands, ["name_key"]).select(

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.countries import identity
 from starloom.epidemic.panel import panel
-from starloom.happiness.jobs import read_years
-from starloom.happiness.scores import harmonized
+from starloom.happiness.scores import harmonized, read_years
 from starloom.sources.tables import read_table
 
 

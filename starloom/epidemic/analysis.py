@@ -24,7 +24,10 @@ def latest_ranking(days: DataFrame) -> DataFrame:
     }
     latest = days.groupBy("iso_code").agg(
         F.expr("max(date) AS last_date"),
-        *(F.expr(f"max_by({c}, date) FILTER (WHERE {known}) AS {c}") for c, known in usable.items()),
+        *(
+            F.expr(f"max_by({c}, date) FILTER (WHERE {known}) AS {c}")
+            for c, known in usable.items()
+        ),
     )
     rates = {f"{name}_per_million": per_million(f"total_{name}", "population") for name in MEASURES}
     rates["case_fatality_rate"] = percentage("total_deaths", "total_cases")

@@ -40,13 +40,17 @@ def epidemic_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_date(typed(_reports(spark, data_dir)).where(HAS_KEY))
 
 
-def epidemic_country_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def epidemic_country_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the country dimension with dated versions of each name and population."""
     history = star.country_history(panel(_reports(spark, data_dir)))
     return write_table(history, f"{output_folder(spark, out_dir)}/dim_country_history").read(spark)
 
 
-def csv_export_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_export_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export the typed daily cases with their free-text notes as headed CSV."""
     exported = typed(_reports(spark, data_dir)).select(
         ROW_ID, "iso_code", "location", "date", "new_cases", "notes", "received_at"
@@ -54,7 +58,9 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_table(exported, f"{output_folder(spark, out_dir)}/daily_cases", "csv").read(spark)
 
 
-def epidemic_revision_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def epidemic_revision_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the panel, merge `epidemic_revisions` into it and refresh its averages."""
     folder = output_folder(spark, out_dir)
     stored = revisions.store_panel(_reports(spark, data_dir), f"{folder}/panel")
@@ -93,7 +99,9 @@ def epidemic_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.case_forecast(panel(_reports(spark, data_dir)))
 
 
-def epidemic_curve_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def epidemic_curve_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Group the countries whose epidemics had the same shape."""
     return models.curve_clusters(panel(_reports(spark, data_dir)), output_folder(spark, out_dir))
 

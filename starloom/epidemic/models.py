@@ -55,9 +55,15 @@ def curve_clusters(days: DataFrame, folder: str, clusters: int = 4) -> DataFrame
     curves = (
         lookup(weekly, axes, ["week_start"])
         .groupBy("iso_code")
-        .agg(F.expr("sum(cases) AS cases"), F.expr("sort_array(collect_list((axis, cases))) AS weeks"))
+        .agg(
+            F.expr("sum(cases) AS cases"),
+            F.expr("sort_array(collect_list((axis, cases))) AS weeks"),
+        )
         .selectExpr(
-            "iso_code", "cases", "weeks.axis AS axes", "transform(weeks, w -> w.cases / cases) AS values"
+            "iso_code",
+            "cases",
+            "weeks.axis AS axes",
+            "transform(weeks, week -> week.cases / cases) AS values",
         )
     )
     grouping = k_means(curves, clusters)

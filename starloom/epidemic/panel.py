@@ -37,16 +37,15 @@ def typed(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: readers.get(name, cells.present)(name) for name in text})
 
 
-def first_reports(reports: DataFrame) -> DataFrame:
-    """Of typed reports with a country and a day, the first for each, kept whole."""
+def first_reports(reports: DataFrame, count_as: str | None = None) -> DataFrame:
+    """Of typed reports, the first for each country and day, kept whole."""
     kept = [name for name in (ROW_ID, "continent", "location") if name in reports.columns]
-    keyed = evaluated_once(reports, "date").where(HAS_KEY)
-    return keep_first(keyed.select(*KEY, *kept, *COUNTS, "population"), KEY, [ROW_ID])
+    return keep_first(reports.select(*KEY, *kept, *COUNTS, "population"), KEY, [ROW_ID], count_as)
 
 
 def panel(raw: DataFrame) -> DataFrame:
-    """Raw reports reduced to one typed row per country and day."""
-    return first_reports(typed(raw))
+    """Raw reports reduced to one typed row per known country and valid day."""
+    return first_reports(evaluated_once(typed(raw), "date").where(HAS_KEY))
 
 
 def profile(raw: DataFrame) -> DataFrame:
@@ -68,4 +67,6 @@ def with_averages(days: DataFrame) -> DataFrame:
 def with_rates(days: DataFrame) -> DataFrame:
     """Add each count per million people, and total deaths as a percentage of total cases."""
     rates = {f"{name}_per_million": per_million(name, "population") for name in COUNTS}
-    return days.withColumns({**rates, "case_fatality_rate": percentage("total_deaths", "total_cases")})
+    return days.withColumns(
+        {**rates, "case_fatality_rate": percentage("total_deaths", "total_cases")}
+    )

@@ -62,7 +62,9 @@ class VersionedPanel:
         if periods["rewritten"]:
             stored = self._table.read({*periods["rewritten"], *periods["context"]}).drop(*AVERAGES)
             winners = keep_last(stored.unionByName(days.drop(*reach)), KEY, VERSION)
-            refreshed = panel.with_averages(winners).where(self._table.within(periods["rewritten"]))
+            refreshed = panel.with_averages(winners).where(
+                F.col("period").isin(periods["rewritten"])
+            )
             self._table.replace_partitions(refreshed)
 
 
@@ -86,7 +88,9 @@ def apply_revisions(stored: VersionedPanel, revisions: DataFrame, set_aside_path
         "CASE WHEN NOT coalesce(change_type IN ('upsert', 'delete'), false) THEN 'other_type' "
         f"WHEN NOT ({HAS_KEY}) THEN 'bad_key' END"
     )
-    judged = panel.typed(revisions.withColumn("received", F.struct("*"))).withColumn("problem", problem)
+    judged = panel.typed(
+        revisions.withColumn("received", F.struct("*"))
+    ).withColumn("problem", problem)
     refused = judged.where("problem IS NOT NULL").select("received.*", "problem").distinct()
     set_aside = PartitionedTable(revisions.sparkSession, set_aside_path, refused.schema, "problem")
     set_aside.insert_new(refused, ["revision_id"])

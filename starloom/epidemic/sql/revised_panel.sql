@@ -1,5 +1,6 @@
 WITH revisions AS (
-    SELECT @present(iso_code) AS iso_code, @date(date) AS date, revision_id, revised_at, change_type,
+    SELECT @present(iso_code) AS iso_code, @date(date) AS date,
+        revision_id, revised_at, change_type,
         @number(total_cases) AS total_cases, @number(new_cases) AS new_cases,
         @number(total_deaths) AS total_deaths, @number(new_deaths) AS new_deaths
     FROM epidemic_revisions

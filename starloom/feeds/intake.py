@@ -6,21 +6,22 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.epidemic import panel
 from starloom.feeds.rules import missing_epidemic_columns, with_verdict
 from starloom.functions import cells
 from starloom.happiness.scores import YEARS
-from starloom.operators.joins import lookup
-from starloom.operators.numbering import id_bands, running_total
+from starloom.operators.gates import exactly
 from starloom.plans.stages import StageResult
 from starloom.sources import filesystem
 from starloom.sources.bodies import named_cells
+from starloom.sources.remote import DEFAULT_TIMEOUT_SECONDS
 from starloom.sources.stored import write_split
-from starloom.sources.tables import ROW_ID
 
 log = logging.getLogger(__name__)
 
-DEFAULT_TIMEOUT_SECONDS = 120
+# The feeds whose sources get less time to answer, or a pause between attempts.
 TIMEOUT_SECONDS = {"happiness": 30}
+PAUSE_SECONDS = {"trips": 5}
 
 
 def with_timeouts(files: DataFrame, timeouts: dict[str, float] = TIMEOUT_SECONDS) -> DataFrame:
@@ -39,7 +40,9 @@ def land(files: DataFrame, feed: str, folder: str, partition_by: Sequence[str] =
     """
     judged = with_verdict(files.where(F.col("feed") == feed))
     judged = judged.withColumn("body", F.expr("if(accepted, body, NULL)"))
-    landed, rejected = write_split(judged, F.col("accepted"), f"{folder}/{feed}_files", partition_by)
+    landed, rejected = write_split(
+        judged, F.col("accepted"), f"{folder}/{feed}_files", partition_by
+    )
     if rejected.rows:
         log.warning("%d %s files failed; they are listed in %s", rejected.rows, feed, rejected.path)
     report = {"landing_path": landed.path, "landed": landed.rows, "rejected": rejected.rows}
@@ -64,22 +67,10 @@ def land_by_year(files: DataFrame, folder: str, years: Collection[int] = YEARS)
     return StageResult(landing.tables, {**landing.report, "years": paths})
 
 
-def ordered_records(landed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The named cells of landed files, with a row id that runs by `file_id`, then by record.
-
-    Only the files' record counts are totalled; the records themselves are not shuffled.
-    """
-    sizes = landed.select("file_id", "records")
-    starts = running_total(sizes, "file_id", "records", id_bands("file_id"))
-    placed = lookup(landed.select("file_id", "body"), starts.select("file_id", "weight_before"), ["file_id"])
-    rows = named_cells(placed, names).selectExpr(f"weight_before + record_no AS {ROW_ID}", "*")
-    return rows.drop("weight_before", "record_no")
-
-
 def epidemic_file_profiles(landed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per epidemic file: its missing columns or, if it passed, its rows, countries and dates."""
     profiles = (
-        named_cells(landed.select("file_id", "body"), ["iso_code", "date"], keep_empty_files=True)
+        named_cells(landed.select("file_id", "body"), exactly(panel.KEY), keep_empty_files=True)
         .withColumn("date", cells.date("date"))
         .groupBy("file_id", F.expr("true AS passed"), F.expr("'' AS missing_columns"))
         .agg(

@@ -6,15 +6,14 @@ Those that write do so below `out_dir`, or below a new folder in the shared one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.feeds import intake, profiling, rules
+from starloom.feeds import etl, intake, profiling, rules
 from starloom.functions import csv_text
+from starloom.operators.gates import exactly
 from starloom.sources import remote
 from starloom.sources.bodies import named_cells
 from starloom.sources.tables import read_table
-from starloom.trips import etl
-from starloom.trips.cleaning import CORE_COLUMNS, clean
-from starloom.trips.transform import transform
-from starloom.workspace import checkpoint, output_folder
+from starloom.trips.cleaning import CORE_COLUMNS
+from starloom.workspace import output_folder
 
 
 def remote_csv_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,28 +37,44 @@ def remote_csv_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def trips_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the trip files that have enough records, and return their records' core cells."""
     landing = intake.land(_files(spark, data_dir), "trips", output_folder(spark, out_dir))
-    return named_cells(landing.tables["landed"].read(spark).select("file_id", "body"), CORE_COLUMNS)
+    landed = landing.tables["landed"].read(spark).select("file_id", "body")
+    return named_cells(landed, exactly(CORE_COLUMNS))
 
 
 def trip_files_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build one trip star from all passing trip files, in file and record order."""
-    folder = output_folder(spark, out_dir)
-    landed = intake.land(_files(spark, data_dir), "trips", folder).tables["landed"]
-    raw = intake.ordered_records(landed.read(spark), CORE_COLUMNS)
-    loaded = etl.load_stage(checkpoint(transform(clean(raw))), folder, carried=("file_id",))
+    loaded = etl.trip_star(_files(spark, data_dir), output_folder(spark, out_dir))
     return loaded.tables["fact_trips"].read(spark)
 
 
+def epidemic_files_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build one epidemic star from all passing epidemic files, and return its fact table."""
+    loaded = etl.epidemic_star(_files(spark, data_dir), output_folder(spark, out_dir))
+    return loaded.tables["fact_epidemic"].read(spark)
+
+
+def happiness_files_etl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build one happiness star from all passing happiness files, and return its fact table."""
+    loaded = etl.happiness_star(_files(spark, data_dir), output_folder(spark, out_dir))
+    return loaded.tables["fact_happiness"].read(spark)
+
+
 def epidemic_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the epidemic files that have every required column, and profile each file."""
     tables = intake.land(_files(spark, data_dir), "epidemic", output_folder(spark, out_dir)).tables
-    return intake.epidemic_file_profiles(tables["landed"].read(spark), tables["rejected"].read(spark))
+    return intake.epidemic_file_profiles(
+        tables["landed"].read(spark), tables["rejected"].read(spark)
+    )
 
 
 def happiness_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land by year the happiness files that have enough rows, and report each file's header."""
     tables = intake.land_by_year(_files(spark, data_dir), output_folder(spark, out_dir)).tables
-    return intake.happiness_file_headers(tables["landed"].read(spark), tables["rejected"].read(spark))
+    return intake.happiness_file_headers(
+        tables["landed"].read(spark), tables["rejected"].read(spark)
+    )
 
 
 def file_row_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,12 @@ def row_gate(files: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     minimum = f"if(feed IN ({literals(SIZE_GATED_FEEDS)}), {min_rows}L, NULL)"
     return (
         files.select("file_id", "feed", csv_text.record_count("body").alias("observed"))
-        .selectExpr("*", f"stack(2, 'non_empty', 1L, 'min_rows', {minimum}) AS (check_name, expected)")
-        .where("expected IS NOT NULL")
         .selectExpr(
-            "file_id", "check_name", "feed", "observed", "expected", "observed >= expected AS passed"
+            "*", f"stack(2, 'non_empty', 1L, 'min_rows', {minimum}) AS (check_name, expected)"
         )
+        .where("expected IS NOT NULL")
+        .select("file_id", "check_name", "feed", "observed", "expected")
+        .withColumn("passed", F.expr("observed >= expected"))
     )
 
 

@@ -20,7 +20,7 @@ WHITE_SPACE = " \t\r\n"
 _MISSING = literals(MISSING_TOKENS)
 _PADDING = r"[ \t\r\n]*+"
 _INTEGER = r"[+-]?\d++"
-_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_FOREIGN_TO_NUMBERS = literal(r"[^-+.0-9eE \t\r\n]")
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DATE + r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
 
@@ -44,7 +44,8 @@ def number(name: str) -> Column:
     """The cell as a finite double, such as `.8`, `+9.5` or `1.25e1`."""
     value = f"try_cast({_text(name)} AS double)"
     return F.expr(
-        f"CASE WHEN {_matches(name, _NUMBER)} AND abs({value}) < double('inf') THEN {value} END"
+        f"CASE WHEN {_text(name)} NOT RLIKE {_FOREIGN_TO_NUMBERS} "
+        f"AND abs({value}) < double('inf') THEN {value} END"
     )
 
 
@@ -52,8 +53,8 @@ def whole_number(name: str) -> Column:
     """The cell as a bigint, if it is a number without a fraction: `2.0` is 2."""
     value = f"try_cast({_text(name)} AS double)"
     return F.expr(
-        f"CASE WHEN {_matches(name, _NUMBER)} AND {value} % 1 = 0 AND {value} < pow(2, 63) "
-        f"THEN try_cast({value} AS bigint) END"
+        f"CASE WHEN {_text(name)} NOT RLIKE {_FOREIGN_TO_NUMBERS} "
+        f"AND {value} % 1 = 0 AND {value} < pow(2, 63) THEN try_cast({value} AS bigint) END"
     )
 
 

@@ -40,7 +40,12 @@ def rank_change(scores: DataFrame, earlier: int = YEARS[0], later: int = YEARS[1
     columns = {f"{c}_{year}": (c, year) for c, year in product(("score", "rank"), (earlier, later))}
     return (
         ranked.groupBy("country")
-        .agg(*(F.expr(f"max(if(year = {y}, {c}, NULL)) AS {name}") for name, (c, y) in columns.items()))
+        .agg(
+            *(
+                F.expr(f"max(if(year = {y}, {c}, NULL)) AS {name}")
+                for name, (c, y) in columns.items()
+            )
+        )
         .selectExpr(
             "country",
             f"CASE WHEN score_{earlier} IS NULL THEN 'entered' "

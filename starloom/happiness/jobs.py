@@ -6,17 +6,11 @@ Those that write do so below `out_dir`, or below a new folder in the shared one.
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.happiness import analysis, etl
-from starloom.happiness.scores import YEARS, scores
+from starloom.happiness.scores import read_years, scores
 from starloom.operators.joins import lookup
-from starloom.sources.tables import read_table
 from starloom.workspace import checkpoint, output_folder
 
 
-def read_years(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
-    """The raw table of each year."""
-    return {year: read_table(spark, data_dir, f"happiness_raw_{year}") for year in YEARS}
-
-
 def happiness_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest, clean, transform and load the years, and return the facts with their members."""
     results = etl.run(spark, lambda: read_years(spark, data_dir), output_folder(spark, out_dir))

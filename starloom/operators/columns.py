@@ -13,7 +13,7 @@ from starloom.functions.sql_text import identifier
 
 
 def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
-    """Make later filters reuse the named columns instead of computing them again.
+    """Make later filters reuse the named columns, which move to the end, instead of redoing them.
 
     Catalyst pushes a filter below a projection by copying the column's expression into it, so a
     range check on a parsed cell would parse it three times. It cannot push a filter below the
@@ -21,11 +21,8 @@ def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
     """
     if not names:
         return rows
-    others = [identifier(name) for name in rows.columns if name not in names]
     fenced = ", ".join(map(identifier, names))
-    return rows.selectExpr(*others, f"inline(array(struct({fenced})))").selectExpr(
-        *map(identifier, rows.columns)
-    )
+    return rows.selectExpr(f"* EXCEPT ({fenced})", f"inline(array(struct({fenced})))")
 
 
 def applicable_renames(columns: Iterable[str], renames: Mapping[str, str]) -> dict[str, str]:

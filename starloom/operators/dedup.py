@@ -5,23 +5,30 @@ Both operators are aggregations, so each task reduces its copies of a key before
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import identifier
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's lowest row by `order`, whole. Rows that tie must be copies."""
-    return _keep("min_by", rows, keys, order)
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """Keep each key's lowest row by `order`, whole. Rows that tie must be copies.
+
+    With `count_as`, a column of that name says how many rows had the key.
+    """
+    counts = [F.count("*").alias(count_as)] if count_as else []
+    return rows.groupBy(*keys).agg(*_picks("min_by", rows, keys, order), *counts)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's highest row by `order`, whole. Rows that tie must be copies."""
-    return _keep("max_by", rows, keys, order)
+    return rows.groupBy(*keys).agg(*_picks("max_by", rows, keys, order))
 
 
-def _keep(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _picks(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
+    """One aggregate per column rather than one struct, so that unused columns are still pruned."""
     rank = ", ".join(map(identifier, order))
     others = [identifier(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.expr(f"{pick}({c}, ({rank})) AS {c}") for c in others))
+    return [F.expr(f"{pick}({name}, ({rank})) AS {name}") for name in others]

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import identifier
+from starloom.sizing import broadcast_bytes
 from starloom.workspace import checkpoint_with
 
-BROADCAST_LIMIT_SETTING = "spark.starloom.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
 # Once this many of the most frequent keys are salted, no other key holds over 0.1% of the rows.
 SALTED_KEYS = 1000
 
@@ -27,7 +25,7 @@ def join_null_safe(
 class LookupTable:
     """The smaller side of a join, computed once and measured, for use in one or more joins.
 
-    It is broadcast if its measured size is within `spark.starloom.broadcastLimitBytes`, so that
+    It is broadcast if its measured size is within `spark.starloom.broadcastBytes`, so that
     the large side is not shuffled. A larger one is joined by shuffle with the hot keys salted.
     """
 
@@ -35,8 +33,7 @@ class LookupTable:
         row_bytes = f"octet_length(string(struct(*))) + {8 * (len(table.columns) + 2)}"
         self.table, size = checkpoint_with(table, bytes=f"coalesce(sum({row_bytes}), 0)")
         self.keys = list(keys)
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.fits_broadcast = size["bytes"] <= int(limit)
+        self.fits_broadcast = size["bytes"] <= broadcast_bytes(table)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` to the table; `how` is `left`, `inner`, `left_semi` or `left_anti`."""

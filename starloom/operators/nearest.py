@@ -24,13 +24,17 @@ class NearestSites:
         self._area, self._side = area, _SPLIT**levels
         candidates = (
             sites.where("abs(latitude) < double('inf') AND abs(longitude) < double('inf')")
-            .groupBy(area.miles_east("longitude").alias("x"), area.miles_north("latitude").alias("y"))
+            .groupBy(
+                area.miles_east("longitude").alias("x"), area.miles_north("latitude").alias("y")
+            )
             .agg(F.expr("min(site) AS site"))
             .withColumns({"_across": F.lit(0), "_up": F.lit(0)})
         )
         for level in range(1, levels + 1):
             candidates = self._refined(candidates, _SPLIT**level)
-        lists = candidates.groupBy("_across", "_up").agg(F.expr("collect_list((site, x, y)) AS _near"))
+        lists = candidates.groupBy("_across", "_up").agg(
+            F.expr("collect_list((site, x, y)) AS _near")
+        )
         self._cells = LookupTable(lists, ["_across", "_up"])
 
     def locate(
@@ -56,10 +60,14 @@ class NearestSites:
         tied = f"filter(_near, s -> s.miles <= _least + {TIE_MILES}D)"
         return (
             self._cells.join(placed)
-            .withColumn("_near", F.expr(f"transform(_near, s -> (s.site AS site, {distance} AS miles))"))
+            .withColumn(
+                "_near", F.expr(f"transform(_near, s -> (s.site AS site, {distance} AS miles))")
+            )
             .withColumn("_least", F.expr("array_min(_near.miles)"))
             .withColumn("_best", F.expr(f"if(_least IS NULL, NULL, array_min({tied}))"))
-            .select(*points.columns, F.col("_best.site").alias(site), F.col("_best.miles").alias(miles))
+            .select(
+                *points.columns, F.col("_best.site").alias(site), F.col("_best.miles").alias(miles)
+            )
         )
 
     def _refined(self, candidates: DataFrame, side: int) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Running totals and gapless ids that never send a table, or one of its groups, through one task."""
+"""Running totals and gapless ids that never send a large table or group through one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import identifier
+from starloom.sizing import task_rows
 from starloom.workspace import checkpoint_with
 
 # `monotonically_increasing_id` keeps the partition above these bits and the position within them.
@@ -34,26 +35,32 @@ def running_total(
     table, are totalled in the same way and joined back as offsets.
     """
     if not bands:
-        return rows.withColumns(
-            {
-                "weight_before": _sum_before(weight, by, order),
-                "weight_total": F.sum(weight).over(Window.partitionBy(*by)),
-            }
+        total = f"sum({identifier(weight)}) OVER ({_partition_clause(by)})"
+        return rows.selectExpr(
+            "*", f"{_sum_before(weight, by, order)} AS weight_before", f"{total} AS weight_total"
         )
-    # A struct is never null, so null groups join, and the join reuses the window's partitioning.
+    # This key is never null, so null groups join, and the join reuses the window's partitioning.
     band = f"_band_{len(bands)}"
-    rows = rows.withColumn(band, F.struct(*by, bands[0]))
+    rows = rows.withColumn(band, F.struct(*by, bands[0]) if by else F.coalesce(bands[0], F.lit(0)))
     sums = rows.groupBy(band).agg(F.min(order).alias(order), F.sum(weight).alias(weight))
     sums = sums.selectExpr("*", *(f"{band}.{identifier(name)}" for name in by))
     offsets = running_total(sums, order, weight, bands[1:], by)
     return (
-        rows.withColumn("_within", _sum_before(weight, [band], order))
-        .join(offsets.select(band, "weight_before", "weight_total"), band)
-        .withColumn("weight_before", F.expr("weight_before + _within"))
-        .drop(band, "_within")
+        rows.selectExpr("*", f"{_sum_before(weight, [band], order)} AS _within")
+        .join(offsets.selectExpr(band, "weight_before AS _offset", "weight_total"), band)
+        .selectExpr(f"* EXCEPT ({band}, _offset, _within)", "_offset + _within AS weight_before")
     )
 
 
+def running_total_of_summary(
+    summary: DataFrame, order: str, weight: str, bands: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """`running_total` of an aggregate, which is computed once and banded only if it is large."""
+    summary, size = checkpoint_with(summary, rows="count(*)")
+    needed = bands if size["rows"] > task_rows(summary) else []
+    return running_total(summary, order, weight, needed, by)
+
+
 def number_by_id(rows: DataFrame, key: str, name: str, after: int = 0) -> DataFrame:
     """Number rows `after + 1`, `after + 2`, ... by a unique bigint key, in one shuffle of them."""
     placed = running_total(rows.withColumn("_one", F.lit(1)), key, "_one", id_bands(key))
@@ -73,7 +80,9 @@ def number_sorted(rows: DataFrame, order: Sequence[str], name: str, after: int =
     )
     placed, seen = checkpoint_with(placed, last_part="coalesce(max(_part), 0)")
     sizes = dict(placed.groupBy("_part").count().collect()) if seen["last_part"] else {}
-    firsts = accumulate((sizes.get(part, 0) for part in range(seen["last_part"])), initial=after + 1)
+    firsts = accumulate(
+        (sizes.get(part, 0) for part in range(seen["last_part"])), initial=after + 1
+    )
     first_number = f"array({', '.join(f'{first}L' for first in firsts)})[_part]"
     return placed.selectExpr(
         f"{first_number} + _position AS {identifier(name)}", *map(identifier, rows.columns)
@@ -85,6 +94,12 @@ def position_in_partition() -> Column:
     return F.expr(f"monotonically_increasing_id() & {(1 << _POSITION_BITS) - 1}")
 
 
-def _sum_before(weight: str, by: Sequence[str], order: str) -> Column:
-    earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+def _sum_before(weight: str, by: Sequence[str], order: str) -> str:
+    return (
+        f"coalesce(sum({identifier(weight)}) OVER ({_partition_clause(by)} "
+        f"ORDER BY {identifier(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    )
+
+
+def _partition_clause(by: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(map(identifier, by))}" if by else ""

@@ -1,77 +1,67 @@
 """Ordinary least squares for many groups at once, from one aggregation over the rows."""
 
-import sys
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import identifier
 
-# Executors get this module's task function by value, so they need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_FIT = "intercept double, slopes array<double>, r_squared double"
-# Spread below this share of a variable's size, or of the strongest direction, is rounding noise.
+# Spread below this share of a variable's mean, or of its spread before elimination, is rounding.
 _NOISE = 1e-12
 
+# Gauss-Jordan elimination of the covariance matrix, whose last row and column are the target's.
+# It leaves the slopes in the last column and the unexplained variance in the corner. A feature
+# that is constant, or follows from earlier ones, gets the slope 0, which changes no prediction.
+_ELIMINATION = f"""
+    aggregate(sequence(0, size(means) - 2), covariances, (matrix, p) ->
+        transform(matrix, (row, r) -> CASE
+            WHEN NOT varies[p] OR matrix[p][p] <= {_NOISE}D * covariances[p][p]
+                THEN if(r = p, transform(row, cell -> 0D), row)
+            WHEN r = p THEN transform(row, cell -> cell / matrix[p][p])
+            ELSE zip_with(row, matrix[p], (cell, above) -> cell - row[p] * above / matrix[p][p])
+        END))"""
+
 
 def fit_least_squares(
     rows: DataFrame, by: Sequence[str], target: str, features: Sequence[str]
 ) -> DataFrame:
     """Per group: `observations`, `intercept`, `slopes` and `r_squared`, over its complete rows.
 
-    Spark reduces each group to its means and covariances, so a task only solves a tiny system.
-    Constant or collinear features do no harm. `r_squared` is null if the target is constant.
+    Each group is reduced to its means and covariances, a single row that is then solved in SQL.
+    `r_squared` is null if the target is constant.
     """
-    variables = [identifier(name) for name in (*features, target)]
-    means = ", ".join(f"avg({name})" for name in variables)
-    pairs = combinations_with_replacement(variables, 2)
-    covariances = ", ".join(f"covar_pop({first}, {second})" for first, second in pairs)
-    moments = (
+    variables, last = [identifier(name) for name in (*features, target)], len(features)
+
+    def covariances_with(first: str) -> str:
+        pairs = (sorted((first, second)) for second in variables)
+        return f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})"
+
+    varies = f"sqrt(covariances[v][v]) > {_NOISE}D * abs(mean)"
+    explained = "aggregate(transform(slopes, (slope, v) -> slope * means[v]), 0D, (a, b) -> a + b)"
+    unexplained = f"solved[{last}][{last}] / covariances[{last}][{last}]"
+    return (
         rows.dropna(subset=[*features, target])
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS observations"),
-            F.expr(f"array({means}) AS means"),
-            F.expr(f"array({covariances}) AS covariances"),
+            F.expr(f"array({', '.join(f'avg({name})' for name in variables)}) AS means"),
+            F.expr(f"array({', '.join(map(covariances_with, variables))}) AS covariances"),
+        )
+        .selectExpr("*", f"transform(means, (mean, v) -> {varies}) AS varies")
+        .selectExpr("*", f"{_ELIMINATION} AS solved")
+        .selectExpr("*", f"transform(slice(solved, 1, {last}), row -> row[{last}]) AS slopes")
+        .selectExpr(
+            *by,
+            "observations",
+            f"means[{last}] - {explained} AS intercept",
+            "slopes",
+            f"if(varies[{last}], 1 - {unexplained}, NULL) AS r_squared",
         )
-        .where("observations > 0")
     )
-    fitted = moments.withColumn("fit", F.arrow_udf(_solve, _FIT)("means", "covariances"))
-    return fitted.select(*by, "observations", "fit.*")
 
 
 def fitted_value(features: Sequence[str]) -> Column:
     """The prediction for rows joined to their fit; null without a fit or with a null feature."""
     terms = (f"slopes[{place}] * {identifier(name)}" for place, name in enumerate(features))
     return F.expr(" + ".join(["intercept", *terms]))
-
-
-def _solve(means: pa.Array, covariances: pa.Array) -> pa.Array:
-    fits = map(_solve_one, means.to_numpy(False), covariances.to_numpy(False))
-    fields = {"intercept": pa.float64(), "slopes": pa.list_(pa.float64()), "r_squared": pa.float64()}
-    return pa.array(list(fits), pa.struct(fields))
-
-
-def _solve_one(means: np.ndarray, upper_triangle: np.ndarray) -> dict | None:
-    if not (np.isfinite(means).all() and np.isfinite(upper_triangle).all()):
-        return None
-    covariance = np.zeros((len(means), len(means)))
-    covariance[np.triu_indices(len(means))] = upper_triangle
-    covariance += np.triu(covariance, 1).T
-    spread = np.sqrt(np.abs(np.diag(covariance)))
-    varies = spread > _NOISE * np.abs(means)
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=varies)
-    correlation = covariance * np.outer(scale, scale)
-    weights = np.linalg.lstsq(correlation[:-1, :-1], correlation[:-1, -1], rcond=_NOISE)[0]
-    slopes = weights * scale[:-1] * spread[-1]
-    return {
-        "intercept": means[-1] - slopes @ means[:-1],
-        "slopes": slopes,
-        "r_squared": weights @ correlation[:-1, -1] if varies[-1] else None,
-    }

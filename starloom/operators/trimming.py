@@ -15,25 +15,25 @@ from starloom.operators.order_statistics import (
     exact_quantiles,
     outlier_side,
 )
+from starloom.sizing import task_rows
 from starloom.workspace import checkpoint_with
 
 # Executors get this module's task function by value, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-VALUES_PER_TASK = 2_000_000
 
-
-def trim_until_stable(
-    rows: DataFrame, group: str, value: str, values_per_task: int = VALUES_PER_TASK
-) -> DataFrame:
+def trim_until_stable(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Each group's distinct `value`s with their `ties` and the pass they were `removed_in`.
 
     `removed_in` counts from 1 and is null for the values that stay. The rows are scanned once, to
-    count equal values. A group with at most `values_per_task` distinct values is then trimmed in
+    count equal values. A group whose distinct values are few enough for one task is then trimmed in
     memory; a larger one is trimmed pass by pass across the cluster, with the same result.
     """
-    counts = rows.where(F.isnotnull(value)).groupBy(group, F.col(value).cast("double").alias("value"))
+    counts = rows.where(F.isnotnull(value)).groupBy(
+        group, F.col(value).cast("double").alias("value")
+    )
     counts, size = checkpoint_with(counts.agg(F.expr("count(*) AS ties")), values="count(*)")
+    values_per_task = task_rows(counts)
     if size["values"] <= values_per_task:
         return _trim_small_groups(counts, group)
     sizes = counts.groupBy(group).count()

@@ -51,7 +51,9 @@ class RunOptions:
 
 
 def run_stages(
-    spark: SparkSession, stages: Mapping[str, Stage], folder: str, options: RunOptions = RunOptions()
+    spark: SparkSession, stages: Mapping[
+        str, Stage
+    ], folder: str, options: RunOptions = RunOptions()
 ) -> dict[str, StageResult]:
     """Run the stages in order and return their results by name.
 

@@ -1,14 +1,14 @@
 """Many CSV files, each with a header of its own, held as one row per file with a `body`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import cells, csv_text
-from starloom.functions.sql_text import identifier, literal
+from starloom.functions.sql_text import identifier, literals
+from starloom.operators.gates import AcceptedHeaders
 from starloom.operators.joins import lookup
-from starloom.operators.numbering import number_sorted
+from starloom.operators.numbering import id_bands, number_sorted, running_total_of_summary
+from starloom.sources.tables import ROW_ID
 
 
 def read_bodies(spark: SparkSession, path: str) -> DataFrame:
@@ -44,15 +44,32 @@ def records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
 
 
 def named_cells(
-    files: DataFrame, names: Sequence[str], keep_empty_files: bool = False
+    files: DataFrame, columns: AcceptedHeaders, keep_empty_files: bool = False
 ) -> DataFrame:
-    """Replace `body` by one row per record with `record_no` and the cells headed `names`.
+    """Replace `body` by one row per record, with `record_no` and a cell for each of `columns`.
+
+    A column is read under the leftmost of its headers, which match exactly. A cell is null if it
+    is missing or the file has no such column.
+    """
+    places = ", ".join(
+        f"int(array_position(header, get(array_intersect(header, array({literals(names)})), 0)))"
+        for names in columns.values()
+    )
+    located = with_header(files).selectExpr("* EXCEPT (header)", f"array({places}) AS _places")
+    picks = (f"get(cells, _places[{i}] - 1) AS {identifier(c)}" for i, c in enumerate(columns))
+    picked = records(located, keep_empty_files).selectExpr("* EXCEPT (_places, cells)", *picks)
+    return picked.withColumns({name: cells.present(name) for name in columns})
+
+
+def ordered_records(files: DataFrame, columns: AcceptedHeaders) -> DataFrame:
+    """`named_cells` with a row id that runs by `file_id`, then by record.
 
-    Headers match exactly. A cell is null if it is missing or the file has no such column.
+    `files` must have each file's number of `records`. Only those counts are totalled; the records
+    themselves are not shuffled.
     """
-    places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in names)
-    located = with_header(files).withColumn("_places", F.expr(f"array({places})")).drop("header")
-    picked = records(located, keep_empty_files).selectExpr(
-        "*", *(f"get(cells, _places[{i}]) AS {identifier(name)}" for i, name in enumerate(names))
+    sizes = files.select("file_id", "records")
+    starts = running_total_of_summary(sizes, "file_id", "records", id_bands("file_id"))
+    placed = lookup(files.drop("records"), starts.select("file_id", "weight_before"), ["file_id"])
+    return named_cells(placed, columns).selectExpr(
+        f"weight_before + record_no AS {ROW_ID}", "* EXCEPT (weight_before, record_no)"
     )
-    return picked.drop("_places", "cells").withColumns({n: cells.present(n) for n in names})

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.workspace import checkpoint_with
 
@@ -49,9 +50,10 @@ class Database:
         """Drop and refill a table over at most `numPartitions` connections; returns its row count.
 
         JDBC commits task by task, so an executor lost just after its commit has its rows inserted
-        twice. The database's own count shows that, and the table is then written again.
+        twice. The database's own count shows that, and the table is then written again. Databases
+        hold no infinity, so an infinite double is stored as null.
         """
-        rows, sent = checkpoint_with(rows, rows="count(*)")
+        rows, sent = checkpoint_with(_finite(rows), rows="count(*)")
         for _ in range(attempts):
             writer = rows.write.format("jdbc").options(**self._options(), dbtable=name)
             writer.mode("overwrite").save()
@@ -63,7 +65,9 @@ class Database:
     def count(self, spark: SparkSession, name: str) -> int:
         """A table's row count, as the database itself gives it."""
         query = f"SELECT COUNT(*) AS stored_rows FROM {name}"
-        return int(spark.read.format("jdbc").options(**self._options(), query=query).load().first()[0])
+        return int(
+            spark.read.format("jdbc").options(**self._options(), query=query).load().first()[0]
+        )
 
     def read_table(self, spark: SparkSession, name: str, id_column: str, rows: int) -> DataFrame:
         """Read a table whose ids run from 1 to `rows`, one range of ids per connection."""
@@ -73,3 +77,8 @@ class Database:
     def _options(self) -> dict:
         defaults = {"batchsize": BATCH_ROWS, "fetchsize": BATCH_ROWS}
         return {**defaults, "numPartitions": DEFAULT_CONNECTIONS, **self.options}
+
+
+def _finite(rows: DataFrame) -> DataFrame:
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({c: F.when(F.abs(c) < float("inf"), F.col(c)) for c in doubles})

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches a file or folder."""
+    filesystem, location = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _resolve(spark, path)

@@ -3,19 +3,19 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.functions.sql_text import identifier, literal
 from starloom.operators.joins import join_null_safe
 from starloom.sources import filesystem
 from starloom.workspace import checkpoint_with
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """One folder per value of `partition`, usually a day, week or month.
+    """One folder per value of `partition`: a date, a number or a plain word.
 
     An update reads and writes only the folders that its rows fall in. It expects one writer.
     """
@@ -30,17 +30,15 @@ class PartitionedTable:
         return filesystem.exists(self.spark, self.path)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """Read all folders or the given ones. A table that was never written is empty."""
-        paths = [self.path] if self.exists() else []
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows if partitions is None else rows.where(self.within(partitions))
-
-    def within(self, partitions: Collection) -> Column:
-        """True for rows of the given folders, of which null may be one."""
-        name = identifier(self.partition)
-        values = [literal(str(value)) for value in partitions if value is not None]
-        listed = f"string({name}) IN ({', '.join(values)})" if values else "false"
-        return F.expr(f"{listed} OR {name} IS NULL" if None in partitions else listed)
+        """Read all folders, or list and read only the given ones. Absent folders have no rows."""
+        pattern = self.path
+        if partitions is not None:
+            names = (_NULL_FOLDER if value is None else str(value) for value in partitions)
+            pattern += f"/{self.partition}={{{','.join(names)}}}"
+        reader = self.spark.read.schema(self.schema)
+        if not filesystem.any_matches(self.spark, pattern):
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(pattern)
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, list]:
         """Checkpoint incoming rows and list the folders that they fall in."""

@@ -3,11 +3,11 @@
 import logging
 import sys
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -15,19 +15,27 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import csv_text
+from starloom.operators.columns import literal_table
 from starloom.operators.dedup import keep_first
+from starloom.operators.gates import GateError, exactly
+from starloom.operators.joins import lookup
+from starloom.sources.bodies import ordered_records, with_header
 from starloom.sources.stored import StoredTable, write_split
+from starloom.sources.tables import ROW_ID
 
 # Executors get this module's task functions by value, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
+DEFAULT_TIMEOUT_SECONDS = 120
+
 # Takes requests (`file_id`, `url`, `timeout_seconds`) and the number of the attempt. Returns them
 # with `http_status`, which is null if nothing came back, `wait_seconds` and `body`.
 Transport = Callable[[DataFrame, int], DataFrame]
 
-_SUCCEEDED = "coalesce(http_status < 400 AND coalesce(wait_seconds <= timeout_seconds, true), false)"
+_SUCCEEDED = "(http_status < 400) IS TRUE AND (wait_seconds > timeout_seconds) IS NOT TRUE"
 
 
 @dataclass(frozen=True)
@@ -65,9 +73,11 @@ def from_log(files: DataFrame, responses: DataFrame) -> Transport:
     """
 
     def answer(requests: DataFrame, attempt: int) -> DataFrame:
-        logged = keep_first(responses.where(F.col("attempt") == attempt), ["file_id"], ["response_id"])
-        answers = logged.select("file_id", "http_status", "wait_seconds")
-        return requests.join(answers, "file_id", "left").join(files.select("file_id", "body"), "file_id")
+        logged = responses.where(F.col("attempt") == attempt)
+        firsts = keep_first(logged, ["file_id"], ["response_id"])
+        answers = firsts.select("file_id", "http_status", "wait_seconds")
+        answered = requests.join(answers, "file_id", "left")
+        return lookup(files.select("file_id", "body"), answered, ["file_id"], "inner")
 
     return answer
 
@@ -104,22 +114,51 @@ def fetch(
         if not failed.rows:
             return downloads
         pending = failed.read(requests.sparkSession).select(*requests.columns)
-    log.warning("%d files failed %d times; they are listed in %s", failed.rows, attempts, failed.path)
+    log.warning(
+        "%d files failed %d times; they are listed in %s", failed.rows, attempts, failed.path
+    )
     return downloads
 
 
+def single_request(spark: SparkSession, url: str) -> DataFrame:
+    """`file_id` and `url` for one file."""
+    return literal_table(spark, [(0, url)], "file_id bigint, url string")
+
+
 def paged_requests(
-    spark: SparkSession, url: str, rows: int, page_rows: int, order: Mapping[str, str] | None = None
+    spark: SparkSession, url: str, rows: int, page_rows: int = 50_000, order: str = ":id"
 ) -> DataFrame:
-    """`file_id` and `url` for the first `rows` records of an endpoint with `$limit` and `$offset`.
+    """`file_id` and `url` for the first `rows` records of an open-data endpoint, page by page.
 
-    Pages are asked for in a fixed order, by default `$order=:id`, so that they do not overlap.
+    The endpoint must know `$limit` and `$offset`, and `$order`, which keeps pages from overlapping.
     """
-    query = urlencode(order or {"$order": ":id"}, safe="$:")
     start = F.col("id")
+    ordered = f"{url}{'&' if '?' in url else '?'}$order={quote(order, safe=':')}"
     page = F.format_string("&$limit=%d&$offset=%d", F.least(F.lit(page_rows), rows - start), start)
-    address = F.concat(F.lit(f"{url}{'&' if '?' in url else '?'}{query}"), page)
-    return spark.range(0, rows, page_rows).select(start.alias("file_id"), address.alias("url"))
+    return spark.range(0, rows, page_rows).select(
+        start.alias("file_id"), F.concat(F.lit(ordered), page).alias("url")
+    )
+
+
+def read_remote_csv(
+    requests: DataFrame, folder: str, timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS, **options
+) -> DataFrame:
+    """Fetch the pages of one CSV table below `folder`, and read them as text with a row id.
+
+    The first page names the columns. Raises unless every page came; `options` are those of `fetch`.
+    """
+    spark = requests.sparkSession
+    timed = requests.withColumn("timeout_seconds", F.lit(float(timeout_seconds)))
+    downloads = fetch(timed, folder, **options)
+    if lost := downloads.given_up(spark).first():
+        raise ConnectionError(f"Gave up on {lost.url} after {lost.attempt} attempts")
+    pages = downloads.bodies(spark).select("file_id", "body")
+    header = with_header(pages).selectExpr("min_by(header, file_id)").first()[0]
+    if not header:
+        raise GateError("The source sent no header")
+    counted = pages.withColumn("records", csv_text.record_count("body"))
+    rows = ordered_records(counted, exactly(name for name in header if name not in ("", ROW_ID)))
+    return rows.drop("file_id").hint("rebalance")
 
 
 def _download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

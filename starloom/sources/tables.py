@@ -5,7 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 # A row's place in its source. It is unique, may have gaps, and decides every "first" and every id.
 ROW_ID = "src_row_id"
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 400 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`; an absent table raises."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, whose first column is its id; an absent table raises.
+
+    A table of a few megabytes is one or two row groups, so one core would parse all its cells. It
+    is dealt out to the idle cores. A table with a split for every core is read as it lies.
+    """
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(tasks, rows.columns[0])
+    return rows

@@ -48,7 +48,9 @@ class FileIntake:
             ["feed"],
         )
         verdicts = landed.read(spark).unionByName(quarantined.read(spark))
-        entries = deliveries.join(verdicts.select("file_id", "records", "accepted"), "file_id", "left")
+        entries = deliveries.join(
+            verdicts.select("file_id", "records", "accepted"), "file_id", "left"
+        )
         self._ledger.replace_partitions(entries.withColumn("batch", F.lit(batch_id)))
 
     def result(self) -> DataFrame:

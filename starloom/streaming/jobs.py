@@ -16,14 +16,18 @@ from starloom.trips.star import FACT_MEASURES
 from starloom.workspace import output_folder
 
 
-def stream_trips_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trips_star_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Clean, transform and load arriving trips into the star, each exactly once."""
     facts = _replay_trips(StarLoad(spark, output_folder(spark, out_dir)), spark, data_dir)
     members = ["time_id", "hour", "day_of_week", "payment_id", "payment_type"]
     return facts.select(ROW_ID, *members, *FACT_MEASURES).drop("passenger_count")
 
 
-def stream_trips_hourly_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trips_hourly_demand(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep hourly trips and fares per pickup zone, setting late and future-dated trips aside."""
     return _replay_trips(HourlyDemand(spark, output_folder(spark, out_dir)), spark, data_dir)
 
@@ -33,19 +37,25 @@ def stream_trips_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _replay_trips(Deduplication(spark, output_folder(spark, out_dir)), spark, data_dir)
 
 
-def stream_trips_cleaning_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trips_cleaning_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Watch the cleaning funnel per vendor and delivery day."""
     return _replay_trips(CleaningMonitor(spark, output_folder(spark, out_dir)), spark, data_dir)
 
 
-def stream_epidemic_rolling(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_epidemic_rolling(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep 7-day averages and rates current as reports arrive late or restated."""
     load = RollingFigures(spark, output_folder(spark, out_dir))
     days = replay(load, read_table(spark, data_dir, "epidemic_daily"), "received_at")
     return days.select(*KEY, "new_cases", "new_deaths", *AVERAGES, "new_cases_per_million")
 
 
-def stream_feed_file_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feed_file_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Gate arriving files, land each distinct one once and quarantine those that fail."""
     load = FileIntake(spark, output_folder(spark, out_dir))
     return replay(load, read_table(spark, data_dir, "feed_files"), "file_id")

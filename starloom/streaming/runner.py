@@ -49,7 +49,9 @@ def catch_up(load: StreamingLoad, stream: DataFrame) -> None:
     finally:
         for query in queries:
             query.stop()
-    states = (s for query in queries for batch in query.recentProgress for s in batch.stateOperators)
+    states = (
+        s for query in queries for batch in query.recentProgress for s in batch.stateOperators
+    )
     if any(state.numRowsDroppedByWatermark for state in states):
         raise RuntimeError(f"Deliveries reached {load.folder} too far out of order to be counted")
 
@@ -80,6 +82,8 @@ def replay(
 
 def _cut_points(archive: DataFrame, arrival: str, deliveries: int) -> list[str]:
     """The last arrival of every delivery but the final one, as text."""
-    ends = F.percentile_approx(arrival, [step / deliveries for step in range(1, deliveries + 1)], 100)
+    ends = F.percentile_approx(
+        arrival, [step / deliveries for step in range(1, deliveries + 1)], 100
+    )
     found = archive.select(ends.cast("array<string>")).first()[0] or []
     return list(dict.fromkeys(found[:-1]))

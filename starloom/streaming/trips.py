@@ -115,7 +115,9 @@ class Deduplication:
             "vendor_id", *TIMES, *ROUTE_AS_LANDED, "fare_amount", "trip_distance"
         )
         period = period_start("pickup_datetime", self._period)
-        self._table.insert_new(identities.distinct().withColumn("period", period), identities.columns)
+        self._table.insert_new(
+            identities.distinct().withColumn("period", period), identities.columns
+        )
 
     def result(self) -> DataFrame:
         return self._table.read().drop("period")
@@ -160,7 +162,9 @@ class CleaningMonitor:
         return self._table.read().drop("month")
 
 
-def _upserting(totals: DataFrame, table: PartitionedTable, key: tuple[str, ...]) -> DataStreamWriter:
-    """Store the groups that each batch changes. They carry whole totals, so a repeat is harmless."""
+def _upserting(
+    totals: DataFrame, table: PartitionedTable, key: tuple[str, ...]
+) -> DataStreamWriter:
+    """Store the groups that a batch changes. They hold whole totals, so a repeat is harmless."""
     updates = totals.writeStream.outputMode("update")
     return updates.foreachBatch(lambda changed, _: table.upsert(changed, key))

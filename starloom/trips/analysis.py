@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions import cells
 from starloom.functions.clock import is_weekend, period_start
 from starloom.functions.ratios import per_hour, per_unit, percentage
-from starloom.operators.joins import lookup
-from starloom.operators.numbering import running_total
+from starloom.operators.numbering import running_total_of_summary
 from starloom.operators.order_statistics import exact_quantiles, with_outlier_side
 from starloom.operators.series import WEEK_DAYS, trailing_days
 from starloom.sources.tables import ROW_ID
@@ -195,7 +194,7 @@ def in_progress_peak(raw: DataFrame) -> DataFrame:
     )
     minute_of_day = F.expr("60 * hour(moment) + minute(moment)")
     return (
-        running_total(checkpoint(changes), "moment", "change", [minute_of_day], ["pickup_date"])
+        running_total_of_summary(changes, "moment", "change", [minute_of_day], ["pickup_date"])
         .where("started > 0")
         .withColumn("load", F.expr("weight_before + change"))
         .groupBy("pickup_date")

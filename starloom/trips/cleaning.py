@@ -60,14 +60,14 @@ class Cleaning:
         return list(self._rules)
 
     def judged(self) -> DataFrame:
-        """Every row with the `rule` that it fails, for `accepted` and `as_received` to finish."""
+        """Every row with the `rule` that it fails, beside the numbers that the rules have read."""
         return self._parsed.withColumn("rule", first_failed(self._rules))
 
     def accepted(self, judged: DataFrame | None = None) -> DataFrame:
-        """The passing rows, with the checked columns as numbers and missing cells as null."""
+        """The passing rows, with the checked columns as numbers and the other cells untouched."""
         passing = (self.judged() if judged is None else judged).where("rule IS NULL")
         typed = passing.withColumns({name: F.col(new) for name, new in self._numbers.items()})
-        return cells.missing_as_null(typed.drop("rule", *self._numbers.values()))
+        return typed.drop("rule", *self._numbers.values())
 
     def as_received(self) -> DataFrame:
         """Every row with its cells untouched and the `rule` that it fails, if any."""

@@ -72,13 +72,11 @@ class GrowingStar:
             return known.unionByName(new)
 
         trips, _ = link_dimensions(
-            trips, {name: (keys, partial(grown, name)) for name, keys in DIMENSION_KEYS.items()}
+            number_by_id(trips, ROW_ID, "trip_id", after=_rows_so_far("fact_trips", ledger)),
+            {name: (keys, partial(grown, name)) for name, keys in DIMENSION_KEYS.items()},
         )
-        facts = trips.select(
-            ROW_ID, F.lit(batch).alias("batch"), *DIMENSION_IDS.values(), *FACT_MEASURES
-        )
-        last_id = _rows_so_far("fact_trips", ledger)
-        store("fact_trips", number_by_id(facts, ROW_ID, "trip_id", after=last_id))
+        identity = ["trip_id", ROW_ID, F.lit(batch).alias("batch")]
+        store("fact_trips", trips.select(*identity, *DIMENSION_IDS.values(), *FACT_MEASURES))
         filesystem.write_json(self._spark, self._ledger_path, {**ledger, batch: added})
         return True
 
@@ -94,6 +92,7 @@ def load_by_month(raw: DataFrame, folder: str) -> DataFrame:
     """Load the months of `received_at` that the star below `folder` lacks, oldest first.
 
     The raw trips are read once and staged by month; each batch then reads only its own files.
+    Batches are offered at least once: the last is offered again, and the ledger turns it away.
     Returns the fact table.
     """
     spark = raw.sparkSession
@@ -105,7 +104,8 @@ def load_by_month(raw: DataFrame, folder: str) -> DataFrame:
         trips.select(ROW_ID, *MEMBER_COLUMNS, *FACT_MEASURES, "batch"), months="collect_set(batch)"
     )
     staged = write_table(trips, f"{folder}/staged", partition_by=["batch"]).read(spark)
-    for month in sorted(seen.get["months"]):
+    months = sorted(seen.get["months"])
+    for month in [*months, *months[-1:]]:
         growing.load(month, staged.where(F.col("batch") == month))
     return growing.read()["fact_trips"]
 

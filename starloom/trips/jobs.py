@@ -32,8 +32,24 @@ from starloom.trips import (
     quality,
     star,
 )
-from starloom.trips.cleaning import CITY, COORDINATES, CORE_COLUMNS, DROPOFF, PICKUP, Cleaning, Limits, clean
-from starloom.trips.transform import DURATION, TIMES, Transformation, clean_trips, preview, transform
+from starloom.trips.cleaning import (
+    CITY,
+    COORDINATES,
+    CORE_COLUMNS,
+    DROPOFF,
+    PICKUP,
+    Cleaning,
+    Limits,
+    clean,
+)
+from starloom.trips.transform import (
+    DURATION,
+    TIMES,
+    Transformation,
+    clean_trips,
+    preview,
+    transform,
+)
 from starloom.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
@@ -49,7 +65,9 @@ def trips_first_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rows: int = 1000
 ) -> DataFrame:
     """Extract the first raw trips by row id, for a quick trial of the later stages."""
-    result = etl.ingest_stage(_trips(spark, data_dir), output_folder(spark, out_dir), row_limit=rows)
+    result = etl.ingest_stage(
+        _trips(spark, data_dir), output_folder(spark, out_dir), row_limit=rows
+    )
     extract = result.tables["raw"].read(spark).select(ROW_ID, *CORE_COLUMNS)
     return number_sorted(extract, [ROW_ID], "position")
 
@@ -57,8 +75,12 @@ def trips_first_rows(
 def trips_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the trips that pass the null, fare and distance rules."""
     result = etl.clean_stage(_trips(spark, data_dir), output_folder(spark, out_dir))
-    cells_shown = [PICKUP, DROPOFF, "fare_amount", "trip_distance", "payment_type", "passenger_count"]
-    return result.tables["cleaned"].read(spark).select(ROW_ID, *cells_shown, "pulocationid", "dolocationid")
+    cells_shown = [
+        PICKUP, DROPOFF, "fare_amount", "trip_distance", "payment_type", "passenger_count"
+    ]
+    return result.tables["cleaned"].read(spark).select(
+        ROW_ID, *cells_shown, "pulocationid", "dolocationid"
+    )
 
 
 def trips_bounding_box_filter(
@@ -80,10 +102,14 @@ def trips_transform(
     return result.tables["transformed"].read(spark).drop("received_at")
 
 
-def trips_transform_drop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trips_transform_drop(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run the transform without the trips that end before they start."""
     transformed = trips_transform(spark, data_dir, out_dir, strategy="drop")
-    return transformed.select(ROW_ID, *TIMES, DURATION, "fare_amount", "trip_distance", "payment_type")
+    return transformed.select(
+        ROW_ID, *TIMES, DURATION, "fare_amount", "trip_distance", "payment_type"
+    )
 
 
 def trips_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,10 +153,14 @@ def trips_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the payment codes of the clean trips by first appearance."""
-    return star.dimension(star.with_star_columns(clean_trips(_trips(spark, data_dir))), "dim_payment")
+    return star.dimension(
+        star.with_star_columns(clean_trips(_trips(spark, data_dir))), "dim_payment"
+    )
 
 
-def trips_load_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trips_load_database(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replace the star in the configured database, and return its facts with their members.
 
     A local session that names no database gets an embedded one. Databases hold no infinity, so a
@@ -138,11 +168,15 @@ def trips_load_database(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     database = Database.configured(spark) or Database.embedded(spark, output_folder(spark, out_dir))
     trips = checkpoint(transform(clean(_trips(spark, data_dir).select(ROW_ID, *CORE_COLUMNS))))
-    stored = replace_star(star.build_star(trips, infinite_speed=False), database)
-    return star.with_dimension_values(stored).select("trip_id", *star.MEMBER_COLUMNS, *star.FACT_MEASURES)
+    stored = replace_star(star.build_star(trips), database)
+    return star.with_dimension_values(stored).select(
+        "trip_id", *star.MEMBER_COLUMNS, *star.FACT_MEASURES
+    )
 
 
-def trips_incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trips_incremental_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Grow the star by month of arrival, skipping months already loaded, and return its facts."""
     facts = incremental.load_by_month(_trips(spark, data_dir), output_folder(spark, out_dir))
     return facts.selectExpr(
@@ -170,11 +204,17 @@ def trips_late_partition_refresh(
     return maintenance.delivery_summary(table.read(), "later")
 
 
-def trips_corrections_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trips_corrections_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the raw trips, merge `taxi_corrections` into them and clean the result."""
-    stored = maintenance.CorrectableTrips.store(_trips(spark, data_dir), output_folder(spark, out_dir))
+    stored = maintenance.CorrectableTrips.store(
+        _trips(spark, data_dir), output_folder(spark, out_dir)
+    )
     stored.merge(read_table(spark, data_dir, "taxi_corrections"))
-    return clean_trips(stored.current()).select(ROW_ID, *maintenance.CORRECTABLE, "updates", "last_changed_at")
+    return clean_trips(stored.current()).select(
+        ROW_ID, *maintenance.CORRECTABLE, "updates", "last_changed_at"
+    )
 
 
 def trips_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,22 +351,30 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.fastest_paths(_trips(spark, data_dir))
 
 
-def trips_fare_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trips_fare_regression(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Recover each tariff and give every timed trip the fare that it should have cost."""
     return models.expected_fares(_trips(spark, data_dir), output_folder(spark, out_dir))
 
 
-def trips_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trips_duration_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Predict durations for held-out trips and for those whose own is broken."""
     return models.predicted_durations(_trips(spark, data_dir), output_folder(spark, out_dir))
 
 
-def trips_payment_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trips_payment_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Infer card or cash for held-out trips and for those without a payment code."""
     return models.card_probabilities(_trips(spark, data_dir), output_folder(spark, out_dir))
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Forecast each zone's daily trips four weeks ahead, beside what happened."""
     return models.demand_forecast(_trips(spark, data_dir), output_folder(spark, out_dir))
 

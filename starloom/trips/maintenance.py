@@ -9,7 +9,6 @@ from starloom.functions.clock import period_start
 from starloom.operators.joins import lookup
 from starloom.sources import filesystem
 from starloom.sources.partitioned import PartitionedTable
-from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
 from starloom.trips.cleaning import clean
 from starloom.trips.transform import transform
@@ -117,7 +116,8 @@ def _corrected(trips: DataFrame, history: DataFrame) -> DataFrame:
     is_update = "change_type = 'update'"
     effects = {
         **{
-            name: f"max_by({name}, (changed_at, change_id)) FILTER (WHERE {is_update} AND {name} IS NOT NULL)"
+            name: f"max_by({name}, (changed_at, change_id)) "
+            f"FILTER (WHERE {is_update} AND {name} IS NOT NULL)"
             for name in CORRECTABLE
         },
         "updates": f"count_if({is_update})",

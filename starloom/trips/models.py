@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions import cells
 from starloom.functions.clock import MICROS_PER_MINUTE, is_weekend
 from starloom.operators.backoff import BackoffModel
 from starloom.operators.joins import lookup
 from starloom.operators.regression import fit_least_squares, fitted_value
 from starloom.operators.series import WEEK_DAYS
-from starloom.concurrency import run_together
 from starloom.sources import filesystem
 from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
@@ -160,12 +160,13 @@ def demand_forecast(
 
     weekday = f"day % {WEEK_DAYS}"
     share = f"(pattern[{weekday}] + array({prior})[{weekday}]) / (total + {CITY_PATTERN_TRIPS})"
+    from_last_week = f"if(day >= -{WEEK_DAYS}, (day, trips), NULL)"
     forecast = (
         daily.groupBy(zone)
         .agg(
             F.expr(f"array({by_weekday}) AS pattern"),
             F.expr(f"sum(if(day < 0, {weighted}, 0)) AS total"),
-            F.expr(f"map_from_entries(collect_list(if(day >= -{WEEK_DAYS}, (day, trips), NULL))) AS seen"),
+            F.expr(f"map_from_entries(collect_list({from_last_week})) AS seen"),
         )
         .where("total > 0")
         .withColumn("day", F.expr(f"explode(sequence(0, {horizon_days - 1}))"))

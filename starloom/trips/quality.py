@@ -27,7 +27,7 @@ HALF_CENT = 0.005
 
 
 def quarantine(raw: DataFrame, folder: str, limits: Limits = Limits()) -> StageResult:
-    """Write `accepted` and `rejected` trips apart, cells untouched, so that rejects can be replayed.
+    """Write `accepted` and `rejected` trips apart, cells untouched, for inspection and replay.
 
     Raises if the two tables do not add up to the input.
     """

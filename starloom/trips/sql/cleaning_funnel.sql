@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT count(*) AS n, count(*) FILTER (rule = 'nulls') AS by_nulls,
-        count(*) FILTER (rule = 'fare') AS by_fare, count(*) FILTER (rule = 'distance') AS by_distance
+        count(*) FILTER (rule = 'fare') AS by_fare,
+        count(*) FILTER (rule = 'distance') AS by_distance
     FROM @trips.judged_trips
 ), steps (step, rule, rows_before, rows_removed) AS (
     SELECT 1, 'nulls', n, by_nulls FROM counts

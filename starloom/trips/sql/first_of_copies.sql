@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT src_row_id, received_at, pulocationid, dolocationid,
-        @present(tpep_pickup_datetime) AS tpep_pickup_datetime, @present(fare_amount) AS fare_amount,
+        @present(tpep_pickup_datetime) AS tpep_pickup_datetime,
+        @present(fare_amount) AS fare_amount,
         [@present(cell) FOR cell IN [
             vendorid, tpep_dropoff_datetime, passenger_count, trip_distance, ratecodeid,
             store_and_fwd_flag, payment_type, extra, mta_tax, tip_amount, tolls_amount,

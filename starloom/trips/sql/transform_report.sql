@@ -8,5 +8,6 @@ WITH counts AS (
     UNION ALL SELECT 'drop', *, negative_duration_rows FROM counts
 )
 SELECT *, input_rows - rows_removed AS final_rows,
-    CASE WHEN input_rows > 0 THEN round(100 * final_rows / input_rows, 2) ELSE 0 END AS retention_pct
+    CASE WHEN input_rows > 0 THEN round(100 * final_rows / input_rows, 2) ELSE 0 END
+        AS retention_pct
 FROM strategies

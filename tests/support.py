@@ -1,15 +1,12 @@
-"""Comparing results, and building small input tables."""
+"""Finding the input tables and comparing results."""
 
 import math
 import os
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
-
-from starloom.operators.columns import literal_table
+from pyspark.sql import DataFrame
 
 _DUCKDB_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -41,12 +38,14 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    columns: list[tuple[str, str]], rows: list[tuple], sql: str, data_dir: str
+) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB statement."""
     expected = run_sql(sql, data_dir)
     types = [_DUCKDB_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(frame, expected.fetchall())
+    assert columns == list(zip(expected.columns, types))
+    assert_same_rows(rows, expected.fetchall())
 
 
 def _same_value(got: object, wanted: object) -> bool:
