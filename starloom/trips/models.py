@@ -2,14 +2,11 @@
 
 import logging
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.concurrency import run_together
 from starloom.functions import cells
-from starloom.functions.clock import MICROS_PER_MINUTE, is_weekend
 from starloom.operators.backoff import BackoffModel
 from starloom.operators.joins import lookup
 from starloom.operators.regression import fit_least_squares, fitted_value
@@ -18,7 +15,8 @@ from starloom.sources import filesystem
 from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
 from starloom.trips.analysis import CARD, CASH, daily_zone_demand
-from starloom.trips.transform import IS_TIMED, MAX_MINUTES, dated_trips, timed_trips
+from starloom.trips.star import with_star_columns
+from starloom.trips.transform import MAX_MINUTES, dated_trips, timed_trips, with_minutes
 from starloom.workspace import checkpoint_with, observed
 
 log = logging.getLogger(__name__)
@@ -27,12 +25,11 @@ TEST_FROM = date(2024, 6, 1)
 MIN_TARIFF_TRIPS = 30
 TARIFF_FEATURES = ("trip_distance", "minutes")
 
-# Medians, because a few trips have a faulty odometer or clock.
-PACE_MODEL = BackoffModel(
-    levels=[("is_weekend", "hour", "distance_band"), ("is_weekend", "hour"), ()],
-    statistic="percentile_approx(minutes / trip_distance, 0.5, 200)",
-    min_rows=10,
-)
+# The duration curve is straight on a log-log scale between these distances, in miles.
+DISTANCE_KNOTS = (0.5, 2, 8, 24)
+# An hour's traffic factor is pulled towards 1 with the weight of this many trips.
+USUAL_TRAFFIC_TRIPS = 5
+
 CARD_MODEL = BackoffModel(
     levels=[("tipped", "vendor_id", "fare_band"), ("tipped",), ()],
     statistic="(sum(by_card) + 0.5D) / (count(*) + 1)",
@@ -60,42 +57,47 @@ def expected_fares(raw: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def with_pace_features(trips: DataFrame) -> DataFrame:
-    """Add what the pace model needs; `minutes` is null where the duration needed a repair."""
-    return trips.withColumns(
-        {
-            "is_weekend": is_weekend("pickup_datetime"),
-            "hour": F.hour("pickup_datetime"),
-            "distance_band": F.expr("greatest(int(floor(log2(trip_distance))), -2)"),
-            "minutes": F.expr(f"if({IS_TIMED}, elapsed_micros / {MICROS_PER_MINUTE}, NULL)"),
-        }
-    )
-
-
 def predicted_durations(raw: DataFrame, folder: str, test_from: date = TEST_FROM) -> DataFrame:
-    """Predict minutes as distance times the usual pace, for held-out trips and broken durations."""
-    trips = with_pace_features(dated_trips(raw))
-    is_training = F.expr(f"minutes IS NOT NULL AND date(pickup_datetime) < DATE '{test_from}'")
-    training = trips.where(is_training)
-    learnt = run_together(
-        raw.sparkSession,
-        {
-            "model": partial(write_table, PACE_MODEL.fit(training), f"{folder}/pace_model"),
-            "median": training.selectExpr("percentile_approx(minutes, 0.5)").first,
-        },
-    )
-    model = learnt["model"].read(raw.sparkSession)
-    scored = PACE_MODEL.predict(trips.where(~is_training), model, "pace").selectExpr(
-        ROW_ID,
-        "if(minutes IS NULL, 'repair', 'test') AS role",
-        "minutes AS actual_minutes",
-        f"least(coalesce(pace * trip_distance, 0), {MAX_MINUTES}) AS predicted_minutes",
+    """Predict minutes for held-out trips and for those whose own duration is broken.
+
+    The model is a curve in the distance times a traffic factor for each hour of weekdays and
+    weekends. Both are fitted to logarithms, which tames the few faulty odometers and clocks.
+    """
+    spark, time_of_week = raw.sparkSession, ["is_weekend", "hour"]
+    is_training = f"minutes IS NOT NULL AND date(pickup_datetime) < DATE '{test_from}'"
+    trips, baseline = checkpoint_with(
+        with_star_columns(with_minutes(dated_trips(raw))).selectExpr(
+            ROW_ID, *time_of_week, "trip_distance", "minutes", f"{is_training} AS is_training"
+        ),
+        median="coalesce(percentile_approx(if(is_training, minutes, NULL), 0.5, 1000), 0)",
     )
+    bends = {
+        f"log_miles_{number}": F.expr(f"ln(greatest(trip_distance, {knot}D))")
+        for number, knot in enumerate((0, *DISTANCE_KNOTS))
+    }
+    trips = trips.withColumns({**bends, "log_minutes": F.ln("minutes")})
+    training = trips.where("is_training")
+
+    curve = fit_least_squares(training, [], "log_minutes", list(bends))
+    curve = write_table(curve, f"{folder}/distance_curve").read(spark).first()
+    on_curve = fitted_value(list(bends))
+    coefficients = {name: F.lit(curve[name]) for name in ("intercept", "slopes")}
+    shrunk = F.sum(F.col("log_minutes") - on_curve) / (F.count("*") + USUAL_TRAFFIC_TRIPS)
+    traffic = training.withColumns(coefficients).groupBy(*time_of_week)
+    traffic = write_table(traffic.agg(F.exp(shrunk).alias("factor")), f"{folder}/traffic")
+
+    scored = lookup(trips.where("NOT is_training"), traffic.read(spark), time_of_week)
+    scored = scored.withColumns(coefficients).withColumn("usual", F.exp(on_curve))
     return _publish(
-        scored,
+        scored.selectExpr(
+            ROW_ID,
+            "if(minutes IS NULL, 'repair', 'test') AS role",
+            "minutes AS actual_minutes",
+            f"least(coalesce(usual * factor, usual, 0), {MAX_MINUTES}) AS predicted_minutes",
+        ),
         folder,
         mean_absolute_error="avg(abs(actual_minutes - predicted_minutes))",
-        baseline_error=f"avg(abs(actual_minutes - {learnt['median'][0] or 0}D))",
+        baseline_error=f"avg(abs(actual_minutes - {baseline['median']}D))",
     )
 
 

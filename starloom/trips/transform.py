@@ -52,7 +52,6 @@ DURATION_ANOMALIES = {
     "negative_duration_rows": "count_if(elapsed_micros < 0)",
     "excessive_duration_rows": f"count_if(elapsed_micros > {_MAX_MICROS})",
 }
-IS_TIMED = f"elapsed_micros > 0 AND elapsed_micros <= {_MAX_MICROS}"
 
 
 class Transformation:
@@ -139,8 +138,16 @@ def dated_trips(raw: DataFrame) -> DataFrame:
 
 def timed_trips(raw: DataFrame) -> DataFrame:
     """The clean trips whose duration needed no repair, with it unrounded in `minutes`."""
-    timed = evaluated_once(clean_trips(raw), *TIMES, "elapsed_micros").where(IS_TIMED)
-    return timed.withColumn("minutes", F.expr(f"elapsed_micros / {MICROS_PER_MINUTE}"))
+    trips = with_minutes(evaluated_once(clean_trips(raw), *TIMES, "elapsed_micros"))
+    return trips.where("minutes IS NOT NULL")
+
+
+def with_minutes(trips: DataFrame) -> DataFrame:
+    """Add the unrounded duration of clean trips as `minutes`; null where it needed a repair."""
+    is_sound = f"elapsed_micros > 0 AND elapsed_micros <= {_MAX_MICROS}"
+    return trips.selectExpr(
+        "*", f"if({is_sound}, elapsed_micros / {MICROS_PER_MINUTE}, NULL) AS minutes"
+    )
 
 
 def with_known_route(trips: DataFrame) -> DataFrame:

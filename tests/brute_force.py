@@ -135,4 +135,5 @@ def trim(values: list[float]) -> tuple[list[float], int]:
 
 def fitted_values(features: list[tuple], targets: list[float]) -> list[float]:
     design = np.column_stack([np.ones(len(targets)), features])
+    design /= np.linalg.norm(design, axis=0)
     return (design @ np.linalg.lstsq(design, targets, rcond=1e-12)[0]).tolist()
