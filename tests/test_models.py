@@ -181,7 +181,8 @@ def test_held_out_trips_do_not_reach_the_models(spark, tmp_path):
     early = [made_up.trip(datetime(2024, 5, 1, 8), 10, payment_type="2")] * 20
     late = [made_up.trip(datetime(2024, 6, 5, 8), 90, payment_type="1")] * 300
     raw = made_up.table(spark, "taxi_trips", early + late)
-    assert models.predicted_durations(raw, f"{tmp_path}/a").first().predicted_minutes == 10
+    durations = models.predicted_durations(raw, f"{tmp_path}/a")
+    assert durations.first().predicted_minutes == pytest.approx(10, rel=1e-12)
     assert models.card_probabilities(raw, f"{tmp_path}/b").first().card_probability < 0.1
     assert models.demand_forecast(raw, f"{tmp_path}/c").agg(
         F.max("predicted_trips")
