@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions import cells
 from starloom.functions.sql_text import literals
 from starloom.operators.joins import lookup
+from starloom.operators.profiling import infer_types
 from starloom.sources.bodies import records, with_header
 from starloom.trips.cleaning import DROPOFF, PICKUP
 from starloom.trips.transform import MEASURES, PUBLISHED_RENAMES
@@ -15,32 +15,13 @@ from starloom.workspace import checkpoint
 
 
 def column_types(files: DataFrame) -> DataFrame:
-    """The type of every column of every file, judged from all of its records.
-
-    A column is `bigint` if every cell is an integer, `double` if every present cell is a number,
-    and otherwise `string`, as is any column of a file without records.
-    """
-    return (
+    """The type of every column of every file, judged from all of its records."""
+    columns = (
         records(with_header(files.select("file_id", "body")), keep_empty_files=True)
         .selectExpr("file_id", "record_no", "cells", "posexplode(header) AS (place, column_name)")
-        .withColumn("cell", F.expr("get(cells, place)"))
-        .groupBy("file_id", F.expr("place + 1 AS position"), "column_name")
-        .agg(
-            F.count("record_no").alias("records"),
-            F.count(cells.present("cell")).alias("present_cells"),
-            F.count(cells.number("cell")).alias("numbers"),
-            F.count(cells.integer("cell")).alias("integers"),
-        )
-        .selectExpr(
-            "file_id",
-            "position",
-            "column_name",
-            "CASE WHEN records = 0 OR numbers < present_cells THEN 'string' "
-            "WHEN integers = records THEN 'bigint' ELSE 'double' END AS inferred_type",
-            "present_cells",
-            "records - present_cells AS missing_cells",
-        )
+        .selectExpr("*", "place + 1 AS position", "get(cells, place) AS cell")
     )
+    return infer_types(columns, ["file_id", "position", "column_name"], "count(record_no)")
 
 
 def header_drift(files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import identifier
-from starloom.sizing import broadcast_bytes
+from starloom.sizing import broadcast_bytes, shuffle_tasks
 from starloom.workspace import checkpoint_with
 
 # Once this many of the most frequent keys are salted, no other key holds over 0.1% of the rows.
@@ -54,8 +54,7 @@ class LookupTable:
         digest = f"xxhash64({typed_keys})"
         frequent = rows.groupBy(F.expr(digest)).count().orderBy(F.desc("count")).take(SALTED_KEYS)
         hot = ", ".join(f"{row[0]}L" for row in frequent) or "NULL"
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return f"if({digest} IN ({hot}), {tasks}, 1)"
+        return f"if({digest} IN ({hot}), {shuffle_tasks(rows)}, 1)"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

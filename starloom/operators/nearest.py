@@ -20,7 +20,7 @@ class NearestSites:
     a site if another one is nearer at its farthest than that site is at its nearest.
     """
 
-    def __init__(self, sites: DataFrame, area: Area, levels: int = 3):
+    def __init__(self, sites: DataFrame, area: Area, levels: int = 4):
         self._area, self._side = area, _SPLIT**levels
         candidates = (
             sites.where("abs(latitude) < double('inf') AND abs(longitude) < double('inf')")

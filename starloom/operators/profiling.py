@@ -1,5 +1,7 @@
 """A first look at the text columns of a raw table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from starloom.functions import cells
 from starloom.functions.sql_text import identifier
 from starloom.operators.columns import literal_table
 
+# The kinds of cell; each takes in those before it.
+_INTEGER, _NUMBER, _TEXT = range(3)
+
 
 def profile_text_columns(raw: DataFrame) -> DataFrame:
     """Per text column: missing, present and numeric cells, distinct values and the top value.
@@ -38,3 +43,38 @@ def profile_text_columns(raw: DataFrame) -> DataFrame:
             F.expr("max(if(cell IS NULL, NULL, cells)) AS top_count"),
         )
     )
+
+
+def infer_types(rows: DataFrame, by: Sequence[str], records: str = "count(*)") -> DataFrame:
+    """Per group of `cell`s: its `inferred_type`, `present_cells` and `missing_cells`.
+
+    The type is `bigint` if every cell is an integer, `double` if every present cell is a number,
+    and otherwise `string`, as it is without records. `records` is the SQL that counts those.
+    """
+    kind = (
+        F.when(cells.is_missing("cell"), None)
+        .when(cells.number("cell").isNull(), _TEXT)
+        .when(F.expr("contains(cell, '.')") | cells.integer("cell").isNull(), _NUMBER)
+        .otherwise(_INTEGER)
+    )
+    inferred_type = f"""
+        CASE WHEN max(kind) = {_TEXT} OR {records} = 0 THEN 'string'
+        WHEN max(kind) = {_INTEGER} AND count(kind) = {records} THEN 'bigint'
+        ELSE 'double' END"""
+    return (
+        rows.withColumn("kind", kind)
+        .groupBy(*by)
+        .agg(
+            F.expr(f"{inferred_type} AS inferred_type"),
+            F.expr("count(kind) AS present_cells"),
+            F.expr(f"{records} - count(kind) AS missing_cells"),
+        )
+    )
+
+
+def with_inferred_types(raw: DataFrame) -> DataFrame:
+    """Give every text column the type that all of its cells allow; missing cells become null."""
+    text = [identifier(name) for name, kind in raw.dtypes if kind == "string"]
+    types = infer_types(raw.unpivot([], text, "name", "cell"), ["name"]).collect()
+    readers = {"bigint": cells.integer, "double": cells.number, "string": cells.present}
+    return raw.withColumns({row.name: readers[row.inferred_type](row.name) for row in types})

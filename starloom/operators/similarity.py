@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import identifier
+from starloom.sizing import shuffle_tasks
 
 
 def one_edit_links(rows: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -12,12 +13,14 @@ def one_edit_links(rows: DataFrame, id_column: str, text: str) -> DataFrame:
     A pattern is a text with a gap, made by replacing or by inserting one code point. Two texts are
     one edit apart exactly if they share a pattern, so each is linked only to the lowest id that has
     the pattern. The alphabet bounds how many that can be. Patterns travel as 128-bit digests, which
-    keeps the shuffle linear in the length of the texts.
+    keeps the shuffle linear in the length of the texts. The texts are spread out first, because
+    each turns into many rows.
     """
     name = identifier(text)
     pattern = f"unhex(md5(concat(gap, ':', left({name}, gap), substr({name}, gap + 1 + width))))"
     return (
-        rows.selectExpr(id_column, name, f"explode(sequence(0, 2 * length({name}))) AS edit")
+        rows.repartition(shuffle_tasks(rows), id_column)
+        .selectExpr(id_column, name, f"explode(sequence(0, 2 * length({name}))) AS edit")
         .selectExpr("*", "int(edit div 2) AS gap", "edit % 2 AS width")
         .selectExpr(f"{identifier(id_column)} AS source", f"{pattern} AS pattern")
         .select("source", F.min("source").over(Window.partitionBy("pattern")).alias("target"))

@@ -14,3 +14,8 @@ def broadcast_bytes(rows: DataFrame) -> int:
 def task_rows(rows: DataFrame) -> int:
     """The most pre-aggregated rows of one group that a single task is given."""
     return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, "500000"))
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

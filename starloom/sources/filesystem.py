@@ -23,20 +23,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Note beside `path` that the library makes a table there, which it may later replace.
+
+    Raises if something else is there already, so a mistyped folder never costs anyone their files.
+    """
+    filesystem, location = _resolve(spark, path)
+    note = location.getParent().suffix(f"/_tables/{location.getName()}")
+    if filesystem.exists(note):
+        return
+    if filesystem.exists(location) and len(filesystem.listStatus(location)):
+        raise FileExistsError(f"{path} was not written by this library and will not be replaced")
+    filesystem.mkdirs(note)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; this raises if `target` exists."""
+    _rename(spark, source, target, "NONE")
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Publish a JSON document by renaming a finished draft, so that no reader sees half of it."""
-    filesystem, location = _resolve(spark, path)
-    draft = location.suffix(".draft")
+    filesystem, draft = _resolve(spark, f"{path}.draft")
     stream = filesystem.create(draft, True)
     try:
         stream.write(json.dumps(content, indent=2, default=str).encode())
     finally:
         stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
-    context.rename(draft, location, options)
+    _rename(spark, f"{path}.draft", path, "OVERWRITE")
 
 
 def read_json(spark: SparkSession, path: str, default: object = None) -> object:
@@ -51,6 +65,15 @@ def read_json(spark: SparkSession, path: str, default: object = None) -> object:
         stream.close()
 
 
+def _rename(spark: SparkSession, source: str, target: str, option: str) -> None:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    filesystem, location = _resolve(spark, source)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.valueOf(option)
+    context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(location, filesystem.makeQualified(hadoop.Path(target)), options)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     filesystem = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -69,5 +69,6 @@ class PartitionedTable:
             self.replace_partitions(others.unionByName(rows))
 
     def _writer(self, rows: DataFrame):
+        filesystem.claim(self.spark, self.path)
         # Rebalancing gives a small folder one file and spreads a large one over many tasks.
         return rows.hint("rebalance", self.partition).write.partitionBy(self.partition)

@@ -41,7 +41,8 @@ class StoredTable:
 def write_table(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> StoredTable:
-    """Replace the table at `path`, creating its folder, and count the rows while writing."""
+    """Write a table to `path`, in place of its earlier version, and count the rows meanwhile."""
+    filesystem.claim(rows.sparkSession, path)
     counted, observation = observed(rows, rows="count(*)")
     if file_format == "csv":
         write_csv(counted, path, partition_by)

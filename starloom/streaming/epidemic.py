@@ -11,6 +11,8 @@ from starloom.sources.tables import ROW_ID
 class RollingFigures:
     """Keeps each country's newest report per day, with current averages; none is too late."""
 
+    columns = (ROW_ID, *panel.REQUIRED_COLUMNS, "received_at")
+
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self._panel = VersionedPanel(spark, f"{folder}/panel")

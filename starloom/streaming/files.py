@@ -24,6 +24,8 @@ class FileIntake:
     SHA-256 digest, so none is ever shuffled, and only new ones are parsed.
     """
 
+    columns = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self._ledger = PartitionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, "batch")

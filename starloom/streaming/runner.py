@@ -1,7 +1,6 @@
 """Running a streaming load over an inbox of Parquet files, live or from an archived table."""
 
-from collections.abc import Mapping
-from itertools import pairwise
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.sources import filesystem
-from starloom.sources.stored import write_table
 
 DELIVERIES = 3
 
+_ROWS_WORTH_A_FILE = 20_000
+
 
 class StreamingLoad(Protocol):
-    """A load that keeps its tables and its progress below `folder`."""
+    """A load that reads the raw `columns` and keeps its tables and progress below `folder`."""
 
+    columns: Sequence[str]
     folder: str
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -61,29 +62,33 @@ def replay(
 ) -> DataFrame:
     """Backfill a load from an archived table, and return its result.
 
-    The archive is put into the load's inbox in a few deliveries of similar size, in the order of
-    its column `arrival`. The load is started for each and stopped after it, as under a schedule.
-    Repeating a replay goes on where it ended.
+    One pass cuts the archive into a few deliveries of similar size, in the order of its column
+    `arrival`. They are moved into the load's inbox one by one, and the load is started for each and
+    stopped after it, as under a schedule. Repeating a replay goes on where it ended.
     """
-    spark, inbox = archive.sparkSession, f"{load.folder}/inbox"
-    cuts = filesystem.read_json(spark, f"{load.folder}/_deliveries.json")
-    if cuts is None:
-        cuts = _cut_points(archive, arrival, deliveries)
-        filesystem.write_json(spark, f"{load.folder}/_deliveries.json", cuts)
-    kind = archive.schema[arrival].dataType
-    reached = [F.lit(False), *(F.col(arrival) <= F.lit(c).cast(kind) for c in cuts), F.lit(True)]
-    for number, (earlier, now) in enumerate(pairwise(reached), start=1):
-        path = f"{inbox}/delivery-{number}"
-        if not filesystem.exists(spark, f"{path}/_SUCCESS"):
-            write_table(archive.where(now & ~earlier), path)
+    archive = archive.select(*load.columns)
+    spark, waiting, inbox = archive.sparkSession, f"{load.folder}/waiting", f"{load.folder}/inbox"
+    if not filesystem.exists(spark, f"{waiting}/_complete"):
+        _write_deliveries(archive, arrival, deliveries, waiting)
+        filesystem.make_folder(spark, f"{waiting}/_complete")
+    filesystem.make_folder(spark, inbox)
+    for name in (f"delivery={number}" for number in range(deliveries)):
+        if filesystem.exists(spark, f"{waiting}/{name}"):
+            filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
         catch_up(load, read_inbox(spark, inbox, archive.schema))
     return load.result()
 
 
-def _cut_points(archive: DataFrame, arrival: str, deliveries: int) -> list[str]:
-    """The last arrival of every delivery but the final one, as text."""
-    ends = F.percentile_approx(
-        arrival, [step / deliveries for step in range(1, deliveries + 1)], 100
+def _write_deliveries(archive: DataFrame, arrival: str, deliveries: int, path: str) -> None:
+    """Write each delivery to its own folder, in enough files to keep every core busy."""
+    fractions = [step / deliveries for step in range(1, deliveries + 1)]
+    ends = F.percentile_approx(arrival, fractions, 100).cast("array<string>")
+    rows, cuts = archive.select(F.count("*"), ends).first()
+    kind = archive.schema[arrival].dataType
+    passed = ((F.col(arrival) > F.lit(cut).cast(kind)).cast("int") for cut in (cuts or [])[:-1])
+    filesystem.claim(archive.sparkSession, path)
+    files = deliveries * archive.sparkSession.sparkContext.defaultParallelism
+    writer = archive.withColumn("delivery", F.coalesce(sum(passed, F.lit(0)), F.lit(0))).write
+    writer.option("maxRecordsPerFile", max(rows // files + 1, _ROWS_WORTH_A_FILE)).parquet(
+        path, mode="overwrite", partitionBy="delivery"
     )
-    found = archive.select(ends.cast("array<string>")).first()[0] or []
-    return list(dict.fromkeys(found[:-1]))

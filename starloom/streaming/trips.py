@@ -11,7 +11,7 @@ from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
 from starloom.trips import star
 from starloom.trips.analysis import ROUTE_AS_LANDED
-from starloom.trips.cleaning import Cleaning
+from starloom.trips.cleaning import CRITICAL_COLUMNS, DROPOFF, Cleaning
 from starloom.trips.incremental import GrowingStar
 from starloom.trips.transform import TIMES, clean_trips, dated_trips
 from starloom.workspace import checkpoint
@@ -20,6 +20,8 @@ from starloom.workspace import checkpoint
 class StarLoad:
     """Cleans, transforms and appends each batch to a growing star, and quarantines its rejects."""
 
+    columns = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.folder, self._spark = folder, spark
 
@@ -45,6 +47,7 @@ class HourlyDemand:
     kept open for `max_disorder_hours` longer, for deliveries that reach the inbox out of order.
     """
 
+    columns = (ROW_ID, *CRITICAL_COLUMNS, "pulocationid", "received_at")
     _KEY = ("hour_start", "pickup_location_id")
 
     def __init__(
@@ -98,6 +101,10 @@ class Deduplication:
     only against the periods that its trips fall in.
     """
 
+    columns = (
+        *CRITICAL_COLUMNS, DROPOFF, "vendorid", "pulocationid", "dolocationid", "received_at"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, period: str = "week"):
         self.folder, self._period = folder, period
         schema = (
@@ -130,6 +137,7 @@ class CleaningMonitor:
     number of trips.
     """
 
+    columns = (*CRITICAL_COLUMNS, "vendorid", "received_at")
     _KEY = ("received_date", "vendor_id")
 
     def __init__(self, spark: SparkSession, folder: str, alert_percent: int = 10):

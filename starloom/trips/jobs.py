@@ -14,6 +14,7 @@ from starloom.functions import cells
 from starloom.operators.columns import stack
 from starloom.operators.numbering import number_sorted
 from starloom.operators.profiling import profile_text_columns
+from starloom.operators.sampling import first_rows
 from starloom.plans.database_load import replace_star
 from starloom.sources.csv_files import read_csv
 from starloom.sources.database import Database
@@ -44,6 +45,7 @@ from starloom.trips.cleaning import (
 )
 from starloom.trips.transform import (
     DURATION,
+    PREVIEW_ROWS,
     TIMES,
     Transformation,
     clean_trips,
@@ -114,7 +116,7 @@ def trips_transform_drop(
 
 def trips_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the key columns of the first three transformed trips."""
-    return preview(clean_trips(_trips(spark, data_dir)))
+    return preview(first_rows(clean_trips(_trips(spark, data_dir)), ROW_ID, PREVIEW_ROWS))
 
 
 def trips_layout_union(spark: SparkSession, data_dir: str) -> DataFrame:

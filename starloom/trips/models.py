@@ -32,7 +32,8 @@ USUAL_TRAFFIC_TRIPS = 5
 
 CARD_MODEL = BackoffModel(
     levels=[("tipped", "vendor_id", "fare_band"), ("tipped",), ()],
-    statistic="(sum(by_card) + 0.5D) / (count(*) + 1)",
+    figure="by_card",
+    statistic="(sum(figure * ties) + 0.5D) / (sum(ties) + 1)",
     min_rows=200,
 )
 

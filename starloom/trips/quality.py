@@ -40,27 +40,34 @@ def quarantine(raw: DataFrame, folder: str, limits: Limits = Limits()) -> StageR
 
 
 def parse_failures(raw: DataFrame) -> DataFrame:
-    """Per time and measure column, the clean trips' missing, unreadable and valid cells."""
+    """Per time and measure column, the clean trips' missing, unreadable and valid cells.
+
+    Trips are first grouped by their unreadable cells, of which most have none. That leaves few rows
+    in which to look for each column's first failure.
+    """
     readers = {PICKUP: cells.time, DROPOFF: cells.time, **dict.fromkeys(MEASURES, cells.number)}
-    readers = {name: read for name, read in readers.items() if name in raw.columns}
-    trips = Cleaning(raw).as_received().where("rule IS NULL")
-    trips = trips.withColumns(
-        {
-            **{name: cells.present(name) for name in readers},
-            **{f"_{name}": read(name) for name, read in readers.items()},
-        }
+    names = [name for name in readers if name in raw.columns]
+    unreadable = [F.when(F.isnull(readers[c](c)), cells.present(c)).alias(c) for c in names]
+    missing = [F.count_if(cells.is_missing(c)).alias(f"missing_{c}") for c in names]
+    groups = (
+        Cleaning(raw)
+        .as_received()
+        .where("rule IS NULL")
+        .groupBy(*unreadable)
+        .agg(F.expr("count(*) AS trips"), F.expr(f"min({ROW_ID}) AS first_row"), *missing)
     )
-    summaries = [
-        f"""named_struct(
+
+    def summary(name: str) -> str:
+        failed = f"if({name} IS NULL, 0, trips)"
+        return f"""named_struct(
             'column_name', {literal(name)},
-            'missing_cells', count(*) - count({name}),
-            'failed_cells', count({name}) - count(_{name}),
-            'valid_cells', count(_{name}),
-            'first_failed_value',
-            min_by({name}, if({name} IS NOT NULL AND _{name} IS NULL, {ROW_ID}, NULL)))"""
-        for name in readers
-    ]
-    return trips.selectExpr(f"array({', '.join(summaries)}) AS columns").select(F.inline("columns"))
+            'missing_cells', coalesce(sum(missing_{name}), 0),
+            'failed_cells', coalesce(sum({failed}), 0),
+            'valid_cells', coalesce(sum(trips - missing_{name} - {failed}), 0),
+            'first_failed_value', min_by({name}, first_row) FILTER (WHERE {name} IS NOT NULL))"""
+
+    summaries = groups.selectExpr(f"array({', '.join(map(summary, names))}) AS columns")
+    return summaries.select(F.inline("columns"))
 
 
 def payment_distribution(raw: DataFrame) -> DataFrame:

@@ -180,7 +180,9 @@ def test_k_means_fills_every_group_and_gives_exact_means(spark, rng, distinct, g
 def test_backoff_model_uses_the_finest_cell_with_enough_rows(spark):
     schema = "a string, b int, y double"
     rows = [("x", 1, 1.0), ("x", 1, 3.0), ("x", 2, 8.0), (None, None, 10.0), (None, None, 28.0)]
-    model = BackoffModel([("a", "b"), ("a",), ()], "avg(y)", min_rows=2)
+    model = BackoffModel(
+        [("a", "b"), ("a",), ()], "y", "sum(figure * ties) / sum(ties)", min_rows=2
+    )
     fitted = model.fit(literal_table(spark, rows, schema))
     wanted = [("x", 1, 2.0), ("x", 2, 4.0), ("x", None, 4.0), (None, 5, 19.0), ("z", 1, 10.0)]
     asked = literal_table(spark, wanted, schema).drop("y")

@@ -6,6 +6,7 @@ import pytest
 
 from starloom.operators.gates import GateError
 from starloom.plans.stages import RunOptions, StageResult, run_stages
+from starloom.sources.stored import write_table
 from starloom.trips import etl
 from starloom.trips.cleaning import DROPOFF, PICKUP, Cleaning, Limits, clean
 from starloom.trips.transform import DURATION, transform
@@ -146,8 +147,7 @@ def test_a_resumed_run_repeats_only_the_load_and_replaces_its_partial_output(spa
     trips = [made_up.trip(datetime(2024, 1, 1 + n % 9, n % 24)) for n in range(100)]
 
     def interrupted_load(_):
-        (tmp_path / "fact_trips").mkdir()
-        (tmp_path / "fact_trips" / "part-0.csv").write_text("trip_id\n1\n")
+        write_table(spark.range(1, 4).toDF("trip_id"), f"{tmp_path}/fact_trips", "csv")
         raise KeyboardInterrupt
 
     stages = etl.stages(spark, lambda: made_up.table(spark, "taxi_trips", trips), str(tmp_path))
