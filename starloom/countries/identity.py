@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions import cells
 from starloom.functions.names import name_key
 from starloom.functions.ratios import per_million
-from starloom.happiness.scores import IS_USABLE, harmonized
+from starloom.happiness.scores import IS_USABLE, harmonized, under_common_names
 from starloom.operators.dedup import keep_first, keep_last
 from starloom.operators.dimensions import dimension_by_key
 from starloom.operators.graphs import connected_components
@@ -74,18 +74,18 @@ def name_clusters(names: DataFrame) -> DataFrame:
     )
 
 
-def deaths_by_score_band(days: DataFrame, happiness: DataFrame) -> DataFrame:
-    """Death rates of the panel's countries by whole point of one year's harmonized scores."""
+def deaths_by_score_band(days: DataFrame, raw_scores: DataFrame) -> DataFrame:
+    """Death rates of the panel's countries by whole point of their score in one raw year."""
     described = days.where("location IS NOT NULL AND total_deaths IS NOT NULL AND population > 0")
-    latest = keep_last(described, ["iso_code"], ["date"]).withColumn(
-        "name_key", name_key("location")
-    )
-    scored = happiness.where(IS_USABLE).select(
-        name_key("country").alias("name_key"), ROW_ID, "score"
-    )
-    bands = keep_first(scored, ["name_key"], [ROW_ID]).selectExpr(
-        "name_key", "floor(score) AS score_band"
+    latest = keep_last(described, ["iso_code"], ["date"])
+    latest = latest.withColumn("name_key", name_key("location"))
+    scored = (
+        under_common_names(raw_scores)
+        .withColumns({"country": cells.present("country"), "score": cells.number("score")})
+        .where(IS_USABLE)
+        .select(name_key("country").alias("name_key"), ROW_ID, F.expr("floor(score) AS score_band"))
     )
+    bands = keep_first(scored, ["name_key"], [ROW_ID]).drop(ROW_ID)
     rate = per_million("total_deaths", "population")
     countries = checkpoint(
         lookup(latest, bands, ["name_key"]).select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.countries import identity
 from starloom.epidemic.panel import panel
-from starloom.happiness.scores import harmonized, read_years
+from starloom.happiness.scores import read_years
 from starloom.sources.tables import read_table
 
 
@@ -22,6 +22,6 @@ def country_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def happiness_epidemic_bands(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Compare epidemic death rates across bands of one year's happiness score."""
-    happiness = harmonized({year: read_table(spark, data_dir, f"happiness_raw_{year}")})
+    raw_scores = read_table(spark, data_dir, f"happiness_raw_{year}")
     days = panel(read_table(spark, data_dir, "epidemic_daily"))
-    return identity.deaths_by_score_band(days, happiness)
+    return identity.deaths_by_score_band(days, raw_scores)

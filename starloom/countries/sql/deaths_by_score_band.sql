@@ -6,7 +6,7 @@ WITH countries AS (
 ), scores AS (
     SELECT @name_key(country_name) AS name_key, arg_min(@number(ladder_score), src_row_id) AS score
     FROM happiness_raw_2020
-    WHERE @trimmed(country_name) IS NOT NULL AND @number(ladder_score) IS NOT NULL
+    WHERE @present(country_name) IS NOT NULL AND @number(ladder_score) IS NOT NULL
     GROUP BY 1
 )
 SELECT floor(score)::BIGINT AS score_band, count(*) AS countries,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.happiness.scores import FACTORS, KEY, YEARS
 from starloom.operators.columns import literal_table
-from starloom.operators.joins import lookup
-from starloom.operators.order_statistics import with_mean_rank, with_outlier_side, with_rank
+from starloom.operators.joins import LookupTable, lookup
+from starloom.operators.order_statistics import Distribution, with_outlier_side, with_rank
 from starloom.operators.regression import fit_least_squares, fitted_value
 from starloom.operators.scaling import with_min_max_scaled
 from starloom.sources.stored import write_table
@@ -61,8 +61,12 @@ def factor_correlation(scores: DataFrame, years: Sequence[int] = YEARS) -> DataF
     """Pearson's and Spearman's correlation of each factor with the score, in each year."""
     group = ["year", "factor"]
     pairs = scores.unpivot(["year", "score"], FACTORS, "factor", "value").where("value IS NOT NULL")
-    for name in ("value", "score"):
-        pairs = with_mean_rank(pairs, group, name, f"{name}_rank")
+    sides = pairs.unpivot(group, ["value", "score"], "side", "figure")
+    ranks = Distribution(sides, [*group, "side"], "figure").mean_ranks("rank")
+    ranks = LookupTable(ranks, [*group, "side", "figure"])
+    for side in ("value", "score"):
+        asked = pairs.withColumns({"side": F.lit(side), "figure": F.col(side)})
+        pairs = ranks.join(asked).withColumnRenamed("rank", f"{side}_rank")
 
     def correlation(x: str, y: str) -> str:
         both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"

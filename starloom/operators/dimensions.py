@@ -11,16 +11,12 @@ from starloom.operators.joins import LookupTable
 from starloom.operators.numbering import number_sorted
 
 
-def first_appearances(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each distinct member, null included, with the lowest `order` at which it appears."""
-    return rows.groupBy(*keys).agg(F.min(order).alias(order))
-
-
 def dimension_by_appearance(
     rows: DataFrame, keys: Sequence[str], order: str, id_name: str, after: int = 0
 ) -> DataFrame:
-    """The members numbered from `after + 1` in order of first appearance."""
-    return number_sorted(first_appearances(rows, keys, order), [order], id_name, after).drop(order)
+    """The members, null included, numbered from `after + 1` by their lowest `order`."""
+    firsts = rows.groupBy(*keys).agg(F.min(order).alias(order))
+    return number_sorted(firsts, [order], id_name, after).drop(order)
 
 
 def dimension_by_key(rows: DataFrame, keys: Sequence[str], id_name: str) -> DataFrame:

@@ -12,11 +12,12 @@ from starloom.workspace import checkpoint_with
 
 # `monotonically_increasing_id` keeps the partition above these bits and the position within them.
 _POSITION_BITS = 33
+_ID_BAND_BITS = 16
 
 
 def id_bands(key: str) -> list[Column]:
     """Bands for a unique bigint key: 2^16 rows, then 2^24 bands, leaving at most 2^24 on top."""
-    return [F.shiftright(key, 16), F.shiftright(key, 40)]
+    return [F.shiftright(key, _ID_BAND_BITS), F.shiftright(key, _ID_BAND_BITS + 24)]
 
 
 def magnitude_bands(value: str) -> list[Column]:
@@ -61,9 +62,16 @@ def running_total_of_summary(
     return running_total(summary, order, weight, needed, by)
 
 
-def number_by_id(rows: DataFrame, key: str, name: str, after: int = 0) -> DataFrame:
-    """Number rows `after + 1`, `after + 2`, ... by a unique bigint key, in one shuffle of them."""
-    placed = running_total(rows.withColumn("_one", F.lit(1)), key, "_one", id_bands(key))
+def number_by_id(
+    rows: DataFrame, key: str, name: str, after: int = 0, row_count: int | None = None
+) -> DataFrame:
+    """Number rows `after + 1`, `after + 2`, ... by a unique bigint key, in one shuffle of them.
+
+    A known `row_count` that would fit into one band spares a small batch the banding.
+    """
+    fits_one_band = row_count is not None and row_count <= 1 << _ID_BAND_BITS
+    bands = [] if fits_one_band else id_bands(key)
+    placed = running_total(rows.withColumn("_one", F.lit(1)), key, "_one", bands)
     return placed.selectExpr(
         f"weight_before + {after + 1} AS {identifier(name)}", *map(identifier, rows.columns)
     )

@@ -14,7 +14,8 @@ from starloom.sources.tables import ROW_ID
 # A file with quoted line breaks cannot be split, so parts are kept small enough for one task.
 RECORDS_PER_PART = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"'}
+# Quotes are doubled. Without the last option, the reader would drop NUL characters inside quotes.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

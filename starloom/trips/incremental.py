@@ -57,7 +57,8 @@ class GrowingStar:
         if batch in ledger:
             log.info("Batch %s is already loaded", batch)
             return False
-        seen, added = star.members(trips), {}
+        seen, row_count = star.members(trips)
+        added = {}
 
         def store(name: str, rows: DataFrame) -> None:
             added[name] = write_table(rows, self._path(name, len(ledger))).rows
@@ -72,7 +73,7 @@ class GrowingStar:
             return known.unionByName(new)
 
         trips, _ = link_dimensions(
-            number_by_id(trips, ROW_ID, "trip_id", after=_rows_so_far("fact_trips", ledger)),
+            number_by_id(trips, ROW_ID, "trip_id", _rows_so_far("fact_trips", ledger), row_count),
             {name: (keys, partial(grown, name)) for name, keys in DIMENSION_KEYS.items()},
         )
         identity = ["trip_id", ROW_ID, F.lit(batch).alias("batch")]
