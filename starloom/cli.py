@@ -52,7 +52,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in `spark` or a session of its own, and print its report as JSON."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, job in all_jobs().items():
@@ -60,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = spark or build_session()
     report = _run_job(spark, args) if args.command == "job" else _run_feed(spark, args)
     print(json.dumps(report, indent=2, default=str))
 

@@ -53,18 +53,20 @@ class VersionedPanel:
             self._table.replace_partitions(panel.with_averages(keep_last(days, KEY, VERSION)))
             return
 
-        reach = {"_before": F.date_sub("period", 1), "_after": F.date_add("date", WEEK_DAYS - 1)}
+        neighbours = {
+            "_before": F.date_sub("period", 1),
+            "_after": F.date_add("date", WEEK_DAYS - 1),
+        }
+        folders = {name: period_start(name, self._period).cast("string") for name in neighbours}
         days, periods = checkpoint_with(
-            days.withColumns(reach).withColumns({c: period_start(c, self._period) for c in reach}),
-            rewritten="array_union(collect_set(period), collect_set(_after))",
+            days.withColumns(neighbours).withColumns(folders),
+            rewritten="array_union(collect_set(string(period)), collect_set(_after))",
             context="collect_set(_before)",
         )
-        if periods["rewritten"]:
-            stored = self._table.read({*periods["rewritten"], *periods["context"]}).drop(*AVERAGES)
-            winners = keep_last(stored.unionByName(days.drop(*reach)), KEY, VERSION)
-            refreshed = panel.with_averages(winners).where(
-                F.col("period").isin(periods["rewritten"])
-            )
+        if rewritten := periods["rewritten"]:
+            stored = self._table.read({*rewritten, *periods["context"]}).drop(*AVERAGES)
+            winners = keep_last(stored.unionByName(days.drop(*neighbours)), KEY, VERSION)
+            refreshed = panel.with_averages(winners).where(F.col("period").isin(rewritten))
             self._table.replace_partitions(refreshed)
 
 
@@ -88,9 +90,8 @@ def apply_revisions(stored: VersionedPanel, revisions: DataFrame, set_aside_path
         "CASE WHEN NOT coalesce(change_type IN ('upsert', 'delete'), false) THEN 'other_type' "
         f"WHEN NOT ({HAS_KEY}) THEN 'bad_key' END"
     )
-    judged = panel.typed(
-        revisions.withColumn("received", F.struct("*"))
-    ).withColumn("problem", problem)
+    with_cells = revisions.withColumn("received", F.struct("*"))
+    judged = panel.typed(with_cells).withColumn("problem", problem)
     refused = judged.where("problem IS NOT NULL").select("received.*", "problem").distinct()
     set_aside = PartitionedTable(revisions.sparkSession, set_aside_path, refused.schema, "problem")
     set_aside.insert_new(refused, ["revision_id"])

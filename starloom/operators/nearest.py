@@ -8,6 +8,7 @@ from starloom.operators.joins import LookupTable
 
 TIE_MILES = 1e-9
 
+_CELL = ("_across", "_up")
 _SPLIT = 4
 _SLACK_MILES = 1e-6
 
@@ -32,10 +33,8 @@ class NearestSites:
         )
         for level in range(1, levels + 1):
             candidates = self._refined(candidates, _SPLIT**level)
-        lists = candidates.groupBy("_across", "_up").agg(
-            F.expr("collect_list((site, x, y)) AS _near")
-        )
-        self._cells = LookupTable(lists, ["_across", "_up"])
+        lists = candidates.groupBy(*_CELL).agg(F.expr("collect_list((site, x, y)) AS _near"))
+        self._cells = LookupTable(lists, _CELL)
 
     def locate(
         self, points: DataFrame, latitude: str, longitude: str, site: str, miles: str
@@ -57,17 +56,15 @@ class NearestSites:
             f"greatest(int(ceil(_y / {area.height_miles}D * {side})) - 1, 0) AS _up",
         )
         distance = "sqrt((s.x - _x) * (s.x - _x) + (s.y - _y) * (s.y - _y))"
+        measured = f"transform(_near, s -> (s.site AS site, {distance} AS miles))"
         tied = f"filter(_near, s -> s.miles <= _least + {TIE_MILES}D)"
         return (
             self._cells.join(placed)
-            .withColumn(
-                "_near", F.expr(f"transform(_near, s -> (s.site AS site, {distance} AS miles))")
-            )
+            .withColumn("_near", F.expr(measured))
             .withColumn("_least", F.expr("array_min(_near.miles)"))
             .withColumn("_best", F.expr(f"if(_least IS NULL, NULL, array_min({tied}))"))
-            .select(
-                *points.columns, F.col("_best.site").alias(site), F.col("_best.miles").alias(miles)
-            )
+            .withColumns({site: F.col("_best.site"), miles: F.col("_best.miles")})
+            .select(*points.columns, site, miles)
         )
 
     def _refined(self, candidates: DataFrame, side: int) -> DataFrame:
@@ -85,6 +82,6 @@ class NearestSites:
         zero = F.lit(0.0)
         nearest = F.hypot(F.greatest(east - width / 2, zero), F.greatest(north - height / 2, zero))
         farthest = F.hypot(east + width / 2, north + height / 2)
-        reach = F.min(farthest).over(Window.partitionBy("_across", "_up"))
+        reach = F.min(farthest).over(Window.partitionBy(*_CELL))
         contenders = children.withColumn("_contends", nearest <= reach + _SLACK_MILES)
         return contenders.where("_contends").drop("_contends")

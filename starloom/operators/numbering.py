@@ -21,9 +21,15 @@ def id_bands(key: str) -> list[Column]:
 
 
 def magnitude_bands(value: str) -> list[Column]:
-    """Bands for the distinct values of a double: each spans about 0.4% of its magnitude."""
+    """Bands for the distinct values of a double, on a logarithmic scale.
+
+    The coarsest span 0.4% of their magnitude. Each holds 2^16 of the next finer, and the finest
+    hold only a few thousand doubles.
+    """
     name = identifier(value)
-    return [F.expr(f"coalesce(floor(signum({name}) * (ln(abs({name})) + 750) * 256), 0)")]
+    # Adding 750 makes the logarithm of every double positive, so the sign keeps the order.
+    scale = f"signum({name}) * (ln(abs({name})) + 750)"
+    return [F.expr(f"coalesce(floor({scale} * {1 << bits}), 0)") for bits in (40, 24, 8)]
 
 
 def running_total(
@@ -56,9 +62,20 @@ def running_total(
 def running_total_of_summary(
     summary: DataFrame, order: str, weight: str, bands: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """`running_total` of an aggregate, which is computed once and banded only if it is large."""
+    """`running_total` of an aggregate, which is computed once and banded only as far as needed.
+
+    Finer bands are added until the largest part of any group is measured to fit one task.
+    """
     summary, size = checkpoint_with(summary, rows="count(*)")
-    needed = bands if size["rows"] > task_rows(summary) else []
+
+    def largest_part(parts: list) -> int:
+        if size["rows"] <= task_rows(summary) or not parts:
+            return size["rows"]
+        return summary.groupBy(*parts).count().agg(F.max("count")).first()[0]
+
+    needed, finer = [], list(bands)
+    while finer and largest_part([*by, *needed[:1]]) > task_rows(summary):
+        needed.insert(0, finer.pop())
     return running_total(summary, order, weight, needed, by)
 
 
@@ -88,9 +105,8 @@ def number_sorted(rows: DataFrame, order: Sequence[str], name: str, after: int =
     )
     placed, seen = checkpoint_with(placed, last_part="coalesce(max(_part), 0)")
     sizes = dict(placed.groupBy("_part").count().collect()) if seen["last_part"] else {}
-    firsts = accumulate(
-        (sizes.get(part, 0) for part in range(seen["last_part"])), initial=after + 1
-    )
+    earlier_sizes = (sizes.get(part, 0) for part in range(seen["last_part"]))
+    firsts = accumulate(earlier_sizes, initial=after + 1)
     first_number = f"array({', '.join(f'{first}L' for first in firsts)})[_part]"
     return placed.selectExpr(
         f"{first_number} + _position AS {identifier(name)}", *map(identifier, rows.columns)

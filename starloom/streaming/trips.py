@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions import cells
-from starloom.functions.clock import as_utc_instant, hour_start, period_start
+from starloom.functions.clock import as_event_time, hour_start, period_start
 from starloom.sources.partitioned import PartitionedTable
 from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
@@ -71,7 +71,7 @@ class HourlyDemand:
         on_time = F.expr(f"pickup_datetime >= {earliest} AND pickup_datetime <= received_at")
         hours = (
             trips.where(on_time)
-            .withColumn("instant", as_utc_instant("pickup_datetime"))
+            .withColumn("instant", as_event_time("pickup_datetime"))
             .withColumn("hour_start", hour_start("pickup_datetime"))
             .withWatermark("instant", f"{self._open_hours} hours")
             .groupBy(F.window("instant", "1 hour"), *self._KEY)

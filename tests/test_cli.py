@@ -3,14 +3,10 @@
 import csv
 import json
 
-import pytest
-
 from starloom.cli import main
 from starloom.sources.database import SETTING_PREFIX, Database
 from tests.support import data_folder
 
-pytestmark = pytest.mark.usefixtures("spark")
-
 
 def records_below(folder):
     parts = folder.glob("part-*.csv")
@@ -25,7 +21,7 @@ def test_trips_go_from_a_published_file_to_csv_and_a_database(spark, tmp_path, c
     spark.conf.set(f"{SETTING_PREFIX}url", database.options["url"])
     try:
         options = ["--out", f"{tmp_path}/out", "--row-limit", "120", "--to-database"]
-        main(["trips", f"{tmp_path}/trips.csv", *options])
+        main(["trips", f"{tmp_path}/trips.csv", *options], spark)
     finally:
         spark.conf.unset(f"{SETTING_PREFIX}url")
 
@@ -37,19 +33,21 @@ def test_trips_go_from_a_published_file_to_csv_and_a_database(spark, tmp_path, c
     assert all(float(row["fare_amount"]) == int(row["trip_id"]) for row in facts)
 
 
-def test_happiness_takes_one_file_per_year(tmp_path):
+def test_happiness_takes_one_file_per_year(spark, tmp_path):
     sources = []
     for year, header in ((2019, "Country,Score"), (2020, "Country name,Ladder score")):
         (tmp_path / f"{year}.csv").write_text(
             "\n".join([header, *(f"C{n},{n}" for n in range(100))])
         )
         sources.append(f"{year}={tmp_path}/{year}.csv")
-    main(["happiness", *sources, "--out", f"{tmp_path}/out"])
+    main(["happiness", *sources, "--out", f"{tmp_path}/out"], spark)
     assert len(records_below(tmp_path / "out" / "fact_happiness")) == 200
 
 
-def test_any_job_can_be_listed_and_run(tmp_path, capsys):
+def test_any_job_can_be_listed_and_run(spark, tmp_path, capsys):
     main(["list"])
     assert "epidemic_profile" in capsys.readouterr().out
-    main(["job", "epidemic_profile", "--data", data_folder("sf0.001"), "--out", str(tmp_path)])
+    main(
+        ["job", "epidemic_profile", "--data", data_folder("sf0.001"), "--out", str(tmp_path)], spark
+    )
     assert len(records_below(tmp_path / "result")) == 1

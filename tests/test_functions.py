@@ -83,7 +83,7 @@ def test_clock_ignores_the_hour_that_the_session_zone_skips(spark):
         clock.hour_start("start"),
         clock.period_start("start", "week"),
         clock.is_weekend("start"),
-        F.unix_seconds(clock.as_utc_instant("start")) % 86_400,
+        F.unix_seconds(clock.as_event_time("start")) % 86_400,
     )
     assert rows_of(found) == [
         (3_600_000_001, datetime(2024, 3, 10, 2), date(2024, 3, 4), True, 9000)

@@ -107,6 +107,8 @@ def test_revisions_refresh_averages_across_folders_in_any_order(spark, tmp_path)
             {"date": "2021-01-31", "new_cases": "30"},
             {"date": "2021-01-01", "new_cases": "NA"},
             {"date": "someday"},
+            {"date": "0001-01-01", "change_type": "delete"},
+            {"date": "9999-12-31", "change_type": "delete"},
         ],
     )
     for delivery in (restated.where("revision_id > 1"), restated):

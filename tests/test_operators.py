@@ -57,6 +57,7 @@ def test_quantiles_are_exact(any_spark, rng):
         None: [rng.choice((-1, 1)) * rng.lognormvariate(0, 9) for _ in range(200)],
         "tied": [0.0] * 100 + [-0.0, 1.0, 1.0001, 1.0002] * 10,
         "single": [4.0],
+        "crowded": [1e6 + step / 1e4 for step in range(90)],
     }
     values = [(name, value) for name, group in groups.items() for value in [*group, None]]
     fractions = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
