@@ -8,6 +8,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def identifiers(names: Iterable[str]) -> str:
+    """Quote column names as a comma-separated list."""
+    return ", ".join(identifier(name) for name in names)
+
+
 def literal(text: str) -> str:
     """Quote a string constant."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

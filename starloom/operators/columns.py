@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.functions.sql_text import identifier
+from starloom.functions.sql_text import identifiers
 
 
 def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
@@ -21,7 +21,7 @@ def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
     """
     if not names:
         return rows
-    fenced = ", ".join(map(identifier, names))
+    fenced = identifiers(names)
     return rows.selectExpr(f"* EXCEPT ({fenced})", f"inline(array(struct({fenced})))")
 
 

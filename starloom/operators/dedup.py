@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql_text import identifier
+from starloom.functions.sql_text import identifier, identifiers
 
 
 def keep_first(
@@ -29,6 +29,6 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 def _picks(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
     """One aggregate per column rather than one struct, so that unused columns are still pruned."""
-    rank = ", ".join(map(identifier, order))
+    rank = identifiers(order)
     others = [identifier(name) for name in rows.columns if name not in keys]
     return [F.expr(f"{pick}({name}, ({rank})) AS {name}") for name in others]

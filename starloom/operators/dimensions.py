@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
@@ -24,22 +24,30 @@ def dimension_by_key(rows: DataFrame, keys: Sequence[str], id_name: str) -> Data
     return number_sorted(rows.select(*keys).distinct(), keys, id_name)
 
 
-def link_dimensions(
-    facts: DataFrame, dimensions: Mapping[str, tuple[Sequence[str], Callable[[], DataFrame]]]
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Build dimensions side by side, and give `facts` the id of their member in each.
+class Dimensions:
+    """A star's dimension `tables`, built side by side and ready to be linked to its facts.
 
-    `dimensions` maps a table's name to its key columns and to a function that builds it, with the
-    id as its first column. Returns the linked facts and the tables by name.
+    `builders` maps a table's name to its key columns and to a function that builds it, with the id
+    as its first column.
     """
 
-    def prepare(keys: Sequence[str], build: Callable[[], DataFrame]):
-        table = build()
-        return table, LookupTable(table.select(table.columns[0], *keys), keys)
-
-    prepared = run_together(
-        facts.sparkSession, {name: partial(prepare, *spec) for name, spec in dimensions.items()}
-    )
-    for _, ids in prepared.values():
-        facts = ids.join(facts)
-    return facts, {name: table for name, (table, _) in prepared.items()}
+    def __init__(
+        self,
+        spark: SparkSession,
+        builders: Mapping[str, tuple[Sequence[str], Callable[[], DataFrame]]],
+    ):
+        def prepare(keys: Sequence[str], build: Callable[[], DataFrame]):
+            table = build()
+            return table, LookupTable(table.select(table.columns[0], *keys), keys)
+
+        built = run_together(
+            spark, {name: partial(prepare, *how) for name, how in builders.items()}
+        )
+        self.tables = {name: table for name, (table, _) in built.items()}
+        self._ids = [ids for _, ids in built.values()]
+
+    def link(self, facts: DataFrame) -> DataFrame:
+        """Give each fact the id of its member in every dimension."""
+        for ids in self._ids:
+            facts = ids.join(facts)
+        return facts

@@ -1,4 +1,9 @@
-"""Running totals and gapless ids that never send a large table or group through one task."""
+"""Running totals and gapless ids that never send a large table or group through one task.
+
+All follow one idea: cut the rows into ordered parts, total each part by itself, and add the sums of
+the parts before it. The running totals add two columns: `weight_before`, summed over the earlier
+rows, and `weight_total`, summed over all.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,18 +11,73 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql_text import identifier
+from starloom.functions.sql_text import identifier, identifiers
 from starloom.sizing import task_rows
 from starloom.workspace import checkpoint_with
 
 # `monotonically_increasing_id` keeps the partition above these bits and the position within them.
-_POSITION_BITS = 33
+POSITION_BITS = 33
+
 _ID_BAND_BITS = 16
 
 
-def id_bands(key: str) -> list[Column]:
-    """Bands for a unique bigint key: 2^16 rows, then 2^24 bands, leaving at most 2^24 on top."""
-    return [F.shiftright(key, _ID_BAND_BITS), F.shiftright(key, _ID_BAND_BITS + 24)]
+def number_sorted(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number rows `after + 1`, `after + 2`, ... by columns of any type that are unique together.
+
+    This sorts and checkpoints the rows, which suits dimensions. For facts, see `number_by_id`.
+    """
+    parts, _ = _in_sorted_parts(rows, order, "1")
+    return parts.selectExpr(
+        f"{after + 1} + _offset + _position AS {identifier(name)}", *map(identifier, rows.columns)
+    )
+
+
+def number_by_id(rows: DataFrame, key: str, name: str, after: int = 0) -> DataFrame:
+    """Number rows `after + 1`, `after + 2`, ... by a unique bigint key, in one shuffle of them.
+
+    A band of 2^16 consecutive keys cannot hold more rows than that, however the keys are spread.
+    The bands are counted from the key column alone, and only those counts are sorted.
+    """
+    banded = rows.withColumn("_band", F.shiftright(key, _ID_BAND_BITS))
+    offsets = running_total(banded.groupBy("_band").count(), "_band", "count")
+    place = f"row_number() OVER (PARTITION BY _band ORDER BY {identifier(key)})"
+    number = f"{after} + weight_before + _place AS {identifier(name)}"
+    return (
+        banded.withColumn("_place", F.expr(place))
+        .join(offsets.select("_band", "weight_before"), "_band")
+        .selectExpr(number, *map(identifier, rows.columns))
+    )
+
+
+def running_total(rows: DataFrame, order: str, weight: str) -> DataFrame:
+    """The running total of an integer `weight` over a whole table, by the unique column `order`."""
+    parts, total = _in_sorted_parts(rows, [order], identifier(weight))
+    return parts.selectExpr(
+        *map(identifier, rows.columns),
+        f"_offset + {_sum_before(weight, ['_part'], order)} AS weight_before",
+        f"{total}L AS weight_total",
+    )
+
+
+def running_totals_by(
+    rows: DataFrame, by: Sequence[str], order: str, weight: str, bands: Sequence[Column] = ()
+) -> DataFrame:
+    """The running total of `weight` within each group, in which `order` must be unique.
+
+    `bands` are functions of `order`, from fine to coarse, that never fall as it rises. As many are
+    used as it takes for the largest part of any group, as measured, to fit one task.
+    """
+    rows, size = checkpoint_with(rows, rows="count(*)")
+
+    def fits_a_task(part: list) -> bool:
+        if size["rows"] <= task_rows(rows):
+            return True
+        return rows.groupBy(*part).count().agg(F.max("count")).first()[0] <= task_rows(rows)
+
+    used, finer = [], list(bands)
+    while finer and not fits_a_task([*by, *used[:1]]):
+        used.insert(0, finer.pop())
+    return _banded_totals(rows, by, order, weight, used)
 
 
 def magnitude_bands(value: str) -> list[Column]:
@@ -32,26 +92,45 @@ def magnitude_bands(value: str) -> list[Column]:
     return [F.expr(f"coalesce(floor({scale} * {1 << bits}), 0)") for bits in (40, 24, 8)]
 
 
-def running_total(
-    rows: DataFrame, order: str, weight: str, bands: Sequence[Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add `weight_before`, summed over the group's earlier rows, and the group's `weight_total`.
+def position_in_partition() -> Column:
+    """A row's position in its partition, from 0."""
+    return F.expr(f"monotonically_increasing_id() & {(1 << POSITION_BITS) - 1}")
+
 
-    `order` must be unique within a group. `bands` are ever coarser functions of `order` that never
-    fall as it rises. A window runs inside each band only; the sums of the bands, a far smaller
-    table, are totalled in the same way and joined back as offsets.
+def _in_sorted_parts(rows: DataFrame, order: Sequence[str], weight: str) -> tuple[DataFrame, int]:
+    """Range-sort rows and add their `_part`, `_position` and the part's `_offset`; and the total.
+
+    The checkpoint pins each row to its part, whose bounds come from a sample.
     """
+    parts, seen = checkpoint_with(
+        rows.orderBy(*order).withColumns(
+            {"_part": F.spark_partition_id(), "_position": position_in_partition()}
+        ),
+        last_part="coalesce(max(_part), 0)",
+        total=f"coalesce(sum({weight}), 0)",
+    )
+    sums = {}
+    if seen["last_part"]:
+        sums = dict(parts.groupBy("_part").agg(F.expr(f"sum({weight})")).collect())
+    offsets = accumulate((sums.get(part, 0) for part in range(seen["last_part"])), initial=0)
+    listed = ", ".join(f"{offset}L" for offset in offsets)
+    return parts.selectExpr("*", f"array({listed})[_part] AS _offset"), seen["total"]
+
+
+def _banded_totals(
+    rows: DataFrame, by: Sequence[str], order: str, weight: str, bands: Sequence[Column]
+) -> DataFrame:
     if not bands:
-        total = f"sum({identifier(weight)}) OVER ({_partition_clause(by)})"
+        total = f"sum({identifier(weight)}) OVER (PARTITION BY {identifiers(by)})"
         return rows.selectExpr(
             "*", f"{_sum_before(weight, by, order)} AS weight_before", f"{total} AS weight_total"
         )
-    # This key is never null, so null groups join, and the join reuses the window's partitioning.
+    # A struct is never null, so null groups join, and the join reuses the window's partitioning.
     band = f"_band_{len(bands)}"
-    rows = rows.withColumn(band, F.struct(*by, bands[0]) if by else F.coalesce(bands[0], F.lit(0)))
+    rows = rows.withColumn(band, F.struct(*by, bands[0]))
     sums = rows.groupBy(band).agg(F.min(order).alias(order), F.sum(weight).alias(weight))
     sums = sums.selectExpr("*", *(f"{band}.{identifier(name)}" for name in by))
-    offsets = running_total(sums, order, weight, bands[1:], by)
+    offsets = _banded_totals(sums, by, order, weight, bands[1:])
     return (
         rows.selectExpr("*", f"{_sum_before(weight, [band], order)} AS _within")
         .join(offsets.selectExpr(band, "weight_before AS _offset", "weight_total"), band)
@@ -59,71 +138,8 @@ def running_total(
     )
 
 
-def running_total_of_summary(
-    summary: DataFrame, order: str, weight: str, bands: Sequence[Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """`running_total` of an aggregate, which is computed once and banded only as far as needed.
-
-    Finer bands are added until the largest part of any group is measured to fit one task.
-    """
-    summary, size = checkpoint_with(summary, rows="count(*)")
-
-    def largest_part(parts: list) -> int:
-        if size["rows"] <= task_rows(summary) or not parts:
-            return size["rows"]
-        return summary.groupBy(*parts).count().agg(F.max("count")).first()[0]
-
-    needed, finer = [], list(bands)
-    while finer and largest_part([*by, *needed[:1]]) > task_rows(summary):
-        needed.insert(0, finer.pop())
-    return running_total(summary, order, weight, needed, by)
-
-
-def number_by_id(
-    rows: DataFrame, key: str, name: str, after: int = 0, row_count: int | None = None
-) -> DataFrame:
-    """Number rows `after + 1`, `after + 2`, ... by a unique bigint key, in one shuffle of them.
-
-    A known `row_count` that would fit into one band spares a small batch the banding.
-    """
-    fits_one_band = row_count is not None and row_count <= 1 << _ID_BAND_BITS
-    bands = [] if fits_one_band else id_bands(key)
-    placed = running_total(rows.withColumn("_one", F.lit(1)), key, "_one", bands)
-    return placed.selectExpr(
-        f"weight_before + {after + 1} AS {identifier(name)}", *map(identifier, rows.columns)
-    )
-
-
-def number_sorted(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number rows `after + 1`, `after + 2`, ... by columns of any type that are unique together.
-
-    The rows are range-sorted and checkpointed, which pins each to its partition. A row's number
-    is its position there plus the sizes of the partitions before.
-    """
-    placed = rows.orderBy(*order).withColumns(
-        {"_part": F.spark_partition_id(), "_position": position_in_partition()}
-    )
-    placed, seen = checkpoint_with(placed, last_part="coalesce(max(_part), 0)")
-    sizes = dict(placed.groupBy("_part").count().collect()) if seen["last_part"] else {}
-    earlier_sizes = (sizes.get(part, 0) for part in range(seen["last_part"]))
-    firsts = accumulate(earlier_sizes, initial=after + 1)
-    first_number = f"array({', '.join(f'{first}L' for first in firsts)})[_part]"
-    return placed.selectExpr(
-        f"{first_number} + _position AS {identifier(name)}", *map(identifier, rows.columns)
-    )
-
-
-def position_in_partition() -> Column:
-    """A row's position in its partition, from 0."""
-    return F.expr(f"monotonically_increasing_id() & {(1 << _POSITION_BITS) - 1}")
-
-
 def _sum_before(weight: str, by: Sequence[str], order: str) -> str:
     return (
-        f"coalesce(sum({identifier(weight)}) OVER ({_partition_clause(by)} "
+        f"coalesce(sum({identifier(weight)}) OVER (PARTITION BY {identifiers(by)} "
         f"ORDER BY {identifier(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
     )
-
-
-def _partition_clause(by: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(map(identifier, by))}" if by else ""

@@ -7,7 +7,7 @@ from starloom.functions import cells, csv_text
 from starloom.functions.sql_text import identifier, literals
 from starloom.operators.gates import AcceptedHeaders
 from starloom.operators.joins import lookup
-from starloom.operators.numbering import id_bands, number_sorted, running_total_of_summary
+from starloom.operators.numbering import number_sorted, running_total
 from starloom.sources.tables import ROW_ID
 
 
@@ -67,8 +67,7 @@ def ordered_records(files: DataFrame, columns: AcceptedHeaders) -> DataFrame:
     `files` must have each file's number of `records`. Only those counts are totalled; the records
     themselves are not shuffled.
     """
-    sizes = files.select("file_id", "records")
-    starts = running_total_of_summary(sizes, "file_id", "records", id_bands("file_id"))
+    starts = running_total(files.select("file_id", "records"), "file_id", "records")
     placed = lookup(files.drop("records"), starts.select("file_id", "weight_before"), ["file_id"])
     return named_cells(placed, columns).selectExpr(
         f"weight_before + record_no AS {ROW_ID}", "* EXCEPT (weight_before, record_no)"

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.sql_text import identifier
 from starloom.operators.joins import lookup
-from starloom.operators.numbering import number_sorted, position_in_partition
+from starloom.operators.numbering import POSITION_BITS, number_sorted, position_in_partition
 from starloom.sources.tables import ROW_ID
 
 # A file with quoted line breaks cannot be split, so parts are kept small enough for one task.
@@ -49,9 +49,8 @@ def read_ordered_csv(spark: SparkSession, path: str, multiline: bool = True) ->
     )
     blocks = number_sorted(rows.select(*block).distinct(), block, "_block_no")
     placed = lookup(rows.withColumn("_position", position_in_partition()), blocks, block)
-    return placed.selectExpr(f"shiftleft(_block_no, 33) + _position AS {ROW_ID}", "*").drop(
-        *block, "_block_no", "_position"
-    )
+    row_id = f"shiftleft(_block_no, {POSITION_BITS}) + _position AS {ROW_ID}"
+    return placed.selectExpr(row_id, "*").drop(*block, "_block_no", "_position")
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -31,8 +31,7 @@ class StarLoad:
     def load_batch(self, raw: DataFrame, batch_id: int) -> None:
         rejected = Cleaning(raw).as_received().where("rule IS NOT NULL")
         write_table(rejected, f"{self.folder}/quarantine/batch={batch_id}")
-        trips = star.with_star_columns(clean_trips(raw))
-        trips = checkpoint(trips.select(ROW_ID, *star.MEMBER_COLUMNS, *star.FACT_MEASURES))
+        trips = checkpoint(clean_trips(raw).select(*star.SOURCE_COLUMNS))
         GrowingStar(raw.sparkSession, self.folder).load(str(batch_id), trips)
 
     def result(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions import cells
 from starloom.functions.clock import is_weekend, period_start
 from starloom.functions.ratios import per_hour, per_unit, percentage
-from starloom.operators.numbering import running_total_of_summary
+from starloom.operators.numbering import running_totals_by
 from starloom.operators.order_statistics import exact_quantiles, with_outlier_side
 from starloom.operators.series import WEEK_DAYS, trailing_days
 from starloom.sources.tables import ROW_ID
@@ -178,7 +178,7 @@ def in_progress_peak(raw: DataFrame) -> DataFrame:
     """Each day's greatest number of trips under way, and the first pickup that reaches it.
 
     A trip adds one at its pickup and takes one away at its dropoff. One that runs past midnight
-    adds one again at midnight, so every day can be totalled on its own, minute by minute.
+    adds one again at midnight, so every day can be totalled on its own.
     """
     midnight = "CAST(date(dropoff_datetime) AS timestamp_ntz)"
     changes = (
@@ -192,9 +192,10 @@ def in_progress_peak(raw: DataFrame) -> DataFrame:
         .agg(F.expr("sum(change) AS change"), F.expr("sum(started) AS started"))
         .withColumn("pickup_date", period_start("moment", "day"))
     )
-    minute_of_day = F.expr("60 * hour(moment) + minute(moment)")
+    minute = 60 * F.hour("moment") + F.minute("moment")
+    second = 60 * minute + F.second("moment")
     return (
-        running_total_of_summary(changes, "moment", "change", [minute_of_day], ["pickup_date"])
+        running_totals_by(changes, ["pickup_date"], "moment", "change", [second, minute])
         .where("started > 0")
         .withColumn("load", F.expr("weight_before + change"))
         .groupBy("pickup_date")

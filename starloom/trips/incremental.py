@@ -1,20 +1,17 @@
 """A trip star that grows batch by batch and never changes an id that it has given out."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import period_start
-from starloom.operators.dimensions import link_dimensions
 from starloom.operators.joins import join_null_safe
-from starloom.operators.numbering import number_by_id
 from starloom.sources import filesystem
 from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
 from starloom.trips import star
-from starloom.trips.star import DIMENSION_IDS, DIMENSION_KEYS, FACT_MEASURES, MEMBER_COLUMNS
+from starloom.trips.star import DIMENSION_IDS, DIMENSION_KEYS, FACT_MEASURES
 from starloom.trips.transform import clean_trips
 from starloom.workspace import observed
 
@@ -51,19 +48,18 @@ class GrowingStar:
         ledger = self.ledger()
         return {name: self._read(name, ledger) for name in SCHEMAS}
 
-    def load(self, batch: str, trips: DataFrame) -> bool:
-        """Add trips with star columns as `batch`. Returns false if that was loaded before."""
+    def load(self, batch: str, transformed: DataFrame) -> bool:
+        """Add transformed trips as `batch`. Returns false if that was loaded before."""
         ledger = self.ledger()
         if batch in ledger:
             log.info("Batch %s is already loaded", batch)
             return False
-        seen, row_count = star.members(trips)
         added = {}
 
         def store(name: str, rows: DataFrame) -> None:
             added[name] = write_table(rows, self._path(name, len(ledger))).rows
 
-        def grown(name: str) -> DataFrame:
+        def grown(seen: DataFrame, name: str) -> DataFrame:
             known = self._read(name, ledger)
             unknown = join_null_safe(seen, known, DIMENSION_KEYS[name], "left_anti")
             if unknown.isEmpty():
@@ -72,10 +68,7 @@ class GrowingStar:
             store(name, new)
             return known.unionByName(new)
 
-        trips, _ = link_dimensions(
-            number_by_id(trips, ROW_ID, "trip_id", _rows_so_far("fact_trips", ledger), row_count),
-            {name: (keys, partial(grown, name)) for name, keys in DIMENSION_KEYS.items()},
-        )
+        trips, _ = star.link_trips(transformed, grown, after=_rows_so_far("fact_trips", ledger))
         identity = ["trip_id", ROW_ID, F.lit(batch).alias("batch")]
         store("fact_trips", trips.select(*identity, *DIMENSION_IDS.values(), *FACT_MEASURES))
         filesystem.write_json(self._spark, self._ledger_path, {**ledger, batch: added})
@@ -100,10 +93,8 @@ def load_by_month(raw: DataFrame, folder: str) -> DataFrame:
     growing = GrowingStar(spark, folder)
     waiting = raw.withColumn("batch", period_start("received_at", "month").cast("string"))
     waiting = waiting.where(~F.col("batch").isin(list(growing.ledger())))
-    trips = star.with_star_columns(clean_trips(waiting))
-    trips, seen = observed(
-        trips.select(ROW_ID, *MEMBER_COLUMNS, *FACT_MEASURES, "batch"), months="collect_set(batch)"
-    )
+    trips = clean_trips(waiting).select(*star.SOURCE_COLUMNS, "batch")
+    trips, seen = observed(trips, months="collect_set(batch)")
     staged = write_table(trips, f"{folder}/staged", partition_by=["batch"]).read(spark)
     months = sorted(seen.get["months"])
     for month in [*months, *months[-1:]]:

@@ -50,7 +50,6 @@ from starloom.trips.transform import (
     Transformation,
     clean_trips,
     preview,
-    transform,
 )
 from starloom.workspace import checkpoint, output_folder
 
@@ -169,7 +168,7 @@ def trips_load_database(
     trip of duration 0 has a null speed here.
     """
     database = Database.configured(spark) or Database.embedded(spark, output_folder(spark, out_dir))
-    trips = checkpoint(transform(clean(_trips(spark, data_dir).select(ROW_ID, *CORE_COLUMNS))))
+    trips = checkpoint(clean_trips(_trips(spark, data_dir)).select(*star.SOURCE_COLUMNS))
     stored = replace_star(star.build_star(trips), database)
     return star.with_dimension_values(stored).select(
         "trip_id", *star.MEMBER_COLUMNS, *star.FACT_MEASURES

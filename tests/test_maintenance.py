@@ -8,7 +8,6 @@ from starloom.epidemic import revisions
 from starloom.sources import filesystem
 from starloom.trips import maintenance
 from starloom.trips.incremental import GrowingStar
-from starloom.trips.star import with_star_columns
 from starloom.trips.transform import clean_trips
 from tests import made_up
 from tests.support import assert_same_rows
@@ -21,7 +20,7 @@ def files_below(folder):
 def test_a_growing_star_keeps_its_ids_through_repeats_and_stops(spark, tmp_path, monkeypatch):
     def batch(*codes):
         rows = [{"payment_type": code} for code in codes]
-        return with_star_columns(clean_trips(made_up.table(spark, "taxi_trips", rows)))
+        return clean_trips(made_up.table(spark, "taxi_trips", rows))
 
     def lose_power(*_):
         raise OSError

@@ -48,6 +48,7 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, cramped_spark):
 
 def test_numbering_spreads_the_rows_over_tasks(cramped_spark):
     numbered = number_by_id(cramped_spark.range(2_000_000), "id", "number")
+    assert "SinglePartition" not in plan_of(numbered)
     by_task = numbered.selectExpr("spark_partition_id() AS task", "number - id AS lead")
     sizes = by_task.groupBy("task", "lead").count().collect()
     assert {row.lead for row in sizes} == {1} and max(row["count"] for row in sizes) < 1_200_000
