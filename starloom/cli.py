@@ -79,7 +79,7 @@ def _run_feed(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.to_database and not database:
         raise SystemExit(f"--to-database needs the setting {SETTING_PREFIX}url")
     results = _run_stages(spark, args)
-    if args.to_database:
+    if args.to_database and "load" in results:
         star = {name: table.read(spark) for name, table in results["load"].tables.items()}
         replace_star(star, database, args.table_prefix)
     return {stage: result.report for stage, result in results.items()}
@@ -88,6 +88,7 @@ def _run_feed(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _run_stages(spark: SparkSession, args: argparse.Namespace) -> dict[str, StageResult]:
     options = RunOptions(
         resume=args.resume,
+        last_stage=args.until,
         retries=args.retries,
         retry_pause_seconds=args.retry_pause,
         raw_format=args.stage_format,
@@ -136,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--stage-format", choices=formats, default="parquet")
     feed.add_argument("--splittable", action="store_true", help="no cell holds a line break")
     feed.add_argument("--resume", action="store_true", help="skip the stages already finished")
+    feed.add_argument("--until", choices=("ingest", "clean", "transform"), help="last stage to run")
     feed.add_argument("--retries", type=int, default=1, help="further tries of a failed stage")
     feed.add_argument("--retry-pause", type=float, default=0, metavar="SECONDS")
     feed.add_argument("--to-database", action="store_true", help="also load the star over JDBC")

@@ -9,19 +9,28 @@ from starloom.sources.tables import read_table
 
 
 def country_dim_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one country dimension for both feeds, whatever a name's case, spacing and form."""
+    """Build one country dimension for both feeds, whatever a name's case, spacing and form.
+
+    The feeds share no code, so this is what lets their stars be queried together.
+    """
     reports = read_table(spark, data_dir, "epidemic_daily")
     return identity.conformed_dimension(reports, read_years(spark, data_dir))
 
 
 def country_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the variant and misspelled names of each country."""
+    """Group the variant and misspelled names of each country.
+
+    Names one typo apart are linked, and chains of links form a cluster under its first name.
+    """
     reports = read_table(spark, data_dir, "epidemic_daily")
     return identity.name_clusters(identity.spellings(reports, read_years(spark, data_dir)))
 
 
 def happiness_epidemic_bands(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
-    """Compare epidemic death rates across bands of one year's happiness score."""
+    """Compare epidemic death rates across bands of one year's happiness score.
+
+    Countries are matched by name. Those without a score form the null band.
+    """
     raw_scores = read_table(spark, data_dir, f"happiness_raw_{year}")
     days = panel(read_table(spark, data_dir, "epidemic_daily"))
     return identity.deaths_by_score_band(days, raw_scores)

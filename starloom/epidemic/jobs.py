@@ -14,36 +14,55 @@ from starloom.workspace import output_folder
 
 
 def epidemic_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest, clean, transform and load the reports, and return the fact table."""
+    """Ingest, clean, transform and load the reports, and return the fact table.
+
+    This is the feed's regular run. There is one fact per country and day, with its counts, 7-day
+    averages, rates per million and case fatality rate.
+    """
     results = etl.run(spark, lambda: _reports(spark, data_dir), output_folder(spark, out_dir))
     return results["load"].tables["fact_epidemic"].read(spark)
 
 
 def epidemic_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one typed row per country and day."""
+    """Write one typed row per country and day.
+
+    Sources repeat days; the first report counts, whole. Zero and negative counts stay as reported.
+    """
     result = etl.clean_stage(_reports(spark, data_dir), output_folder(spark, out_dir))
     return result.tables["cleaned"].read(spark)
 
 
 def epidemic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw reports and their countries, and give their range of dates."""
+    """Count the raw reports and their countries, and give their range of dates.
+
+    Nothing is cleaned first, so a truncated download shows at a glance.
+    """
     return profile(_reports(spark, data_dir))
 
 
 def epidemic_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the country dimension from each country's latest day."""
+    """Build the country dimension from each country's latest day.
+
+    Names and populations change over time; this keeps the current ones, numbered in code order.
+    """
     return star.dim_country(panel(_reports(spark, data_dir)))
 
 
 def epidemic_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the date dimension."""
+    """Build the date dimension.
+
+    Only days that some country reported get a row, numbered in calendar order.
+    """
     return star.dim_date(typed(_reports(spark, data_dir)).where(HAS_KEY))
 
 
 def epidemic_country_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the country dimension with dated versions of each name and population."""
+    """Write the country dimension with dated versions of each name and population.
+
+    It lets an old fact be shown with the name and population of its own time.
+    """
     history = star.country_history(panel(_reports(spark, data_dir)))
     return write_table(history, f"{output_folder(spark, out_dir)}/dim_country_history").read(spark)
 
@@ -51,7 +70,10 @@ def epidemic_country_history(
 def csv_export_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the typed daily cases with their free-text notes as headed CSV."""
+    """Export the typed daily cases with their free-text notes as headed CSV.
+
+    Notes hold commas, quotes and line breaks. Reading the export back shows that none was lost.
+    """
     exported = typed(_reports(spark, data_dir)).select(
         ROW_ID, "iso_code", "location", "date", "new_cases", "notes", "received_at"
     )
@@ -61,7 +83,11 @@ def csv_export_round_trip(
 def epidemic_revision_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the panel, merge `epidemic_revisions` into it and refresh its averages."""
+    """Store the panel, merge `epidemic_revisions` into it and refresh its averages.
+
+    Sources restate and withdraw past days. The latest revision of a day wins, and the averages of
+    the six days after it follow.
+    """
     folder = output_folder(spark, out_dir)
     stored = revisions.store_panel(_reports(spark, data_dir), f"{folder}/panel")
     restated = read_table(spark, data_dir, "epidemic_revisions")
@@ -70,39 +96,61 @@ def epidemic_revision_upsert(
 
 
 def epidemic_latest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the countries by their latest deaths per million."""
+    """Rank the countries by their latest deaths per million.
+
+    Each figure is the country's latest known one, so a blank last report does not unrank it.
+    """
     return analysis.latest_ranking(panel(_reports(spark, data_dir)))
 
 
 def epidemic_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the gaps in each country's series, carrying totals forward."""
+    """Fill the gaps in each country's series, carrying totals forward.
+
+    Charts and sums across countries need a row for every day, also from weekly reporters.
+    """
     return analysis.calendar_fill(panel(_reports(spark, data_dir)))
 
 
 def epidemic_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days whose daily and cumulative counts contradict each other."""
+    """List the days whose daily and cumulative counts contradict each other.
+
+    There is one row per day, measure and issue, as a work list for queries to the source.
+    """
     return analysis.total_audit(panel(_reports(spark, data_dir)))
 
 
 def epidemic_continent_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the panel up to continents and weeks."""
+    """Roll the panel up to continents and weeks.
+
+    The rate covers only countries with both cases and a population, so gaps do not dilute it.
+    """
     return analysis.continent_weekly(panel(_reports(spark, data_dir)))
 
 
 def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each country's sustained waves."""
+    """Find each country's sustained waves.
+
+    A wave is at least 14 days with a 7-day average of 100 or more cases per million.
+    """
     return analysis.waves(panel(_reports(spark, data_dir)))
 
 
 def epidemic_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each country's 7-day average two weeks ahead."""
+    """Project each country's 7-day average two weeks ahead.
+
+    The growth of its last four weeks is assumed to go on. Countries with under seven usable days
+    are left out.
+    """
     return models.case_forecast(panel(_reports(spark, data_dir)))
 
 
 def epidemic_curve_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Group the countries whose epidemics had the same shape."""
+    """Group the countries whose epidemics had the same shape.
+
+    Curves are weekly shares of a country's cases, so timing decides and size does not.
+    """
     return models.curve_clusters(panel(_reports(spark, data_dir)), output_folder(spark, out_dir))
 
 

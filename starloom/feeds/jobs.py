@@ -17,7 +17,11 @@ from starloom.workspace import output_folder
 
 
 def remote_csv_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fetch every file in up to three attempts, answered from the log `fetch_responses`."""
+    """Fetch every file in up to three attempts, answered from the log `fetch_responses`.
+
+    Only successful answers are landed. There is one row per file, with its attempts and last
+    status.
+    """
     files = _files(spark, data_dir)
     downloads = remote.fetch(
         intake.with_timeouts(files.select("file_id", "feed", "url")),
@@ -35,14 +39,20 @@ def remote_csv_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def trips_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the trip files that have enough records, and return their records' core cells."""
+    """Land the trip files that have enough records, and return their records' core cells.
+
+    A file with under 100 records is taken for a broken download and is only reported.
+    """
     landing = intake.land(_files(spark, data_dir), "trips", output_folder(spark, out_dir))
     landed = landing.tables["landed"].read(spark).select("file_id", "body")
     return named_cells(landed, exactly(CORE_COLUMNS))
 
 
 def trip_files_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build one trip star from all passing trip files, in file and record order."""
+    """Build one trip star from all passing trip files, in file and record order.
+
+    Each file is read by its own header. The facts keep their `file_id`, for tracing them back.
+    """
     loaded = etl.trip_star(_files(spark, data_dir), output_folder(spark, out_dir))
     return loaded.tables["fact_trips"].read(spark)
 
@@ -62,7 +72,10 @@ def happiness_files_etl(
 
 
 def epidemic_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the epidemic files that have every required column, and profile each file."""
+    """Land the epidemic files that have every required column, and profile each file.
+
+    A passing file shows its rows, countries and dates; a failing one names what it lacks.
+    """
     tables = intake.land(_files(spark, data_dir), "epidemic", output_folder(spark, out_dir)).tables
     return intake.epidemic_file_profiles(
         tables["landed"].read(spark), tables["rejected"].read(spark)
@@ -70,7 +83,10 @@ def epidemic_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def happiness_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land by year the happiness files that have enough rows, and report each file's header."""
+    """Land by year the happiness files that have enough rows, and report each file's header.
+
+    The landing is published only when every year has a file, since later stages compare years.
+    """
     tables = intake.land_by_year(_files(spark, data_dir), output_folder(spark, out_dir)).tables
     return intake.happiness_file_headers(
         tables["landed"].read(spark), tables["rejected"].read(spark)
@@ -78,27 +94,42 @@ def happiness_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def file_row_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every file has records, and enough of them for its feed."""
+    """Check that every file has records, and enough of them for its feed.
+
+    Failures are listed instead of raised, so one run shows all broken downloads.
+    """
     return rules.row_gate(_files(spark, data_dir))
 
 
 def file_column_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every file for the columns that its feed requires."""
+    """Check every file for the columns that its feed requires.
+
+    There is one row per file and column, naming the header that satisfies it, if any.
+    """
     return rules.column_gate(_files(spark, data_dir))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every column of every file."""
+    """Infer the type of every column of every file.
+
+    All records count, so a single stray word shows up as a numeric column turned to text.
+    """
     return profiling.column_types(_files(spark, data_dir))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how column names and positions vary among each feed's files."""
+    """Show how column names and positions vary among each feed's files.
+
+    A name that only some files have usually means that the source has changed its layout.
+    """
     return profiling.header_drift(_files(spark, data_dir))
 
 
 def trip_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which renames and casts apply to each trip file."""
+    """Show which renames and casts apply to each trip file.
+
+    The transform skips absent columns without complaint; this is where that becomes visible.
+    """
     return profiling.trip_header_mapping(_files(spark, data_dir))
 
 

@@ -12,7 +12,11 @@ from starloom.workspace import checkpoint, output_folder
 
 
 def happiness_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest, clean, transform and load the years, and return the facts with their members."""
+    """Ingest, clean, transform and load the years, and return the facts with their members.
+
+    This is the feed's regular run. There is one fact per country and year, with the score scaled,
+    ranked and judged within its year.
+    """
     results = etl.run(spark, lambda: read_years(spark, data_dir), output_folder(spark, out_dir))
     tables = results["load"].tables
     facts = tables["fact_happiness"].read(spark)
@@ -22,35 +26,53 @@ def happiness_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def happiness_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one typed row per year and country under common column names."""
+    """Write one typed row per year and country under common column names.
+
+    The years' headers differ and countries are listed twice; the first listing with a score counts.
+    """
     result = etl.clean_stage(read_years(spark, data_dir), output_folder(spark, out_dir))
     return result.tables["cleaned"].read(spark)
 
 
 def happiness_normalize_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale the score and every factor to 0..1."""
+    """Scale the score and every factor to 0..1.
+
+    The years use different units. Each value is scaled within its year, and also over both.
+    """
     return analysis.normalized_metrics(_scores(spark, data_dir))
 
 
 def happiness_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the outliers of the score and of every factor within each year."""
+    """Flag the outliers of the score and of every factor within each year.
+
+    A value is `low` or `high` beyond 1.5 interquartile ranges. Flagged values are kept.
+    """
     return analysis.metric_outliers(_scores(spark, data_dir))
 
 
 def happiness_rank_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each country's score and rank between the two years."""
+    """Compare each country's score and rank between the two years.
+
+    Countries in only one year are listed as having `entered` or `left`.
+    """
     return analysis.rank_change(_scores(spark, data_dir))
 
 
 def happiness_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each factor goes with the score."""
+    """Measure how strongly each factor goes with the score.
+
+    Spearman's coefficient stands beside Pearson's because extreme values do not sway it.
+    """
     return analysis.factor_correlation(_scores(spark, data_dir))
 
 
 def happiness_score_regression(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Explain each year's scores by the six factors."""
+    """Explain each year's scores by the six factors.
+
+    The gap between `score` and `expected_score` shows who is happier than circumstances suggest.
+    """
     return analysis.expected_scores(_scores(spark, data_dir), output_folder(spark, out_dir))
 
 

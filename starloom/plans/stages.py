@@ -40,9 +40,10 @@ Stage = Callable[[StageResult], StageResult]
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How a run treats failures, and the file formats of what it writes."""
+    """Which stages a run takes on, how it treats failures, and the file formats that it writes."""
 
     resume: bool = False
+    last_stage: str | None = None
     retries: int = 1
     retry_pause_seconds: float = 0.0
     raw_format: str = "csv"
@@ -77,6 +78,8 @@ def run_stages(
             record[name] = previous.to_json()
             filesystem.write_json(spark, record_path, record)
         results[name] = previous
+        if name == options.last_stage:
+            break
     return results
 
 

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +39,18 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
-        """A Derby database below `folder`, inside Spark's own process: for local sessions only."""
+        """A Derby database inside Spark's own process, and so for local sessions only.
+
+        It is kept below `folder` if that is on the local disk, and otherwise in memory.
+        """
         if not spark.sparkContext._jsc.isLocal():
             raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that executors can reach")
-        folder = folder.removeprefix("file:")
-        os.makedirs(folder, exist_ok=True)
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-        return cls({"url": f"jdbc:derby:{folder}/database;create=true"})
+        # Errors reach the caller as exceptions; Derby's own log would land in the working folder.
+        no_log = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.System.setProperty("derby.stream.error.method", no_log)
+        location = urlsplit(folder)
+        medium = "directory" if location.scheme in ("", "file") else "memory"
+        return cls({"url": f"jdbc:derby:{medium}:{location.path}/database;create=true"})
 
     def replace_table(self, name: str, rows: DataFrame, attempts: int = 2) -> int:
         """Drop and refill a table over at most `numPartitions` connections; returns its row count.

@@ -19,7 +19,10 @@ from starloom.workspace import output_folder
 def stream_trips_star_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Clean, transform and load arriving trips into the star, each exactly once."""
+    """Clean, transform and load arriving trips into the star, each exactly once.
+
+    Members keep their ids across batches and restarts, and rejected rows go to a quarantine.
+    """
     facts = _replay_trips(StarLoad(spark, output_folder(spark, out_dir)), spark, data_dir)
     members = ["time_id", "hour", "day_of_week", "payment_id", "payment_type"]
     return facts.select(ROW_ID, *members, *FACT_MEASURES).drop("passenger_count")
@@ -28,26 +31,38 @@ def stream_trips_star_load(
 def stream_trips_hourly_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly trips and fares per pickup zone, setting late and future-dated trips aside."""
+    """Keep hourly trips and fares per pickup zone, setting late and future-dated trips aside.
+
+    Only trips received within 72 hours of their pickup count, so old hours settle.
+    """
     return _replay_trips(HourlyDemand(spark, output_folder(spark, out_dir)), spark, data_dir)
 
 
 def stream_trips_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Suppress resent trips."""
+    """Suppress resent trips.
+
+    Consumers get each distinct trip once, however much later it is sent again.
+    """
     return _replay_trips(Deduplication(spark, output_folder(spark, out_dir)), spark, data_dir)
 
 
 def stream_trips_cleaning_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch the cleaning funnel per vendor and delivery day."""
+    """Watch the cleaning funnel per vendor and delivery day.
+
+    `alert` marks the days on which a vendor lost over a tenth of its rows, as in a meter outage.
+    """
     return _replay_trips(CleaningMonitor(spark, output_folder(spark, out_dir)), spark, data_dir)
 
 
 def stream_epidemic_rolling(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep 7-day averages and rates current as reports arrive late or restated."""
+    """Keep 7-day averages and rates current as reports arrive late or restated.
+
+    Unlike in the batch panel, the newest report of a day wins here.
+    """
     load = RollingFigures(spark, output_folder(spark, out_dir))
     days = replay(load, read_table(spark, data_dir, "epidemic_daily"), "received_at")
     return days.select(*KEY, "new_cases", "new_deaths", *AVERAGES, "new_cases_per_million")
@@ -56,7 +71,10 @@ def stream_epidemic_rolling(
 def stream_feed_file_intake(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Gate arriving files, land each distinct one once and quarantine those that fail."""
+    """Gate arriving files, land each distinct one once and quarantine those that fail.
+
+    The result is the ledger: one row per distinct body of a feed, with its copies and verdict.
+    """
     load = FileIntake(spark, output_folder(spark, out_dir))
     return replay(load, read_table(spark, data_dir, "feed_files"), "file_id")
 

@@ -11,11 +11,16 @@ from starloom.operators.sampling import stratified_sample
 from starloom.operators.trimming import trim_until_stable
 from starloom.sources.tables import ROW_ID
 from starloom.trips.analysis import ROUTE_AS_LANDED
-from starloom.trips.transform import DURATION, ROUTE, clean_trips, dated_trips, with_known_route
+from starloom.trips.transform import (
+    DURATION,
+    ROUTE,
+    ZONE,
+    clean_trips,
+    dated_trips,
+    with_known_route,
+)
 from starloom.workspace import checkpoint_with
 
-ZONE = "pickup_location_id"
-
 # A rank error of at most 0.1 percentage points.
 QUANTILE_ACCURACY = 1000
 # 2^14 registers: at most 16 KiB per sketch and a standard error of 0.8%.

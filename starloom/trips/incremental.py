@@ -1,6 +1,7 @@
 """A trip star that grows batch by batch and never changes an id that it has given out."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,15 +83,20 @@ class GrowingStar:
         return f"{self._folder}/{name}/batch-{batch_no:06d}"
 
 
-def load_by_month(raw: DataFrame, folder: str) -> DataFrame:
+def load_by_month(raw: DataFrame, folder: str, open_from: date | None = None) -> DataFrame:
     """Load the months of `received_at` that the star below `folder` lacks, oldest first.
 
+    A month is loaded only once, so leave out those that can still receive trips by naming a day in
+    the first of them as `open_from`.
+
     The raw trips are read once and staged by month; each batch then reads only its own files.
     Batches are offered at least once: the last is offered again, and the ledger turns it away.
     Returns the fact table.
     """
     spark = raw.sparkSession
     growing = GrowingStar(spark, folder)
+    if open_from:
+        raw = raw.where(period_start("received_at", "month") < F.lit(open_from.replace(day=1)))
     waiting = raw.withColumn("batch", period_start("received_at", "month").cast("string"))
     waiting = waiting.where(~F.col("batch").isin(list(growing.ledger())))
     trips = clean_trips(waiting).select(*star.SOURCE_COLUMNS, "batch")

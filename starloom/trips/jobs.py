@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import cells
-from starloom.operators.columns import stack
 from starloom.operators.numbering import number_sorted
 from starloom.operators.profiling import profile_text_columns
 from starloom.operators.sampling import first_rows
 from starloom.plans.database_load import replace_star
-from starloom.sources.csv_files import read_csv
 from starloom.sources.database import Database
 from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID, read_table
@@ -25,6 +23,7 @@ from starloom.trips import (
     anomalies,
     estimates,
     etl,
+    forecast,
     incremental,
     layouts,
     maintenance,
@@ -57,7 +56,11 @@ log = logging.getLogger(__name__)
 
 
 def trips_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest, clean, transform and load the trips, and return the fact table."""
+    """Ingest, clean, transform and load the trips, and return the fact table.
+
+    This is the feed's regular run. It lands a CSV copy of the table, keeps each stage's output and
+    replaces the three star tables as CSV. There is one fact per clean trip, in row order.
+    """
     results = etl.run(spark, lambda: _trips(spark, data_dir), output_folder(spark, out_dir))
     return results["load"].tables["fact_trips"].read(spark)
 
@@ -65,29 +68,35 @@ def trips_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def trips_first_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rows: int = 1000
 ) -> DataFrame:
-    """Extract the first raw trips by row id, for a quick trial of the later stages."""
-    result = etl.ingest_stage(
-        _trips(spark, data_dir), output_folder(spark, out_dir), row_limit=rows
-    )
-    extract = result.tables["raw"].read(spark).select(ROW_ID, *CORE_COLUMNS)
-    return number_sorted(extract, [ROW_ID], "position")
+    """Extract the first raw trips by row id, for a quick trial of the later stages.
+
+    Nothing is cleaned. The extract is written with all columns and must have at least 100 rows.
+    """
+    raw, folder = _trips(spark, data_dir), output_folder(spark, out_dir)
+    extract = etl.ingest_stage(raw, folder, row_limit=rows).tables["raw"].read(spark)
+    return number_sorted(extract.select(ROW_ID, *CORE_COLUMNS), [ROW_ID], "position")
 
 
 def trips_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the trips that pass the null, fare and distance rules."""
+    """Write the trips that pass the null, fare and distance rules.
+
+    Later stages divide by the distance and rely on a plausible fare. Those two become numbers;
+    other cells stay as they came, and repeated trips are kept.
+    """
     result = etl.clean_stage(_trips(spark, data_dir), output_folder(spark, out_dir))
-    cells_shown = [
-        PICKUP, DROPOFF, "fare_amount", "trip_distance", "payment_type", "passenger_count"
-    ]
-    return result.tables["cleaned"].read(spark).select(
-        ROW_ID, *cells_shown, "pulocationid", "dolocationid"
-    )
+    cleaned = result.tables["cleaned"].read(spark)
+    figures = ["fare_amount", "trip_distance", "payment_type", "passenger_count"]
+    return cleaned.select(ROW_ID, PICKUP, DROPOFF, *figures, "pulocationid", "dolocationid")
 
 
 def trips_bounding_box_filter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Clean the older trips, also dropping those that start or end outside the city."""
+    """Clean the older trips, also dropping those that start or end outside the city.
+
+    Their meters often report zero or swapped coordinates, which would spoil any map. The edges of
+    the box count as inside.
+    """
     raw, folder = _older_trips(spark, data_dir), output_folder(spark, out_dir)
     cleaned = etl.clean_stage(raw, folder, limits=Limits(area=CITY)).tables["cleaned"].read(spark)
     pickup = cells.time(PICKUP).alias("pickup_datetime")
@@ -97,7 +106,11 @@ def trips_bounding_box_filter(
 def trips_transform(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: str = "zero"
 ) -> DataFrame:
-    """Write the cleaned trips renamed, typed and with their repaired duration."""
+    """Write the cleaned trips renamed, typed and with their repaired duration.
+
+    Unreadable amounts count as 0 and unreadable times as null, so no trip is lost here under the
+    default `strategy`.
+    """
     cleaned, folder = clean(_trips(spark, data_dir)), output_folder(spark, out_dir)
     result = etl.transform_stage(cleaned, folder, strategy=strategy)
     return result.tables["transformed"].read(spark).drop("received_at")
@@ -106,7 +119,10 @@ def trips_transform(
 def trips_transform_drop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the transform without the trips that end before they start."""
+    """Run the transform without the trips that end before they start.
+
+    Use it where a duration of 0 would mislead. Trips with an unknown duration still stay.
+    """
     transformed = trips_transform(spark, data_dir, out_dir, strategy="drop")
     return transformed.select(
         ROW_ID, *TIMES, DURATION, "fare_amount", "trip_distance", "payment_type"
@@ -119,7 +135,10 @@ def trips_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_layout_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and transform the current and the older trips into one table."""
+    """Clean and transform the current and the older trips into one table.
+
+    This lets one query span the change of layout. A column that a layout lacks is null in its rows.
+    """
     raw = {"zones": _trips(spark, data_dir), "geo": _older_trips(spark, data_dir)}
     measures = [DURATION, "fare_amount", "trip_distance", "congestion_surcharge"]
     place = ["pickup_location_id", "pickup_latitude", "pickup_longitude"]
@@ -129,34 +148,31 @@ def trips_layout_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_load_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the written transformed trips into the star, and describe its files as read back."""
+    """Load the written transformed trips into the star, and describe its files as read back.
+
+    The manifest has one row per table and shows whether its ids run from 1 without a gap.
+    """
     cleaned, folder = clean(_trips(spark, data_dir)), output_folder(spark, out_dir)
     transformed = etl.transform_stage(cleaned, folder, "parquet").tables["transformed"]
-
-    def describe(path: str) -> DataFrame:
-        written = read_csv(spark, path)
-        return written.selectExpr(f"bigint({written.columns[0]}) AS id").select(
-            F.lit(",".join(written.columns)).alias("header"),
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT id) AS distinct_ids"),
-            F.expr("min(id) AS min_id"),
-            F.expr("max(id) AS max_id"),
-        )
-
-    tables = etl.load_stage(transformed.read(spark), folder).tables
-    return stack({name: describe(table.path) for name, table in tables.items()}, "table_name")
+    return etl.manifest(spark, etl.load_stage(transformed.read(spark), folder))
 
 
 def trips_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the pickup hours and weekdays of the clean trips by first appearance."""
-    return star.dimension(star.with_star_columns(clean_trips(_trips(spark, data_dir))), "dim_time")
+    """Number the pickup hours and weekdays of the clean trips by first appearance.
+
+    Only pairs that occur get a row. All unreadable pickups share one member without an hour.
+    """
+    trips = star.with_star_columns(clean_trips(_trips(spark, data_dir)))
+    return star.dimension(trips, "dim_time")
 
 
 def trips_dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the payment codes of the clean trips by first appearance."""
-    return star.dimension(
-        star.with_star_columns(clean_trips(_trips(spark, data_dir))), "dim_payment"
-    )
+    """Number the payment codes of the clean trips by first appearance.
+
+    Spellings such as `1`, ` 1 ` and `1.0` are one member, and so are all missing codes.
+    """
+    trips = star.with_star_columns(clean_trips(_trips(spark, data_dir)))
+    return star.dimension(trips, "dim_payment")
 
 
 def trips_load_database(
@@ -178,7 +194,10 @@ def trips_load_database(
 def trips_incremental_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Grow the star by month of arrival, skipping months already loaded, and return its facts."""
+    """Grow the star by month of arrival, skipping months already loaded, and return its facts.
+
+    Unlike a full rebuild, this never changes an id that a report may already have used.
+    """
     facts = incremental.load_by_month(_trips(spark, data_dir), output_folder(spark, out_dir))
     return facts.selectExpr(
         "trip_id",
@@ -197,7 +216,11 @@ def trips_late_partition_refresh(
     out_dir: str | None = None,
     cutoff: datetime = datetime(2024, 4, 1),
 ) -> DataFrame:
-    """Store by pickup date the trips received before `cutoff`, add the rest, and compare."""
+    """Store by pickup date the trips received before `cutoff`, add the rest, and compare.
+
+    Some trips arrive weeks late, and only their dates should be touched. The result has one row per
+    pickup date and says whether the later delivery changed it.
+    """
     raw, path = _trips(spark, data_dir), f"{output_folder(spark, out_dir)}/trips_by_date"
     is_early = F.expr(f"received_at < TIMESTAMP_NTZ '{cutoff}'")
     maintenance.deliver_by_pickup_date(raw.where(is_early), path, "initial")
@@ -208,7 +231,10 @@ def trips_late_partition_refresh(
 def trips_corrections_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the raw trips, merge `taxi_corrections` into them and clean the result."""
+    """Store the raw trips, merge `taxi_corrections` into them and clean the result.
+
+    Cleaning comes last because a correction can rescue a rejected trip or spoil a good one.
+    """
     stored = maintenance.CorrectableTrips.store(
         _trips(spark, data_dir), output_folder(spark, out_dir)
     )
@@ -219,169 +245,267 @@ def trips_corrections_merge(
 
 
 def trips_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trips that each cleaning rule removes."""
+    """Count the trips that each cleaning rule removes.
+
+    A trip is charged to the first rule that it fails, so the three steps add up to the total row.
+    """
     return Cleaning(_trips(spark, data_dir)).funnel()
 
 
 def trips_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write rejected and accepted trips apart, and return the rejected ones with their rule."""
+    """Write rejected and accepted trips apart, and return the rejected ones with their rule.
+
+    Their cells stay exactly as received, so that they can be inspected, repaired and fed in again.
+    """
     result = quality.quarantine(_trips(spark, data_dir), output_folder(spark, out_dir))
     rejected = result.tables["rejected"].read(spark)
     return rejected.select(ROW_ID, "rule", "fare_amount", "trip_distance", PICKUP, "received_at")
 
 
 def trips_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cells that the transform turns into null or zero."""
+    """Count the cells that the transform turns into null or zero.
+
+    Those repairs are silent, so this is where a change in the source's format shows first. There is
+    one row per time and measure column, with its first unreadable value.
+    """
     return quality.parse_failures(_trips(spark, data_dir))
 
 
 def trips_payment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the clean trips per payment code."""
+    """Count the clean trips per payment code.
+
+    Missing codes are counted too, which shows how much of the star lands in the null member.
+    """
     return quality.payment_distribution(_trips(spark, data_dir))
 
 
 def trips_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the repaired durations under both strategies."""
+    """Describe the repaired durations under both strategies.
+
+    The two rows show how far zeroing backward trips, instead of dropping them, moves the mean and
+    the exact median.
+    """
     return quality.duration_stats(_trips(spark, data_dir))
 
 
 def trips_transform_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what the transform would do under both strategies, without writing."""
+    """Report what the transform would do under both strategies, without writing.
+
+    It counts the unknown, negative and overlong durations before any repair, and the rows kept.
+    """
     transformation = Transformation(clean(_trips(spark, data_dir)))
     log.info("Renamed %s and cast %s", transformation.columns_renamed, transformation.measures_cast)
     return quality.transform_report(transformation.typed())
 
 
 def trips_dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce resent records to their first delivery."""
+    """Reduce resent records to their first delivery.
+
+    A resend differs only in its row id and arrival, and would count twice in every sum.
+    """
     firsts = quality.first_of_copies(_trips(spark, data_dir))
     return firsts.select(ROW_ID, "received_at", PICKUP, "fare_amount", "copies", "last_received_at")
 
 
 def trips_charge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile totals with their separate charges, by vendor and month."""
+    """Reconcile totals with their separate charges, by vendor and month.
+
+    Gaps of over half a cent point to a meter that leaves out or doubles a charge.
+    """
     return quality.charge_audit(_trips(spark, data_dir))
 
 
 def trips_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of the raw trips."""
+    """Profile every text column of the raw trips.
+
+    Run it on a new source before choosing rules: it shows what is missing, numeric or overlong.
+    """
     return profile_text_columns(_trips(spark, data_dir))
 
 
 def trips_star_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the trips by weekday, hour and payment code, with all subtotals."""
+    """Summarize the trips by weekday, hour and payment code, with all subtotals.
+
+    Dashboards can read any slice from it. `level` tells a subtotal from a member that is null.
+    """
     return analysis.star_cube(_trips(spark, data_dir))
 
 
 def trips_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact speed quartiles per pickup zone, kind of day and hour."""
+    """Give exact speed quartiles per pickup zone, kind of day and hour.
+
+    This shows where and when traffic is slow. Only trips whose duration needed no repair count.
+    """
     return analysis.speed_profile(_trips(spark, data_dir))
 
 
 def trips_zone_rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each zone's daily trips, their 7-day average and the zone's rank."""
+    """Track each zone's daily trips, their 7-day average and the zone's rank.
+
+    The average smooths out the weekly cycle, counting days without trips as 0.
+    """
     return analysis.zone_rolling_demand(_trips(spark, data_dir))
 
 
 def trips_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fares that are outliers for their route."""
+    """Find the fares that are outliers for their route.
+
+    A fare can pass the range rule and still be far from what its pair of zones usually costs.
+    """
     return analysis.fare_outliers(_trips(spark, data_dir))
 
 
 def trips_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each month's ten busiest routes."""
+    """List each month's ten busiest routes.
+
+    Each comes with its share of the month and its trips a month earlier, to show what is rising.
+    """
     return analysis.top_routes(_trips(spark, data_dir))
 
 
 def trips_district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum trips, fares and card tips between districts."""
+    """Sum trips, fares and card tips between districts.
+
+    A zone that is null, unlisted or without a district counts as `Unknown`, so no trip is lost.
+    """
     return analysis.district_flows(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
 def trips_in_progress_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's peak number of trips under way."""
+    """Find each day's peak number of trips under way.
+
+    That is the least number of cabs that the day's trips needed.
+    """
     return analysis.in_progress_peak(_trips(spark, data_dir))
 
 
 def trips_nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the older trips the zones nearest to their coordinates."""
+    """Give the older trips the zones nearest to their coordinates.
+
+    With zones, they can be analysed together with the current trips. An end outside the city gets
+    none.
+    """
     return layouts.nearest_zones(_older_trips(spark, data_dir), _zones(spark, data_dir))
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cluster the pickups of the older trips into twenty hotspots."""
+    """Cluster the pickups of the older trips into twenty hotspots.
+
+    Hotspots show where demand gathers without regard to zone borders. Every pickup in the city is
+    returned with its hotspot's centre.
+    """
     return layouts.hotspots(_older_trips(spark, data_dir), output_folder(spark, out_dir))
 
 
 def trips_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate five quantiles of the duration per pickup zone."""
+    """Estimate five quantiles of the duration per pickup zone.
+
+    It takes one scan and little memory, and each estimate is within 0.1 points of its rank.
+    """
     return estimates.duration_quantiles(_trips(spark, data_dir))
 
 
 def trips_distinct_routes_approx(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a route sketch per day, and estimate distinct routes per day, week and month."""
+    """Store a route sketch per day, and estimate distinct routes per day, week and month.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged.
+    """
     sketches = estimates.daily_route_sketches(_trips(spark, data_dir))
     stored = write_table(sketches, f"{output_folder(spark, out_dir)}/daily_route_sketches")
     return estimates.distinct_routes(stored.read(spark))
 
 
 def trips_frequent_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that carry a notable share of all trips."""
+    """Find the routes that carry a notable share of all trips.
+
+    Those are the candidates for fixed fares or shared rides; the threshold is 0.15 percent.
+    """
     return estimates.frequent_routes(_trips(spark, data_dir))
 
 
 def trips_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable one percent of each pickup zone's trips."""
+    """Draw a repeatable one percent of each pickup zone's trips.
+
+    Unlike the first rows, it covers all zones and months. `weight` scales it back to the whole.
+    """
     return estimates.zone_sample(_trips(spark, data_dir))
 
 
 def trips_iterative_duration_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each pickup zone's plausible durations by trimming outliers until none is left."""
+    """Learn each pickup zone's plausible durations by trimming outliers until none is left.
+
+    One cap for the whole city is too loose for the centre and too tight for the outskirts.
+    """
     return estimates.plausible_durations(_trips(spark, data_dir))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the zones by where cabs end up in the long run."""
+    """Score the zones by where cabs end up in the long run.
+
+    A zone scores high if trips lead there from zones that score high. The scores add up to 1.
+    """
     return network.flow_rank(_trips(spark, data_dir))
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the travel times between zones by chaining well-observed routes."""
+    """Complete the travel times between zones by chaining well-observed routes.
+
+    Most pairs of zones have too few trips for a time of their own. Unreachable pairs get no row.
+    """
     return network.fastest_paths(_trips(spark, data_dir))
 
 
 def trips_fare_regression(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Recover each tariff and give every timed trip the fare that it should have cost."""
+    """Recover each tariff and give every timed trip the fare that it should have cost.
+
+    Each rate code gets a base fare and a price per mile and per minute, which are stored. A code
+    with under 30 trips gives no expected fares.
+    """
     return models.expected_fares(_trips(spark, data_dir), output_folder(spark, out_dir))
 
 
 def trips_duration_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Predict durations for held-out trips and for those whose own is broken."""
+    """Predict durations for held-out trips and for those whose own is broken.
+
+    Rows of role `repair` can replace the transform's zeros and caps; those of role `test` show how
+    far to trust them.
+    """
     return models.predicted_durations(_trips(spark, data_dir), output_folder(spark, out_dir))
 
 
 def trips_payment_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Infer card or cash for held-out trips and for those without a payment code."""
+    """Infer card or cash for held-out trips and for those without a payment code.
+
+    Rows of role `repair` split up the null payment member; those of role `test` show how far to
+    trust them.
+    """
     return models.card_probabilities(_trips(spark, data_dir), output_folder(spark, out_dir))
 
 
 def zone_demand_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Forecast each zone's daily trips four weeks ahead, beside what happened."""
-    return models.demand_forecast(_trips(spark, data_dir), output_folder(spark, out_dir))
+    """Forecast each zone's daily trips four weeks ahead, beside what happened.
+
+    The four weeks are kept out of training, so the stored error is that of a real forecast.
+    """
+    return forecast.demand_forecast(_trips(spark, data_dir), output_folder(spark, out_dir))
 
 
 def trips_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how badly each clean trip's fare, distance, duration and route fit together."""
+    """Score how badly each clean trip's fare, distance, duration and route fit together.
+
+    The range rules see one cell at a time and miss, say, 80 miles in ten minutes. Each trip gets a
+    z-score per check, an overall `score`, its `worst_check` and the flag `is_anomalous`.
+    """
     return anomalies.anomaly_scores(_trips(spark, data_dir))
 
 

@@ -1,7 +1,7 @@
 """Models of the trips. Each is stored, scores from its stored form and reports its test error."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,10 @@ from starloom.functions import cells
 from starloom.operators.backoff import BackoffModel
 from starloom.operators.joins import lookup
 from starloom.operators.regression import fit_least_squares, fitted_value
-from starloom.operators.series import WEEK_DAYS
 from starloom.sources import filesystem
 from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
-from starloom.trips.analysis import CARD, CASH, daily_zone_demand
+from starloom.trips.analysis import CARD, CASH
 from starloom.trips.star import with_star_columns
 from starloom.trips.transform import MAX_MINUTES, dated_trips, timed_trips, with_minutes
 from starloom.workspace import checkpoint_with, observed
@@ -37,11 +36,6 @@ CARD_MODEL = BackoffModel(
     min_rows=200,
 )
 
-# A week of history counts this much less than the week after it.
-WEEKLY_DECAY = 0.93
-# A zone's weekday pattern is pulled towards the city's with the weight of this many trips.
-CITY_PATTERN_TRIPS = 500
-
 
 def expected_fares(raw: DataFrame, folder: str) -> DataFrame:
     """Fit each rate code's base fare and prices per mile and minute, and price every timed trip."""
@@ -89,7 +83,7 @@ def predicted_durations(raw: DataFrame, folder: str, test_from: date = TEST_FROM
 
     scored = lookup(trips.where("NOT is_training"), traffic.read(spark), time_of_week)
     scored = scored.withColumns(coefficients).withColumn("usual", F.exp(on_curve))
-    return _publish(
+    return publish_predictions(
         scored.selectExpr(
             ROW_ID,
             "if(minutes IS NULL, 'repair', 'test') AS role",
@@ -126,7 +120,7 @@ def card_probabilities(raw: DataFrame, folder: str, test_from: date = TEST_FROM)
         "coalesce(card_share, 0.5D) AS card_probability",
     )
     truth = f"int(payment_type = '{CARD}')"
-    return _publish(
+    return publish_predictions(
         scored,
         folder,
         mean_squared_error=f"avg(pow({truth} - card_probability, 2))",
@@ -134,62 +128,7 @@ def card_probabilities(raw: DataFrame, folder: str, test_from: date = TEST_FROM)
     )
 
 
-def demand_forecast(
-    raw: DataFrame,
-    folder: str,
-    history_end: date = date(2024, 6, 2),
-    history_weeks: int = 22,
-    horizon_days: int = 28,
-) -> DataFrame:
-    """Forecast each zone's daily trips as its recent weekly level times its weekday pattern.
-
-    The reported baseline repeats the last week of the history.
-    """
-    zone = "pickup_location_id"
-    daily = (
-        daily_zone_demand(raw)
-        .selectExpr(zone, f"datediff(pickup_date, DATE '{history_end}') - 1 AS day", "trips")
-        .where(f"day >= {-history_weeks * WEEK_DAYS} AND day < {horizon_days}")
-    )
-    weighted = f"trips * pow({WEEKLY_DECAY}D, (-1 - day) div {WEEK_DAYS})"
-    by_weekday = ", ".join(
-        f"sum(if(day < 0 AND pmod(day, {WEEK_DAYS}) = {weekday}, {weighted}, 0))"
-        for weekday in range(WEEK_DAYS)
-    )
-    daily, city = checkpoint_with(daily, pattern=f"array({by_weekday})")
-    pattern = [trips or 0.0 for trips in city["pattern"]]
-    prior = ", ".join(f"{CITY_PATTERN_TRIPS * trips / (sum(pattern) or 1)}D" for trips in pattern)
-    weeks = sum(WEEKLY_DECAY**age for age in range(history_weeks))
-
-    weekday = f"day % {WEEK_DAYS}"
-    share = f"(pattern[{weekday}] + array({prior})[{weekday}]) / (total + {CITY_PATTERN_TRIPS})"
-    from_last_week = f"if(day >= -{WEEK_DAYS}, (day, trips), NULL)"
-    forecast = (
-        daily.groupBy(zone)
-        .agg(
-            F.expr(f"array({by_weekday}) AS pattern"),
-            F.expr(f"sum(if(day < 0, {weighted}, 0)) AS total"),
-            F.expr(f"map_from_entries(collect_list({from_last_week})) AS seen"),
-        )
-        .where("total > 0")
-        .withColumn("day", F.expr(f"explode(sequence(0, {horizon_days - 1}))"))
-        .selectExpr(
-            zone,
-            f"date_add(DATE '{history_end + timedelta(days=1)}', day) AS forecast_date",
-            "coalesce(seen[day], 0) AS actual_trips",
-            f"total / {weeks}D * {share} AS predicted_trips",
-            f"coalesce(seen[{weekday} - {WEEK_DAYS}], 0) AS baseline_trips",
-        )
-    )
-    return _publish(
-        forecast,
-        folder,
-        mean_squared_error="avg(pow(actual_trips - predicted_trips, 2))",
-        baseline_error="avg(pow(actual_trips - baseline_trips, 2))",
-    ).drop("baseline_trips")
-
-
-def _publish(predictions: DataFrame, folder: str, **errors: str) -> DataFrame:
+def publish_predictions(predictions: DataFrame, folder: str, **errors: str) -> DataFrame:
     """Store the predictions, and beside them the errors measured on the way."""
     spark = predictions.sparkSession
     predictions, measured = observed(predictions, **errors)

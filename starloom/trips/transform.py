@@ -36,7 +36,8 @@ MEASURES = (
     "congestion_surcharge",
 )
 TIMES = ("pickup_datetime", "dropoff_datetime")
-ROUTE = ("pickup_location_id", "dropoff_location_id")
+ZONE = "pickup_location_id"
+ROUTE = (ZONE, "dropoff_location_id")
 DURATION = "trip_duration_minutes"
 PREVIEW_COLUMNS = (*TIMES, DURATION, "fare_amount", "trip_distance", "payment_type")
 PREVIEW_ROWS = 3

@@ -4,6 +4,7 @@ import csv
 import json
 
 from starloom.cli import main
+from starloom.epidemic.panel import REQUIRED_COLUMNS
 from starloom.sources.database import SETTING_PREFIX, Database
 from tests.support import data_folder
 
@@ -44,6 +45,16 @@ def test_happiness_takes_one_file_per_year(spark, tmp_path):
     assert len(records_below(tmp_path / "out" / "fact_happiness")) == 200
 
 
+def test_a_scheduler_can_run_the_stages_as_separate_commands(spark, tmp_path):
+    source, out = tmp_path / "daily.csv", tmp_path / "out"
+    source.write_text(",".join(REQUIRED_COLUMNS) + "\nAAA,Aland,2021-01-01,50,5,1,0,1000\n")
+    main(["epidemic", str(source), "--out", str(out), "--until", "clean"], spark)
+    assert (out / "cleaned").exists() and not (out / "transformed").exists()
+    source.write_text("no longer readable")
+    main(["epidemic", str(source), "--out", str(out), "--resume"], spark)
+    assert [row["case_fatality_rate"] for row in records_below(out / "fact_epidemic")] == ["2.0"]
+
+
 def test_any_job_can_be_listed_and_run(spark, tmp_path, capsys):
     main(["list"])
     assert "epidemic_profile" in capsys.readouterr().out

@@ -7,7 +7,7 @@ import pytest
 from starloom.epidemic import revisions
 from starloom.sources import filesystem
 from starloom.trips import maintenance
-from starloom.trips.incremental import GrowingStar
+from starloom.trips.incremental import GrowingStar, load_by_month
 from starloom.trips.transform import clean_trips
 from tests import made_up
 from tests.support import assert_same_rows
@@ -41,6 +41,14 @@ def test_a_growing_star_keeps_its_ids_through_repeats_and_stops(spark, tmp_path,
     assert_same_rows(facts, [(1, 1), (2, 2), (3, 3), (4, 1)])
 
 
+def test_a_month_that_is_still_open_waits_for_a_later_load(spark, tmp_path):
+    rows = [made_up.trip(datetime(2024, month, day)) for month, day in ((2, 1), (1, 31), (2, 20))]
+    early = made_up.table(spark, "taxi_trips", rows[:2])
+    assert load_by_month(early, str(tmp_path), open_from=date(2024, 2, 10)).count() == 1
+    facts = load_by_month(made_up.table(spark, "taxi_trips", rows), str(tmp_path))
+    assert_same_rows(facts.select("trip_id", "src_row_id"), [(1, 2), (2, 1), (3, 3)])
+
+
 def test_a_late_delivery_touches_only_its_dates_and_only_once(spark, tmp_path):
     days = [datetime(2024, 1, day) for day in (1, 2, 2, 3)]
     rows = [*map(made_up.trip, days), {"tpep_pickup_datetime": "junk"}]

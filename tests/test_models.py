@@ -18,6 +18,7 @@ from starloom.happiness.scores import FACTORS
 from starloom.sources.tables import read_table
 from starloom.trips import jobs, models
 from starloom.trips.anomalies import anomaly_scores
+from starloom.trips.forecast import demand_forecast
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql
 
@@ -184,7 +185,7 @@ def test_held_out_trips_do_not_reach_the_models(spark, tmp_path):
     durations = models.predicted_durations(raw, f"{tmp_path}/a")
     assert durations.first().predicted_minutes == pytest.approx(10, rel=1e-12)
     assert models.card_probabilities(raw, f"{tmp_path}/b").first().card_probability < 0.1
-    assert models.demand_forecast(raw, f"{tmp_path}/c").agg(
+    assert demand_forecast(raw, f"{tmp_path}/c").agg(
         F.max("predicted_trips")
     ).first()[0] < 20
 
