@@ -1,6 +1,6 @@
 """Graph algorithms as joins and aggregations over an edge table with `source` and `target`.
 
-Each loop checkpoints its state, which keeps plans short and lets it survive lost executors.
+Each loop stores its state, which keeps plans short and lets it survive lost executors.
 """
 
 import sys
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import LookupTable, lookup
 from starloom.sizing import task_rows
-from starloom.workspace import checkpoint, checkpoint_with
+from starloom.workspace import LoopState, checkpoint, checkpoint_with
 
 # Executors get this module's task functions by value, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
     links = checkpoint(links.where("high <> low").distinct())
+    state = LoopState(edges.sparkSession)
     while True:
         lowest = links.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS lowest"))
         raised = lookup(links, lowest, ["low"]).selectExpr(
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "lowest AS low",
             "moved OR low <> lowest AS moved",
         )
-        links, outcome = checkpoint_with(
+        links, outcome = state.save(
             gathered.groupBy("high", "low").agg(F.expr("max(moved) AS moved")),
             moved="count_if(moved)",
         )
@@ -91,14 +92,14 @@ def _paths_from(edges: pa.Table, origins: slice) -> Iterator[pa.RecordBatch]:
 def _paths_by_joins(edges: DataFrame) -> DataFrame:
     onward = LookupTable(edges.selectExpr("source AS via", "target", "cost AS step"), ["via"])
     best = edges.withColumn("hops", F.lit(1))
-    hops = 1
+    state, hops = LoopState(edges.sparkSession), 1
     while True:
         improved = best.where(f"hops = {hops}").selectExpr("source", "target AS via", "cost")
         hops += 1
         longer = onward.join(improved, "inner").where("source <> target")
         longer = longer.selectExpr("source", "target", "cost + step AS cost", f"{hops} AS hops")
         unbeaten = f"min(if(hops < {hops}, cost, NULL)) = min(cost)"
-        best, outcome = checkpoint_with(
+        best, outcome = state.save(
             best.unionByName(longer)
             .groupBy("source", "target")
             .agg(F.expr("min(cost) AS cost"), F.expr(f"if({unbeaten}, min(hops), {hops}) AS hops")),
@@ -134,6 +135,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     stays_in_block = F.expr(f"pmod(xxhash64(target), {blocks}) = block")
 
     scores, rescale = nodes.selectExpr("*", "1D AS score"), 1.0
+    state = LoopState(edges.sparkSession)
     while True:
         scores = scores.withColumn("score", F.col("score") * rescale)
         inflows = (
@@ -147,7 +149,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         )
         inner = flows.where(stays_in_block).withColumnRenamed("block", "own_block")
         settled = fed.groupBy("block").cogroup(inner.groupBy("own_block"))
-        scores, sums = checkpoint_with(
+        scores, sums = state.save(
             settled.applyInArrow(_settle_block, fed.schema),
             total="sum(score)",
             moved="sum(abs(score - earlier))",

@@ -16,7 +16,7 @@ from starloom.operators.order_statistics import (
     outlier_side,
 )
 from starloom.sizing import task_rows
-from starloom.workspace import checkpoint_with
+from starloom.workspace import LoopState, checkpoint_with
 
 # Executors get this module's task function by value, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,13 +66,13 @@ def _trim(counts: pa.Table) -> pa.Table:
 
 def _trim_large_groups(counts: DataFrame, group: str) -> DataFrame:
     counts = counts.withColumn("removed_in", F.lit(None).cast("int"))
-    pass_no = 0
+    state, pass_no = LoopState(counts.sparkSession), 0
     while True:
         pass_no += 1
         remaining = counts.where("removed_in IS NULL")
         quartiles = exact_quantiles(remaining, [group], "value", QUARTILES, weight="ties")
         removed_now = F.when(outlier_side("value", tolerance=0) != "inside", pass_no)
-        counts, outcome = checkpoint_with(
+        counts, outcome = state.save(
             lookup(counts, quartiles, [group])
             .withColumn("removed_in", F.coalesce("removed_in", removed_now))
             .select(*counts.columns),

@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from itertools import cycle
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +55,23 @@ def checkpoint_with(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict
     """Checkpoint `rows` and compute named SQL aggregates over them in the same pass."""
     rows, observation = observed(rows, **metrics)
     return checkpoint(rows), observation.get
+
+
+class LoopState:
+    """Keeps the table that a loop passes from step to step, in two folders that take turns.
+
+    A checkpoint inherits the size estimate of its plan. Where each step joins the state to itself,
+    that estimate soon has millions of digits and stalls the planner. A written table has its real
+    size, and overwriting the step before last keeps a long loop from filling the shared folder.
+    """
+
+    def __init__(self, spark: SparkSession):
+        folder = output_folder(spark)
+        self._paths = cycle([f"{folder}/odd-steps", f"{folder}/even-steps"])
+
+    def save(self, rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict]:
+        """Store one step's rows, and return them with named SQL aggregates over them."""
+        rows, observation = observed(rows, **metrics)
+        path = next(self._paths)
+        rows.write.parquet(path, mode="overwrite")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get

@@ -14,6 +14,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", settings)

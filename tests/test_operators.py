@@ -114,6 +114,8 @@ def test_components_follow_long_chains_and_hubs(spark, rng):
     chain = list(pairwise(rng.sample(range(100), 100)))
     links = chain + [(300, spoke) for spoke in range(200, 260)] + [(500, 501), (501, 500), (9, 9)]
     roots = brute_force.components({node for link in links for node in link}, links)
+    links += pairwise(range(1000, 4000))
+    roots |= dict.fromkeys(range(1000, 4000), 1000)
     found = graphs.connected_components(literal_table(spark, links, "source int, target int"))
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
