@@ -2,8 +2,8 @@
 
 Spark's CSV reader needs files with one shared header, and `from_csv` needs one record per row.
 Published files each have their own header and may quote line breaks, so they are cut here with
-regular expressions, inside the JVM. Every quantifier is possessive: matching takes linear time and
-constant stack, however long a cell is.
+regular expressions, inside the JVM. Every repeated group is possessive: matching takes linear time
+and constant stack, however long a cell is.
 """
 
 from pyspark.sql import Column
@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from starloom.functions.sql_text import identifier, literal
 
 _BYTE_ORDER_MARK = "\ufeff"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
-_LINE = literal(rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+")
-_FIELD_AFTER_COMMA = literal(f",({_FIELD})")
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+# A quote opens a quoted field only at the start of a line or after a comma.
+_LINE = literal(rf'(?:[^"\r\n]+|(?<![^,\n])"{_QUOTED_TEXT}"?|"|\r(?!\n))++')
+_FIELD_AFTER_COMMA = literal(f',((?:"{_QUOTED_TEXT}"?+)?+[^,]*)')
 _INSIDE_AND_AFTER_QUOTES = literal(rf'(?s)\A"({_QUOTED_TEXT})"?+(.*+)')
 
 
@@ -36,10 +35,16 @@ def record_count(body: str) -> Column:
 
 
 def fields(line: str) -> Column:
-    """The unquoted fields of one header or record."""
+    """The unquoted fields of one header or record.
+
+    Most lines quote no field, or every field and nothing else; those need only a split.
+    """
     text = identifier(line)
+    inside = f"substr({text}, 2, length({text}) - 2)"
     return F.expr(f"""
         CASE WHEN NOT contains({text}, '"') THEN split({text}, ',')
+        WHEN {text} LIKE '"%"' AND NOT contains(replace({inside}, '","', ''), '"')
+            THEN split({inside}, '","')
         ELSE transform(
             regexp_extract_all(concat(',', {text}), {_FIELD_AFTER_COMMA}, 1),
             field -> CASE

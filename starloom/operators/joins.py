@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import identifier
-from starloom.sizing import broadcast_bytes, shuffle_tasks
+from starloom.sizing import broadcast_bytes, measured_bytes, shuffle_tasks
 from starloom.workspace import checkpoint_with
 
 # Once this many of the most frequent keys are salted, no other key holds over 0.1% of the rows.
@@ -30,8 +30,7 @@ class LookupTable:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        row_bytes = f"octet_length(string(struct(*))) + {8 * (len(table.columns) + 2)}"
-        self.table, size = checkpoint_with(table, bytes=f"coalesce(sum({row_bytes}), 0)")
+        self.table, size = checkpoint_with(table, bytes=measured_bytes(table.columns))
         self.keys = list(keys)
         self.fits_broadcast = size["bytes"] <= broadcast_bytes(table)
 

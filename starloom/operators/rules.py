@@ -2,16 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import literal
-from starloom.operators.columns import literal_table
-
-FUNNEL_SCHEMA = (
-    "step int, rule string, rows_before bigint, rows_removed bigint, rows_after bigint, "
-    "removed_pct double"
-)
 
 
 def first_failed(rules: Mapping[str, Column]) -> Column:
@@ -22,34 +16,22 @@ def first_failed(rules: Mapping[str, Column]) -> Column:
     return verdict
 
 
-def funnel_metrics(rules: Sequence[str]) -> dict[str, str]:
-    """SQL aggregates over a column `rule` from `first_failed`, as `funnel_steps` needs them."""
-    return {"rows": "count(*)", **{name: f"count_if(rule = {literal(name)})" for name in rules}}
-
+def funnel_steps(rules: Sequence[str]) -> str:
+    """A SQL aggregate over a column `rule` from `first_failed`, for a query or an observation.
 
-def funnel_steps(rules: Sequence[str], counts: Mapping[str, int]) -> list[dict]:
-    """Rows before, removed and after for each rule in turn, and then for all as `total`."""
-    steps, remaining = [], counts["rows"]
+    It gives an array with the rows before, removed and after for each rule, and then as `total`.
+    """
+    steps, reaching = [], "count(*)"
     for name in rules:
-        steps.append((name, remaining, counts[name]))
-        remaining -= counts[name]
-    steps.append(("total", counts["rows"], counts["rows"] - remaining))
-    return [
-        {
-            "step": step,
-            "rule": name,
-            "rows_before": before,
-            "rows_removed": removed,
-            "rows_after": before - removed,
-            "removed_pct": 100 * removed / before if before else 0.0,
-        }
+        removed = f"count_if(rule = {literal(name)})"
+        steps.append((name, reaching, removed))
+        reaching = f"({reaching} - {removed})"
+    steps.append(("total", "count(*)", "count(rule)"))
+    rows = (
+        f"""struct(
+            {step} AS step, {literal(name)} AS rule, {before} AS rows_before,
+            {removed} AS rows_removed, {before} - {removed} AS rows_after,
+            coalesce(try_divide(100 * {removed}, {before}), 0) AS removed_pct)"""
         for step, (name, before, removed) in enumerate(steps, start=1)
-    ]
-
-
-def funnel(judged: DataFrame, rules: Sequence[str]) -> DataFrame:
-    """The funnel of a table with a column `rule`, from one aggregation over it."""
-    metrics = funnel_metrics(rules)
-    counts = dict(zip(metrics, judged.selectExpr(*metrics.values()).first()))
-    steps = [tuple(step.values()) for step in funnel_steps(rules, counts)]
-    return literal_table(judged.sparkSession, steps, FUNNEL_SCHEMA)
+    )
+    return f"array({', '.join(rows)})"

@@ -1,11 +1,21 @@
 """The size limits at which operators change from a simple plan to one that spreads the work."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from starloom.functions.sql_text import identifiers
+
 BROADCAST_BYTES_SETTING = "spark.starloom.broadcastBytes"
 TASK_ROWS_SETTING = "spark.starloom.taskRows"
 
 
+def measured_bytes(columns: Sequence[str]) -> str:
+    """A SQL aggregate for the memory that `columns` take: a word each, plus their text."""
+    words = len(columns) + 2
+    return f"coalesce(sum(octet_length(string(struct({identifiers(columns)}))) + {8 * words}), 0)"
+
+
 def broadcast_bytes(rows: DataFrame) -> int:
     """The largest measured size at which a lookup table is broadcast."""
     return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(64 * 1024 * 1024)))

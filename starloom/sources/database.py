@@ -15,6 +15,12 @@ PASSWORD_VARIABLE = "STARLOOM_JDBC_PASSWORD"
 BATCH_ROWS = 1000
 DEFAULT_CONNECTIONS = 8
 
+# No log file in the working folder, as errors arrive as exceptions; large pages for bulk loads.
+_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageSize": "32768",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,9 +51,8 @@ class Database:
         """
         if not spark.sparkContext._jsc.isLocal():
             raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that executors can reach")
-        # Errors reach the caller as exceptions; Derby's own log would land in the working folder.
-        no_log = "java.io.OutputStream.nullOutputStream"
-        spark._jvm.System.setProperty("derby.stream.error.method", no_log)
+        for name, value in _DERBY_PROPERTIES.items():
+            spark._jvm.System.setProperty(name, value)
         location = urlsplit(folder)
         medium = "directory" if location.scheme in ("", "file") else "memory"
         return cls({"url": f"jdbc:derby:{medium}:{location.path}/database;create=true"})

@@ -4,15 +4,26 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.joins import join_null_safe
+from starloom.sizing import broadcast_bytes, measured_bytes
 from starloom.sources import filesystem
 from starloom.workspace import checkpoint_with
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows on their way into a table, and what is known about them."""
+
+    rows: DataFrame
+    folders: list[str]
+    keys_fit_broadcast: bool
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """One folder per value of `partition`: a date, a number or a plain word.
@@ -40,10 +51,11 @@ class PartitionedTable:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(pattern)
 
-    def stage(self, rows: DataFrame) -> tuple[DataFrame, list]:
-        """Checkpoint incoming rows and list the folders that they fall in."""
-        rows, seen = checkpoint_with(rows, folders=f"collect_set(struct({self.partition}))")
-        return rows, [folder[0] for folder in seen["folders"]]
+    def stage(self, rows: DataFrame, keys: Sequence[str]) -> Staged:
+        """Checkpoint incoming rows, noting their folders and the size of their `keys`."""
+        folders = f"collect_set(coalesce(string({self.partition}), '{_NULL_FOLDER}'))"
+        rows, seen = checkpoint_with(rows, folders=folders, key_bytes=measured_bytes(keys))
+        return Staged(rows, seen["folders"], seen["key_bytes"] <= broadcast_bytes(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the folders of `rows`, leaving every existing file as it is."""
@@ -54,19 +66,32 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored yet. A key must always fall in the same folder.
+
+        Where the incoming keys can be broadcast, the stored ones are scanned but not shuffled.
+        """
+        if not self.exists():
+            return rows
+        incoming = self.stage(rows, keys)
+        stored = self.read(incoming.folders).select(*keys)
+        if incoming.keys_fit_broadcast:
+            wanted = F.broadcast(incoming.rows.select(*keys))
+            stored = join_null_safe(stored, wanted, keys, "left_semi")
+        return join_null_safe(incoming.rows, stored, keys, "left_anti")
+
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet. A key always falls in the same folder."""
-        if self.exists():
-            rows, touched = self.stage(rows)
-            rows = join_null_safe(rows, self.read(touched).select(*keys), keys, "left_anti")
-        self.append(rows)
+        """Append the `unseen` rows, so that a repeated delivery adds nothing."""
+        self.append(self.unseen(rows, keys))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows` in place of those with the same key, which lie in the same folder."""
-        rows, touched = self.stage(rows)
-        if touched:
-            others = join_null_safe(self.read(touched), rows.select(*keys), keys, "left_anti")
-            self.replace_partitions(others.unionByName(rows))
+        incoming = self.stage(rows, keys)
+        if incoming.folders:
+            replaced = incoming.rows.select(*keys)
+            replaced = F.broadcast(replaced) if incoming.keys_fit_broadcast else replaced
+            others = join_null_safe(self.read(incoming.folders), replaced, keys, "left_anti")
+            self.replace_partitions(others.unionByName(incoming.rows))
 
     def _writer(self, rows: DataFrame):
         filesystem.claim(self.spark, self.path)

@@ -9,7 +9,7 @@ from starloom.functions import cells
 from starloom.functions.geo import Area
 from starloom.operators.columns import evaluated_once
 from starloom.operators.gates import exactly, require_columns
-from starloom.operators.rules import first_failed, funnel
+from starloom.operators.rules import first_failed, funnel_steps
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -75,7 +75,8 @@ class Cleaning:
 
     def funnel(self) -> DataFrame:
         """Rows before, removed and after for each rule and in total."""
-        return funnel(self.judged(), self.rule_names)
+        counted = self.judged().selectExpr(f"{funnel_steps(self.rule_names)} AS steps")
+        return counted.select(F.inline("steps"))
 
 
 def clean(raw: DataFrame, limits: Limits = Limits()) -> DataFrame:

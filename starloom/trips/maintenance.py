@@ -99,13 +99,12 @@ class CorrectableTrips:
         refused = changes.withColumn("problem", problem).where("problem IS NOT NULL").drop("period")
         self._table("set_aside", refused, "problem").insert_new(refused, ["change_id"])
 
-        applicable, periods = self._trips.stage(changes.where(problem.isNull()))
-        log = self._table("change_log", applicable, "period")
-        new, periods = log.stage(applicable.join(log.read(periods), "change_id", "left_anti"))
-        if periods:
-            history = log.read(periods).unionByName(new)
-            self._trips.replace_partitions(_corrected(self._trips.read(periods), history))
-            log.append(new)
+        log = self._table("change_log", changes, "period")
+        new = log.stage(log.unseen(changes.where(problem.isNull()), ["change_id"]), ["change_id"])
+        if new.folders:
+            history = log.read(new.folders).unionByName(new.rows)
+            self._trips.replace_partitions(_corrected(self._trips.read(new.folders), history))
+            log.append(new.rows)
 
     def _table(self, name: str, rows: DataFrame, partition: str) -> PartitionedTable:
         return PartitionedTable(self._spark, f"{self._folder}/{name}", rows.schema, partition)
