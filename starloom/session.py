@@ -11,8 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streaming loads emit updates, so a batch without data would have nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A run is many short queries, which share generated code and need no rendered plans.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

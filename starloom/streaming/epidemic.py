@@ -6,15 +6,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.epidemic import panel
 from starloom.epidemic.revisions import VersionedPanel
 from starloom.sources.tables import ROW_ID
+from starloom.streaming.runner import StreamingLoad
 
 
-class RollingFigures:
+class RollingFigures(StreamingLoad):
     """Keeps each country's newest report per day, with current averages; none is too late."""
 
     columns = (ROW_ID, *panel.REQUIRED_COLUMNS, "received_at")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
+        super().__init__(spark, folder)
         self._panel = VersionedPanel(spark, f"{folder}/panel")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

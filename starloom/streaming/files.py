@@ -8,6 +8,7 @@ from starloom.feeds.rules import with_verdict
 from starloom.operators.joins import lookup
 from starloom.sources.partitioned import PartitionedTable
 from starloom.sources.stored import write_split
+from starloom.streaming.runner import StreamingLoad
 from starloom.workspace import checkpoint
 
 _DELIVERY = ["feed", "digest"]
@@ -17,17 +18,15 @@ _LEDGER_SCHEMA = (
 )
 
 
-class FileIntake:
+class FileIntake(StreamingLoad):
     """Gates each distinct body of a feed once, lands or quarantines it, and counts its copies.
 
     Files go to `files/batch=N/verdict=accepted|rejected/feed=...`. Bodies are told apart by their
     SHA-256 digest, so none is ever shuffled, and only new ones are parsed.
     """
 
-    columns = ("*",)
-
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
+        super().__init__(spark, folder)
         self._ledger = PartitionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, "batch")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

@@ -23,7 +23,7 @@ def stream_trips_star_load(
 
     Members keep their ids across batches and restarts, and rejected rows go to a quarantine.
     """
-    facts = _replay_trips(StarLoad(spark, output_folder(spark, out_dir)), spark, data_dir)
+    facts = _replay_trips(StarLoad(spark, output_folder(spark, out_dir)), data_dir)
     members = ["time_id", "hour", "day_of_week", "payment_id", "payment_type"]
     return facts.select(ROW_ID, *members, *FACT_MEASURES).drop("passenger_count")
 
@@ -35,7 +35,7 @@ def stream_trips_hourly_demand(
 
     Only trips received within 72 hours of their pickup count, so old hours settle.
     """
-    return _replay_trips(HourlyDemand(spark, output_folder(spark, out_dir)), spark, data_dir)
+    return _replay_trips(HourlyDemand(spark, output_folder(spark, out_dir)), data_dir)
 
 
 def stream_trips_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def stream_trips_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Consumers get each distinct trip once, however much later it is sent again.
     """
-    return _replay_trips(Deduplication(spark, output_folder(spark, out_dir)), spark, data_dir)
+    return _replay_trips(Deduplication(spark, output_folder(spark, out_dir)), data_dir)
 
 
 def stream_trips_cleaning_monitor(
@@ -53,7 +53,7 @@ def stream_trips_cleaning_monitor(
 
     `alert` marks the days on which a vendor lost over a tenth of its rows, as in a meter outage.
     """
-    return _replay_trips(CleaningMonitor(spark, output_folder(spark, out_dir)), spark, data_dir)
+    return _replay_trips(CleaningMonitor(spark, output_folder(spark, out_dir)), data_dir)
 
 
 def stream_epidemic_rolling(
@@ -79,5 +79,5 @@ def stream_feed_file_intake(
     return replay(load, read_table(spark, data_dir, "feed_files"), "file_id")
 
 
-def _replay_trips(load: StreamingLoad, spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(load, read_table(spark, data_dir, "taxi_trips"), "received_at")
+def _replay_trips(load: StreamingLoad, data_dir: str) -> DataFrame:
+    return replay(load, read_table(load.spark, data_dir, "taxi_trips"), "received_at")

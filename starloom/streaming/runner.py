@@ -1,7 +1,10 @@
 """Running a streaming load over an inbox of Parquet files, live or from an archived table."""
 
-from collections.abc import Mapping, Sequence
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +16,26 @@ from starloom.sources import filesystem
 DELIVERIES = 3
 
 _ROWS_WORTH_A_FILE = 20_000
+_STARTING = Lock()
 
 
-class StreamingLoad(Protocol):
-    """A load that reads the raw `columns` and keeps its tables and progress below `folder`."""
+class StreamingLoad(ABC):
+    """A load that keeps its tables and its progress below `folder`.
 
-    columns: Sequence[str]
-    folder: str
+    `columns` are the raw columns that it reads, and `settings` those that its queries start with.
+    """
+
+    columns: Sequence[str] = ("*",)
+    settings: Mapping[str, str] = MappingProxyType({})
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
+    @abstractmethod
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         """The load's streaming queries by name, not yet started."""
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """What the load has stored so far."""
 
@@ -35,10 +47,12 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> Dat
 
 def start(load: StreamingLoad, stream: DataFrame, **trigger) -> list[StreamingQuery]:
     """Start a load where it last stopped, with a trigger such as `processingTime="1 minute"`."""
-    return [
-        writer.trigger(**trigger).start(checkpointLocation=f"{load.folder}/progress/{name}")
-        for name, writer in load.writers(stream).items()
-    ]
+    writers = load.writers(stream)
+    with _applied(stream.sparkSession, load.settings):
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=f"{load.folder}/progress/{name}")
+            for name, writer in writers.items()
+        ]
 
 
 def catch_up(load: StreamingLoad, stream: DataFrame) -> None:
@@ -50,10 +64,8 @@ def catch_up(load: StreamingLoad, stream: DataFrame) -> None:
     finally:
         for query in queries:
             query.stop()
-    states = (
-        s for query in queries for batch in query.recentProgress for s in batch.stateOperators
-    )
-    if any(state.numRowsDroppedByWatermark for state in states):
+    batches = [batch for query in queries for batch in query.recentProgress]
+    if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
         raise RuntimeError(f"Deliveries reached {load.folder} too far out of order to be counted")
 
 
@@ -79,6 +91,20 @@ def replay(
     return load.result()
 
 
+@contextmanager
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings for the moment in which a starting query copies those of its session."""
+    with _STARTING:
+        usual = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in usual.items():
+                spark.conf.set(name, value)
+
+
 def _write_deliveries(archive: DataFrame, arrival: str, deliveries: int, path: str) -> None:
     """Write each delivery to its own folder, in enough files to keep every core busy."""
     fractions = [step / deliveries for step in range(1, deliveries + 1)]

@@ -9,6 +9,7 @@ from starloom.functions.clock import as_event_time, hour_start, period_start
 from starloom.sources.partitioned import PartitionedTable
 from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
+from starloom.streaming.runner import StreamingLoad
 from starloom.trips import star
 from starloom.trips.analysis import ROUTE_AS_LANDED
 from starloom.trips.cleaning import CRITICAL_COLUMNS, DROPOFF, Cleaning
@@ -16,14 +17,16 @@ from starloom.trips.incremental import GrowingStar
 from starloom.trips.transform import TIMES, clean_trips, dated_trips
 from starloom.workspace import checkpoint
 
+# For totals whose number grows with the calendar and not with the trips: a few state stores hold
+# them on any cluster, and as only updates are written, a batch without data has nothing to do.
+_SMALL_STATE = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
-class StarLoad:
-    """Cleans, transforms and appends each batch to a growing star, and quarantines its rejects."""
-
-    columns = ("*",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder, self._spark = folder, spark
+class StarLoad(StreamingLoad):
+    """Cleans, transforms and appends each batch to a growing star, and quarantines its rejects."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"star": stream.writeStream.foreachBatch(self.load_batch)}
@@ -35,10 +38,10 @@ class StarLoad:
         GrowingStar(raw.sparkSession, self.folder).load(str(batch_id), trips)
 
     def result(self) -> DataFrame:
-        return star.with_dimension_values(GrowingStar(self._spark, self.folder).read())
+        return star.with_dimension_values(GrowingStar(self.spark, self.folder).read())
 
 
-class HourlyDemand:
+class HourlyDemand(StreamingLoad):
     """Keeps trips, fares and miles per pickup hour and zone, and sets aside trips not on time.
 
     A trip is on time if it was picked up within `max_delay_hours` before its own `received_at`.
@@ -47,6 +50,7 @@ class HourlyDemand:
     """
 
     columns = (ROW_ID, *CRITICAL_COLUMNS, "pulocationid", "received_at")
+    settings = _SMALL_STATE
     _KEY = ("hour_start", "pickup_location_id")
 
     def __init__(
@@ -56,7 +60,7 @@ class HourlyDemand:
         max_delay_hours: int = 72,
         max_disorder_hours: int = 30 * 24,
     ):
-        self.folder = folder
+        super().__init__(spark, folder)
         self._delay_hours, self._open_hours = max_delay_hours, max_delay_hours + max_disorder_hours
         schema = (
             "hour_start timestamp_ntz, pickup_location_id bigint, trips bigint, "
@@ -92,7 +96,7 @@ class HourlyDemand:
         return self._table.read().drop("month")
 
 
-class Deduplication:
+class Deduplication(StreamingLoad):
     """Delivers each distinct trip once, however late it is sent again.
 
     No watermark could allow for that, and a state store would have to hold every trip forever. The
@@ -105,7 +109,8 @@ class Deduplication:
     )
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "week"):
-        self.folder, self._period = folder, period
+        super().__init__(spark, folder)
+        self._period = period
         schema = (
             "vendor_id string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
             "pulocationid bigint, dolocationid bigint, fare_amount double, trip_distance double, "
@@ -129,7 +134,7 @@ class Deduplication:
         return self._table.read().drop("period")
 
 
-class CleaningMonitor:
+class CleaningMonitor(StreamingLoad):
     """Keeps the cleaning funnel per delivery day and vendor, with an alert on heavy losses.
 
     No delivery is too late to count. The state has one row per day and vendor, whatever the
@@ -137,10 +142,12 @@ class CleaningMonitor:
     """
 
     columns = (*CRITICAL_COLUMNS, "vendorid", "received_at")
+    settings = _SMALL_STATE
     _KEY = ("received_date", "vendor_id")
 
     def __init__(self, spark: SparkSession, folder: str, alert_percent: int = 10):
-        self.folder, self._alert_percent = folder, alert_percent
+        super().__init__(spark, folder)
+        self._alert_percent = alert_percent
         schema = (
             "received_date date, vendor_id string, rows_in bigint, removed_nulls bigint, "
             "removed_fare bigint, removed_distance bigint, rows_kept bigint, alert boolean, "
