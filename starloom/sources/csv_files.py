@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.sql_text import identifier
 from starloom.operators.joins import lookup
-from starloom.operators.numbering import POSITION_BITS, number_sorted, position_in_partition
+from starloom.operators.numbering import POSITION_BITS, position_in_partition, running_total
 from starloom.sources.tables import ROW_ID
 
 # A file with quoted line breaks cannot be split, so parts are kept small enough for one task.
@@ -37,20 +37,27 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def read_ordered_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read text columns and a row id that rises by file name, then by place in the file.
 
-    Files that carry a row id keep it. Otherwise the id joins the number of a row's file block
-    with its position in the scan, so only the list of blocks is sorted, never the rows.
+    Files that carry a row id keep it. Otherwise the id joins the place of a row's split, known from
+    the files' sizes alone, with its position in the scan; no row is shuffled. The ids' order is
+    fixed but their values depend on the splits, so land the rows once and go on from that table.
     """
     rows = read_csv(spark, path, multiline)
     if ROW_ID in rows.columns:
         return rows.withColumn(ROW_ID, F.col(ROW_ID).cast("bigint"))
-    block = ["_file", "_block_start"]
-    rows = rows.selectExpr(
-        "*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _block_start"
+    # No two splits of a file start within the same block of this size.
+    conf = spark._jsparkSession.sessionState().conf()
+    block_bytes = max(min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes()), 1)
+    file = "_metadata.file_path AS _file"
+    listing = spark.read.format("binaryFile").load(path)
+    sizes = listing.selectExpr(file, f"length div {block_bytes} + 1 AS blocks")
+    starts = running_total(sizes, "_file", "blocks").selectExpr("_file", "weight_before AS _start")
+
+    rows = rows.selectExpr("*", file, f"_metadata.file_block_start div {block_bytes} AS _block")
+    placed = lookup(rows.withColumn("_position", position_in_partition()), starts, ["_file"])
+    return placed.selectExpr(
+        f"(_start + _block) * {1 << POSITION_BITS} + _position AS {ROW_ID}",
+        "* EXCEPT (_file, _start, _block, _position)",
     )
-    blocks = number_sorted(rows.select(*block).distinct(), block, "_block_no")
-    placed = lookup(rows.withColumn("_position", position_in_partition()), blocks, block)
-    row_id = f"shiftleft(_block_no, {POSITION_BITS}) + _position AS {ROW_ID}"
-    return placed.selectExpr(row_id, "*").drop(*block, "_block_no", "_position")
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

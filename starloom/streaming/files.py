@@ -22,7 +22,7 @@ class FileIntake(StreamingLoad):
     """Gates each distinct body of a feed once, lands or quarantines it, and counts its copies.
 
     Files go to `files/batch=N/verdict=accepted|rejected/feed=...`. Bodies are told apart by their
-    SHA-256 digest, so none is ever shuffled, and only new ones are parsed.
+    SHA-256 digest, so comparing them shuffles none, and only new ones are parsed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -48,10 +48,9 @@ class FileIntake(StreamingLoad):
             f"{self.folder}/files/batch={batch_id}",
             ["feed"],
         )
-        verdicts = landed.read(spark).unionByName(quarantined.read(spark))
-        entries = deliveries.join(
-            verdicts.select("file_id", "records", "accepted"), "file_id", "left"
-        )
+        judged = landed.read(spark).unionByName(quarantined.read(spark))
+        verdicts = judged.select("file_id", "records", "accepted")
+        entries = deliveries.join(verdicts, "file_id", "left")
         self._ledger.replace_partitions(entries.withColumn("batch", F.lit(batch_id)))
 
     def result(self) -> DataFrame:

@@ -96,7 +96,10 @@ def daily_zone_demand(raw: DataFrame) -> DataFrame:
 
 
 def zone_rolling_demand(raw: DataFrame) -> DataFrame:
-    """Each zone's daily trips, their 7-day average and the zone's rank on that day."""
+    """Each zone's daily trips, their 7-day average and the zone's rank on that day.
+
+    Both windows run over the daily sums, so they hold a zone's days or a day's zones, not trips.
+    """
     week = trailing_days("pickup_location_id", "pickup_date")
     busiest_first = Window.partitionBy("pickup_date").orderBy(F.desc("trips"))
     return daily_zone_demand(raw).withColumns(

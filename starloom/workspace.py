@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import uuid
 from itertools import cycle
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
     gets a temporary folder, which lasts until the process ends.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
+    configured = (spark.conf.get(SHARED_FOLDER_SETTING, None) or "").rstrip("/")
+    current = context.getCheckpointDir()
+    if current is None or urlsplit(configured).path not in current:
         context.setCheckpointDir(configured or _temporary_folder(context.master))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+    return configured or context.getCheckpointDir()
 
 
 def _temporary_folder(master: str) -> str:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom.crosscheck import expand
+from starloom.crosscheck import load_sql
 from starloom.epidemic import etl as epidemic
 from starloom.epidemic import panel
 from starloom.happiness import etl as happiness
@@ -11,23 +11,6 @@ from starloom.plans.warehouse import RefreshError, warehouse_refresh
 from tests import made_up
 from tests.support import assert_same_rows, rows_of, run_sql
 
-TABLE_SIZES = {
-    ("trips", "raw"): "SELECT count(*) FROM taxi_trips",
-    ("trips", "dim_time"): "SELECT count(*) FROM @trips.dim_time",
-    ("trips", "dim_payment"): "SELECT count(*) FROM @trips.dim_payment",
-    ("trips", "fact_trips"): "SELECT count(*) FROM @trips.clean_trips",
-    ("epidemic", "raw"): "SELECT count(*) FROM epidemic_daily",
-    ("epidemic", "dim_country"): "SELECT count(*) FROM @epidemic.dim_country",
-    ("epidemic", "dim_date"): "SELECT count(*) FROM @epidemic.dim_date",
-    ("epidemic", "fact_epidemic"): "SELECT count(*) FROM @epidemic.panel",
-    ("happiness", "raw"): (
-        "SELECT count(*) + (SELECT count(*) FROM happiness_raw_2020) FROM happiness_raw_2019"
-    ),
-    ("happiness", "dim_country"): "SELECT count(DISTINCT country) FROM @happiness.scores",
-    ("happiness", "dim_year"): "SELECT count(DISTINCT year) FROM @happiness.scores",
-    ("happiness", "fact_happiness"): "SELECT count(*) FROM @happiness.scores",
-}
-
 
 def test_averages_span_calendar_days_not_rows(spark):
     days = [{"date": f"2021-01-0{d}", "new_cases": n} for d, n in ((1, "10"), (7, "20"), (8, "60"))]
@@ -73,11 +56,12 @@ def test_one_unfit_happiness_year_fails_all(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_refresh_counts_every_input_and_output(spark, odd_dir):
-    expected = [
-        (*key, *run_sql(expand(sql), odd_dir).fetchall()[0]) for key, sql in TABLE_SIZES.items()
-    ]
-    assert_same_rows(warehouse_refresh(spark, odd_dir), expected)
+def test_a_second_refresh_changes_no_count(spark, odd_dir, tmp_path):
+    expected = run_sql(load_sql("plans.row_counts"), odd_dir).fetchall()
+    for _ in range(2):
+        assert_same_rows(warehouse_refresh(spark, odd_dir, str(tmp_path)), expected)
+    stored = spark.read.parquet(str(tmp_path / "epidemic" / "dim_country")).count()
+    assert ("epidemic", "dim_country", stored) in expected
 
 
 def test_a_failing_feed_does_not_stop_the_others(spark, tmp_path):
