@@ -1,10 +1,14 @@
 """Sessions and tables that the tests share."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from starloom.cli import all_jobs
 from starloom.session import build_session
 from starloom.sizing import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from tests import made_up
+from tests.support import data_folder, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +48,36 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd-tables")
     made_up.write_tables(folder, made_up.odd_tables())
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def folders(odd_dir):
+    return {"odd": odd_dir, "sf0.001": data_folder("sf0.001"), "sf0.01": data_folder("sf0.01")}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request, folders):
+    """Runs a test on the given tables, and again on the odd ones."""
+    return folders[request.param]
+
+
+@pytest.fixture(scope="module")
+def pending_jobs(request, spark, folders):
+    """Starts the jobs that the module's selected tests are marked with, a few at a time."""
+
+    def run(name, folder):
+        return rows_of(all_jobs()[name](spark, folder))
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item.nodeid: pool.submit(run, marker.args[0], folders[item.callspec.params["data_dir"]])
+        for item in request.session.items
+        if item.module is request.module and (marker := item.get_closest_marker("job"))
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def found(request, pending_jobs, data_dir):
+    """The rows that the job named by the test's `job` mark returns for `data_dir`."""
+    return pending_jobs[request.node.nodeid].result()

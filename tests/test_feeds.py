@@ -14,7 +14,7 @@ from starloom.streaming.jobs import stream_feed_file_intake
 from starloom.trips.cleaning import CORE_COLUMNS, DROPOFF, PICKUP
 from starloom.trips.transform import MEASURES, PUBLISHED_RENAMES
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, data_folder, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 class File:
@@ -28,11 +28,6 @@ class File:
         self.accepted = large or (self.feed == "epidemic" and not self.missing)
 
 
-@pytest.fixture(scope="module", params=["given", "odd"])
-def data_dir(request, odd_dir):
-    return odd_dir if request.param == "odd" else data_folder("sf0.01")
-
-
 @pytest.fixture(scope="module")
 def files(data_dir):
     rows = pq.read_table(f"{data_dir}/feed_files.parquet").sort_by("file_id").to_pylist()
@@ -49,16 +44,18 @@ def as_landed(name: str, records: list[dict]) -> list[dict]:
     return [{column: record.get(column) for column in text} for record in records]
 
 
-def test_trips_ingest(spark, data_dir, files):
+@pytest.mark.job("trips_ingest")
+def test_trips_ingest(found, files):
     expected = [
         (file.id, number, *map(record.get, CORE_COLUMNS))
         for file in accepted(files, "trips")
         for number, record in enumerate(file.records, start=1)
     ]
-    assert_same_rows(jobs.trips_ingest(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_trip_files_give_the_star_of_their_records_in_order(spark, data_dir, files, tmp_path):
+@pytest.mark.job("trip_files_etl")
+def test_trip_files_give_the_star_of_their_records_in_order(found, files, tmp_path):
     records = [(file.id, record) for file in accepted(files, "trips") for record in file.records]
     rows = as_landed("taxi_trips", [record for _, record in records])
     sql = """
@@ -66,19 +63,21 @@ def test_trip_files_give_the_star_of_their_records_in_order(spark, data_dir, fil
         JOIN (SELECT trip_id, src_row_id FROM @trips.facts_with_members) USING (trip_id)"""
     facts = run_sql(expand(sql), made_up.write_tables(tmp_path, {"taxi_trips": rows})).fetchall()
     expected = [(trip_id, records[row - 1][0], *rest) for trip_id, row, *rest in facts]
-    assert_same_rows(jobs.trip_files_etl(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_epidemic_files_give_the_star_of_their_records(spark, data_dir, files, tmp_path):
+@pytest.mark.job("epidemic_files_etl")
+def test_epidemic_files_give_the_star_of_their_records(found, files, tmp_path):
     records = [record for file in accepted(files, "epidemic") for record in file.records]
     landed = made_up.write_tables(
         tmp_path, {"epidemic_daily": as_landed("epidemic_daily", records)}
     )
     expected = run_sql(load_sql("epidemic.fact_epidemic"), landed).fetchall()
-    assert_same_rows(jobs.epidemic_files_etl(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_happiness_files_give_the_star_of_their_records(spark, data_dir, files, tmp_path):
+@pytest.mark.job("happiness_files_etl")
+def test_happiness_files_give_the_star_of_their_records(found, files, tmp_path):
     def listing(record):
         name = record.get("Country", record.get("Country name"))
         score = record.get("Score", record.get("Ladder score"))
@@ -95,10 +94,11 @@ def test_happiness_files_give_the_star_of_their_records(spark, data_dir, files,
     }
     sql = expand("SELECT * EXCLUDE (country, year) FROM @happiness.fact_happiness")
     expected = run_sql(sql, made_up.write_tables(tmp_path, tables)).fetchall()
-    assert_same_rows(jobs.happiness_files_etl(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_epidemic_ingest(spark, data_dir, files):
+@pytest.mark.job("epidemic_ingest")
+def test_epidemic_ingest(found, files):
     def profile(file):
         if file.missing:
             return False, ",".join(file.missing), None, None, None, None
@@ -107,7 +107,7 @@ def test_epidemic_ingest(spark, data_dir, files):
         return True, "", len(file.records), len(codes), min(days or [None]), max(days or [None])
 
     expected = [(file.id, *profile(file)) for file in files if file.feed == "epidemic"]
-    assert_same_rows(jobs.epidemic_ingest(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
 def test_happiness_ingest(spark, data_dir, files, tmp_path):
@@ -129,7 +129,8 @@ def test_no_year_is_published_while_one_lacks_a_passing_file(spark, tmp_path):
     assert not (tmp_path / "happiness_years.json").exists()
 
 
-def test_remote_csv_fetch(spark, data_dir, files):
+@pytest.mark.job("remote_csv_fetch")
+def test_remote_csv_fetch(found, data_dir, files):
     answers = {}
     for row in pq.read_table(
         f"{data_dir}/fetch_responses.parquet"
@@ -147,20 +148,22 @@ def test_remote_csv_fetch(spark, data_dir, files):
         return 3, False, status, None
 
     expected = [(file.id, file.feed, *outcome(file)) for file in files]
-    assert_same_rows(jobs.remote_csv_fetch(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_file_row_gate(spark, data_dir, files):
+@pytest.mark.job("file_row_gate")
+def test_file_row_gate(found, files):
     expected = [
         (file.id, check, file.feed, len(file.records), least, len(file.records) >= least)
         for file in files
         for check, least in (("non_empty", 1), ("min_rows", 100))
         if check == "non_empty" or file.feed in ("trips", "happiness")
     ]
-    assert_same_rows(jobs.file_row_gate(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_file_column_gate(spark, data_dir, files):
+@pytest.mark.job("file_column_gate")
+def test_file_column_gate(found, files):
     def match(file, names):
         found = ((name, place, True) for place, name in enumerate(file.header, 1) if name in names)
         return next(found, (None, None, False))
@@ -170,10 +173,11 @@ def test_file_column_gate(spark, data_dir, files):
         for file in files
         for column, names in REQUIRED_HEADERS.get(file.feed, {}).items()
     ]
-    assert_same_rows(jobs.file_column_gate(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_csv_type_inference(spark, data_dir, files):
+@pytest.mark.job("csv_type_inference")
+def test_csv_type_inference(found, files):
     def describe(file, place):
         cells = [line[place] for line in file.lines if place < len(line)]
         cells = list(filter(brute_force.present, cells))
@@ -188,10 +192,11 @@ def test_csv_type_inference(spark, data_dir, files):
         for file in files
         for place, name in enumerate(file.header)
     ]
-    assert_same_rows(jobs.csv_type_inference(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_csv_header_drift(spark, data_dir, files):
+@pytest.mark.job("csv_header_drift")
+def test_csv_header_drift(found, files):
     sightings = defaultdict(dict)
     for file in files:
         for name in file.header:
@@ -202,10 +207,11 @@ def test_csv_header_drift(spark, data_dir, files):
         expected.append(
             (feed, name, len(seen), share, min(seen.values()), max(seen.values()), min(seen))
         )
-    assert_same_rows(jobs.csv_header_drift(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_trip_header_mapping(spark, data_dir, files):
+@pytest.mark.job("trip_header_mapping")
+def test_trip_header_mapping(found, files):
     def coverage(file, names):
         absent = sorted(set(names) - set(file.header))
         return len(names) - len(absent), ",".join(absent)
@@ -220,7 +226,7 @@ def test_trip_header_mapping(spark, data_dir, files):
         for f in files
         if f.feed == "trips"
     ]
-    assert_same_rows(jobs.trip_header_mapping(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
 def test_streamed_files_are_landed_once(spark, data_dir, files, tmp_path):

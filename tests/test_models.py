@@ -10,10 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.countries.jobs import country_name_clusters
 from starloom.crosscheck import expand
 from starloom.epidemic.jobs import epidemic_curve_clusters
-from starloom.happiness.jobs import happiness_score_regression
 from starloom.happiness.scores import FACTORS
 from starloom.sources.tables import read_table
 from starloom.trips import jobs, models
@@ -25,11 +23,6 @@ from tests.support import assert_same_rows, data_folder, rows_of, run_sql
 ROUTED = "pulocationid IS NOT NULL AND dolocationid IS NOT NULL"
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def data_dir(request, odd_dir):
-    return odd_dir if request.param == "odd" else data_folder(request.param)
-
-
 @pytest.fixture
 def is_realistic(data_dir, odd_dir):
     """Whether the tables have patterns to learn; the odd ones are noise."""
@@ -47,10 +40,10 @@ def grouped(rows):
     return groups
 
 
-def test_duration_quantiles_are_within_half_a_point(spark, data_dir):
+@pytest.mark.job("trips_duration_quantiles_approx")
+def test_duration_quantiles_are_within_half_a_point(found, data_dir):
     sql = "SELECT pulocationid, list(trip_duration_minutes) FROM @trips.clean_trips GROUP BY 1"
     zones = {zone: np.array(minutes) for zone, minutes in query(sql, data_dir)}
-    found = rows_of(jobs.trips_duration_quantiles_approx(spark, data_dir))
     assert len(found) == 5 * len(zones)
     for zone, percent, trips, minutes in found:
         assert trips == len(zones[zone]) and minutes in zones[zone]
@@ -58,47 +51,50 @@ def test_duration_quantiles_are_within_half_a_point(spark, data_dir):
         assert 100 * np.mean(zones[zone] <= minutes) >= percent - 0.5
 
 
-def test_distinct_routes_are_within_five_percent(spark, data_dir):
+@pytest.mark.job("trips_distinct_routes_approx")
+def test_distinct_routes_are_within_five_percent(found, data_dir):
     sql = f"""
         SELECT period, date_trunc(period, pickup_date)::DATE, count(*),
             count(DISTINCT (pulocationid, dolocationid))
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM @trips.clean_trips)
         WHERE pickup_date IS NOT NULL AND {ROUTED} GROUP BY 1, 2"""
-    found = rows_of(jobs.trips_distinct_routes_approx(spark, data_dir))
     for estimate, exact in zip(sorted(found), sorted(query(sql, data_dir)), strict=True):
         assert estimate[:3] == exact[:3] and abs(estimate[3] - exact[3]) <= max(2, 0.05 * exact[3])
 
 
-def test_sample_takes_a_hundredth_of_every_zone(spark, data_dir):
+@pytest.mark.job("trips_stratified_sample")
+def test_sample_takes_a_hundredth_of_every_zone(found, data_dir):
     trips = query("SELECT pulocationid, src_row_id, fare_amount FROM @trips.clean_trips", data_dir)
-    found = rows_of(jobs.trips_stratified_sample(spark, data_dir))
     drawn = {(zone, row_id, fare) for zone, _, row_id, fare, _, _ in found}
     assert len(drawn) == len(found) and drawn <= set(trips)
     sizes = {zone: math.ceil(len(own) / 100) for zone, own in grouped(trips).items()}
     assert Counter(row[0] for row in found) == sizes
 
 
-def test_duration_trim(spark, data_dir):
+@pytest.mark.job("trips_iterative_duration_trim")
+def test_duration_trim(found, data_dir):
     sql = "SELECT pulocationid, list(micros) FROM @trips.clean_trips WHERE micros > 0 GROUP BY 1"
     expected = []
     for zone, micros in query(sql, data_dir):
         kept, passes = brute_force.trim(micros)
         seconds = [summary(kept) / 1e6 for summary in (min, max, np.mean)]
         expected.append((zone, len(micros), len(kept), passes, *seconds))
-    assert_same_rows(jobs.trips_iterative_duration_trim(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_flow_rank(spark, data_dir):
+@pytest.mark.job("zone_flow_rank")
+def test_flow_rank(found, data_dir):
     routes = query(
         f"SELECT pulocationid, dolocationid FROM @trips.clean_trips WHERE {ROUTED}", data_dir
     )
     starts, ends = map(Counter, zip(*routes))
     scores = brute_force.page_rank(Counter(routes))
     expected = [(zone, starts[zone], ends[zone], score) for zone, score in scores.items()]
-    assert_same_rows(jobs.zone_flow_rank(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_fastest_paths(spark, data_dir):
+@pytest.mark.job("zone_fastest_paths")
+def test_fastest_paths(found, data_dir):
     sql = """
         SELECT pulocationid, dolocationid, median(micros) FROM @trips.timed_trips
         WHERE pulocationid <> dolocationid GROUP BY 1, 2 HAVING count(*) >= 3"""
@@ -107,10 +103,11 @@ def test_fastest_paths(spark, data_dir):
         (*pair, cost / 1e6, hops, links[pair] / 1e6 if pair in links else None)
         for pair, (cost, hops) in brute_force.shortest_paths(links).items()
     ]
-    assert_same_rows(jobs.zone_fastest_paths(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_name_clusters(spark, data_dir):
+@pytest.mark.job("country_name_clusters")
+def test_name_clusters(found, data_dir):
     keys = [
         key for (key,) in query("SELECT name_key FROM @countries.conformed_dimension", data_dir)
     ]
@@ -118,10 +115,11 @@ def test_name_clusters(spark, data_dir):
     roots = brute_force.components(keys, links)
     sizes = Counter(roots.values())
     expected = [(key, root, sizes[root]) for key, root in roots.items()]
-    assert_same_rows(country_name_clusters(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_fare_regression(spark, data_dir):
+@pytest.mark.job("trips_fare_regression")
+def test_fare_regression(found, data_dir):
     sql = """
         SELECT @code(rate_code_id), src_row_id, fare_amount, (trip_distance, minutes)
         FROM @trips.timed_trips"""
@@ -130,10 +128,11 @@ def test_fare_regression(spark, data_dir):
         ids, fares, features = zip(*trips)
         fitted = brute_force.fitted_values(features, fares) if len(ids) >= 30 else [None] * len(ids)
         expected += [(row[0], code, len(ids), *row[1:]) for row in zip(ids, fares, fitted)]
-    assert_same_rows(jobs.trips_fare_regression(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_score_regression(spark, data_dir):
+@pytest.mark.job("happiness_score_regression")
+def test_score_regression(found, data_dir):
     sql = f"SELECT year, country, score, [{', '.join(FACTORS)}] FROM @happiness.scores"
     expected = []
     for year, rows in grouped(query(sql, data_dir)).items():
@@ -144,7 +143,7 @@ def test_score_regression(spark, data_dir):
         expected += [
             (year, name, score, by_country.get(name), r_squared) for name, score, _ in rows
         ]
-    assert_same_rows(happiness_score_regression(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("data_dir", ["sf0.001", "sf0.01", "odd"], indirect=True)
@@ -165,8 +164,8 @@ def test_duration_model_beats_the_median(spark, data_dir, is_realistic, tmp_path
     assert not is_realistic or error <= 0.6 * np.abs(actual - query(sql, data_dir)[0][0]).mean()
 
 
-def test_payment_model_beats_the_card_share(spark, data_dir, is_realistic):
-    found = rows_of(jobs.trips_payment_model(spark, data_dir))
+@pytest.mark.job("trips_payment_model")
+def test_payment_model_beats_the_card_share(found, data_dir, is_realistic):
     sql = """
         SELECT src_row_id, if(payment_type IS NULL, 'repair', 'test'), payment_type
         FROM @trips.clean_trips WHERE pickup_date IS NOT NULL
@@ -190,8 +189,8 @@ def test_held_out_trips_do_not_reach_the_models(spark, tmp_path):
     ).first()[0] < 20
 
 
-def test_demand_forecast_beats_repeating_last_week(spark, data_dir, is_realistic):
-    found = rows_of(jobs.zone_demand_forecast(spark, data_dir))
+@pytest.mark.job("zone_demand_forecast")
+def test_demand_forecast_beats_repeating_last_week(found, data_dir, is_realistic):
     sql = """
         SELECT pickup_location_id, pickup_date - DATE '2024-06-03', trips
         FROM @trips.zone_rolling_demand"""
@@ -206,8 +205,9 @@ def test_demand_forecast_beats_repeating_last_week(spark, data_dir, is_realistic
     assert not is_realistic or error <= 0.8 * baseline
 
 
-def test_hotspots_are_stable_and_tight(spark, data_dir, is_realistic):
-    found = np.array([row[1:] for row in rows_of(jobs.pickup_hotspots(spark, data_dir))])
+@pytest.mark.job("pickup_hotspots")
+def test_hotspots_are_stable_and_tight(found, data_dir, is_realistic):
+    found = np.array([row[1:] for row in found])
     sql = """
         SELECT count(*) FROM taxi_trips_geo WHERE @number(pickup_latitude) BETWEEN 40.4 AND 41
             AND @number(pickup_longitude) BETWEEN -74.3 AND -73.5"""
