@@ -1,6 +1,7 @@
+-- The added row without an id counts nowhere, but gives every column a result row.
 WITH counts AS (
-    SELECT column_name, @present(cell) AS text, count(*) AS n
-    FROM taxi_trips
+    SELECT column_name, @present(cell) AS text, count(src_row_id) AS n
+    FROM (SELECT * FROM taxi_trips UNION ALL BY NAME SELECT NULL AS src_row_id)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         COLUMNS(* EXCLUDE (src_row_id, pulocationid, dolocationid, received_at))))
     GROUP BY ALL
