@@ -1,15 +1,16 @@
 """Joins in which null is a key like any other, and which hold up under hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import identifier
 from starloom.sizing import broadcast_bytes, measured_bytes, shuffle_tasks
-from starloom.workspace import checkpoint_with
+from starloom.workspace import checkpoint_with, observed
 
-# Once this many of the most frequent keys are salted, no other key holds over 0.1% of the rows.
+# Only so many of the most frequent keys can each hold over 0.1% of the rows.
 SALTED_KEYS = 1000
 
 
@@ -27,18 +28,26 @@ class LookupTable:
 
     It is broadcast if its measured size is within `spark.starloom.broadcastBytes`, so that
     the large side is not shuffled. A larger one is joined by shuffle with the hot keys salted.
+
+    A table that is stored already is not copied if `measured` has its `lookup_metrics`.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table, size = checkpoint_with(table, bytes=measured_bytes(table.columns))
-        self.keys = list(keys)
-        self.fits_broadcast = size["bytes"] <= broadcast_bytes(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], measured: Mapping | None = None):
+        if measured is None:
+            table, measured = checkpoint_with(table, **lookup_metrics(table.columns))
+        self.table, self.keys, self.size = table, list(keys), measured["rows"]
+        self.fits_broadcast = measured["bytes"] <= broadcast_bytes(table)
+
+    def join(self, rows: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
+        """Join `rows` to the table; `how` is `left`, `inner`, `left_semi` or `left_anti`.
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join `rows` to the table; `how` is `left`, `inner`, `left_semi` or `left_anti`."""
+        If the keys identify `rows`, say that they are not `skewed`, which spares counting them.
+        """
         if self.fits_broadcast:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        ways = self._ways_to_split(rows)
+        ways = skewed and self._ways_to_split(rows)
+        if not ways:
+            return join_null_safe(rows, self.table, self.keys, how)
         return join_null_safe(
             rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {ways})")),
             self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {ways} - 1))")),
@@ -46,14 +55,22 @@ class LookupTable:
             how,
         ).drop("_salt")
 
-    def _ways_to_split(self, rows: DataFrame) -> str:
-        """SQL for the number of tasks that share a key: all of them for a hot key, else one."""
-        types = dict(rows.dtypes)
+    def _ways_to_split(self, rows: DataFrame) -> str | None:
+        """SQL for the tasks that a key needs for its share of the rows; None if one always does."""
+        types = {field.name: field.dataType.simpleString() for field in rows.schema}
         typed_keys = ", ".join(f"try_cast({identifier(key)} AS {types[key]})" for key in self.keys)
         digest = f"xxhash64({typed_keys})"
-        frequent = rows.groupBy(F.expr(digest)).count().orderBy(F.desc("count")).take(SALTED_KEYS)
-        hot = ", ".join(f"{row[0]}L" for row in frequent) or "NULL"
-        return f"if({digest} IN ({hot}), {shuffle_tasks(rows)}, 1)"
+        counts, total = observed(rows.groupBy(F.expr(digest)).count(), rows="sum(count)")
+        frequent = counts.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
+        tasks = shuffle_tasks(rows)
+        needs = {key: ceil(count * tasks / total.get["rows"]) for key, count in frequent}
+        hot = ", ".join(f"{key}L, {ways}" for key, ways in needs.items() if ways > 1)
+        return f"coalesce(map({hot})[{digest}], 1)" if hot else None
+
+
+def lookup_metrics(columns: Sequence[str]) -> dict[str, str]:
+    """The SQL aggregates by which a `LookupTable` of these columns chooses its join."""
+    return {"rows": "count(*)", "bytes": measured_bytes(columns)}
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
