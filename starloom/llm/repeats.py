@@ -133,7 +133,7 @@ def _runs_with_repeated_anchor(texts: DataFrame, depth: int, scratch: Scratch) -
     counts = runs.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences"))
     repeated = scratch.store(counts.where("occurrences > 1").select("anchor"))
     suspects = runs.join(repeated, "anchor", "left_semi").groupBy(*KEY)
-    return suspects.agg(F.expr("sort_array(collect_list(struct(start, end, anchor))) AS runs"))
+    return suspects.agg(F.expr("sort_array(collect_set(struct(start, end, anchor))) AS runs"))
 
 
 def _segments(suspects: DataFrame, depth: int) -> DataFrame:
