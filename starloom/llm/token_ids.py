@@ -45,7 +45,8 @@ class Encoder:
         data = np.frombuffer(content, np.uint8)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[blanks[self._word_starts[data[blanks + 1]]]] = is_cut[bounds] = True
+        is_cut[bounds] = True
+        is_cut[blanks[self._word_starts[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
         cuts = np.flatnonzero(is_cut)
 
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
