@@ -57,7 +57,7 @@ def conformed_dimension(reports: DataFrame, raw_years: Mapping[int, DataFrame])
 
 def name_clusters(names: DataFrame) -> DataFrame:
     """Group the `name_key`s that chains of single typos connect, under the first of each group."""
-    keys = dimension_by_key(names, ["name_key"], "node")
+    keys = dimension_by_key(names, ["name_key"], "node").table
     roots = connected_components(one_edit_links(keys, "node", "name_key"))
     clusters = (
         roots.groupBy("root")

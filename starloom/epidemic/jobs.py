@@ -45,7 +45,7 @@ def epidemic_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Names and populations change over time; this keeps the current ones, numbered in code order.
     """
-    return star.dim_country(panel(_reports(spark, data_dir)))
+    return star.dim_country(panel(_reports(spark, data_dir))).table
 
 
 def epidemic_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def epidemic_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only days that some country reported get a row, numbered in calendar order.
     """
-    return star.dim_date(typed(_reports(spark, data_dir)).where(HAS_KEY))
+    return star.dim_date(typed(_reports(spark, data_dir)).where(HAS_KEY)).table
 
 
 def epidemic_country_history(

@@ -7,9 +7,10 @@ from starloom.epidemic import panel
 from starloom.epidemic.panel import AVERAGES, COUNTS, HAS_KEY, KEY
 from starloom.functions.clock import period_start
 from starloom.operators.dedup import keep_last
+from starloom.operators.joins import LookupTable, lookup
 from starloom.operators.series import WEEK_DAYS
 from starloom.sources.partitioned import PartitionedTable
-from starloom.workspace import checkpoint_with
+from starloom.workspace import materialize
 
 FIGURES = [*COUNTS, "population"]
 VERSION = ["version_time", "version_id"]
@@ -19,55 +20,90 @@ _SCHEMA = ", ".join(
         "iso_code string, date date, version_time timestamp_ntz, version_id bigint",
         "deleted boolean, location string",
         *(f"{name} double" for name in (*FIGURES, *AVERAGES)),
-        "period date",
+        "edition int, period date",
     ]
 )
 
 
 class VersionedPanel:
-    """One row per country and day below `path`, in one folder per `week`, `month` or `year`.
+    """The days of all countries below `path`, in one folder per `week`, `month` or `year`.
 
     A day's highest version wins, and a deleted day stays behind as a marker. Merges therefore give
-    the same table in any order and however often they are repeated.
+    the same table in any order and however often they are repeated. They only append: a day whose
+    figures or averages change gets a further `edition`, which hides the one before it from readers
+    until `compact` removes that.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: str = "month"):
         if period == "day":
             raise ValueError("A folder must span at least the seven days of an average")
-        self._table, self._period = PartitionedTable(spark, path, _SCHEMA, "period"), period
+        self._table = PartitionedTable(spark, path, _SCHEMA, "period", sorted_by="iso_code")
+        self._period = period
 
     def current(self) -> DataFrame:
         """The days that exist, with their versions, figures and 7-day averages."""
-        return self._table.read().where("NOT deleted").drop("deleted", "period")
+        days = _last_editions(self._table.read())
+        return days.where("NOT deleted").drop("deleted", "edition", "period")
 
     def merge(self, days: DataFrame) -> None:
         """Merge typed days that have `version_time`, `version_id` and `deleted`.
 
-        A day bears on the averages of the next six, so their folders are rewritten too, and the
-        folders just before those are read for context. All others are left alone.
+        A day bears on the averages of the next six. So its country's week and the next are
+        computed again, with the week before as context, and what comes out different is appended.
         """
         figures = (f"if(deleted, NULL, {name}) AS {name}" for name in FIGURES)
         days = days.selectExpr(*KEY, *VERSION, "deleted", "location", *figures)
-        days = days.withColumn("period", period_start("date", self._period))
-        if not self._table.exists():
-            self._table.replace_partitions(panel.with_averages(keep_last(days, KEY, VERSION)))
-            return
-
-        neighbours = {
-            "_before": F.date_sub("period", 1),
-            "_after": F.date_add("date", WEEK_DAYS - 1),
-        }
-        folders = {name: period_start(name, self._period).cast("string") for name in neighbours}
-        days, periods = checkpoint_with(
-            days.withColumns(neighbours).withColumns(folders),
-            rewritten="array_union(collect_set(string(period)), collect_set(_after))",
-            context="collect_set(_before)",
+        if self._table.exists():
+            days = self._changed_by(materialize(days)[0])
+        else:
+            days = panel.with_averages(keep_last(days, KEY, VERSION))
+            days = days.withColumn("edition", F.lit(0))
+        self._table.append(days.withColumn("period", period_start("date", self._period)))
+
+    def compact(self) -> None:
+        """Rewrite the folders that hold hidden editions without them."""
+        periods = self._table.read().where("edition > 0").selectExpr("string(period)").distinct()
+        if folders := [period for (period,) in periods.collect()]:
+            days = _last_editions(self._table.read(folders))
+            self._table.replace_partitions(days.withColumn("edition", F.lit(0)))
+
+    def _changed_by(self, days: DataFrame) -> DataFrame:
+        week = period_start("date", "week").alias("week")
+        near = (
+            days.select("iso_code", week)
+            .distinct()
+            .withColumn("shift", F.expr(f"explode(array(-{WEEK_DAYS}, 0, {WEEK_DAYS}))"))
+            .groupBy("iso_code", F.date_add("week", "shift").alias("week"))
+            .agg(F.expr("max(shift) >= 0 AS affected"))
+            .withColumn("day", F.expr(f"explode(array(week, date_add(week, {WEEK_DAYS - 1})))"))
+            .withColumn("period", period_start("day", self._period))
         )
-        if rewritten := periods["rewritten"]:
-            stored = self._table.read({*rewritten, *periods["context"]}).drop(*AVERAGES)
-            winners = keep_last(stored.unionByName(days.drop(*neighbours)), KEY, VERSION)
-            refreshed = panel.with_averages(winners).where(F.col("period").isin(rewritten))
-            self._table.replace_partitions(refreshed)
+        place = ["iso_code", "week", "period"]
+        near = self._table.stage(near.drop("day").distinct(), place)
+        stored = lookup(self._table.read_around(near).select("*", week), near.rows, place, "inner")
+
+        state = F.struct(*VERSION, *AVERAGES)
+        own = [name for name in days.columns if name not in KEY]
+        incoming = days.withColumn("affected", F.lit(True))
+        winners = (
+            stored.unionByName(incoming, allowMissingColumns=True)
+            .groupBy(*KEY)
+            .agg(
+                F.max_by(F.struct(*own), F.struct(*VERSION)).alias("winner"),
+                F.max_by(state, "edition").alias("stored"),
+                F.expr("coalesce(max(edition) + 1, 0) AS edition"),
+                F.expr("max(affected) AS affected"),
+            )
+            .select("*", "winner.*")
+        )
+        differs = F.col("affected") & ~state.eqNullSafe(F.col("stored"))
+        refreshed = panel.with_averages(winners).where(differs)
+        return refreshed.select(*days.columns, *AVERAGES, "edition")
+
+
+def _last_editions(days: DataFrame) -> DataFrame:
+    hidden = days.where("edition > 0").selectExpr(*KEY, "edition - 1 AS edition")
+    return LookupTable(hidden, hidden.columns).join(days, "left_anti", skewed=False)
 
 
 def store_panel(raw: DataFrame, path: str) -> VersionedPanel:

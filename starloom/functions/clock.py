@@ -37,12 +37,3 @@ def hour_start(time: str) -> Column:
     """The time cut to the hour. Unlike `date_trunc`, this keeps hours that clock changes skip."""
     name = identifier(time)
     return F.expr(f"CAST(date({name}) AS timestamp_ntz) + make_dt_interval(0, hour({name}))")
-
-
-def as_event_time(time: str) -> Column:
-    """A wall-clock time for a watermark, which needs a zoned timestamp and starts in 1970.
-
-    The time is read as UTC, and an earlier one counts as that start rather than as late.
-    """
-    since_epoch = f"{identifier(time)} - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-    return F.expr(f"timestamp_seconds(greatest(CAST({since_epoch} AS decimal(18, 6)), 0))")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.happiness import analysis, etl
 from starloom.happiness.scores import read_years, scores
-from starloom.operators.joins import lookup
 from starloom.workspace import checkpoint, output_folder
 
 
@@ -20,8 +19,9 @@ def happiness_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None
     results = etl.run(spark, lambda: read_years(spark, data_dir), output_folder(spark, out_dir))
     tables = results["load"].tables
     facts = tables["fact_happiness"].read(spark)
+    # Spark knows the size of a written table, and broadcasts it if that is small.
     for key in ("country", "year"):
-        facts = lookup(facts, tables[f"dim_{key}"].read(spark), [f"{key}_id"])
+        facts = facts.join(tables[f"dim_{key}"].read(spark), f"{key}_id")
     return facts.select("country_id", "year_id", "country", "year", *etl.FACT_MEASURES)
 
 

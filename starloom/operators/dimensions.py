@@ -2,43 +2,59 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.operators.joins import LookupTable
-from starloom.operators.numbering import number_sorted
+from starloom.operators.joins import LookupTable, lookup_metrics
+from starloom.operators.numbering import number_sorted_with
+
+
+class Dimension(NamedTuple):
+    """A `table` whose first column is its id, and its size if that was `measured` on the way."""
+
+    table: DataFrame
+    measured: Mapping | None = None
+
+
+def numbered_members(
+    members: DataFrame, order: Sequence[str], id_name: str, after: int = 0
+) -> Dimension:
+    """Distinct members numbered from `after + 1`, and measured in the same pass."""
+    metrics = lookup_metrics(members.columns)
+    return Dimension(*number_sorted_with(members, order, id_name, after, **metrics))
 
 
 def dimension_by_appearance(
     rows: DataFrame, keys: Sequence[str], order: str, id_name: str, after: int = 0
-) -> DataFrame:
+) -> Dimension:
     """The members, null included, numbered from `after + 1` by their lowest `order`."""
     firsts = rows.groupBy(*keys).agg(F.min(order).alias(order))
-    return number_sorted(firsts, [order], id_name, after).drop(order)
+    table, measured = numbered_members(firsts, [order], id_name, after)
+    return Dimension(table.drop(order), measured)
 
 
-def dimension_by_key(rows: DataFrame, keys: Sequence[str], id_name: str) -> DataFrame:
+def dimension_by_key(rows: DataFrame, keys: Sequence[str], id_name: str) -> Dimension:
     """The members numbered from 1 in ascending order; text sorts by code point."""
-    return number_sorted(rows.select(*keys).distinct(), keys, id_name)
+    return numbered_members(rows.select(*keys).distinct(), keys, id_name)
 
 
 class Dimensions:
     """A star's dimension `tables`, built side by side and ready to be linked to its facts.
 
-    `builders` maps a table's name to its key columns and to a function that builds it, with the id
-    as its first column.
+    `builders` maps a table's name to its key columns and to a function that builds it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        builders: Mapping[str, tuple[Sequence[str], Callable[[], DataFrame]]],
+        builders: Mapping[str, tuple[Sequence[str], Callable[[], Dimension]]],
     ):
-        def prepare(keys: Sequence[str], build: Callable[[], DataFrame]):
-            table = build()
-            return table, LookupTable(table.select(table.columns[0], *keys), keys)
+        def prepare(keys: Sequence[str], build: Callable[[], Dimension]):
+            table, measured = build()
+            return table, LookupTable(table.select(table.columns[0], *keys), keys, measured)
 
         built = run_together(
             spark, {name: partial(prepare, *how) for name, how in builders.items()}

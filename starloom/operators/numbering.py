@@ -26,10 +26,16 @@ def number_sorted(rows: DataFrame, order: Sequence[str], name: str, after: int =
 
     This sorts and checkpoints the rows, which suits dimensions. For facts, see `number_by_id`.
     """
-    parts, _ = _in_sorted_parts(rows, order, "1")
-    return parts.selectExpr(
-        f"{after + 1} + _offset + _position AS {identifier(name)}", *map(identifier, rows.columns)
-    )
+    return number_sorted_with(rows, order, name, after)[0]
+
+
+def number_sorted_with(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, /, **metrics: str
+) -> tuple[DataFrame, dict]:
+    """`number_sorted`, and named SQL aggregates over the rows from the same pass."""
+    parts, seen = _in_sorted_parts(rows, order, "1", **metrics)
+    number = f"{after + 1} + _offset + _position AS {identifier(name)}"
+    return parts.selectExpr(number, *map(identifier, rows.columns)), seen
 
 
 def number_by_id(rows: DataFrame, key: str, name: str, after: int = 0) -> DataFrame:
@@ -51,11 +57,11 @@ def number_by_id(rows: DataFrame, key: str, name: str, after: int = 0) -> DataFr
 
 def running_total(rows: DataFrame, order: str, weight: str) -> DataFrame:
     """The running total of an integer `weight` over a whole table, by the unique column `order`."""
-    parts, total = _in_sorted_parts(rows, [order], identifier(weight))
+    parts, seen = _in_sorted_parts(rows, [order], identifier(weight))
     return parts.selectExpr(
         *map(identifier, rows.columns),
         f"_offset + {_sum_before(weight, ['_part'], order)} AS weight_before",
-        f"{total}L AS weight_total",
+        f"{seen['total']}L AS weight_total",
     )
 
 
@@ -97,10 +103,13 @@ def position_in_partition() -> Column:
     return F.expr(f"monotonically_increasing_id() & {(1 << POSITION_BITS) - 1}")
 
 
-def _in_sorted_parts(rows: DataFrame, order: Sequence[str], weight: str) -> tuple[DataFrame, int]:
-    """Range-sort rows and add their `_part`, `_position` and the part's `_offset`; and the total.
+def _in_sorted_parts(
+    rows: DataFrame, order: Sequence[str], weight: str, /, **metrics: str
+) -> tuple[DataFrame, dict]:
+    """Range-sort rows and add their `_part`, `_position` and the part's `_offset`.
 
-    The checkpoint pins each row to its part, whose bounds come from a sample.
+    The checkpoint pins each row to its part, whose bounds come from a sample. It also yields the
+    `total` weight and the other `metrics`.
     """
     parts, seen = checkpoint_with(
         rows.orderBy(*order).withColumns(
@@ -108,13 +117,14 @@ def _in_sorted_parts(rows: DataFrame, order: Sequence[str], weight: str) -> tupl
         ),
         last_part="coalesce(max(_part), 0)",
         total=f"coalesce(sum({weight}), 0)",
+        **metrics,
     )
     sums = {}
     if seen["last_part"]:
         sums = dict(parts.groupBy("_part").agg(F.expr(f"sum({weight})")).collect())
     offsets = accumulate((sums.get(part, 0) for part in range(seen["last_part"])), initial=0)
     listed = ", ".join(f"{offset}L" for offset in offsets)
-    return parts.selectExpr("*", f"array({listed})[_part] AS _offset"), seen["total"]
+    return parts.selectExpr("*", f"array({listed})[_part] AS _offset"), seen
 
 
 def _banded_totals(

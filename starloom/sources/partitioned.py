@@ -2,6 +2,8 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +12,12 @@ from pyspark.sql.types import StructType
 from starloom.operators.joins import join_null_safe
 from starloom.sizing import broadcast_bytes, measured_bytes
 from starloom.sources import filesystem
-from starloom.workspace import checkpoint_with
+from starloom.workspace import materialize
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# A probe for up to so many values is passed on to Parquet, which then skips the pages without them.
+_PUSHED_VALUES = 64
 
 
 @dataclass(frozen=True)
@@ -28,13 +33,15 @@ class Staged:
 class PartitionedTable:
     """One folder per value of `partition`: a date, a number or a plain word.
 
-    An update reads and writes only the folders that its rows fall in. It expects one writer.
+    An update reads and writes only the folders that its rows fall in. If files are `sorted_by` a
+    key column, a small update reads only a few pages of them. The table expects one writer.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     partition: str
+    sorted_by: str | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -44,17 +51,28 @@ class PartitionedTable:
         """Read all folders, or list and read only the given ones. Absent folders have no rows."""
         pattern = self.path
         if partitions is not None:
-            names = (_NULL_FOLDER if value is None else str(value) for value in partitions)
+            names = (NULL_FOLDER if value is None else str(value) for value in partitions)
             pattern += f"/{self.partition}={{{','.join(names)}}}"
         reader = self.spark.read.schema(self.schema)
         if not filesystem.any_matches(self.spark, pattern):
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(pattern)
 
+    def read_around(self, incoming: Staged) -> DataFrame:
+        """A part of the table that holds every stored row with the key of an incoming one."""
+        stored = self.read(incoming.folders)
+        if not self.sorted_by:
+            return stored
+        wanted = incoming.rows.select(self.sorted_by).distinct().take(_PUSHED_VALUES + 1)
+        if len(wanted) > _PUSHED_VALUES:
+            return stored
+        matches = (F.col(self.sorted_by).eqNullSafe(F.lit(value)) for (value,) in wanted)
+        return stored.where(reduce(or_, matches, F.lit(False)))
+
     def stage(self, rows: DataFrame, keys: Sequence[str]) -> Staged:
-        """Checkpoint incoming rows, noting their folders and the size of their `keys`."""
-        folders = f"collect_set(coalesce(string({self.partition}), '{_NULL_FOLDER}'))"
-        rows, seen = checkpoint_with(rows, folders=folders, key_bytes=measured_bytes(keys))
+        """Set down incoming rows, noting their folders and the size of their `keys`."""
+        folders = f"collect_set(coalesce(string({self.partition}), '{NULL_FOLDER}'))"
+        rows, seen = materialize(rows, folders=folders, key_bytes=measured_bytes(keys))
         return Staged(rows, seen["folders"], seen["key_bytes"] <= broadcast_bytes(rows))
 
     def append(self, rows: DataFrame) -> None:
@@ -66,18 +84,21 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet. A key must always fall in the same folder.
+    def matching(self, incoming: Staged, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with an incoming key. A key must always fall in the same folder.
 
-        Where the incoming keys can be broadcast, the stored ones are scanned but not shuffled.
+        Where the incoming keys can be broadcast, the stored rows are scanned but not shuffled.
         """
+        wanted = incoming.rows.select(*keys)
+        wanted = F.broadcast(wanted) if incoming.keys_fit_broadcast else wanted
+        return join_null_safe(self.read_around(incoming), wanted, keys, "left_semi")
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored yet."""
         if not self.exists():
             return rows
         incoming = self.stage(rows, keys)
-        stored = self.read(incoming.folders).select(*keys)
-        if incoming.keys_fit_broadcast:
-            wanted = F.broadcast(incoming.rows.select(*keys))
-            stored = join_null_safe(stored, wanted, keys, "left_semi")
+        stored = self.matching(incoming, keys).select(*keys)
         return join_null_safe(incoming.rows, stored, keys, "left_anti")
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -96,4 +117,7 @@ class PartitionedTable:
     def _writer(self, rows: DataFrame):
         filesystem.claim(self.spark, self.path)
         # Rebalancing gives a small folder one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        rows = rows.hint("rebalance", self.partition)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.partition, self.sorted_by)
+        return rows.write.partitionBy(self.partition)

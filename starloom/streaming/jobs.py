@@ -1,7 +1,7 @@
 """Jobs that backfill a streaming load from a table in `data_dir` and return what it stored.
 
 The load keeps its inbox, tables and progress below `out_dir`, or below a new folder in the shared
-one, and can go on from there with live deliveries.
+one. It can go on from there with live deliveries, or with the rows that the table gains.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +64,7 @@ def stream_epidemic_rolling(
     Unlike in the batch panel, the newest report of a day wins here.
     """
     load = RollingFigures(spark, output_folder(spark, out_dir))
-    days = replay(load, read_table(spark, data_dir, "epidemic_daily"), "received_at")
+    days = replay(load, read_table(spark, data_dir, "epidemic_daily"), ROW_ID, "received_at")
     return days.select(*KEY, "new_cases", "new_deaths", *AVERAGES, "new_cases_per_million")
 
 
@@ -76,8 +76,8 @@ def stream_feed_file_intake(
     The result is the ledger: one row per distinct body of a feed, with its copies and verdict.
     """
     load = FileIntake(spark, output_folder(spark, out_dir))
-    return replay(load, read_table(spark, data_dir, "feed_files"), "file_id")
+    return replay(load, read_table(spark, data_dir, "feed_files"), "file_id", "file_id")
 
 
 def _replay_trips(load: StreamingLoad, data_dir: str) -> DataFrame:
-    return replay(load, read_table(load.spark, data_dir, "taxi_trips"), "received_at")
+    return replay(load, read_table(load.spark, data_dir, "taxi_trips"), ROW_ID, "received_at")

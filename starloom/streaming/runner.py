@@ -1,5 +1,6 @@
 """Running a streaming load over an inbox of Parquet files, live or from an archived table."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -56,7 +57,7 @@ def start(load: StreamingLoad, stream: DataFrame, **trigger) -> list[StreamingQu
 
 
 def catch_up(load: StreamingLoad, stream: DataFrame) -> None:
-    """Process all that has arrived, then stop. Raises if a watermark made the load drop rows."""
+    """Process all that has arrived, then stop."""
     queries = start(load, stream, availableNow=True)
     try:
         for query in queries:
@@ -64,29 +65,28 @@ def catch_up(load: StreamingLoad, stream: DataFrame) -> None:
     finally:
         for query in queries:
             query.stop()
-    batches = [batch for query in queries for batch in query.recentProgress]
-    if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
-        raise RuntimeError(f"Deliveries reached {load.folder} too far out of order to be counted")
 
 
 def replay(
-    load: StreamingLoad, archive: DataFrame, arrival: str, deliveries: int = DELIVERIES
+    load: StreamingLoad, archive: DataFrame, key: str, arrival: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Backfill a load from an archived table, and return its result.
+    """Backfill a load with the rows of an archive whose `key` is not in its inbox yet.
 
-    One pass cuts the archive into a few deliveries of similar size, in the order of its column
-    `arrival`. They are moved into the load's inbox one by one, and the load is started for each and
-    stopped after it, as under a schedule. Repeating a replay goes on where it ended.
+    One pass cuts them into a few deliveries of similar size, in the order of the column `arrival`.
+    These are moved into the inbox one by one, and the load is started for each and stopped after
+    it, as under a schedule. So a repeated replay goes on where the last one ended, and delivers
+    what the archive has gained since. Returns the load's result.
     """
-    archive = archive.select(*load.columns)
+    archive = due = archive.select(*load.columns)
     spark, waiting, inbox = archive.sparkSession, f"{load.folder}/waiting", f"{load.folder}/inbox"
-    if not filesystem.exists(spark, f"{waiting}/_complete"):
-        _write_deliveries(archive, arrival, deliveries, waiting)
-        filesystem.make_folder(spark, f"{waiting}/_complete")
+    if filesystem.exists(spark, inbox):
+        delivered = spark.read.schema(archive.schema).parquet(inbox, recursiveFileLookup=True)
+        due = archive.join(delivered.select(key), key, "left_anti")
+    _write_deliveries(due, arrival, deliveries, waiting)
     filesystem.make_folder(spark, inbox)
-    for name in (f"delivery={number}" for number in range(deliveries)):
-        if filesystem.exists(spark, f"{waiting}/{name}"):
-            filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+    for number in range(deliveries):
+        if filesystem.exists(spark, delivery := f"{waiting}/delivery={number}"):
+            filesystem.move(spark, delivery, f"{inbox}/delivery-{uuid.uuid4().hex}")
         catch_up(load, read_inbox(spark, inbox, archive.schema))
     return load.result()
 

@@ -1,11 +1,13 @@
 """Loads of the raw trip stream. Every write is idempotent, so a repeated batch changes nothing."""
 
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions import cells
-from starloom.functions.clock import as_event_time, hour_start, period_start
+from starloom.functions.clock import hour_start, period_start
 from starloom.sources.partitioned import PartitionedTable
 from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
@@ -15,7 +17,7 @@ from starloom.trips.analysis import ROUTE_AS_LANDED
 from starloom.trips.cleaning import CRITICAL_COLUMNS, DROPOFF, Cleaning
 from starloom.trips.incremental import GrowingStar
 from starloom.trips.transform import TIMES, clean_trips, dated_trips
-from starloom.workspace import checkpoint
+from starloom.workspace import materialize
 
 # For totals whose number grows with the calendar and not with the trips: a few state stores hold
 # them on any cluster, and as only updates are written, a batch without data has nothing to do.
@@ -34,7 +36,7 @@ class StarLoad(StreamingLoad):
     def load_batch(self, raw: DataFrame, batch_id: int) -> None:
         rejected = Cleaning(raw).as_received().where("rule IS NOT NULL")
         write_table(rejected, f"{self.folder}/quarantine/batch={batch_id}")
-        trips = checkpoint(clean_trips(raw).select(*star.SOURCE_COLUMNS))
+        trips, _ = materialize(clean_trips(raw).select(*star.SOURCE_COLUMNS))
         GrowingStar(raw.sparkSession, self.folder).load(str(batch_id), trips)
 
     def result(self) -> DataFrame:
@@ -45,78 +47,80 @@ class HourlyDemand(StreamingLoad):
     """Keeps trips, fares and miles per pickup hour and zone, and sets aside trips not on time.
 
     A trip is on time if it was picked up within `max_delay_hours` before its own `received_at`.
-    Only such trips move the watermark, so a wrong meter clock cannot close an hour early. Hours are
-    kept open for `max_disorder_hours` longer, for deliveries that reach the inbox out of order.
+    Nothing else decides, so there is no watermark that a wrong clock or the order of deliveries
+    could move. Each batch's sums are added to the stored ones, which note the last batch in them.
     """
 
     columns = (ROW_ID, *CRITICAL_COLUMNS, "pulocationid", "received_at")
-    settings = _SMALL_STATE
-    _KEY = ("hour_start", "pickup_location_id")
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        max_delay_hours: int = 72,
-        max_disorder_hours: int = 30 * 24,
-    ):
+    _KEY = ("hour_start", "pickup_location_id", "week")
+    _SUMS = MappingProxyType(
+        {"trips": "1", "fare_sum": "fare_amount", "distance_sum": "trip_distance"}
+    )
+
+    def __init__(self, spark: SparkSession, folder: str, max_delay_hours: int = 72):
         super().__init__(spark, folder)
-        self._delay_hours, self._open_hours = max_delay_hours, max_delay_hours + max_disorder_hours
+        self._delay_hours = max_delay_hours
         schema = (
             "hour_start timestamp_ntz, pickup_location_id bigint, trips bigint, "
-            "fare_sum double, distance_sum double, month date"
+            "fare_sum double, distance_sum double, last_batch bigint, week date"
         )
-        self._table = PartitionedTable(spark, f"{folder}/hourly_demand", schema, "month")
+        self._table = PartitionedTable(spark, f"{folder}/hourly_demand", schema, "week")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        trips = dated_trips(stream)
+        return {"hours": stream.writeStream.foreachBatch(self.load_batch)}
+
+    def load_batch(self, raw: DataFrame, batch_id: int) -> None:
+        trips = dated_trips(raw)
         earliest = f"received_at - INTERVAL {self._delay_hours} HOURS"
-        on_time = F.expr(f"pickup_datetime >= {earliest} AND pickup_datetime <= received_at")
-        hours = (
-            trips.where(on_time)
-            .withColumn("instant", as_event_time("pickup_datetime"))
-            .withColumn("hour_start", hour_start("pickup_datetime"))
-            .withWatermark("instant", f"{self._open_hours} hours")
-            .groupBy(F.window("instant", "1 hour"), *self._KEY)
-            .agg(
-                F.expr("count(*) AS trips"),
-                F.expr("sum(fare_amount) AS fare_sum"),
-                F.expr("sum(trip_distance) AS distance_sum"),
-            )
-            .drop("window")
-            .withColumn("month", period_start("hour_start", "month"))
-        )
-        set_aside = trips.where(~on_time).writeStream.format("parquet")
-        return {
-            "hours": _upserting(hours, self._table, self._KEY),
-            "not_on_time": set_aside.option("path", f"{self.folder}/not_on_time"),
-        }
+        on_time = F.expr(f"(pickup_datetime BETWEEN {earliest} AND received_at) IS TRUE")
+        write_table(trips.where(~on_time), f"{self.folder}/not_on_time/batch={batch_id}")
+
+        hours = trips.where(on_time).withColumn("hour_start", hour_start("pickup_datetime"))
+        by_hour = hours.withColumn("week", period_start("hour_start", "week")).groupBy(*self._KEY)
+        sums = by_hour.agg(*(F.expr(f"sum({term}) AS {name}") for name, term in self._SUMS.items()))
+        added = self._table.stage(sums, self._KEY)
+        if added.folders:
+            stored = self._table.read(added.folders)
+            both = stored.unionByName(added.rows, allowMissingColumns=True).groupBy(*self._KEY)
+            is_repeat, is_stored = f"max(last_batch) >= {batch_id}", "last_batch IS NOT NULL"
+            totals = [
+                F.expr(f"if({is_repeat}, sum({c}) FILTER (WHERE {is_stored}), sum({c})) AS {c}")
+                for c in self._SUMS
+            ]
+            self._table.replace_partitions(both.agg(*totals, F.expr(f"{batch_id}L AS last_batch")))
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("month")
+        return self._table.read().drop("last_batch", "week")
 
 
 class Deduplication(StreamingLoad):
     """Delivers each distinct trip once, however late it is sent again.
 
     No watermark could allow for that, and a state store would have to hold every trip forever. The
-    output itself is the memory instead: it is stored by `period` of pickup, and a batch is checked
-    only against the periods that its trips fall in.
+    output itself is the memory instead. It is stored by `period` of pickup and sorted by a 128-bit
+    digest of each trip, so a batch reads one column of its own periods, and a small one few pages.
     """
 
     columns = (
-        *CRITICAL_COLUMNS, DROPOFF, "vendorid", "pulocationid", "dolocationid", "received_at"
+        ROW_ID,
+        *CRITICAL_COLUMNS,
+        DROPOFF,
+        "vendorid",
+        "pulocationid",
+        "dolocationid",
+        "received_at",
     )
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "week"):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(spark, folder)
         self._period = period
         schema = (
             "vendor_id string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
             "pulocationid bigint, dolocationid bigint, fare_amount double, trip_distance double, "
-            "period date"
+            "digest binary, period date"
         )
-        self._table = PartitionedTable(spark, f"{folder}/distinct_trips", schema, "period")
+        path = f"{folder}/distinct_trips"
+        self._table = PartitionedTable(spark, path, schema, "period", sorted_by="digest")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"distinct": stream.writeStream.foreachBatch(self.load_batch)}
@@ -125,13 +129,15 @@ class Deduplication(StreamingLoad):
         identities = dated_trips(raw).selectExpr(
             "vendor_id", *TIMES, *ROUTE_AS_LANDED, "fare_amount", "trip_distance"
         )
-        period = period_start("pickup_datetime", self._period)
-        self._table.insert_new(
-            identities.distinct().withColumn("period", period), identities.columns
-        )
+        # Only the first value is free text, so different trips are never spelled alike.
+        place = {
+            "digest": F.unhex(F.md5(F.struct(*identities.columns).cast("string"))),
+            "period": period_start("pickup_datetime", self._period),
+        }
+        self._table.insert_new(identities.distinct().withColumns(place), ["digest"])
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("period")
+        return self._table.read().drop("digest", "period")
 
 
 class CleaningMonitor(StreamingLoad):
@@ -141,7 +147,7 @@ class CleaningMonitor(StreamingLoad):
     number of trips.
     """
 
-    columns = (*CRITICAL_COLUMNS, "vendorid", "received_at")
+    columns = (ROW_ID, *CRITICAL_COLUMNS, "vendorid", "received_at")
     settings = _SMALL_STATE
     _KEY = ("received_date", "vendor_id")
 
@@ -170,15 +176,12 @@ class CleaningMonitor(StreamingLoad):
             )
             .withColumn("month", period_start("received_date", "month"))
         )
-        return {"counters": _upserting(counters, self._table, self._KEY)}
+        updates = counters.writeStream.outputMode("update")
+        return {"counters": updates.foreachBatch(self._store)}
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        """The changed groups hold whole totals, so storing them again is harmless."""
+        self._table.upsert(changed, self._KEY)
 
     def result(self) -> DataFrame:
         return self._table.read().drop("month")
-
-
-def _upserting(
-    totals: DataFrame, table: PartitionedTable, key: tuple[str, ...]
-) -> DataStreamWriter:
-    """Store the groups that a batch changes. They hold whole totals, so a repeat is harmless."""
-    updates = totals.writeStream.outputMode("update")
-    return updates.foreachBatch(lambda changed, _: table.upsert(changed, key))

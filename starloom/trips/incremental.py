@@ -2,19 +2,20 @@
 
 import logging
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import period_start
-from starloom.operators.joins import join_null_safe
+from starloom.operators.dimensions import Dimension
+from starloom.operators.joins import LookupTable, join_null_safe
 from starloom.sources import filesystem
 from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
 from starloom.trips import star
 from starloom.trips.star import DIMENSION_IDS, DIMENSION_KEYS, FACT_MEASURES
 from starloom.trips.transform import clean_trips
-from starloom.workspace import observed
 
 log = logging.getLogger(__name__)
 
@@ -32,17 +33,19 @@ SCHEMAS = {
 class GrowingStar:
     """The star below `folder`. Every batch adds one subfolder to each table that it has rows for.
 
-    A batch counts once it is in the ledger, which is written last, and readers see only such
-    batches. A load that stops halfway is therefore invisible, and its repeat overwrites it.
+    A batch counts once the ledger, which is written last, says so, and readers see only such
+    batches. A load that stops halfway is therefore invisible, and the next one overwrites it. The
+    ledger holds only totals and the last batch's name; earlier names are kept as empty folders.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._ledger_path = f"{folder}/_batches.json"
+        self._ledger_path = f"{folder}/_ledger.json"
 
-    def ledger(self) -> dict[str, dict[str, int]]:
-        """The finished batches in load order, with the rows that each added to each table."""
-        return filesystem.read_json(self._spark, self._ledger_path, default={})
+    def ledger(self) -> dict:
+        """The number of finished `batches`, the name of the `last`, and each table's `rows`."""
+        nothing = {"batches": 0, "last": None, "rows": dict.fromkeys(SCHEMAS, 0)}
+        return filesystem.read_json(self._spark, self._ledger_path, default=nothing)
 
     def read(self) -> dict[str, DataFrame]:
         """The three tables as of the last finished batch."""
@@ -52,61 +55,64 @@ class GrowingStar:
     def load(self, batch: str, transformed: DataFrame) -> bool:
         """Add transformed trips as `batch`. Returns false if that was loaded before."""
         ledger = self.ledger()
-        if batch in ledger:
+        if batch == ledger["last"] or filesystem.exists(self._spark, self._note(batch)):
             log.info("Batch %s is already loaded", batch)
             return False
-        added = {}
+        paths = {name: f"{self._folder}/{name}/batch_no={ledger['batches']}" for name in SCHEMAS}
+        totals = dict(ledger["rows"])
 
-        def store(name: str, rows: DataFrame) -> None:
-            added[name] = write_table(rows, self._path(name, len(ledger))).rows
-
-        def grown(seen: DataFrame, name: str) -> DataFrame:
+        def grown(seen: DataFrame, name: str) -> Dimension:
             known = self._read(name, ledger)
             unknown = join_null_safe(seen, known, DIMENSION_KEYS[name], "left_anti")
-            if unknown.isEmpty():
-                return known
-            new = star.dimension(unknown, name, after=_rows_so_far(name, ledger))
-            store(name, new)
-            return known.unionByName(new)
+            if unknown.isEmpty() and not filesystem.exists(self._spark, paths[name]):
+                return Dimension(known)
+            new = star.dimension(unknown, name, after=totals[name]).table
+            totals[name] += write_table(new, paths[name]).rows
+            return Dimension(known.unionByName(new))
 
-        trips, _ = star.link_trips(transformed, grown, after=_rows_so_far("fact_trips", ledger))
+        trips, _ = star.link_trips(transformed, grown, after=totals["fact_trips"])
         identity = ["trip_id", ROW_ID, F.lit(batch).alias("batch")]
-        store("fact_trips", trips.select(*identity, *DIMENSION_IDS.values(), *FACT_MEASURES))
-        filesystem.write_json(self._spark, self._ledger_path, {**ledger, batch: added})
+        facts = trips.select(*identity, *DIMENSION_IDS.values(), *FACT_MEASURES)
+        totals["fact_trips"] += write_table(facts, paths["fact_trips"]).rows
+        if ledger["last"] is not None:
+            filesystem.make_folder(self._spark, self._note(ledger["last"]))
+        finished = {"batches": ledger["batches"] + 1, "last": batch, "rows": totals}
+        filesystem.write_json(self._spark, self._ledger_path, finished)
         return True
 
     def _read(self, name: str, ledger: dict) -> DataFrame:
-        paths = [self._path(name, no) for no, added in enumerate(ledger.values()) if name in added]
-        return self._spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        paths = [f"{self._folder}/{name}"] if ledger["rows"][name] else []
+        stored = self._spark.read.schema(f"{SCHEMAS[name]}, batch_no bigint").parquet(*paths)
+        return stored.where(F.col("batch_no") < ledger["batches"]).drop("batch_no")
 
-    def _path(self, name: str, batch_no: int) -> str:
-        return f"{self._folder}/{name}/batch-{batch_no:06d}"
+    def _note(self, batch: str) -> str:
+        return f"{self._folder}/_batches/{quote(batch, safe='')}"
 
 
 def load_by_month(raw: DataFrame, folder: str, open_from: date | None = None) -> DataFrame:
-    """Load the months of `received_at` that the star below `folder` lacks, oldest first.
+    """Load the trips that the star below `folder` lacks, by month of `received_at`, oldest first.
 
-    A month is loaded only once, so leave out those that can still receive trips by naming a day in
-    the first of them as `open_from`.
+    A month that has gained trips since its load gets a further batch. To hold back the months that
+    can still receive trips, name a day in the first of them as `open_from`.
 
     The raw trips are read once and staged by month; each batch then reads only its own files.
     Batches are offered at least once: the last is offered again, and the ledger turns it away.
-    Returns the fact table.
+    Returns the fact table, with each trip's `batch_month`.
     """
     spark = raw.sparkSession
     growing = GrowingStar(spark, folder)
     if open_from:
         raw = raw.where(period_start("received_at", "month") < F.lit(open_from.replace(day=1)))
-    waiting = raw.withColumn("batch", period_start("received_at", "month").cast("string"))
-    waiting = waiting.where(~F.col("batch").isin(list(growing.ledger())))
-    trips = clean_trips(waiting).select(*star.SOURCE_COLUMNS, "batch")
-    trips, seen = observed(trips, months="collect_set(batch)")
-    staged = write_table(trips, f"{folder}/staged", partition_by=["batch"]).read(spark)
-    months = sorted(seen.get["months"])
+    waiting = raw.withColumn("month", period_start("received_at", "month").cast("string"))
+    trips = clean_trips(waiting).select(*star.SOURCE_COLUMNS, "month")
+    if earlier_batches := growing.ledger()["batches"]:
+        # Only ids are shuffled to find the few that are new.
+        unloaded = raw.select(ROW_ID).join(growing.read()["fact_trips"], ROW_ID, "left_anti")
+        trips = LookupTable(unloaded, [ROW_ID]).join(trips, "left_semi", skewed=False)
+    staged = write_table(trips, f"{folder}/staged", partition_by=["month"]).read(spark)
+    months = sorted(month for (month,) in staged.select("month").distinct().collect())
     for month in [*months, *months[-1:]]:
-        growing.load(month, staged.where(F.col("batch") == month))
-    return growing.read()["fact_trips"]
-
-
-def _rows_so_far(name: str, ledger: dict) -> int:
-    return sum(added.get(name, 0) for added in ledger.values())
+        growing.load(f"{month}_after_{earlier_batches}", staged.where(F.col("month") == month))
+    return growing.read()["fact_trips"].withColumn(
+        "batch_month", F.expr("date(substring_index(batch, '_', 1))")
+    )

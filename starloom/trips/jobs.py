@@ -5,7 +5,7 @@ they wrote as read back.
 """
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from starloom.operators.numbering import number_sorted
 from starloom.operators.profiling import profile_text_columns
 from starloom.operators.sampling import first_rows
 from starloom.plans.database_load import replace_star
+from starloom.sources.compaction import FILE_BYTES
 from starloom.sources.database import Database
 from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID, read_table
@@ -50,7 +51,7 @@ from starloom.trips.transform import (
     clean_trips,
     preview,
 )
-from starloom.workspace import checkpoint, output_folder
+from starloom.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -163,7 +164,7 @@ def trips_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     Only pairs that occur get a row. All unreadable pickups share one member without an hour.
     """
     trips = star.with_star_columns(clean_trips(_trips(spark, data_dir)))
-    return star.dimension(trips, "dim_time")
+    return star.dimension(trips, "dim_time").table
 
 
 def trips_dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +173,7 @@ def trips_dim_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     Spellings such as `1`, ` 1 ` and `1.0` are one member, and so are all missing codes.
     """
     trips = star.with_star_columns(clean_trips(_trips(spark, data_dir)))
-    return star.dimension(trips, "dim_payment")
+    return star.dimension(trips, "dim_payment").table
 
 
 def trips_load_database(
@@ -184,7 +185,7 @@ def trips_load_database(
     trip of duration 0 has a null speed here.
     """
     database = Database.configured(spark) or Database.embedded(spark, output_folder(spark, out_dir))
-    trips = checkpoint(clean_trips(_trips(spark, data_dir)).select(*star.SOURCE_COLUMNS))
+    trips, _ = materialize(clean_trips(_trips(spark, data_dir)).select(*star.SOURCE_COLUMNS))
     stored = replace_star(star.build_star(trips), database)
     return star.with_dimension_values(stored).select(
         "trip_id", *star.MEMBER_COLUMNS, *star.FACT_MEASURES
@@ -192,17 +193,18 @@ def trips_load_database(
 
 
 def trips_incremental_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, open_from: date | None = None
 ) -> DataFrame:
-    """Grow the star by month of arrival, skipping months already loaded, and return its facts.
+    """Grow the star by month of arrival, skipping trips already loaded, and return its facts.
 
-    Unlike a full rebuild, this never changes an id that a report may already have used.
+    Unlike a full rebuild, this never changes an id that a report may already have used. The month
+    of `open_from` and later ones wait for another run.
     """
-    facts = incremental.load_by_month(_trips(spark, data_dir), output_folder(spark, out_dir))
-    return facts.selectExpr(
+    raw, folder = _trips(spark, data_dir), output_folder(spark, out_dir)
+    return incremental.load_by_month(raw, folder, open_from).select(
         "trip_id",
         ROW_ID,
-        "date(batch) AS batch_month",
+        "batch_month",
         *star.DIMENSION_IDS.values(),
         "fare_amount",
         "trip_distance",
@@ -228,6 +230,18 @@ def trips_late_partition_refresh(
     return maintenance.delivery_summary(table.read(), "later")
 
 
+def trips_store_compaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Store the trips in daily files, merge those by pickup month, and describe each month.
+
+    Hundreds of small files slow down every reader. The control totals are read back afterwards.
+    """
+    path = f"{output_folder(spark, out_dir)}/trips_by_month"
+    table = maintenance.store_by_delivery(_trips(spark, data_dir), path)
+    return maintenance.month_summary(table, before=table.compact(file_bytes))
+
+
 def trips_corrections_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

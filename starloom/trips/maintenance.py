@@ -1,20 +1,31 @@
 """Stored trip tables that take late deliveries and corrections without being rebuilt."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions import cells
 from starloom.functions.clock import period_start
-from starloom.operators.joins import lookup
+from starloom.operators.columns import literal_table
+from starloom.operators.dedup import keep_last
+from starloom.operators.joins import LookupTable, lookup
 from starloom.sources import filesystem
+from starloom.sources.compaction import AppendedTable, FolderSize
 from starloom.sources.partitioned import PartitionedTable
+from starloom.sources.stored import write_table
 from starloom.sources.tables import ROW_ID
 from starloom.trips.cleaning import clean
 from starloom.trips.transform import transform
-from starloom.workspace import checkpoint
 
 CORRECTABLE = ("fare_amount", "trip_distance", "payment_type")
+BLOCK_ROWS = 4_000_000
+
+_NET_CHANGE_SCHEMA = (
+    f"{ROW_ID} bigint, fare_amount string, trip_distance string, payment_type string, "
+    "updates bigint, last_changed_at timestamp_ntz, voided boolean, changes bigint, block bigint"
+)
 
 
 def deliver_by_pickup_date(raw: DataFrame, path: str, delivery: str) -> PartitionedTable:
@@ -52,66 +63,113 @@ def delivery_summary(stored: DataFrame, delivery: str) -> DataFrame:
     )
 
 
+def store_by_delivery(raw: DataFrame, path: str) -> AppendedTable:
+    """Store transformed trips by pickup month, in a file for each day on which some arrived."""
+    trips = transform(clean(raw)).withColumn(
+        "pickup_month", period_start("pickup_datetime", "month")
+    )
+    table = AppendedTable(raw.sparkSession, path, trips.schema, "pickup_month", ROW_ID)
+    table.replace(trips, delivery=period_start("received_at", "day"))
+    return table
+
+
+def month_summary(table: AppendedTable, before: Mapping[str, FolderSize]) -> DataFrame:
+    """Per pickup month, the stored trips' control totals, and its files `before` and now."""
+    sizes = [(folder, before[folder].files, *now) for folder, now in table.sizes().items()]
+    schema = "folder string, files_before bigint, files_after bigint, bytes_after bigint"
+    totals = table.read().groupBy("pickup_month").agg(
+        F.expr("count(DISTINCT date(received_at)) AS deliveries"),
+        F.expr("count(*) AS trips"),
+        F.expr("sum(fare_amount) AS fare_sum"),
+        F.expr(f"min({ROW_ID}) AS first_row_id"),
+        F.expr(f"max({ROW_ID}) AS last_row_id"),
+    )
+    files = literal_table(table.spark, sizes, schema)
+    return totals.withColumn("folder", table.folder()).join(files, "folder").drop("folder")
+
+
 class CorrectableTrips:
-    """Raw trips stored below `folder` by period of arrival, with the changes merged into them.
+    """Raw trips stored below `folder` in blocks of consecutive ids, and the changes to them.
 
     Applied changes are kept in a log, and a trip's cells always follow from its whole log. That is
-    why changes may arrive in any order and any number of times.
+    why changes may arrive in any order and any number of times. A merge rewrites no trip: it adds
+    each changed trip's net change to a small table that readers apply, until `compact` folds it in.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        schema = StructType.fromJson(filesystem.read_json(spark, f"{folder}/_schema.json"))
-        self._trips = PartitionedTable(spark, f"{folder}/trips", schema, "period")
+        layout = filesystem.read_json(spark, f"{folder}/_layout.json")
+        self._block = F.shiftright(ROW_ID, layout["block_bits"])
+        self._trips = self._table("trips", StructType.fromJson(layout["schema"]))
+        self._pending = self._table("net_changes", _NET_CHANGE_SCHEMA)
 
     @classmethod
-    def store(cls, raw: DataFrame, folder: str, period: str = "week") -> "CorrectableTrips":
-        """Store the new ones of `raw`, by `day`, `week` or `month` of their `received_at`."""
+    def store(cls, raw: DataFrame, folder: str, block_rows: int = BLOCK_ROWS) -> "CorrectableTrips":
+        """Store the new ones of `raw`. The first call sizes the blocks for about `block_rows`."""
         trips = raw.withColumns(
             {
                 "updates": F.expr("0L"),
                 "last_changed_at": F.expr("CAST(NULL AS timestamp_ntz)"),
                 "voided": F.lit(False),
-                "period": period_start("received_at", period),
+                "block": F.col(ROW_ID),
             }
         )
-        filesystem.write_json(raw.sparkSession, f"{folder}/_schema.json", trips.schema.jsonValue())
+        if not filesystem.exists(raw.sparkSession, f"{folder}/_layout.json"):
+            rows, low, high = raw.agg(F.count("*"), F.min(ROW_ID), F.max(ROW_ID)).first()
+            span = (high - low + 1) * block_rows // rows if rows else block_rows
+            layout = {"block_bits": min(span.bit_length(), 63), "schema": trips.schema.jsonValue()}
+            filesystem.write_json(raw.sparkSession, f"{folder}/_layout.json", layout)
         stored = cls(raw.sparkSession, folder)
-        stored._trips.insert_new(trips, [ROW_ID])
+        stored._trips.insert_new(trips.withColumn("block", stored._block), [ROW_ID])
         return stored
 
     def current(self) -> DataFrame:
         """The raw trips as corrected, without the voided ones."""
-        return self._trips.read().where("NOT voided").drop("voided", "period")
+        return self._corrected(self._trips.read()).where("NOT voided").drop("voided", "block")
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply updates and voids, rewriting only the periods whose trips get a new change.
+        """Apply updates and voids, reading only the ids of the blocks that they name.
 
         Changes of another type or for an unknown trip go to the table `set_aside`.
         """
-        named = changes.select(ROW_ID).distinct()
-        homes = lookup(self._trips.read().select(ROW_ID, "period"), named, [ROW_ID], "left_semi")
-        changes = checkpoint(lookup(changes.dropDuplicates(["change_id"]), homes, [ROW_ID]))
+        changes = changes.dropDuplicates(["change_id"]).withColumn("block", self._block)
+        incoming = self._trips.stage(changes, [ROW_ID])
+        known = self._trips.matching(incoming, [ROW_ID]).selectExpr(ROW_ID, "true AS known")
         problem = F.expr(
             "CASE WHEN NOT coalesce(change_type IN ('update', 'void'), false) THEN 'other_type' "
-            "WHEN period IS NULL THEN 'unknown_trip' END"
+            "WHEN known IS NULL THEN 'unknown_trip' END"
         )
-        refused = changes.withColumn("problem", problem).where("problem IS NOT NULL").drop("period")
-        self._table("set_aside", refused, "problem").insert_new(refused, ["change_id"])
+        judged = lookup(incoming.rows, known, [ROW_ID]).withColumn("problem", problem).drop("known")
+        refused = judged.where("problem IS NOT NULL").drop("block")
+        self._table("set_aside", refused.schema, "problem").insert_new(refused, ["change_id"])
 
-        log = self._table("change_log", changes, "period")
-        new = log.stage(log.unseen(changes.where(problem.isNull()), ["change_id"]), ["change_id"])
+        log = self._table("change_log", changes.schema)
+        applicable = judged.where("problem IS NULL").drop("problem")
+        new = log.stage(log.unseen(applicable, ["change_id"]), [ROW_ID])
         if new.folders:
-            history = log.read(new.folders).unionByName(new.rows)
-            self._trips.replace_partitions(_corrected(self._trips.read(new.folders), history))
+            self._pending.append(_net_changes(log.matching(new, [ROW_ID]).unionByName(new.rows)))
             log.append(new.rows)
 
-    def _table(self, name: str, rows: DataFrame, partition: str) -> PartitionedTable:
-        return PartitionedTable(self._spark, f"{self._folder}/{name}", rows.schema, partition)
+    def compact(self) -> None:
+        """Fold the net changes into their blocks. It may be stopped and repeated at any point."""
+        blocks = [block for (block,) in self._pending.read().select("block").distinct().collect()]
+        if blocks:
+            self._trips.replace_partitions(self._corrected(self._trips.read(blocks)))
+            write_table(self._pending.read([]), self._pending.path, partition_by=["block"])
 
+    def _corrected(self, trips: DataFrame) -> DataFrame:
+        net = keep_last(self._pending.read().drop("block"), [ROW_ID], ["changes"]).drop("changes")
+        effects = {name: f"_{name}" for name in net.columns if name != ROW_ID}
+        merged = LookupTable(net.withColumnsRenamed(effects), [ROW_ID]).join(trips, skewed=False)
+        corrected = {name: F.coalesce(effect, name) for name, effect in effects.items()}
+        return merged.withColumns(corrected).select(*trips.columns)
 
-def _corrected(trips: DataFrame, history: DataFrame) -> DataFrame:
-    """Give each trip the latest present value of every correctable cell in its history."""
+    def _table(self, name: str, schema: StructType | str, by: str = "block") -> PartitionedTable:
+        return PartitionedTable(self._spark, f"{self._folder}/{name}", schema, by, ROW_ID)
+
+
+def _net_changes(history: DataFrame) -> DataFrame:
+    """For each trip, the latest present value of every correctable cell in its whole history."""
     is_update = "change_type = 'update'"
     effects = {
         **{
@@ -122,11 +180,10 @@ def _corrected(trips: DataFrame, history: DataFrame) -> DataFrame:
         "updates": f"count_if({is_update})",
         "last_changed_at": f"max(changed_at) FILTER (WHERE {is_update})",
         "voided": "bool_or(change_type = 'void')",
+        "changes": "count(*)",
     }
-    net = (
+    return (
         history.withColumns({name: cells.present(name) for name in CORRECTABLE})
-        .groupBy(ROW_ID)
-        .agg(*(F.expr(f"{sql} AS _{name}") for name, sql in effects.items()))
+        .groupBy(ROW_ID, "block")
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in effects.items()))
     )
-    merged = lookup(trips, net, [ROW_ID])
-    return merged.withColumns({n: F.coalesce(f"_{n}", n) for n in effects}).select(*trips.columns)

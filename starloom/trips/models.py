@@ -16,7 +16,7 @@ from starloom.sources.tables import ROW_ID
 from starloom.trips.analysis import CARD, CASH
 from starloom.trips.star import with_star_columns
 from starloom.trips.transform import MAX_MINUTES, dated_trips, timed_trips, with_minutes
-from starloom.workspace import checkpoint_with, observed
+from starloom.workspace import materialize, observed
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def predicted_durations(raw: DataFrame, folder: str, test_from: date = TEST_FROM
     """
     spark, time_of_week = raw.sparkSession, ["is_weekend", "hour"]
     is_training = f"minutes IS NOT NULL AND date(pickup_datetime) < DATE '{test_from}'"
-    trips, baseline = checkpoint_with(
+    trips, baseline = materialize(
         with_star_columns(with_minutes(dated_trips(raw))).selectExpr(
             ROW_ID, *time_of_week, "trip_distance", "minutes", f"{is_training} AS is_training"
         ),

@@ -7,7 +7,7 @@ import uuid
 from itertools import cycle
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -40,10 +40,10 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested.rstrip("/") if requested else f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def observed(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, Observation]:
-    """Attach named SQL aggregates that the next action computes on its way, without a scan."""
+def observed(rows: DataFrame, /, **metrics: str | Column) -> tuple[DataFrame, Observation]:
+    """Attach named aggregates that the next action computes on its way, without a scan."""
     observation = Observation()
-    columns = [F.expr(f"{metric} AS `{name}`") for name, metric in metrics.items()]
+    columns = [(F.expr(m) if isinstance(m, str) else m).alias(name) for name, m in metrics.items()]
     return rows.observe(observation, *columns), observation
 
 
@@ -59,6 +59,11 @@ def checkpoint_with(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict
     return checkpoint(rows), observation.get
 
 
+def materialize(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict]:
+    """Like `checkpoint_with`, but as Parquet: for large tables of which readers need a part."""
+    return LoopState(rows.sparkSession).save(rows, **(metrics or {"rows": "count(*)"}))
+
+
 class LoopState:
     """Keeps the table that a loop passes from step to step, in two folders that take turns.
 

@@ -7,7 +7,12 @@ from datetime import date, datetime
 
 import numpy as np
 
-from starloom.functions.cells import MISSING_TOKENS, WHITE_SPACE
+# The cells that count as missing, and the padding around numbers and times.
+MISSING_TOKENS = (
+    "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+WHITE_SPACE = " \t\r\n"
 
 
 def present(cell: str | None) -> str | None:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.cells import MISSING_TOKENS
+from tests.brute_force import MISSING_TOKENS
 
 _TRIP = {
     "src_row_id": 0,

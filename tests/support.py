@@ -13,6 +13,8 @@ _DUCKDB_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_
 
 def data_folder(name: str) -> str:
     """A folder of input tables, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -24,6 +26,12 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def files_below(folder: Path) -> dict[Path, tuple[int, int]]:
+    """The size and modification time of every Parquet file below a folder."""
+    found = {path: path.stat() for path in folder.rglob("*.parquet")}
+    return {path: (stat.st_size, stat.st_mtime_ns) for path, stat in found.items()}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as plain tuples."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

@@ -5,7 +5,6 @@ from datetime import date, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from starloom.functions import cells, clock, csv_text, ratios
 from starloom.functions.names import name_key
@@ -83,11 +82,8 @@ def test_clock_ignores_the_hour_that_the_session_zone_skips(spark):
         clock.hour_start("start"),
         clock.period_start("start", "week"),
         clock.is_weekend("start"),
-        F.unix_seconds(clock.as_event_time("start")) % 86_400,
     )
-    assert rows_of(found) == [
-        (3_600_000_001, datetime(2024, 3, 10, 2), date(2024, 3, 4), True, 9000)
-    ]
+    assert rows_of(found) == [(3_600_000_001, datetime(2024, 3, 10, 2), date(2024, 3, 4), True)]
 
 
 @pytest.mark.parametrize(

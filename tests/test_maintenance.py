@@ -4,17 +4,22 @@ from datetime import date, datetime
 
 import pytest
 
+from starloom.crosscheck import expand
 from starloom.epidemic import revisions
 from starloom.sources import filesystem
-from starloom.trips import maintenance
+from starloom.sources.compaction import AppendedTable
+from starloom.sources.tables import read_table
+from starloom.trips import jobs, maintenance
 from starloom.trips.incremental import GrowingStar, load_by_month
 from starloom.trips.transform import clean_trips
 from tests import made_up
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_folder, files_below, rows_of, run_sql
 
 
-def files_below(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+def share_written(before, folder):
+    """The bytes of the files that are new below `folder`, over those that were there `before`."""
+    written = files_below(folder).items() - before.items()
+    return sum(size for _, (size, _) in written) / sum(size for size, _ in before.values())
 
 
 def test_a_growing_star_keeps_its_ids_through_repeats_and_stops(spark, tmp_path, monkeypatch):
@@ -49,6 +54,16 @@ def test_a_month_that_is_still_open_waits_for_a_later_load(spark, tmp_path):
     assert_same_rows(facts.select("trip_id", "src_row_id"), [(1, 2), (2, 1), (3, 3)])
 
 
+def test_a_month_that_has_grown_gets_its_new_trips_and_keeps_its_ids(spark, tmp_path):
+    first = [made_up.trip(datetime(2024, month, 5), src_row_id=10 * month) for month in (1, 2)]
+    later = [made_up.trip(datetime(2024, 1, 9), src_row_id=id, payment_type="2") for id in (5, 30)]
+    load_by_month(made_up.table(spark, "taxi_trips", first), str(tmp_path))
+    for _ in range(2):
+        facts = load_by_month(made_up.table(spark, "taxi_trips", first + later), str(tmp_path))
+    ids = facts.selectExpr("trip_id", "src_row_id", "payment_id", "month(batch_month)")
+    assert_same_rows(ids, [(1, 10, 1, 1), (2, 20, 1, 2), (3, 5, 2, 1), (4, 30, 2, 1)])
+
+
 def test_a_late_delivery_touches_only_its_dates_and_only_once(spark, tmp_path):
     days = [datetime(2024, 1, day) for day in (1, 2, 2, 3)]
     rows = [*map(made_up.trip, days), {"tpep_pickup_datetime": "junk"}]
@@ -74,7 +89,7 @@ def test_corrections_may_arrive_out_of_order_and_again(spark, tmp_path):
     trips = [{"fare_amount": "0"}, {}, {"received_at": datetime(2024, 3, 4)}]
     raw = made_up.table(spark, "taxi_trips", trips)
     stored = maintenance.CorrectableTrips.store(raw, str(tmp_path))
-    untouched = files_below(tmp_path / "trips" / "period=2024-03-04")
+    untouched = files_below(tmp_path / "trips")
     changes = made_up.table(
         spark,
         "taxi_corrections",
@@ -128,3 +143,76 @@ def test_revisions_refresh_averages_across_folders_in_any_order(spark, tmp_path)
     )
     set_aside = spark.read.parquet(str(tmp_path / "set_aside")).select("date", "problem")
     assert_same_rows(set_aside, [("someday", "bad_key")])
+
+
+def test_scattered_corrections_write_little_and_compacting_changes_no_trip(spark, tmp_path):
+    raw = read_table(spark, data_folder("sf0.01"), "taxi_trips")
+    stored = maintenance.CorrectableTrips.store(raw, str(tmp_path), block_rows=1000)
+    ids = sorted(id for (id,) in rows_of(raw.select("src_row_id")))[::8000]
+    before = files_below(tmp_path)
+    changes = [{"src_row_id": id, "fare_amount": "77.125"} for id in ids]
+    stored.merge(made_up.table(spark, "taxi_corrections", changes))
+    assert share_written(before, tmp_path) < 0.03
+
+    stored.compact()
+    assert 0.03 < share_written(before, tmp_path) < 0.4
+    assert not files_below(tmp_path / "net_changes")
+    older = {"change_id": -1, "src_row_id": ids[0], "fare_amount": "5", "trip_distance": "9"}
+    stored.merge(made_up.table(spark, "taxi_corrections", [older]))
+    changed = stored.current().where("updates > 0").select("src_row_id", "fare_amount", "updates")
+    assert_same_rows(changed, [(id, "77.125", 1 + (id == ids[0])) for id in ids])
+
+
+def test_scattered_revisions_write_little_and_compacting_changes_no_day(spark, tmp_path):
+    raw = read_table(spark, data_folder("sf0.1"), "epidemic_daily")
+    stored = revisions.store_panel(raw, str(tmp_path / "panel"))
+    days = sorted(rows_of(stored.current().select("iso_code", "date")))
+    before = files_below(tmp_path)
+    restated = [{"iso_code": code, "date": str(day)} for code, day in days[50::20_000]]
+    restated = made_up.table(spark, "epidemic_revisions", restated)
+    revisions.apply_revisions(stored, restated, str(tmp_path / "set_aside"))
+    assert 0 < share_written(before, tmp_path) < 0.03
+
+    def checksum():
+        return stored.current().selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+
+    merged, current = files_below(tmp_path), checksum()
+    revisions.apply_revisions(stored, restated, str(tmp_path / "set_aside"))
+    assert files_below(tmp_path) == merged
+    stored.compact()
+    assert checksum() == current
+    assert spark.read.parquet(str(tmp_path / "panel")).count() == len(days)
+
+
+def test_compaction_leaves_one_file_for_each_small_month(spark, odd_dir):
+    sql = expand("""
+        SELECT date_trunc('month', pickup_datetime)::DATE, count(DISTINCT received_at::DATE),
+            count(*), sum(fare_amount), min(src_row_id), max(src_row_id),
+            count(DISTINCT received_at::DATE), 1
+        FROM @trips.clean_trips GROUP BY 1""")
+    months = jobs.trips_store_compaction(spark, odd_dir)
+    assert_same_rows(months.drop("bytes_after"), run_sql(sql, odd_dir).fetchall())
+
+
+def test_a_stopped_compaction_loses_nothing_and_compact_months_stay(spark, tmp_path, monkeypatch):
+    pickups = [datetime(2024, 1, 1 + n % 12, n % 20) for n in range(60)] + [datetime(2024, 2, 1)]
+    raw = made_up.table(spark, "taxi_trips", list(map(made_up.trip, pickups)))
+    table = maintenance.store_by_delivery(raw, str(tmp_path / "trips"))
+    trips, february = rows_of(table.read()), files_below(tmp_path / "trips" / "folder=2024-02-01")
+    file_bytes, write = table.sizes()["2024-01-01"].bytes // 4, AppendedTable._write
+
+    def stop_halfway(self, rows, sizes, file_bytes, overwrite):
+        write(self, rows.limit(7) if self == table else rows, sizes, file_bytes, overwrite)
+        if self == table:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(AppendedTable, "_write", stop_halfway)
+        table.compact(file_bytes)
+    table.compact(file_bytes)
+    assert_same_rows(table.read(), trips)
+    assert all(size.is_compact(file_bytes) for size in table.sizes().values())
+
+    compacted = files_below(tmp_path)
+    table.compact(file_bytes)
+    assert february.items() <= compacted.items() == files_below(tmp_path).items()

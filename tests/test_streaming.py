@@ -10,7 +10,7 @@ from starloom.streaming.epidemic import RollingFigures
 from starloom.streaming.files import FileIntake
 from starloom.streaming.trips import Deduplication, HourlyDemand
 from tests import made_up
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, files_below, rows_of, run_sql
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -34,6 +34,7 @@ def test_star_load_stores_each_trip_once_and_quarantines_the_rest(spark, odd_dir
     ("load_type", "table", "rows"),
     [
         (Deduplication, "taxi_trips", [{}, {"fare_amount": "10.0"}, {"pulocationid": None}]),
+        (HourlyDemand, "taxi_trips", [{}, {}, {"pulocationid": None}]),
         (RollingFigures, "epidemic_daily", [{}, {"new_cases": "20"}, {"date": "2021-01-02"}]),
         (FileIntake, "feed_files", [{"body": None}, {"body": ""}, {"body": "a\n1"}]),
     ],
@@ -47,22 +48,42 @@ def test_a_batch_repeated_after_a_crash_changes_nothing(spark, tmp_path, load_ty
     assert_same_rows(load.result(), first)
 
 
-def test_hourly_demand_survives_wrong_clocks_and_reports_lost_deliveries(spark, tmp_path):
-    load, inbox = HourlyDemand(spark, str(tmp_path), max_disorder_hours=0), str(tmp_path / "inbox")
-
-    def deliver(received_at, *pickups):
-        rows = [made_up.trip(pickup, received_at=received_at) for pickup in pickups]
+@pytest.mark.parametrize("direction", [1, -1])
+def test_hourly_demand_is_the_same_in_any_order_of_batches(spark, tmp_path, direction):
+    load, inbox = HourlyDemand(spark, str(tmp_path)), str(tmp_path / "inbox")
+    just_in_time, future = NOON - timedelta(hours=72), NOON.replace(year=2061)
+    too_late, january = just_in_time - timedelta(seconds=1), NOON.replace(month=1)
+    deliveries = [
+        [(future, future), (NOON, NOON), (NOON, future)],
+        [(NOON, NOON), (NOON, just_in_time), (NOON, too_late)],
+        [(january, january)],
+    ]
+    for delivery in deliveries[::direction]:
+        rows = [made_up.trip(pickup, received_at=received_at) for received_at, pickup in delivery]
         trips = made_up.table(spark, "taxi_trips", rows)
         trips.write.mode("append").parquet(inbox)
         runner.catch_up(load, runner.read_inbox(spark, inbox, trips.schema))
 
-    just_in_time, future = NOON - timedelta(hours=72), NOON.replace(year=2061)
-    too_late = just_in_time - timedelta(seconds=1)
-    deliver(NOON, NOON, future)
-    deliver(NOON, NOON, just_in_time, too_late)
-    assert_same_rows(load.result(), [(NOON, 1, 2, 20, 4), (just_in_time, 1, 1, 10, 2)])
+    single_trips = [(hour, 1, 1, 10, 2) for hour in (just_in_time, january, future)]
+    assert_same_rows(load.result(), [(NOON, 1, 2, 20, 4), *single_trips])
     set_aside = spark.read.parquet(str(tmp_path / "not_on_time")).select("pickup_datetime")
     assert_same_rows(set_aside, [(future,), (too_late,)])
 
-    with pytest.raises(RuntimeError, match="out of order"):
-        deliver(NOON.replace(month=1), NOON.replace(month=1))
+
+def test_a_repeated_replay_delivers_what_the_table_has_gained(spark, tmp_path):
+    trips = [made_up.trip(NOON - timedelta(minutes=minutes)) for minutes in range(20)]
+    for size in (10, 20):
+        data_dir = made_up.write_tables(tmp_path, {"taxi_trips": trips[:size]})
+        assert jobs.stream_trips_dedup(spark, data_dir, f"{tmp_path}/out").count() == size
+
+
+def test_a_late_trip_is_checked_against_its_own_day_only(spark, tmp_path):
+    trips = [made_up.trip(NOON + timedelta(days)) for days in range(4)]
+    load = Deduplication(spark, str(tmp_path))
+    load.load_batch(made_up.table(spark, "taxi_trips", trips), 0)
+    own_day = tmp_path / "distinct_trips" / f"period={NOON.date()}"
+    for path in files_below(tmp_path).keys() - files_below(own_day).keys():
+        path.write_text("made up for the test, so that reading this file fails")
+    late = [trips[0], made_up.trip(NOON, minutes=16)]
+    load.load_batch(made_up.table(spark, "taxi_trips", late), 1)
+    assert spark.read.parquet(str(own_day)).count() == 2
