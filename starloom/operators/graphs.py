@@ -3,22 +3,13 @@
 Each loop stores its state, which keeps plans short and lets it survive lost executors.
 """
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import LookupTable, lookup
-from starloom.sizing import task_rows
-from starloom.workspace import LoopState, checkpoint, checkpoint_with
+from starloom.workspace import LoopState, checkpoint, materialize
 
-# Executors get this module's task functions by value, so they need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_STEPS_BETWEEN_SAVES = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,45 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least `cost` between all connected pairs of nodes, and the fewest `hops` that attain it.
 
-    Edges are unique and have a positive double `cost`. Each pass extends by one edge only the paths
-    that the pass before improved. If the edges are few enough for a task, every task gets a copy
-    and makes the passes for its share of the sources. Otherwise each pass is a join.
+    Edges are unique and have a positive double `cost`. Each pass is a join that extends by one edge
+    only the paths that the pass before improved.
     """
-    edges = edges.where("source <> target").select("source", "target", "cost")
-    edges, size = checkpoint_with(edges, edges="count(*)")
-    if size["edges"] > task_rows(edges):
-        return _paths_by_joins(edges)
-    shares = edges.sparkSession.sparkContext.defaultParallelism
-
-    def search(
-        share: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        return _paths_from(pa.Table.from_batches(batches), slice(share[0].as_py(), None, shares))
-
-    copies = edges.withColumn("share", F.expr(f"explode(sequence(0, {shares - 1}))"))
-    by_share = copies.repartition(shares, "share").groupBy("share")
-    return by_share.applyInArrow(search, f"{edges.schema.toDDL()}, hops int")
-
-
-def _paths_from(edges: pa.Table, origins: slice) -> Iterator[pa.RecordBatch]:
-    ends = np.stack([edges["source"].to_numpy(), edges["target"].to_numpy()])
-    nodes = np.unique(ends)
-    (sources, targets), steps = np.searchsorted(nodes, ends), edges["cost"].to_numpy()
-    for origin in range(len(nodes))[origins]:
-        improved = np.arange(len(nodes)) == origin
-        costs, hops = np.where(improved, 0, np.inf), np.zeros(len(nodes), np.int32)
-        while improved.any():
-            live, earlier = improved[sources], costs.copy()
-            np.minimum.at(costs, targets[live], earlier[sources[live]] + steps[live])
-            improved = costs < earlier
-            hops[improved] = hops.max() + 1
-        paths = {"source": np.full(len(nodes), nodes[origin]), "target": nodes}
-        yield pa.record_batch({**paths, "cost": costs, "hops": hops}).filter(hops > 0)
-
-
-def _paths_by_joins(edges: DataFrame) -> DataFrame:
-    onward = LookupTable(edges.selectExpr("source AS via", "target", "cost AS step"), ["via"])
-    best = edges.withColumn("hops", F.lit(1))
+    steps = edges.where("source <> target").selectExpr("source AS via", "target", "cost AS step")
+    onward = LookupTable(steps, ["via"])
+    best = onward.table.selectExpr("via AS source", "target", "step AS cost", "1 AS hops")
     state, hops = LoopState(edges.sparkSession), 1
     while True:
         improved = best.where(f"hops = {hops}").selectExpr("source", "target AS via", "cost")
@@ -116,60 +74,34 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     Otherwise, and always from a dead end, it jumps to any node. Up to a common factor, a node's
     score is then 1 plus what flows in along its edges.
 
-    That system is solved by block Jacobi sweeps. Nodes are hashed into blocks that fit a task. In
-    a sweep, a join carries the flow between blocks and each task settles the flow within its own,
-    which takes far fewer jobs than a step at a time.
+    That system is iterated with a join and a sum per step, until a few steps together move less
+    than `tolerance` of all scores.
     """
-    edges, size = checkpoint_with(edges, edges="count(*)")
-    blocks = size["edges"] // task_rows(edges) + 1
-    nodes = checkpoint(
+    # In the solution, the jumps add up to one per node; restoring that saves most of the steps.
+    totals = {
+        "total": "sum(score)",
+        "moved": "sum(abs(score - earlier))",
+        "rescale": f"count(*) / sum(score * if(weight_out > 0, 1 - {damping}D, 1))",
+    }
+    edges, _ = materialize(edges)
+    state = LoopState(edges.sparkSession)
+    nodes, sums = state.save(
         edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)")
         .groupBy("node")
         .agg(F.expr("sum(sent) AS weight_out"), F.expr("sum(got) AS weight_in"))
-        .selectExpr("*", f"pmod(xxhash64(node), {blocks}) AS block")
-    )
-    flows = lookup(edges, nodes.selectExpr("node AS source", "weight_out", "block"), ["source"])
-    flows = flows.selectExpr(
-        "block", "source", "target", f"{damping}D * weight / weight_out AS share"
+        .selectExpr("*", "0D AS earlier", "1D AS score"),
+        **totals,
     )
-    stays_in_block = F.expr(f"pmod(xxhash64(target), {blocks}) = block")
-
-    scores, rescale = nodes.selectExpr("*", "1D AS score"), 1.0
-    state = LoopState(edges.sparkSession)
-    while True:
-        scores = scores.withColumn("score", F.col("score") * rescale)
-        inflows = (
-            flows.where(~stays_in_block)
-            .join(scores.selectExpr("node AS source", "score"), "source")
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr("sum(score * share) AS inflow"))
-        )
-        fed = scores.join(inflows, "node", "left").selectExpr(
-            *nodes.columns, "score AS earlier", "1 + coalesce(inflow, 0) AS score"
-        )
-        inner = flows.where(stays_in_block).withColumnRenamed("block", "own_block")
-        settled = fed.groupBy("block").cogroup(inner.groupBy("own_block"))
-        scores, sums = state.save(
-            settled.applyInArrow(_settle_block, fed.schema),
-            total="sum(score)",
-            moved="sum(abs(score - earlier))",
-            # In the solution, the jumps add up to one per node; restoring that speeds the sweeps.
-            rescale=f"count(*) / sum(score * if(weight_out > 0, 1 - {damping}D, 1))",
-        )
-        if blocks == 1 or sums["moved"] <= tolerance * sums["total"]:
-            share = (F.col("score") / sums["total"]).alias("score")
-            return scores.select("node", "weight_out", "weight_in", share)
-        rescale = sums["rescale"]
-
-
-def _settle_block(nodes: pa.Table, flows: pa.Table) -> pa.Table:
-    """Pass each node's `score` on along the block's own edges until nothing is left to pass."""
-    sources, targets = (
-        pc.index_in(flows[end], nodes["node"]).to_numpy() for end in ("source", "target")
+    flows = lookup(edges, nodes.selectExpr("node AS source", "weight_out"), ["source"])
+    flows, _ = materialize(
+        flows.selectExpr("source AS node", "target", f"{damping}D * weight / weight_out AS share")
     )
-    shares = flows["share"].to_numpy()
-    scores = moving = nodes["score"].to_numpy()
-    while moving.sum() > 1e-15 * scores.sum():
-        moving = np.bincount(targets, moving[sources] * shares, len(scores))
-        scores = scores + moving
-    return nodes.drop_columns("score").append_column("score", pa.array(scores))
+    while sums["total"] and sums["moved"] > tolerance * sums["total"]:
+        nodes = nodes.withColumn("earlier", F.col("score") * sums["rescale"]).drop("score")
+        scores, jumps = nodes.selectExpr("node", "earlier AS score"), nodes.selectExpr("node", "1D")
+        for _ in range(_STEPS_BETWEEN_SAVES):
+            moves = flows.join(scores, "node").selectExpr("target AS node", "score * share AS flow")
+            scores = moves.union(jumps).groupBy("node").agg(F.expr("sum(flow) AS score"))
+        nodes, sums = state.save(nodes.join(scores, "node"), **totals)
+    share = (F.col("score") / sums["total"]).alias("score")
+    return nodes.select("node", "weight_out", "weight_in", share)

@@ -1,11 +1,12 @@
 """k-means over sparse vectors that always fills all k groups, given k distinct points.
 
-MLlib's k-means starts once and can end with an empty group. Here several starts compete on a
-fixed-size sample, and the best is refined by Lloyd's passes over all points until it holds still.
+MLlib's k-means starts once and can end with an empty group. Here candidate centres are drawn from
+all points by their cost (Bahmani et al., "Scalable K-Means++", 2012) and merged into several
+starts. These share Lloyd's passes over all points until each holds still, and the cheapest wins.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,8 @@ from starloom.workspace import checkpoint_with
 # Executors get this module's task functions by value, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SAMPLE_POINTS = 2048
+SEEDING_PASSES = 3
+OVERSAMPLING = 4
 STARTS = 6
 MAX_PASSES = 200
 # A grouping is stable if one more pass would move or save no more than these shares.
@@ -30,6 +32,8 @@ STABLE_SAVED_SHARE = 0.005
 # What a pass adds up per group, before the coordinate sums.
 _WEIGHT, _MOVED, _COST_BEFORE, _COST_AFTER, _SUMS = range(5)
 
+Move = tuple[np.ndarray, np.ndarray]
+
 
 class _Vectors:
     """A batch of sparse vectors from the Arrow list columns `axes` and `values`; none is empty."""
@@ -55,10 +59,6 @@ class _Vectors:
         amounts = self.values * weights[self.owners]
         return np.bincount(slots, amounts, shape[0] * shape[1]).reshape(shape)
 
-    def dense(self, index: int, dimensions: int) -> np.ndarray:
-        own = self.owners == index
-        return np.bincount(self.axes[own], self.values[own], dimensions)
-
 
 @dataclass(frozen=True)
 class Grouping:
@@ -85,98 +85,113 @@ class Grouping:
 def k_means(points: DataFrame, k: int, seed: int = 0) -> Grouping:
     """Group the rows of `points`, which holds `axes array<int>` and `values array<double>`.
 
-    Only the sample and one row of sums per group and pass leave the executors.
+    Only candidate centres and one row of sums per start, group and pass leave the executors.
     """
     weighted, extent = checkpoint_with(
         points.groupBy("axes", "values").agg(F.expr("double(count(*)) AS weight")),
         dimensions="coalesce(max(array_max(axes)) + 1, 0)",
     )
+    candidates = np.empty((0, extent["dimensions"]))
     if not extent["dimensions"]:
-        return Grouping(np.empty((0, 0)), np.empty((0, 0)))
-    sample, weights = _priority_sample(weighted, seed)
+        return Grouping(candidates, candidates)
+    for draw in range(SEEDING_PASSES):
+        drawn = _draw_distant(weighted, candidates, OVERSAMPLING * k, f"{seed}, {draw}")
+        candidates = np.vstack([candidates, drawn])
+    (served,) = _pass(weighted, [(candidates, candidates)])
+    served = served[served[:, _WEIGHT] > 0]
     random = np.random.default_rng(seed)
-    starts = [_start(sample, weights, k, extent["dimensions"], random) for _ in range(STARTS)]
-    anchors = min(starts, key=lambda start: sample.squared_distances(start).min(axis=0) @ weights)
+    starts = [_start(served, k, random) for _ in range(STARTS)]
 
-    totals = _pass(weighted, anchors, anchors)
+    running, stable = list(zip(starts, _pass(weighted, list(zip(starts, starts))))), []
     for _ in range(MAX_PASSES):
-        means = _means(totals[:, _SUMS:], totals[:, _WEIGHT], sample)
-        following = _pass(weighted, anchors, means)
-        weight, moved, before, after = following[:, :_SUMS].sum(axis=0)
-        stable = moved <= STABLE_MOVED_SHARE * weight and after >= (1 - STABLE_SAVED_SHARE) * before
-        if stable and totals[:, _WEIGHT].all():
-            return Grouping(anchors, means)
-        anchors, totals = means, following
+        moves = [(anchors, _means(totals, weighted, seed)) for anchors, totals in running]
+        outcomes, running = zip(running, moves, _pass(weighted, moves)), []
+        for (_, totals), (anchors, means), following in outcomes:
+            weight, moved, before, after = following[:, :_SUMS].sum(axis=0)
+            holds_still = moved <= STABLE_MOVED_SHARE * weight and totals[:, _WEIGHT].all()
+            if holds_still and after >= (1 - STABLE_SAVED_SHARE) * before:
+                stable.append((before, Grouping(anchors, means)))
+            else:
+                running.append((means, following))
+        if not running:
+            return min(stable, key=lambda outcome: outcome[0])[1]
     raise RuntimeError(f"k-means found no stable grouping in {MAX_PASSES} passes")
 
 
-def _priority_sample(weighted: DataFrame, seed: int) -> tuple[_Vectors, np.ndarray]:
-    """A repeatable sample that keeps heavy points, weighted to stand for all (Duffield et al.)."""
-    luck = f"(shiftrightunsigned(xxhash64({seed}, axes, `values`), 11) + 1) / pow(2, 53)"
-    ranked = weighted.withColumn("priority", F.expr(f"weight / ({luck})"))
-    drawn = ranked.orderBy(F.desc("priority")).limit(SAMPLE_POINTS).toArrow()
-    threshold = drawn["priority"].to_numpy().min() if len(drawn) == SAMPLE_POINTS else 0
+def _draw_distant(weighted: DataFrame, centres: np.ndarray, count: int, seeds: str) -> np.ndarray:
+    """Draw up to `count` of all points, in proportion to what each costs under `centres`."""
+
+    @F.arrow_udf("double")
+    def gap(axes: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array(_Vectors(axes, values).squared_distances(centres).min(axis=0))
+
+    cost = F.col("weight") * (gap("axes", "values") if len(centres) else 1)
+    luck = F.expr(f"(shiftrightunsigned(xxhash64({seeds}, axes, `values`), 12) + 0.5) / pow(2, 52)")
+    ranked = weighted.withColumn("priority", cost / -F.ln(luck)).orderBy(F.desc("priority"))
+    drawn = ranked.limit(count).toArrow()
     vectors = _Vectors(drawn["axes"].combine_chunks(), drawn["values"].combine_chunks())
-    return vectors, np.maximum(drawn["weight"].to_numpy(), threshold)
-
-
-def _start(
-    sample: _Vectors, weights: np.ndarray, k: int, dimensions: int, random: np.random.Generator
-) -> np.ndarray:
-    """Centres for the sample: chosen as in k-means++, then moved until its groups hold still."""
-    centres, gaps = np.empty((0, dimensions)), np.ones(len(sample))
-    while len(centres) < k and gaps.any():
-        odds = weights * gaps
-        chosen = sample.dense(random.choice(len(sample), p=odds / odds.sum()), dimensions)
-        centres = np.vstack([centres, chosen])
-        to_chosen = sample.squared_distances(centres[-1:])[0]
-        to_chosen[to_chosen <= 1e-14 * (chosen @ chosen)] = 0
-        gaps = to_chosen if len(centres) == 1 else np.minimum(gaps, to_chosen)
-    groups = np.full(len(sample), -1)
+    return vectors.sums(np.arange(len(drawn)), np.ones(len(drawn)), (len(drawn), centres.shape[1]))
+
+
+def _start(served: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Merge the candidates' groups of points into k: seeded as in k-means++, then moved to rest."""
+    weights, sums = served[:, _WEIGHT], served[:, _SUMS:]
+    places = sums / weights[:, None]
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return np.array([((places - centre) ** 2).sum(axis=1) for centre in centres])
+
+    centres, odds = places[:0], weights
+    while len(centres) < k and odds.any():
+        centres = np.vstack([centres, places[random.choice(len(places), p=odds / odds.sum())]])
+        odds = weights * distances(centres).min(axis=0)
     for _ in range(MAX_PASSES):
-        earlier, groups = groups, sample.squared_distances(centres).argmin(axis=0)
-        if (earlier == groups).all():
+        earlier, groups = centres.copy(), distances(centres).argmin(axis=0)
+        for group in np.unique(groups):
+            centres[group] = sums[groups == group].sum(axis=0) / weights[groups == group].sum()
+        if (earlier == centres).all():
             break
-        sizes = np.bincount(groups, weights, len(centres))
-        centres = _means(sample.sums(groups, weights, centres.shape), sizes, sample)
     return centres
 
 
-def _means(sums: np.ndarray, sizes: np.ndarray, sample: _Vectors) -> np.ndarray:
-    """The groups' means. An empty group starts again at the sampled point worst served."""
-    filled = sizes > 0
-    means = sums / np.where(filled, sizes, 1)[:, None]
-    for group in np.flatnonzero(~filled):
-        loneliest = sample.squared_distances(means[filled]).min(axis=0).argmax()
-        means[group], filled[group] = sample.dense(loneliest, means.shape[1]), True
+def _means(totals: np.ndarray, weighted: DataFrame, seed: int) -> np.ndarray:
+    """The groups' means. An empty group starts again at a point that is badly served."""
+    filled = totals[:, _WEIGHT] > 0
+    means = totals[:, _SUMS:] / np.where(filled, totals[:, _WEIGHT], 1)[:, None]
+    if not filled.all():
+        means[~filled] = _draw_distant(weighted, means[filled], int((~filled).sum()), str(seed))
     return means
 
 
-def _pass(weighted: DataFrame, earlier: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Regroup all points from the `earlier` centres to the new ones and total each group."""
-    partials = weighted.mapInArrow(partial(_tally, earlier, centres), "slot bigint, amount double")
+def _pass(weighted: DataFrame, moves: Sequence[Move]) -> np.ndarray:
+    """For each move from earlier centres to new ones, regroup all points and total each group."""
+    partials = weighted.mapInArrow(partial(_tally, moves), "slot bigint, amount double")
     slots, amounts = partials.groupBy("slot").sum("amount").toArrow().columns
-    totals = np.zeros((len(centres), _SUMS + centres.shape[1]))
+    totals = _no_totals(moves)
     totals.flat[slots.to_numpy()] = amounts.to_numpy()
     return totals
 
 
-def _tally(
-    earlier: np.ndarray, centres: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((len(centres), _SUMS + centres.shape[1]))
+def _no_totals(moves: Sequence[Move]) -> np.ndarray:
+    groups, dimensions = moves[0][0].shape
+    return np.zeros((len(moves), groups, _SUMS + dimensions))
+
+
+def _tally(moves: Sequence[Move], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = _no_totals(moves)
     for batch in batches:
         vectors, weights = _Vectors(batch["axes"], batch["values"]), batch["weight"].to_numpy()
-        distances = vectors.squared_distances(centres)
-        old, new = vectors.squared_distances(earlier).argmin(axis=0), distances.argmin(axis=0)
-        amounts = {
-            _WEIGHT: 1,
-            _MOVED: old != new,
-            _COST_BEFORE: distances[old, np.arange(len(vectors))],
-            _COST_AFTER: distances.min(axis=0),
-        }
-        for column, amount in amounts.items():
-            totals[:, column] += np.bincount(new, weights * amount, len(centres))
-        totals[:, _SUMS:] += vectors.sums(new, weights, centres.shape)
+        for own, (earlier, centres) in zip(totals, moves):
+            distances = vectors.squared_distances(centres)
+            old, new = vectors.squared_distances(earlier).argmin(axis=0), distances.argmin(axis=0)
+            amounts = {
+                _WEIGHT: 1,
+                _MOVED: old != new,
+                _COST_BEFORE: distances[old, np.arange(len(vectors))],
+                _COST_AFTER: distances.min(axis=0),
+            }
+            for column, amount in amounts.items():
+                own[:, column] += np.bincount(new, weights * amount, len(centres))
+            own[:, _SUMS:] += vectors.sums(new, weights, centres.shape)
     slots = np.flatnonzero(totals)
     yield pa.record_batch({"slot": slots, "amount": totals.flat[slots]})

@@ -1,6 +1,6 @@
 """Linking texts that are one edit apart, without comparing any pair."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import identifier
@@ -12,17 +12,37 @@ def one_edit_links(rows: DataFrame, id_column: str, text: str) -> DataFrame:
 
     A pattern is a text with a gap, made by replacing or by inserting one code point. Two texts are
     one edit apart exactly if they share a pattern, so each is linked only to the lowest id that has
-    the pattern. The alphabet bounds how many that can be. Patterns travel as 128-bit digests, which
-    keeps the shuffle linear in the length of the texts. The texts are spread out first, because
-    each turns into many rows.
+    the pattern. The alphabet bounds how many that can be.
+
+    A pattern travels as a 128-bit digest: the XOR of a hash for each code point and its place,
+    counted from the start before the gap and from the end after it. Moving the gap changes one
+    term, so a running XOR gives all digests of a text in linear time. The texts are spread out
+    first, because each turns into many rows.
     """
     name = identifier(text)
-    pattern = f"unhex(md5(concat(gap, ':', left({name}, gap), substr({name}, gap + 1 + width))))"
+    letters = f"array_append(slice(split({name}, ''), 1, length({name})), NULL)"
+    gaps = (
+        rows.selectExpr(f"{identifier(id_column)} AS source", f"{letters} AS letters")
+        .repartition(shuffle_tasks(rows), "source")
+        .selectExpr("source", "size(letters) AS size", "posexplode(letters) AS (gap, letter)")
+    )
+    whole = Window.partitionBy("source")
+    before = whole.orderBy("gap").rowsBetween(Window.unboundedPreceding, -1)
+
+    def term(seed: int, place: str) -> Column:
+        return F.expr(f"if(letter IS NULL, 0, xxhash64({seed}, {place}, letter))")
+
+    inserted, replaced = [], []
+    for seed in (1, 2):
+        from_start, from_end = term(seed, "gap"), term(seed, "gap - size")
+        moved = F.coalesce(F.bit_xor(from_start.bitwiseXOR(from_end)).over(before), F.lit(0))
+        gaps = gaps.withColumn(f"half_{seed}", F.bit_xor(from_end).over(whole).bitwiseXOR(moved))
+        inserted.append(F.col(f"half_{seed}"))
+        replaced.append(F.col(f"half_{seed}").bitwiseXOR(from_end).alias(f"half_{seed}"))
+    patterns = F.array_distinct(F.array(F.struct(*inserted), F.struct(*replaced)))
+    lowest = F.min("source").over(Window.partitionBy("half_1", "half_2"))
     return (
-        rows.repartition(shuffle_tasks(rows), id_column)
-        .selectExpr(id_column, name, f"explode(sequence(0, 2 * length({name}))) AS edit")
-        .selectExpr("*", "int(edit div 2) AS gap", "edit % 2 AS width")
-        .selectExpr(f"{identifier(id_column)} AS source", f"{pattern} AS pattern")
-        .select("source", F.min("source").over(Window.partitionBy("pattern")).alias("target"))
+        gaps.select("source", F.inline(patterns))
+        .select("source", lowest.alias("target"))
         .where("source <> target")
     )

@@ -1,82 +1,59 @@
 """Removing interquartile outliers again and again, until a group has none left."""
 
-import sys
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import LookupTable, lookup
+from starloom.operators.joins import join_null_safe
 from starloom.operators.order_statistics import (
-    FENCE_RANGES,
     QUARTILES,
-    exact_quantiles,
+    Distribution,
     outlier_side,
+    placed_quantile,
 )
-from starloom.sizing import task_rows
-from starloom.workspace import LoopState, checkpoint_with
-
-# Executors get this module's task function by value, so they need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from starloom.workspace import LoopState, materialize
 
 
 def trim_until_stable(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Each group's distinct `value`s with their `ties` and the pass they were `removed_in`.
+    """Per group: its `observations`, the `passes` that removed any, and the number `kept`, with
+    their `lowest`, `highest` and `mean` value.
 
-    `removed_in` counts from 1 and is null for the values that stay. The rows are scanned once, to
-    count equal values. A group whose distinct values are few enough for one task is then trimmed in
-    memory; a larger one is trimmed pass by pass across the cluster, with the same result.
+    Equal values are counted and ranked once. What remains of a group is always a range of those
+    ranks, so a pass sorts and rewrites nothing: it sums up the ranges that are still shrinking,
+    once for their quartiles and once for what lies within the fences.
     """
-    counts = rows.where(F.isnotnull(value)).groupBy(
-        group, F.col(value).cast("double").alias("value")
-    )
-    counts, size = checkpoint_with(counts.agg(F.expr("count(*) AS ties")), values="count(*)")
-    values_per_task = task_rows(counts)
-    if size["values"] <= values_per_task:
-        return _trim_small_groups(counts, group)
-    sizes = counts.groupBy(group).count()
-    large = LookupTable(sizes.where(F.col("count") > values_per_task).select(group), [group])
-    return _trim_small_groups(large.join(counts, "left_anti"), group).unionByName(
-        _trim_large_groups(large.join(counts, "left_semi"), group)
-    )
-
-
-def _trim_small_groups(counts: DataFrame, group: str) -> DataFrame:
-    return counts.groupBy(group).applyInArrow(_trim, f"{counts.schema.toDDL()}, removed_in int")
-
-
-def _trim(counts: pa.Table) -> pa.Table:
-    counts = counts.sort_by("value")
-    values, ties = counts["value"].to_numpy(), counts["ties"].to_numpy()
-    removed_in = np.zeros(len(values), dtype=np.int32)
+    values = rows.select(group, F.col(value).cast("double").alias("value"))
+    placed, _ = materialize(Distribution(values, [group], "value").placed.drop("weight_total"))
+    remainder = [
+        F.expr("min(weight_before) AS below"),
+        F.expr("sum(_ties) AS kept"),
+        F.expr("min(value) AS lowest"),
+        F.expr("max(value) AS highest"),
+        F.expr("sum(value * _ties) / sum(_ties) AS mean"),
+    ]
+    carried = [group, "observations", "passes", "weight_total"]
+
+    def within(ranges: DataFrame) -> DataFrame:
+        return join_null_safe(placed, ranges, [group]).where("value BETWEEN lowest AND highest")
+
+    whole = placed.groupBy(group).agg(*remainder)
+    ranges = whole.selectExpr("*", "kept AS observations", "0 AS passes", "true AS shrank")
+    state = LoopState(rows.sparkSession)
     while True:
-        running = np.cumsum(np.where(removed_in == 0, ties, 0))
-        positions = np.array(list(QUARTILES.values())) * (running[-1] - 1)
-        low = values[np.searchsorted(running, np.floor(positions), side="right")]
-        high = values[np.searchsorted(running, np.ceil(positions), side="right")]
-        q1, q3 = low + (positions % 1) * (high - low)
-        reach = FENCE_RANGES * (q3 - q1)
-        outside = (removed_in == 0) & ((values < q1 - reach) | (values > q3 + reach))
-        if not outside.any():
-            return counts.append_column("removed_in", pa.array(removed_in, mask=removed_in == 0))
-        removed_in[outside] = removed_in.max() + 1
-
-
-def _trim_large_groups(counts: DataFrame, group: str) -> DataFrame:
-    counts = counts.withColumn("removed_in", F.lit(None).cast("int"))
-    state, pass_no = LoopState(counts.sparkSession), 0
-    while True:
-        pass_no += 1
-        remaining = counts.where("removed_in IS NULL")
-        quartiles = exact_quantiles(remaining, [group], "value", QUARTILES, weight="ties")
-        removed_now = F.when(outlier_side("value", tolerance=0) != "inside", pass_no)
-        counts, outcome = state.save(
-            lookup(counts, quartiles, [group])
-            .withColumn("removed_in", F.coalesce("removed_in", removed_now))
-            .select(*counts.columns),
-            removed=f"count_if(removed_in = {pass_no})",
+        ranges, outcome = state.save(ranges, shrank="count_if(shrank)")
+        if not outcome["shrank"]:
+            return ranges.drop("below", "shrank")
+        quartiles = (
+            within(ranges.where("shrank").withColumnRenamed("kept", "weight_total"))
+            .withColumn("weight_before", F.expr("weight_before - below"))
+            .groupBy(*carried, "lowest", "highest")
+            .agg(*(placed_quantile("value", p).alias(name) for name, p in QUARTILES.items()))
+        )
+        trimmed = (
+            within(quartiles)
+            .where(outlier_side("value", tolerance=0) == "inside")
+            .groupBy(*carried)
+            .agg(*remainder)
+            .withColumn("shrank", F.expr("kept < weight_total"))
+            .withColumn("passes", F.expr("passes + int(shrank)"))
         )
-        if not outcome["removed"]:
-            return counts
+        ranges = ranges.where("NOT shrank").unionByName(trimmed.drop("weight_total"))

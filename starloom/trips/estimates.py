@@ -92,17 +92,11 @@ def zone_sample(raw: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
 def plausible_durations(raw: DataFrame) -> DataFrame:
     """Per pickup zone, the range of uncapped durations left once no outlier remains."""
     trips = evaluated_once(clean_trips(raw), "elapsed_micros").where("elapsed_micros > 0")
-    return (
-        trim_until_stable(trips, ZONE, "elapsed_micros")
-        .withColumn("seconds", F.expr(f"if(removed_in IS NULL, value / {MICROS_PER_SECOND}, NULL)"))
-        .withColumn("kept", F.expr("if(removed_in IS NULL, ties, 0)"))
-        .groupBy(ZONE)
-        .agg(
-            F.expr("sum(ties) AS trips"),
-            F.expr("sum(kept) AS kept"),
-            F.expr("coalesce(max(removed_in), 0) AS rounds"),
-            F.expr("min(seconds) AS min_seconds"),
-            F.expr("max(seconds) AS max_seconds"),
-            F.expr("sum(seconds * kept) / sum(kept) AS mean_seconds"),
-        )
+    shown = {"min_seconds": "lowest", "max_seconds": "highest", "mean_seconds": "mean"}
+    return trim_until_stable(trips, ZONE, "elapsed_micros").selectExpr(
+        ZONE,
+        "observations AS trips",
+        "kept",
+        "passes AS rounds",
+        *(f"{micros} / {MICROS_PER_SECOND} AS {name}" for name, micros in shown.items()),
     )

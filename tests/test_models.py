@@ -184,9 +184,7 @@ def test_held_out_trips_do_not_reach_the_models(spark, tmp_path):
     durations = models.predicted_durations(raw, f"{tmp_path}/a")
     assert durations.first().predicted_minutes == pytest.approx(10, rel=1e-12)
     assert models.card_probabilities(raw, f"{tmp_path}/b").first().card_probability < 0.1
-    assert demand_forecast(raw, f"{tmp_path}/c").agg(
-        F.max("predicted_trips")
-    ).first()[0] < 20
+    assert demand_forecast(raw, f"{tmp_path}/c").agg(F.max("predicted_trips")).first()[0] < 20
 
 
 @pytest.mark.job("zone_demand_forecast")
@@ -227,9 +225,8 @@ def test_curve_clusters_are_stable_and_tight(spark, data_dir, is_realistic):
         FROM @epidemic.panel WHERE new_cases > 0 GROUP BY 1, 2"""
     weekly = run_sql(expand(sql), data_dir).df().pivot(index="iso_code", columns="week").fillna(0)
     assert found.cases.to_dict() == pytest.approx(weekly.sum(axis=1).to_dict())
-    curves, labels = weekly.to_numpy() / found.cases.to_numpy()[
-        :, None
-    ], found.cluster.to_numpy() - 1
+    curves = weekly.to_numpy() / found.cases.to_numpy()[:, None]
+    labels = found.cluster.to_numpy() - 1
     means = np.array([curves[labels == label].mean(axis=0) for label in range(4)])
     distances = ((curves[:, None] - means) ** 2).sum(axis=2)
     assert np.allclose(
@@ -240,19 +237,25 @@ def test_curve_clusters_are_stable_and_tight(spark, data_dir, is_realistic):
 
 
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
-    # Three made-up trips, each of which passes the range rules.
-    route = {"pulocationid": 117, "dolocationid": 117}
-    planted = {
-        "fare": made_up.trip(datetime(2024, 2, 1, 9), 10, fare_amount="450", pulocationid=None),
-        "duration": made_up.trip(datetime(2024, 2, 1, 9), 230, pulocationid=None),
-        "distance": made_up.trip(
-            datetime(2024, 2, 1, 9), 0, trip_distance="99", fare_amount="350", **route
-        ),
-    }
-    rows = [trip | {"src_row_id": -number} for number, trip in enumerate(planted.values(), start=1)]
+    # Made-up trips, each of which passes the range rules.
+    def trip(minutes, **cells):
+        return made_up.trip(datetime(2024, 2, 1, 9), minutes, **{"pulocationid": None, **cells})
+
+    far = {"trip_distance": "99", "fare_amount": "350", "tpep_dropoff_datetime": None}
+    planted = [
+        ("fare", trip(10, fare_amount="450")),
+        ("distance", trip(0, pulocationid=117, dolocationid=117, **far)),
+        *(("duration", trip(minutes)) for minutes in (230, 241, 900)),
+        *(("clock", trip(minutes)) for minutes in (0, -60)),
+    ]
+    rows = [row | {"src_row_id": -number} for number, (_, row) in enumerate(planted, start=1)]
     raw = read_table(spark, data_folder("sf0.01"), "taxi_trips")
     scores = anomaly_scores(raw.unionByName(made_up.table(spark, "taxi_trips", rows)))
     flagged = scores.where("src_row_id < 0").select("src_row_id", "worst_check", "is_anomalous")
-    assert_same_rows(flagged, [(-n, check, True) for n, check in enumerate(planted, start=1)])
-    share, unscored = scores.selectExpr("avg(int(is_anomalous))", "count_if(score IS NULL)").first()
-    assert share < 0.03 and unscored == 0
+    assert_same_rows(flagged, [(-n, check, True) for n, (check, _) in enumerate(planted, start=1)])
+    share, unscored, missed = scores.selectExpr(
+        "avg(int(is_anomalous))",
+        "count_if(score IS NULL OR distance_z IS NULL OR fare_z IS NULL)",
+        "count_if((minutes <= 0 OR minutes > 240) AND NOT is_anomalous)",
+    ).first()
+    assert share < 0.03 and unscored == missed == 0

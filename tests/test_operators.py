@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -87,12 +86,11 @@ def test_trimming_repeats_until_no_outlier_is_left(any_spark, rng):
     }
     values = [(name, value) for name, group in groups.items() for value in group]
     table = literal_table(any_spark, values, "name int, value bigint")
-    found = rows_of(trim_until_stable(table, "name", "value"))
+    found = {row["name"]: row for row in trim_until_stable(table, "name", "value").collect()}
     for name, group in groups.items():
-        kept, passes = brute_force.trim(group)
-        own = [row[1:] for row in found if row[0] == name]
-        assert {value: ties for value, ties, removed_in in own if not removed_in} == Counter(kept)
-        assert max(removed_in or 0 for _, _, removed_in in own) == passes
+        (kept, passes), own = brute_force.trim(group), found[name]
+        assert (own.observations, own.passes, own.kept) == (len(group), passes, len(kept))
+        assert (own.lowest, own.highest, own.mean) == (min(kept), max(kept), np.mean(kept))
     assert brute_force.trim(groups[None])[1] > 1
 
 
@@ -132,6 +130,13 @@ def test_one_edit_links_connect_the_same_texts_as_all_pairs(spark, rng):
     assert brute_force.components(ids, links) == brute_force.components(ids, pairs)
 
 
+def test_very_long_texts_are_linked_wherever_they_differ(spark, rng):
+    text = "".join(rng.choices("abé", k=100_000))
+    texts = [text, f"{text[:-1]}x", f"{text[:70_000]}{text[70_001:]}", f"x{text}x"]
+    table = literal_table(spark, enumerate(texts), "id int, text string")
+    assert set(rows_of(one_edit_links(table, "id", "text"))) == {(1, 0), (2, 0)}
+
+
 def test_shortest_paths_prefer_fewer_hops_among_equal_costs(any_spark, rng):
     costs = {tuple(rng.sample(range(14), 2)): float(rng.randint(1, 4)) for _ in range(36)}
     edges = [(*edge, cost) for edge, cost in costs.items()]
@@ -180,6 +185,12 @@ def test_k_means_fills_every_group_and_gives_exact_means(spark, rng, distinct, g
         assert np.allclose(mean, np.mean([point for point, g in members if g == number], axis=0))
 
 
+def test_k_means_finds_a_few_far_points_among_very_many(spark):
+    far = "CASE id WHEN 7 THEN 1e4 WHEN 8 THEN 2e4 WHEN 9 THEN 3e4 ELSE id / 1e5 END"
+    points = spark.range(100_000).selectExpr("array(0) AS axes", f"array(double({far})) AS values")
+    assert sorted(k_means(points, 4).means[:, 0]) == pytest.approx([0.5, 1e4, 2e4, 3e4], rel=1e-3)
+
+
 def test_backoff_model_uses_the_finest_cell_with_enough_rows(spark):
     schema = "a string, b int, y double"
     rows = [("x", 1, 1.0), ("x", 1, 3.0), ("x", 2, 8.0), (None, None, 10.0), (None, None, 28.0)]
@@ -189,7 +200,8 @@ def test_backoff_model_uses_the_finest_cell_with_enough_rows(spark):
     fitted = model.fit(literal_table(spark, rows, schema))
     wanted = [("x", 1, 2.0), ("x", 2, 4.0), ("x", None, 4.0), (None, 5, 19.0), ("z", 1, 10.0)]
     asked = literal_table(spark, wanted, schema).drop("y")
-    assert_same_rows(model.predict(asked, fitted, "y"), wanted)
+    with_levels = [(*row, level) for row, level in zip(wanted, (0, 1, 1, 1, 2))]
+    assert_same_rows(model.predict(asked, fitted, "y"), with_levels)
 
 
 def test_renames_are_case_sensitive_and_stacking_fills_absent_columns(spark):
