@@ -5,6 +5,8 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,21 +14,24 @@ from starloom.countries import jobs as country_jobs
 from starloom.epidemic import etl as epidemic
 from starloom.epidemic import jobs as epidemic_jobs
 from starloom.feeds import jobs as feed_jobs
-from starloom.feeds.intake import PAUSE_SECONDS, TIMEOUT_SECONDS
+from starloom.feeds.intake import TIMEOUT_SECONDS
 from starloom.happiness import etl as happiness
 from starloom.happiness import jobs as happiness_jobs
 from starloom.plans import warehouse
-from starloom.plans.database_load import replace_star
+from starloom.plans.database_load import replace_star, table_prefix
 from starloom.plans.stages import RunOptions, StageResult
 from starloom.session import build_session
-from starloom.sources import remote
-from starloom.sources.csv_files import read_ordered_csv
+from starloom.sources.csv_files import files_version, read_ordered_csv
 from starloom.sources.database import SETTING_PREFIX, Database
+from starloom.sources.remote import DEFAULT_TIMEOUT_SECONDS, FetchOptions
+from starloom.sources.remote_csv import PAGE_ROWS, fetch_pages, fetch_whole, read_records
 from starloom.sources.stored import write_table
 from starloom.streaming import jobs as streaming_jobs
 from starloom.trips import etl as trips
 from starloom.trips import jobs as trip_jobs
 from starloom.trips.cleaning import CITY, Limits
+from starloom.trips.extract import PAUSE_SECONDS
+from starloom.trips.time_formats import FORMATS, INFER
 from starloom.trips.transform import STRATEGIES
 
 _JOB_MODULES = (
@@ -38,6 +43,8 @@ _JOB_MODULES = (
     streaming_jobs,
     warehouse,
 )
+_JOB_OPTIONS = ("attempts", "timeout_seconds", "pause_seconds", "open_from", "file_bytes", "feeds")
+_REMOTE_SCHEMES = ("http://", "https://")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -68,9 +75,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> dict:
     job = all_jobs()[args.name]
-    writes = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, args.data, args.out) if writes else job(spark, args.data)
-    table = write_table(result, f"{args.out}/result", args.format)
+    accepted = inspect.signature(job).parameters
+    given = {name: vars(args)[name] for name in _JOB_OPTIONS if vars(args)[name] is not None}
+    if unknown := given.keys() - accepted.keys():
+        raise SystemExit(f"{args.name} has no option {', '.join(sorted(unknown))}")
+    if "out_dir" in accepted:
+        given["out_dir"] = args.out
+    table = write_table(job(spark, args.data, **given), f"{args.out}/result", args.format)
     return {"path": table.path, "rows": table.rows}
 
 
@@ -81,13 +92,20 @@ def _run_feed(spark: SparkSession, args: argparse.Namespace) -> dict:
     results = _run_stages(spark, args)
     if args.to_database and "load" in results:
         star = {name: table.read(spark) for name, table in results["load"].tables.items()}
-        replace_star(star, database, args.table_prefix)
+        prefix = table_prefix(args.command) if args.table_prefix is None else args.table_prefix
+        replace_star(star, database, prefix)
     return {stage: result.report for stage, result in results.items()}
 
 
 def _run_stages(spark: SparkSession, args: argparse.Namespace) -> dict[str, StageResult]:
+    if args.command == "happiness":
+        locations = dict(source.split("=", 1) for source in args.sources)
+    else:
+        locations = {"source": args.source}
+    versions = {name: _version(spark, location) for name, location in locations.items()}
     options = RunOptions(
         resume=args.resume,
+        source_version=json.dumps({**versions, "splittable": args.splittable}, sort_keys=True),
         last_stage=args.until,
         retries=args.retries,
         retry_pause_seconds=args.retry_pause,
@@ -96,35 +114,43 @@ def _run_stages(spark: SparkSession, args: argparse.Namespace) -> dict[str, Stag
         star_format=args.format,
     )
 
-    def read(location: str, name: str = "source") -> DataFrame:
-        if not location.startswith(("http://", "https://")):
-            return read_ordered_csv(spark, location, multiline=not args.splittable)
-        rows = getattr(args, "row_limit", None)
-        return remote.read_remote_csv(
-            remote.paged_requests(spark, location, rows)
-            if rows
-            else remote.single_request(spark, location),
-            f"{args.out}/downloads/{name}",
-            TIMEOUT_SECONDS.get(args.command, remote.DEFAULT_TIMEOUT_SECONDS),
-            pause_seconds=PAUSE_SECONDS.get(args.command, 0),
-        )
+    def read(name: str = "source") -> DataFrame:
+        if not locations[name].startswith(_REMOTE_SCHEMES):
+            return read_ordered_csv(spark, locations[name], multiline=not args.splittable)
+        request = spark, locations[name], f"{args.out}/downloads/{name}", _fetch_options(args)
+        if args.command == "trips" and args.page_rows:
+            parts = fetch_pages(*request, page_rows=args.page_rows, row_limit=args.row_limit)
+        else:
+            parts = fetch_whole(*request)
+        return read_records(parts.repartition("file_id", "part"))
 
     if args.command == "happiness":
-        years = dict(source.split("=", 1) for source in args.sources)
-        return happiness.run(
-            spark, lambda: {int(y): read(at, y) for y, at in years.items()}, args.out, options
-        )
+        return happiness.run(spark, lambda: {int(y): read(y) for y in locations}, args.out, options)
     if args.command == "epidemic":
-        return epidemic.run(spark, lambda: read(args.source), args.out, options)
+        return epidemic.run(spark, read, args.out, options)
     return trips.run(
         spark,
-        lambda: read(args.source),
+        read,
         args.out,
         options,
         limits=Limits(area=CITY if args.within_city else None),
         strategy=args.duration_strategy,
         row_limit=args.row_limit,
+        time_format=args.time_format,
+    )
+
+
+def _version(spark: SparkSession, location: str) -> str:
+    return location if location.startswith(_REMOTE_SCHEMES) else files_version(spark, location)
+
+
+def _fetch_options(args: argparse.Namespace) -> FetchOptions:
+    usual = FetchOptions(
+        timeout_seconds=TIMEOUT_SECONDS.get(args.command, DEFAULT_TIMEOUT_SECONDS),
+        pause_seconds=PAUSE_SECONDS if args.command == "trips" else 0,
     )
+    given = {name: vars(args)[name] for name in vars(usual) if vars(args)[name] is not None}
+    return replace(usual, **given)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -132,16 +158,20 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", required=True, help="folder for everything that is written")
     output.add_argument("--format", choices=formats, default="csv", help="of the final tables")
+    downloads = output.add_argument_group("downloads")
+    downloads.add_argument("--attempts", type=int, help="requests for one file or page")
+    downloads.add_argument("--timeout", type=float, dest="timeout_seconds", metavar="SECONDS")
+    downloads.add_argument("--pause", type=float, dest="pause_seconds", metavar="SECONDS")
 
     feed = argparse.ArgumentParser(add_help=False, parents=[output])
     feed.add_argument("--stage-format", choices=formats, default="parquet")
     feed.add_argument("--splittable", action="store_true", help="no cell holds a line break")
-    feed.add_argument("--resume", action="store_true", help="skip the stages already finished")
+    feed.add_argument("--resume", action="store_true", help="go on with the same, unfinished run")
     feed.add_argument("--until", choices=("ingest", "clean", "transform"), help="last stage to run")
     feed.add_argument("--retries", type=int, default=1, help="further tries of a failed stage")
     feed.add_argument("--retry-pause", type=float, default=0, metavar="SECONDS")
     feed.add_argument("--to-database", action="store_true", help="also load the star over JDBC")
-    feed.add_argument("--table-prefix", default="", help="for the database's table names")
+    feed.add_argument("--table-prefix", help="in the database; by default the stars stay apart")
 
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -151,6 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("source", help=source_help)
     command.add_argument("--duration-strategy", choices=STRATEGIES, default="zero")
     command.add_argument("--row-limit", type=int, help="take only the first rows")
+    command.add_argument("--page-rows", type=int, default=PAGE_ROWS, help="0: one plain request")
+    time_help = f"{', '.join(FORMATS)}, {INFER} or a Spark datetime pattern"
+    command.add_argument("--time-format", default="iso", help=time_help)
     command.add_argument("--within-city", action="store_true", help="apply the bounding box")
 
     command = commands.add_parser("epidemic", parents=[feed], help="run the epidemic feed")
@@ -162,6 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("job", parents=[output], help="run a job over landed tables")
     command.add_argument("name", choices=all_jobs(), metavar="NAME")
     command.add_argument("--data", required=True, help="folder that holds the Parquet tables")
+    command.add_argument("--open-from", type=date.fromisoformat, help="first month to hold back")
+    command.add_argument("--file-bytes", type=int, help="file size that a compaction aims at")
+    command.add_argument("--feeds", nargs="+", choices=warehouse.RUNS, help="the feeds to load")
 
     commands.add_parser("list", help="list the jobs")
     return parser

@@ -4,54 +4,81 @@ Input order is by `file_id`, then by place in the file; a column that a file lac
 of its records.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.epidemic import etl as epidemic
 from starloom.epidemic.panel import REQUIRED_COLUMNS
 from starloom.feeds import intake
+from starloom.feeds.rules import has_required_headers
 from starloom.happiness import etl as happiness
 from starloom.happiness import scores
-from starloom.operators.gates import AcceptedHeaders, exactly
+from starloom.operators.gates import AcceptedHeaders, GateError, exactly
 from starloom.plans.stages import StageResult
+from starloom.sources import filesystem
 from starloom.sources.bodies import ordered_records
 from starloom.sources.stored import write_table
 from starloom.trips import etl as trips
 from starloom.trips.cleaning import CORE_COLUMNS, clean
 from starloom.trips.transform import transform
 
+log = logging.getLogger(__name__)
+
 
 def trip_star(files: DataFrame, folder: str) -> StageResult:
     """Land the passing trip files and replace the trip star; facts keep their `file_id`."""
-    raw = _records(files, intake.land(files, "trips", folder), exactly(CORE_COLUMNS))
+    landing = intake.land(files, "trips", folder)
+    raw = _records(files, landing, exactly(CORE_COLUMNS), f"{folder}/fact_trips")
     transformed = write_table(transform(clean(raw)), f"{folder}/transformed")
-    return trips.load_stage(transformed.read(files.sparkSession), folder, carried=("file_id",))
+    loaded = trips.load_stage(transformed.read(files.sparkSession), folder, carried=("file_id",))
+    return _with_landing(loaded, landing)
 
 
 def epidemic_star(files: DataFrame, folder: str) -> StageResult:
     """Land the passing epidemic files and replace the epidemic star."""
-    spark = files.sparkSession
-    raw = _records(files, intake.land(files, "epidemic", folder), exactly(REQUIRED_COLUMNS))
+    spark, landing = files.sparkSession, intake.land(files, "epidemic", folder)
+    raw = _records(files, landing, exactly(REQUIRED_COLUMNS), f"{folder}/fact_epidemic")
     cleaned = epidemic.clean_stage(raw, folder).tables["cleaned"]
     transformed = epidemic.transform_stage(cleaned.read(spark), folder).tables["transformed"]
-    return epidemic.load_stage(transformed.read(spark), folder)
+    return _with_landing(epidemic.load_stage(transformed.read(spark), folder), landing)
 
 
 def happiness_star(files: DataFrame, folder: str) -> StageResult:
     """Land the passing happiness files and replace the happiness star.
 
-    A file without a year, or without an accepted name or score column, adds no row.
+    Besides enough rows, a file needs a year and an accepted name and score column. Unless every
+    year has such a file, the run fails and the star stays as it is.
     """
     spark = files.sparkSession
+    is_usable = has_required_headers("happiness") & F.isnotnull("report_year")
+    landing = intake.land_by_year(files, folder, also_required=is_usable)
+    if not landing.report["years"]:
+        listed = landing.tables["rejected"].path
+        raise GateError(f"Not all of {scores.YEARS} have a usable happiness file; see {listed}")
     headers = scores.PUBLISHED_HEADERS | scores.OPTIONAL_HEADERS
-    raw = _records(files, intake.land_by_year(files, folder), headers, "report_year AS year")
-    rows = scores.typed(raw.where("year IS NOT NULL").drop("file_id"))
+    raw = _records(files, landing, headers, f"{folder}/fact_happiness", "report_year AS year")
+    rows = scores.typed(raw.drop("file_id"))
     cleaned = write_table(scores.first_scores(rows.where(scores.IS_USABLE)), f"{folder}/cleaned")
     transformed = happiness.transform_stage(cleaned.read(spark), folder).tables["transformed"]
-    return happiness.load_stage(transformed.read(spark), folder)
+    return _with_landing(happiness.load_stage(transformed.read(spark), folder), landing)
 
 
 def _records(
-    files: DataFrame, landing: StageResult, columns: AcceptedHeaders, *carried: str
+    files: DataFrame, landing: StageResult, columns: AcceptedHeaders, facts: str, *carried: str
 ) -> DataFrame:
+    """The records of the landed files. Without any such file, earlier `facts` are not given up."""
+    if not landing.report["landed"]:
+        problem = f"No file passed its gate; see {landing.tables['rejected'].path}"
+        if filesystem.exists(files.sparkSession, facts):
+            raise GateError(f"{problem}. The star stays as it is")
+        log.error("%s. The star will be empty", problem)
     landed = landing.tables["landed"].read(files.sparkSession)
     return ordered_records(landed.selectExpr("file_id", "records", "body", *carried), columns)
+
+
+def _with_landing(loaded: StageResult, landing: StageResult) -> StageResult:
+    """The load's result, with the list of the files that were left out."""
+    tables = {**loaded.tables, "rejected": landing.tables["rejected"]}
+    return StageResult(tables, {**loaded.report, "files": landing.report})

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.epidemic import panel
@@ -19,9 +19,8 @@ from starloom.sources.stored import write_split
 
 log = logging.getLogger(__name__)
 
-# The feeds whose sources get less time to answer, or a pause between attempts.
+# The feeds whose sources get less time to answer.
 TIMEOUT_SECONDS = {"happiness": 30}
-PAUSE_SECONDS = {"trips": 5}
 
 
 def with_timeouts(files: DataFrame, timeouts: dict[str, float] = TIMEOUT_SECONDS) -> DataFrame:
@@ -32,13 +31,20 @@ def with_timeouts(files: DataFrame, timeouts: dict[str, float] = TIMEOUT_SECONDS
     return files.withColumn("timeout_seconds", timeout)
 
 
-def land(files: DataFrame, feed: str, folder: str, partition_by: Sequence[str] = ()) -> StageResult:
+def land(
+    files: DataFrame,
+    feed: str,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    also_required: Column | bool = True,
+) -> StageResult:
     """Gate a feed's files and replace its landing, in one pass over the bodies.
 
     `landed` holds the passing files whole. `rejected` lists the others without their bodies. Both
     have each file's `header` and number of `records`.
     """
     judged = with_verdict(files.where(F.col("feed") == feed))
+    judged = judged.withColumn("accepted", F.col("accepted") & also_required)
     judged = judged.withColumn("body", F.expr("if(accepted, body, NULL)"))
     landed, rejected = write_split(
         judged, F.col("accepted"), f"{folder}/{feed}_files", partition_by
@@ -49,13 +55,18 @@ def land(files: DataFrame, feed: str, folder: str, partition_by: Sequence[str] =
     return StageResult({"landed": landed, "rejected": rejected}, report)
 
 
-def land_by_year(files: DataFrame, folder: str, years: Collection[int] = YEARS) -> StageResult:
+def land_by_year(
+    files: DataFrame,
+    folder: str,
+    years: Collection[int] = YEARS,
+    also_required: Column | bool = True,
+) -> StageResult:
     """Land the happiness files by year, and publish each year's path in `happiness_years.json`.
 
     The map is left empty unless every one of `years` has a passing file.
     """
     spark = files.sparkSession
-    landing = land(files, "happiness", folder, ["report_year"])
+    landing = land(files, "happiness", folder, ["report_year"], also_required)
     landed = landing.tables["landed"]
     wanted = landed.read(spark).where(F.col("report_year").isin(*years))
     complete = wanted.select("report_year").distinct().count() == len(years)

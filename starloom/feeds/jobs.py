@@ -6,8 +6,7 @@ Those that write do so below `out_dir`, or below a new folder in the shared one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.feeds import etl, intake, profiling, rules
-from starloom.functions import csv_text
+from starloom.feeds import etl, intake, profiling, rules, trip_report
 from starloom.operators.gates import exactly
 from starloom.sources import remote
 from starloom.sources.bodies import named_cells
@@ -16,25 +15,31 @@ from starloom.trips.cleaning import CORE_COLUMNS
 from starloom.workspace import output_folder
 
 
-def remote_csv_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fetch every file in up to three attempts, answered from the log `fetch_responses`.
+def remote_csv_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    attempts: int = 3,
+    timeout_seconds: float | None = None,
+    pause_seconds: float = 0.0,
+) -> DataFrame:
+    """Fetch every file in a few attempts, answered from the log `fetch_responses`.
 
     Only successful answers are landed. There is one row per file, with its attempts and last
-    status.
+    status. Without `timeout_seconds`, each feed has its own.
     """
-    files = _files(spark, data_dir)
-    downloads = remote.fetch(
-        intake.with_timeouts(files.select("file_id", "feed", "url")),
+    files = _files(spark, data_dir).select("file_id", "feed", "url", "body")
+    options = remote.FetchOptions(
+        attempts, timeout_seconds or remote.DEFAULT_TIMEOUT_SECONDS, pause_seconds
+    )
+    downloads = remote.fetch_from_log(
+        files if timeout_seconds else intake.with_timeouts(files),
+        read_table(spark, data_dir, "fetch_responses"),
         f"{output_folder(spark, out_dir)}/downloads",
-        remote.from_log(files, read_table(spark, data_dir, "fetch_responses")),
+        options,
     )
-    return downloads.outcomes(spark).select(
-        "file_id",
-        "feed",
-        F.expr("attempt AS attempts"),
-        "fetched",
-        F.expr("http_status AS last_status"),
-        F.when(F.col("fetched"), csv_text.record_count("body")).alias("records"),
+    return downloads.outcomes(spark).selectExpr(
+        "file_id", "feed", "attempt AS attempts", "fetched", "http_status AS last_status", "records"
     )
 
 
@@ -57,6 +62,18 @@ def trip_files_etl(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return loaded.tables["fact_trips"].read(spark)
 
 
+def trip_files_run_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Transform all passing trip files, and report on each of them and on all together.
+
+    The report counts repaired durations and payment codes, gives the exact median duration, and
+    names the columns that a file lacks, so a source that changed shows up under its own id.
+    """
+    result = trip_report.transform_files(_files(spark, data_dir), output_folder(spark, out_dir))
+    return result.tables["run_report"].read(spark).drop("output_path")
+
+
 def epidemic_files_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build one epidemic star from all passing epidemic files, and return its fact table."""
     loaded = etl.epidemic_star(_files(spark, data_dir), output_folder(spark, out_dir))
@@ -66,7 +83,10 @@ def epidemic_files_etl(spark: SparkSession, data_dir: str, out_dir: str | None =
 def happiness_files_etl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build one happiness star from all passing happiness files, and return its fact table."""
+    """Build one happiness star from all passing happiness files, and return its fact table.
+
+    It fails, leaving an earlier star as it is, unless every year has a file with usable headers.
+    """
     loaded = etl.happiness_star(_files(spark, data_dir), output_folder(spark, out_dir))
     return loaded.tables["fact_happiness"].read(spark)
 

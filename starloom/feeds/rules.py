@@ -25,6 +25,12 @@ def missing_epidemic_columns() -> Column:
     return F.expr(f"array_except(array({literals(panel.REQUIRED_COLUMNS)}), header)")
 
 
+def has_required_headers(feed: str) -> Column:
+    """Whether `header` has an accepted name for every column that the feed requires."""
+    accepted = REQUIRED_HEADERS[feed].values()
+    return F.expr(" AND ".join(f"arrays_overlap(header, array({literals(a)}))" for a in accepted))
+
+
 def with_verdict(files: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """Add each file's `header`, its number of `records` and whether its feed has it `accepted`."""
     accepted = (

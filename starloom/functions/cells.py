@@ -77,6 +77,18 @@ def time(name: str) -> Column:
     )
 
 
+def time_like(name: str, pattern: str, shape: str = ".*") -> Column:
+    """The cell as a wall-clock time in a Spark datetime `pattern`, if it has the regular `shape`.
+
+    It is parsed as UTC and counted from 1970, so no session time zone can shift or refuse it.
+    """
+    instant = f"try_to_timestamp({_trim(_text(name))} || ' Z', {literal(pattern + ' X')})"
+    elapsed = f"INTERVAL '0.000001' SECOND * unix_micros({instant})"
+    return F.expr(
+        f"CASE WHEN {_matches(name, shape)} THEN TIMESTAMP_NTZ '1970-01-01' + {elapsed} END"
+    )
+
+
 def code(name: str) -> Column:
     """The cell as a category code: trimmed and cut before its first dot, so `4.9` is `4`."""
     text = _text(name)

@@ -40,9 +40,13 @@ Stage = Callable[[StageResult], StageResult]
 
 @dataclass(frozen=True)
 class RunOptions:
-    """Which stages a run takes on, how it treats failures, and the file formats that it writes."""
+    """Which stages a run takes on, how it treats failures, and the file formats that it writes.
+
+    `source_version` should change whenever the source is known to have changed.
+    """
 
     resume: bool = False
+    source_version: str | None = None
     last_stage: str | None = None
     retries: int = 1
     retry_pause_seconds: float = 0.0
@@ -52,20 +56,30 @@ class RunOptions:
 
 
 def run_stages(
-    spark: SparkSession, stages: Mapping[
-        str, Stage
-    ], folder: str, options: RunOptions = RunOptions()
+    spark: SparkSession,
+    stages: Mapping[str, Stage],
+    folder: str,
+    options: RunOptions = RunOptions(),
+    settings: Mapping[str, object] | None = None,
 ) -> dict[str, StageResult]:
     """Run the stages in order and return their results by name.
 
     Each finished stage is recorded in `folder`, with its report. A resumed run skips the recorded
-    stages; any other run starts a new record. A stage that still fails after its retries ends the
-    run. Stages replace their output, so repeating one is safe.
+    stages, provided that the recorded run is unfinished and had the same source version, formats
+    and `settings`. Any other run starts a new record. A stage that still fails after its retries
+    ends the run. Stages replace their output, so repeating one is safe.
     """
     record_path = f"{folder}/{RUN_RECORD}"
-    record = filesystem.read_json(spark, record_path, default={})
-    if record and not options.resume:
-        record = {}
+    inputs = {
+        "source_version": options.source_version,
+        "formats": [options.raw_format, options.stage_format, options.star_format],
+        **{name: repr(value) for name, value in (settings or {}).items()},
+    }
+    earlier, record = filesystem.read_json(spark, record_path, default={}), {"inputs": inputs}
+    if options.resume and earlier.get("inputs") == inputs and not stages.keys() <= earlier.keys():
+        record = earlier
+    elif earlier:
+        log.info("Starting anew: the run recorded in %s is not one to go on with", record_path)
         filesystem.write_json(spark, record_path, record)
 
     results, previous = {}, StageResult()

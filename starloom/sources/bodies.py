@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import cells, csv_text
 from starloom.functions.sql_text import identifier, literals
+from starloom.operators.columns import literal_table
 from starloom.operators.gates import AcceptedHeaders
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import number_sorted, running_total
@@ -15,12 +16,14 @@ def read_bodies(spark: SparkSession, path: str) -> DataFrame:
     """Read the files below `path` as `file_id`, `url` and `body`, numbered by name.
 
     Each file becomes one cell, so this suits many small files; `read_csv` splits large ones.
-    Spark's file listing leaves out files of zero bytes.
+    Spark's scan skips files of zero bytes, so those are taken from its listing.
     """
     files = spark.read.format("binaryFile").load(path)
-    files = files.selectExpr("path AS url", "CAST(content AS string) AS body")
-    ids = number_sorted(files.select("url"), ["url"], "file_id")
-    return lookup(files, ids, ["url"]).select("file_id", "url", "body")
+    listed = literal_table(spark, zip(files.inputFiles()), "url string")
+    ids = number_sorted(listed, ["url"], "file_id")
+    filled = files.selectExpr("input_file_name() AS url", "CAST(content AS string) AS body")
+    empty = ids.join(filled.select("url"), "url", "left_anti").withColumn("body", F.lit(""))
+    return lookup(filled, ids, ["url"]).unionByName(empty).select("file_id", "url", "body")
 
 
 def with_header(files: DataFrame) -> DataFrame:

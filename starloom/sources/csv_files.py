@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.sql_text import identifier
+from starloom.functions.sql_text import identifier, literal
+from starloom.operators.gates import GateError
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import POSITION_BITS, position_in_partition, running_total
 from starloom.sources.tables import ROW_ID
@@ -21,19 +22,50 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read every column as text, named by the header; a file with another header fails the read.
 
-    Turn `multiline` off when no cell holds a line break: Spark can then split large files.
+    Records may end in LF and in CRLF, also within one file; a CR that ends a record's last filled
+    cell counts as part of the line end. Of a repeated name, the first column is read. Spark cannot
+    hold names that differ only in case, so all but the lower-case or first one get their position
+    appended. If no cell holds a line break, turn `multiline` off and Spark can split large files.
     """
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    header, has_late_header = _shared_header(spark, path)
+    places = [f"_c{place}" for place in range(len(header))]
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, lineSep="\n")
+    records = reader.schema(", ".join(f"{place} string" for place in places)).csv(path)
+
+    def without_line_end(cell: str, following: str) -> str:
+        shortened = f"nullif(left({cell}, length({cell}) - 1), '')"
+        return f"if(endswith({cell}, '\\r') AND {following} IS NULL, {shortened}, {cell})"
+
+    followers = [*places[1:], "NULL"]
+    values = list(map(without_line_end, places, followers))
+    records = records.where(f"NOT (_c0 <=> '\\r' AND {followers[0]} IS NULL)")
+    if has_late_header:
+        # Spark took an empty CRLF line for the header, and the real one for a record.
+        named = [f"coalesce({value}, '') = {literal(name)}" for value, name in zip(values, header)]
+        records = records.where(f"NOT ({' AND '.join(named)})")
+    names = _column_names(header)
+    return records.selectExpr(*(f"{values[n]} AS {identifier(name)}" for n, name in names.items()))
+
+
+def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read what `write_csv` wrote as text, character for character."""
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of `schema` by header name, wherever they stand, and cast them."""
+    """Read the columns of `schema` from a written table by header name, and cast them."""
     columns = [(identifier(field.name), field.dataType.simpleString()) for field in schema]
-    return read_csv(spark, path).selectExpr(
+    return read_written_csv(spark, path).selectExpr(
         *(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns)
     )
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A value that changes with the name, size or modification time of any file below `path`."""
+    files = spark.read.format("binaryFile").load(path)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def read_ordered_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read text columns and a row id that rises by file name, then by place in the file.
 
@@ -71,3 +103,39 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
         maxRecordsPerFile=RECORDS_PER_PART,
         partitionOverwriteMode="static",
     ).csv(path)
+
+
+def _shared_header(spark: SparkSession, path: str) -> tuple[list[str], bool]:
+    """The header of all files, and whether any has an empty CRLF line before it."""
+    first = spark.read.options(**{**_DIALECT, "header": False}, multiLine=True).csv(path).first()
+    if not first:
+        raise GateError(f"{path} has no header")
+    header = [name or "" for name in first]
+    unquoted = ",".join(header).split("\n")[0].replace('"', "").replace("\r", "")
+    is_header = f"replace(replace(value, '\"', ''), '\\r', '') = {literal(unquoted)}"
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    openings = (
+        lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS place")
+        .groupBy("file_path")
+        .agg(
+            F.expr("min(if(value = '', NULL, place)) AS skipped"),
+            F.expr("min(if(value IN ('', '\\r'), NULL, place)) AS first"),
+            F.expr(f"min(if({is_header}, place, NULL)) AS header"),
+        )
+    )
+    differing, is_late = openings.selectExpr(
+        "min(if(first <=> header, NULL, file_path))", "bool_or(skipped < first)"
+    ).first()
+    if differing:
+        raise GateError(f"The header of {differing} does not conform to {unquoted}")
+    return header, bool(is_late)
+
+
+def _column_names(header: Sequence[str]) -> dict[int, str]:
+    """The name of each column that is read, by its place."""
+    names, taken = {}, set()
+    for name in sorted(dict.fromkeys(header), key=lambda name: name != name.lower()):
+        place = header.index(name)
+        names[place] = name if name and name.lower() not in taken else f"{name}_{place + 1}"
+        taken.add(name.lower())
+    return dict(sorted(names.items()))

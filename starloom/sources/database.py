@@ -8,8 +8,6 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.workspace import checkpoint_with
-
 SETTING_PREFIX = "spark.starloom.jdbc."
 PASSWORD_VARIABLE = "STARLOOM_JDBC_PASSWORD"
 BATCH_ROWS = 1000
@@ -64,14 +62,14 @@ class Database:
         twice. The database's own count shows that, and the table is then written again. Databases
         hold no infinity, so an infinite double is stored as null.
         """
-        rows, sent = checkpoint_with(_finite(rows), rows="count(*)")
+        rows, sent = _finite(rows), rows.count()
         for _ in range(attempts):
             writer = rows.write.format("jdbc").options(**self._options(), dbtable=name)
             writer.mode("overwrite").save()
             stored = self.count(rows.sparkSession, name)
-            if stored == sent["rows"]:
+            if stored == sent:
                 return stored
-        raise RuntimeError(f"{name} holds {stored} rows, but {sent['rows']} were written")
+        raise RuntimeError(f"{name} holds {stored} rows, but {sent} were written")
 
     def count(self, spark: SparkSession, name: str) -> int:
         """A table's row count, as the database itself gives it."""
@@ -80,9 +78,9 @@ class Database:
             spark.read.format("jdbc").options(**self._options(), query=query).load().first()[0]
         )
 
-    def read_table(self, spark: SparkSession, name: str, id_column: str, rows: int) -> DataFrame:
-        """Read a table whose ids run from 1 to `rows`, one range of ids per connection."""
-        ranges = {"partitionColumn": id_column, "lowerBound": 1, "upperBound": rows + 1}
+    def read_table(self, spark: SparkSession, name: str, id_column: str, ids: int) -> DataFrame:
+        """Read a table whose `id_column` runs from 1 to `ids`, one range of ids per connection."""
+        ranges = {"partitionColumn": id_column, "lowerBound": 1, "upperBound": ids + 1}
         return spark.read.format("jdbc").options(**self._options(), **ranges, dbtable=name).load()
 
     def _options(self) -> dict:

@@ -1,13 +1,15 @@
 """Fetching many remote files on the executors, with timeouts and a few attempts each."""
 
 import logging
+import re
 import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from http.client import HTTPException
+from http.client import HTTPException, IncompleteRead
+from io import TextIOWrapper
+from typing import TextIO
 from urllib.error import HTTPError
-from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -16,13 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_text
-from starloom.operators.columns import literal_table
 from starloom.operators.dedup import keep_first
-from starloom.operators.gates import GateError, exactly
-from starloom.operators.joins import lookup
-from starloom.sources.bodies import ordered_records, with_header
-from starloom.sources.stored import StoredTable, write_split
-from starloom.sources.tables import ROW_ID
+from starloom.operators.joins import LookupTable, lookup
+from starloom.sources.stored import StoredTable, write_split, write_table
+from starloom.workspace import materialize, observed
 
 # Executors get this module's task functions by value, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,157 +29,174 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 log = logging.getLogger(__name__)
 
 DEFAULT_TIMEOUT_SECONDS = 120
+PART_CHARS = 4 * 1024 * 1024
 
 # Takes requests (`file_id`, `url`, `timeout_seconds`) and the number of the attempt. Returns them
-# with `http_status`, which is null if nothing came back, `wait_seconds` and `body`.
+# with `http_status`, which is null if the answer did not come or broke off, and `wait_seconds`, in
+# a row for each `part` of the `body`.
 Transport = Callable[[DataFrame, int], DataFrame]
 
 _SUCCEEDED = "(http_status < 400) IS TRUE AND (wait_seconds > timeout_seconds) IS NOT TRUE"
+_ANSWER = pa.schema(
+    {"http_status": "int32", "wait_seconds": "double", "part": "int32", "body": "string"}
+)
+
+# A quote opens a quoted field only at the start of a line or after a comma.
+_LINE = r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n'
+_HEADER_LINE = re.compile(rf"(?:\r?\n)*+{_LINE}")
+_WHOLE_LINES = re.compile(f"(?:{_LINE})*+")
+
+
+@dataclass(frozen=True)
+class FetchOptions:
+    """How often a file is requested, how long its source may take, and the pause in between."""
+
+    attempts: int = 3
+    timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS
+    pause_seconds: float = 0.0
 
 
 @dataclass(frozen=True)
 class Downloads:
-    """What a fetch stored: for each attempt, the answers that succeeded and those that failed."""
+    """What a fetch stored: the answers that succeeded, and the last of those that never did."""
 
     successes: list[StoredTable]
     failures: list[StoredTable]
 
-    def bodies(self, spark: SparkSession) -> DataFrame:
-        """Every fetched file, once, with its `body`."""
-        paths = [table.path for table in self.successes]
-        return spark.read.schema(self.successes[0].schema).parquet(*paths)
+    def parts(self, spark: SparkSession) -> DataFrame:
+        """Every fetched file once, in parts. Each `body` has the header and whole `records`."""
+        return _read_all(spark, self.successes)
 
     def given_up(self, spark: SparkSession) -> DataFrame:
         """The files that failed every attempt, with their last answer."""
-        return self.failures[-1].read(spark)
+        return _read_all(spark, self.failures)
 
     def outcomes(self, spark: SparkSession) -> DataFrame:
-        """One row per file: its last `attempt` and answer, and whether it was `fetched`."""
-        return self.bodies(spark).unionByName(self.given_up(spark))
+        """One row per file: its last `attempt` and answer, if it was `fetched`, its `records`."""
+        answers = self.parts(spark).unionByName(self.given_up(spark)).drop("part", "body")
+        by_file = answers.groupBy(*(name for name in answers.columns if name != "records"))
+        return by_file.agg(F.sum("records").alias("records"))
 
 
-def over_network(requests: DataFrame, attempt: int) -> DataFrame:
-    """The transport that opens each `url`, spread over all cores of the cluster."""
-    tasks = requests.sparkSession.sparkContext.defaultParallelism
-    schema = f"{requests.schema.toDDL()}, http_status int, wait_seconds double, body string"
-    return requests.repartition(tasks, "file_id").mapInArrow(_download_all, schema)
+def over_network(requests: DataFrame, attempt: int, part_chars: int = PART_CHARS) -> DataFrame:
+    """The transport that opens each `url`, spread over all cores of the cluster.
 
-
-def from_log(files: DataFrame, responses: DataFrame) -> Transport:
-    """A transport for machines without a network, which answers from an archive of responses.
-
-    `files` has the bodies. Where an attempt was logged twice, the lowest `response_id` counts.
+    A download streams through its task in parts of about `part_chars`, cut between CSV records.
     """
 
-    def answer(requests: DataFrame, attempt: int) -> DataFrame:
-        logged = responses.where(F.col("attempt") == attempt)
-        firsts = keep_first(logged, ["file_id"], ["response_id"])
-        answers = firsts.select("file_id", "http_status", "wait_seconds")
-        answered = requests.join(answers, "file_id", "left")
-        return lookup(files.select("file_id", "body"), answered, ["file_id"], "inner")
+    def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, request in enumerate(batch.select(["url", "timeout_seconds"]).to_pylist()):
+                for answer in _download(*request.values(), part_chars):
+                    cells = [pa.array([cell], kind) for cell, kind in zip(answer, _ANSWER.types)]
+                    columns = [*batch.slice(place, 1).columns, *cells]
+                    yield pa.record_batch(columns, [*batch.schema.names, *_ANSWER.names])
 
-    return answer
+    tasks = requests.sparkSession.sparkContext.defaultParallelism
+    added = "http_status int, wait_seconds double, part int, body string"
+    spread = requests.repartition(tasks, "file_id")
+    return spread.mapInArrow(download_all, f"{requests.schema.toDDL()}, {added}")
 
 
 def fetch(
     requests: DataFrame,
     folder: str,
+    options: FetchOptions = FetchOptions(),
     transport: Transport = over_network,
-    attempts: int = 3,
-    pause_seconds: float = 0.0,
 ) -> Downloads:
-    """Request every file, then again those that failed, up to `attempts` times in all.
+    """Request every file, then again those that failed, as often as `options` allow.
 
-    An attempt fails without an answer, on a status of 400 or more and past the request's timeout.
-    Each attempt is one Spark job that commits its answers below `folder`, so a lost executor
-    repeats only its own requests. The body of a failed attempt is never written.
+    An attempt fails without a whole answer, on a status of 400 or more and past the timeout, which
+    a column `timeout_seconds` may set per request. Each attempt is one Spark job that commits its
+    answers below `folder`, so a lost executor repeats only its own requests. Nothing is kept of a
+    failed attempt's body.
     """
-    if attempts < 1:
+    if options.attempts < 1:
         raise ValueError("At least one attempt is needed")
-    downloads, pending = Downloads([], []), requests
-    for attempt in range(1, attempts + 1):
+    spark, successes = requests.sparkSession, []
+    if "timeout_seconds" not in requests.columns:
+        requests = requests.withColumn("timeout_seconds", F.lit(float(options.timeout_seconds)))
+    for attempt in range(1, options.attempts + 1):
         if attempt > 1:
-            time.sleep(pause_seconds)
-        answers = transport(pending, attempt).withColumns(
-            {
-                "attempt": F.lit(attempt),
-                "fetched": F.expr(_SUCCEEDED),
-                "body": F.expr(f"if({_SUCCEEDED}, body, NULL)"),
-            }
-        )
-        fetched, failed = write_split(answers, F.col("fetched"), f"{folder}/attempt-{attempt}")
-        downloads.successes.append(fetched)
-        downloads.failures.append(failed)
+            time.sleep(options.pause_seconds)
+        answers = transport(requests, attempt).withColumn("attempt", F.lit(attempt))
+        fetched, failed = _land(answers, f"{folder}/attempt-{attempt}")
+        successes.append(fetched)
         if not failed.rows:
-            return downloads
-        pending = failed.read(requests.sparkSession).select(*requests.columns)
-    log.warning(
-        "%d files failed %d times; they are listed in %s", failed.rows, attempts, failed.path
-    )
-    return downloads
-
+            break
+        requests = failed.read(spark).select(*requests.columns)
+    else:
+        log.warning("%d files failed %d times; see %s", failed.rows, options.attempts, failed.path)
+    return Downloads(successes, [failed])
 
-def single_request(spark: SparkSession, url: str) -> DataFrame:
-    """`file_id` and `url` for one file."""
-    return literal_table(spark, [(0, url)], "file_id bigint, url string")
 
+def fetch_from_log(
+    files: DataFrame, responses: DataFrame, folder: str, options: FetchOptions = FetchOptions()
+) -> Downloads:
+    """`fetch` for machines without a network: `files` are requests that hold their `body`.
 
-def paged_requests(
-    spark: SparkSession, url: str, rows: int, page_rows: int = 50_000, order: str = ":id"
-) -> DataFrame:
-    """`file_id` and `url` for the first `rows` records of an open-data endpoint, page by page.
-
-    The endpoint must know `$limit` and `$offset`, and `$order`, which keeps pages from overlapping.
+    An archive of `responses` decides all attempts first; where one was logged twice, the lowest
+    `response_id` counts. The bodies are then scanned once, to land those that were delivered.
     """
-    start = F.col("id")
-    ordered = f"{url}{'&' if '?' in url else '?'}$order={quote(order, safe=':')}"
-    page = F.format_string("&$limit=%d&$offset=%d", F.least(F.lit(page_rows), rows - start), start)
-    return spark.range(0, rows, page_rows).select(
-        start.alias("file_id"), F.concat(F.lit(ordered), page).alias("url")
+
+    def from_log(requests: DataFrame, attempt: int) -> DataFrame:
+        logged = responses.where(F.col("attempt") == attempt)
+        firsts = keep_first(logged, ["file_id"], ["response_id"])
+        answers = firsts.select("file_id", "http_status", "wait_seconds")
+        return requests.join(answers, "file_id", "left").selectExpr("*", "0 AS part", "'' AS body")
+
+    decided = fetch(files.drop("body"), folder, options, from_log)
+    delivered = LookupTable(decided.parts(files.sparkSession).drop("body"), ["file_id"])
+    bodies = delivered.join(files.select("file_id", "body"), "inner", skewed=False)
+    counted = bodies.withColumn("records", csv_text.record_count("body"))
+    return Downloads([write_table(counted, f"{folder}/bodies")], decided.failures)
+
+
+def _land(answers: DataFrame, path: str) -> tuple[StoredTable, StoredTable]:
+    """Write the parts of the files that were `fetched`, and apart from them the failures."""
+    succeeded = F.expr(_SUCCEEDED)
+    kept = {"body": F.col("body"), "records": csv_text.record_count("body")}
+    answers = answers.withColumns({name: F.when(succeeded, cell) for name, cell in kept.items()})
+    answers, seen = observed(
+        answers.withColumn("fetched", succeeded), broke_off="count_if(NOT fetched AND part > 0)"
     )
+    sides = write_split(answers, F.col("fetched"), path)
+    if seen.get["broke_off"]:
+        parts, failures = (side.read(answers.sparkSession) for side in sides)
+        whole = lookup(parts, failures.select("file_id"), ["file_id"], "left_anti")
+        sides = write_split(materialize(whole.unionByName(failures))[0], F.col("fetched"), path)
+    return sides
 
 
-def read_remote_csv(
-    requests: DataFrame, folder: str, timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS, **options
-) -> DataFrame:
-    """Fetch the pages of one CSV table below `folder`, and read them as text with a row id.
+def _read_all(spark: SparkSession, tables: list[StoredTable]) -> DataFrame:
+    return spark.read.schema(tables[0].schema).parquet(*(table.path for table in tables))
 
-    The first page names the columns. Raises unless every page came; `options` are those of `fetch`.
-    """
-    spark = requests.sparkSession
-    timed = requests.withColumn("timeout_seconds", F.lit(float(timeout_seconds)))
-    downloads = fetch(timed, folder, **options)
-    if lost := downloads.given_up(spark).first():
-        raise ConnectionError(f"Gave up on {lost.url} after {lost.attempt} attempts")
-    pages = downloads.bodies(spark).select("file_id", "body")
-    header = with_header(pages).selectExpr("min_by(header, file_id)").first()[0]
-    if not header:
-        raise GateError("The source sent no header")
-    counted = pages.withColumn("records", csv_text.record_count("body"))
-    rows = ordered_records(counted, exactly(name for name in header if name not in ("", ROW_ID)))
-    return rows.drop("file_id").hint("rebalance")
-
-
-def _download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield each answer by itself, so that a task holds one body at a time."""
-    for batch in batches:
-        for place, request in enumerate(batch.select(["url", "timeout_seconds"]).to_pylist()):
-            status, wait, body = _download(request["url"], request["timeout_seconds"])
-            yield (
-                batch.slice(place, 1)
-                .append_column("http_status", pa.array([status], pa.int32()))
-                .append_column("wait_seconds", pa.array([wait], pa.float64()))
-                .append_column("body", pa.array([body], pa.string()))
-            )
-
-
-def _download(url: str, timeout: float) -> tuple[int | None, float | None, str | None]:
-    began = time.monotonic()
+
+def _download(url: str, timeout: float, part_chars: int) -> Iterator[tuple]:
+    """The values of `_ANSWER` for each part; a failure ends them with a row that has no body."""
+    began, part = time.monotonic(), 0
     try:
         with urlopen(url, timeout=timeout) as answer:
             wait = time.monotonic() - began
-            return answer.status or 200, wait, answer.read().decode(errors="replace")
+            text = TextIOWrapper(answer, "utf-8-sig", errors="replace", newline="")
+            for body in _whole_records(text, part_chars):
+                yield answer.status or 200, wait, part, body
+                part += 1
+            if getattr(answer, "length", None):
+                raise IncompleteRead(b"", answer.length)
     except HTTPError as error:
-        return error.code, time.monotonic() - began, None
+        yield error.code, time.monotonic() - began, part, None
     except (OSError, HTTPException, ValueError):
-        return None, None, None
+        yield None, None, part, None
+
+
+def _whole_records(text: TextIO, part_chars: int) -> Iterator[str]:
+    """Cut a CSV stream between records, and start every part with the header."""
+    header, pending = "", text.read(part_chars)
+    while more := text.read(part_chars):
+        end = _WHOLE_LINES.match(pending).end()
+        if end and (found := _HEADER_LINE.match(header or pending)):
+            yield header + pending[:end]
+            header, pending = found[0], pending[end:]
+        pending += more
+    yield header + pending

@@ -4,12 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from starloom.functions import cells
 from starloom.functions.clock import MICROS_PER_MINUTE, elapsed_micros
 from starloom.operators.columns import applicable_renames, evaluated_once, rename_exact
 from starloom.sources.tables import ROW_ID
 from starloom.trips.cleaning import DROPOFF, PICKUP, clean
+from starloom.trips.time_formats import time_reader
 
 # The headers of the published files, and their names in the warehouse.
 PUBLISHED_RENAMES = {
@@ -59,18 +61,27 @@ class Transformation:
     """The transform of one cleaned table. Steps whose column is absent are skipped.
 
     Strategy `zero` gives a trip that ends before it starts the duration 0, and `drop` removes it.
-    An unknown duration is 0 under both.
+    An unknown duration is 0 under both. For `time_format`, see `time_formats.time_reader`.
     """
 
     def __init__(
-        self, cleaned: DataFrame, strategy: str = "zero", renames: Mapping[str, str] = RENAMES
+        self,
+        cleaned: DataFrame,
+        strategy: str = "zero",
+        time_format: str = "iso",
+        renames: Mapping[str, str] = RENAMES,
     ):
         if strategy not in STRATEGIES:
             raise ValueError(f"The duration strategy must be one of {STRATEGIES}, not {strategy!r}")
-        self.strategy = strategy
+        self.strategy, self._read_time = strategy, time_reader(time_format)
         self.columns_renamed = applicable_renames(cleaned.columns, renames)
         self._renamed = rename_exact(cleaned, renames)
         self.measures_cast = [name for name in MEASURES if name in self._renamed.columns]
+        self.columns_skipped = [
+            name
+            for name in (*PUBLISHED_RENAMES, *MEASURES)
+            if PUBLISHED_RENAMES.get(name, name) not in self._renamed.columns
+        ]
         self._has_duration = all(name in self._renamed.columns for name in TIMES)
         self._text = [name for name, kind in self._renamed.dtypes if kind == "string"]
         self._fallible = [name for name in (*TIMES, *MEASURES) if name in self._text]
@@ -80,7 +91,7 @@ class Transformation:
 
         With `keep_cells`, the text of each time and measure stays beside it, for `metrics`.
         """
-        readers = dict.fromkeys(TIMES, cells.time) | dict.fromkeys(MEASURES, cells.number)
+        readers = dict.fromkeys(TIMES, self._read_time) | dict.fromkeys(MEASURES, cells.number)
         readers["payment_type"] = cells.code
         columns = {name: readers.get(name, cells.present)(name) for name in self._text}
         if keep_cells:
@@ -126,6 +137,12 @@ def preview(transformed: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return transformed.orderBy(ROW_ID).limit(rows).select(ROW_ID, *shown)
 
 
+def first_trips(transformed: DataFrame) -> Column:
+    """An aggregate for the rows of `preview`, which a write can compute on its way."""
+    shown = [name for name in PREVIEW_COLUMNS if name in transformed.columns]
+    return InternalFunction.collect_top_k(F.struct(ROW_ID, *shown), PREVIEW_ROWS, True)
+
+
 def clean_trips(raw: DataFrame) -> DataFrame:
     """Raw trips cleaned and transformed, with the unrepaired `elapsed_micros` kept for analysis."""
     transformation = Transformation(clean(raw))

@@ -3,10 +3,14 @@
 import csv
 import json
 
+import pytest
+
 from starloom.cli import main
 from starloom.epidemic.panel import REQUIRED_COLUMNS
 from starloom.sources.database import SETTING_PREFIX, Database
-from tests.support import data_folder
+from tests.support import data_folder, files_below
+
+ONE_REPORT = ",".join(REQUIRED_COLUMNS) + "\nAAA,Aland,2021-01-01,50,5,1,0,1000\n"
 
 
 def records_below(folder):
@@ -34,27 +38,62 @@ def test_trips_go_from_a_published_file_to_csv_and_a_database(spark, tmp_path, c
     assert all(float(row["fare_amount"]) == int(row["trip_id"]) for row in facts)
 
 
-def test_happiness_takes_one_file_per_year(spark, tmp_path):
-    sources = []
+def test_an_export_with_other_times_and_mixed_line_ends_loses_no_trip(spark, tmp_path, capsys):
+    header = "tpep_pickup_datetime,tpep_dropoff_datetime,fare_amount,Extra,extra,fare_amount"
+    line = "01/02/2018 12:50:00 PM,01/02/2018 01:10:00 PM,9,1,2,NA"
+    (tmp_path / "trips.csv").write_bytes((f"{header}\r\n" + f"{line}\n{line}\r\n" * 60).encode())
+    command = ["trips", f"{tmp_path}/trips.csv", "--out", f"{tmp_path}/out", "--until", "transform"]
+    for options, minutes in (([], 0), (["--resume", "--time-format", "infer"], 20)):
+        main([*command, *options], spark)
+        report = json.loads(capsys.readouterr().out)["transform"]
+        assert (report["final_rows"], report["median_minutes"]) == (120, minutes)
+
+
+def test_the_stars_of_two_feeds_get_tables_of_their_own(spark, tmp_path, monkeypatch):
+    class RecordingDatabase:
+        def replace_table(self, name, rows):
+            return loaded.setdefault(name, rows.count())
+
+        def read_table(self, spark, name, id_column, ids):
+            id_ranges[name] = (id_column, ids)
+
+    loaded, id_ranges, sources = {}, {}, []
+    monkeypatch.setattr(Database, "configured", lambda _: RecordingDatabase())
     for year, header in ((2019, "Country,Score"), (2020, "Country name,Ladder score")):
-        (tmp_path / f"{year}.csv").write_text(
-            "\n".join([header, *(f"C{n},{n}" for n in range(100))])
-        )
+        (tmp_path / f"{year}.csv").write_text(header + "".join(f"\nC{n},{n}" for n in range(100)))
         sources.append(f"{year}={tmp_path}/{year}.csv")
-    main(["happiness", *sources, "--out", f"{tmp_path}/out"], spark)
+    main(["happiness", *sources, "--out", f"{tmp_path}/out", "--to-database"], spark)
     assert len(records_below(tmp_path / "out" / "fact_happiness")) == 200
+    (tmp_path / "daily.csv").write_text(ONE_REPORT)
+    main(["epidemic", f"{tmp_path}/daily.csv", "--out", f"{tmp_path}/days", "--to-database"], spark)
+
+    assert len(loaded) == 6
+    assert (loaded["happiness_dim_country"], loaded["epidemic_dim_country"]) == (100, 1)
+    assert id_ranges["happiness_fact_happiness"] == ("country_id", 100)
 
 
-def test_a_scheduler_can_run_the_stages_as_separate_commands(spark, tmp_path):
+def test_stages_can_be_separate_commands_unless_the_source_changes(spark, tmp_path):
     source, out = tmp_path / "daily.csv", tmp_path / "out"
-    source.write_text(",".join(REQUIRED_COLUMNS) + "\nAAA,Aland,2021-01-01,50,5,1,0,1000\n")
-    main(["epidemic", str(source), "--out", str(out), "--until", "clean"], spark)
-    assert (out / "cleaned").exists() and not (out / "transformed").exists()
-    source.write_text("no longer readable")
-    main(["epidemic", str(source), "--out", str(out), "--resume"], spark)
+    command = ["epidemic", str(source), "--out", str(out), "--resume"]
+    source.write_text(ONE_REPORT.replace(",50,", ",500,"))
+    main([*command, "--until", "ingest"], spark)
+    source.write_text(ONE_REPORT)
+    main([*command, "--until", "clean"], spark)
+    assert not (out / "transformed").exists()
+    cleaned = files_below(out / "cleaned")
+    main(command, spark)
+    assert cleaned and files_below(out / "cleaned") == cleaned
     assert [row["case_fatality_rate"] for row in records_below(out / "fact_epidemic")] == ["2.0"]
 
 
+def test_a_job_takes_the_options_that_it_knows(spark, odd_dir, tmp_path):
+    options = ["--data", odd_dir, "--out", str(tmp_path), "--attempts", "1", "--timeout", "5"]
+    main(["job", "remote_csv_fetch", *options, "--pause", "0"], spark)
+    assert {row["attempts"] for row in records_below(tmp_path / "result")} == {"1"}
+    with pytest.raises(SystemExit, match="no option attempts"):
+        main(["job", "epidemic_profile", *options], spark)
+
+
 def test_any_job_can_be_listed_and_run(spark, tmp_path, capsys):
     main(["list"])
     assert "epidemic_profile" in capsys.readouterr().out

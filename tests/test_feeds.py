@@ -1,21 +1,38 @@
 """The jobs over published files, against a CSV reader that goes one character at a time."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
+from statistics import mean, median
 
 import pyarrow.parquet as pq
 import pytest
 
 from starloom.crosscheck import expand, load_sql
-from starloom.epidemic.panel import REQUIRED_COLUMNS
-from starloom.feeds import intake, jobs
-from starloom.feeds.rules import REQUIRED_HEADERS
+from starloom.feeds import etl, intake, jobs
+from starloom.feeds.trip_report import transform_files
+from starloom.operators.gates import GateError
 from starloom.streaming.jobs import stream_feed_file_intake
-from starloom.trips.cleaning import CORE_COLUMNS, DROPOFF, PICKUP
-from starloom.trips.transform import MEASURES, PUBLISHED_RENAMES
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, rows_of, run_sql
 
+# The headers that the feeds require, rename and cast.
+PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
+CORE_COLUMNS = (PICKUP, DROPOFF, "passenger_count", "trip_distance", "payment_type", "fare_amount")
+PUBLISHED_RENAMES = (PICKUP, DROPOFF, "PULocationID", "DOLocationID", "RatecodeID", "VendorID")
+MEASURES = (
+    "fare_amount", "trip_distance", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "total_amount", "congestion_surcharge",
+)
+REQUIRED_COLUMNS = (
+    "iso_code", "location", "date", "total_cases", "new_cases", "total_deaths", "new_deaths",
+    "population",
+)
+REQUIRED_HEADERS = {
+    "trips": {name: [name] for name in CORE_COLUMNS if name != DROPOFF},
+    "epidemic": {name: [name] for name in REQUIRED_COLUMNS},
+    "happiness": {"country": ["Country", "Country name"], "score": ["Score", "Ladder score"]},
+}
+
 
 class File:
     def __init__(self, row: dict):
@@ -97,6 +114,73 @@ def test_happiness_files_give_the_star_of_their_records(found, files, tmp_path):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.job("trip_files_run_report")
+def test_trip_files_run_report(found, files):
+    def is_trip(record):
+        fare, miles = (brute_force.number(record.get(name)) or 0 for name in MEASURES[:2])
+        return record.get(PICKUP) and 0 < fare < 500 and 0 < miles < 100
+
+    def elapsed(trip):
+        start, end = (brute_force.time(trip.get(name)) for name in (PICKUP, DROPOFF))
+        return (end - start).total_seconds() / 60 if start and end else None
+
+    def report(file_id, covered):
+        trips = [record for file in covered for record in file.records if is_trip(record)]
+        known = [minutes for minutes in map(elapsed, trips) if minutes is not None]
+        repaired = [round(min(max(elapsed(trip) or 0, 0), 240) * 1e4) / 1e4 for trip in trips]
+        figures = {
+            "records": sum(len(file.records) for file in covered),
+            "trips": len(trips),
+            "null_durations": len(trips) - len(known),
+            "negative_durations": sum(minutes < 0 for minutes in known),
+            "excessive_durations": sum(minutes > 240 for minutes in known),
+        }
+        for figure in (min, max, mean, median):
+            figures[f"{figure.__name__}_minutes"] = figure(repaired) if trips else None
+        expected = (*PUBLISHED_RENAMES, *MEASURES)
+        items = Counter(("payment", brute_force.code(trip.get("payment_type"))) for trip in trips)
+        items.update(("skipped", c) for file in covered for c in expected if c not in file.header)
+        values = {**{(figure, None): value for figure, value in figures.items()}, **items}
+        return [(file_id, *key, value) for key, value in values.items()]
+
+    passing = accepted(files, "trips")
+    by_file = [row for file in passing for row in report(file.id, [file])]
+    assert_same_rows(found, by_file + report(None, passing))
+
+
+def test_without_a_passing_file_the_run_report_still_has_its_totals(spark, tmp_path):
+    tables = transform_files(made_up.table(spark, "feed_files", [{}]), str(tmp_path)).tables
+    report = dict(rows_of(tables["run_report"].read(spark).select("figure", "value")))
+    assert (len(report), report["records"], report["median_minutes"]) == (9, 0, None)
+    assert tables["rejected"].rows == 1
+
+
+def test_one_bad_year_fails_the_happiness_star_and_leaves_the_old_one(spark, tmp_path):
+    def load(*bodies):
+        years = zip((2019, 2020, 2020), bodies)
+        rows = [{"feed": "happiness", "report_year": year, "body": body} for year, body in years]
+        return etl.happiness_star(made_up.table(spark, "feed_files", rows), str(tmp_path))
+
+    records = "".join(f"\nC{number},{number}" for number in range(100))
+    good, renamed = f"Country,Score{records}", f"Country,Points{records}"
+    loaded = load(good, good, renamed)
+    assert rows_of(loaded.tables["rejected"].read(spark).select("file_id")) == [(3,)]
+    for bad in (renamed, "<html>Try later</html>"):
+        with pytest.raises(GateError, match="usable happiness file"):
+            load(good, bad)
+    assert loaded.tables["fact_happiness"].read(spark).count() == 200
+    assert json.loads((tmp_path / "happiness_years.json").read_text()) == {}
+
+
+@pytest.mark.parametrize(
+    ("load", "facts"), [(etl.trip_star, "fact_trips"), (etl.epidemic_star, "fact_epidemic")]
+)
+def test_a_star_is_not_emptied_when_no_file_passes(spark, tmp_path, load, facts):
+    (tmp_path / facts).mkdir()
+    with pytest.raises(GateError, match="No file passed"):
+        load(made_up.table(spark, "feed_files", [{}, {"feed": "epidemic"}]), str(tmp_path))
+
+
 @pytest.mark.job("epidemic_ingest")
 def test_epidemic_ingest(found, files):
     def profile(file):
@@ -132,9 +216,8 @@ def test_no_year_is_published_while_one_lacks_a_passing_file(spark, tmp_path):
 @pytest.mark.job("remote_csv_fetch")
 def test_remote_csv_fetch(found, data_dir, files):
     answers = {}
-    for row in pq.read_table(
-        f"{data_dir}/fetch_responses.parquet"
-    ).sort_by("response_id").to_pylist():
+    responses = pq.read_table(f"{data_dir}/fetch_responses.parquet")
+    for row in responses.sort_by("response_id").to_pylist():
         answers.setdefault(
             (row["file_id"], row["attempt"]), (row["http_status"], row["wait_seconds"])
         )

@@ -51,6 +51,9 @@ def test_stages_hand_on_csv_and_end_in_the_expected_star(spark, raw, tmp_path):
         "unreadable_pickup_datetime": 1,
         "unreadable_dropoff_datetime": 0,
         "retention_pct": 100,
+        "median_minutes": (0.3333 + 15) / 2,
+        "payment_codes": {"1": 3, "2": 2, "null": 2, "4": 1},
+        "columns_skipped": [],
     }
     assert {name: transformed.report[name] for name in counters} == counters
     assert [row["src_row_id"] for row in transformed.report["preview"]] == [1, 2, 7]
@@ -101,6 +104,8 @@ def test_steps_on_absent_columns_are_skipped(raw, tmp_path):
     report = etl.transform_stage(bare, str(tmp_path)).report
     assert report["columns_renamed"] == {PICKUP: "pickup_datetime"}
     assert report["measures_cast"] == ["fare_amount"]
+    assert {DROPOFF, "VendorID", "trip_distance"} < set(report["columns_skipped"])
+    assert len(report["columns_skipped"]) == 13
     assert (report["max_minutes"], report["null_duration_rows"]) == (0, 0)
 
 
@@ -143,6 +148,45 @@ def test_a_stage_is_retried_once_and_a_second_failure_ends_the_run(spark, tmp_pa
     assert calls[6:] == ["flaky", "broken", "last"]
 
 
+def test_only_an_unfinished_run_with_the_same_inputs_is_resumed(spark, tmp_path):
+    def stages_run(last_stage=None, source_version="1", **settings):
+        ran = []
+        stages = {name: lambda _, name=name: ran.append(name) or StageResult() for name in "abc"}
+        options = RunOptions(resume=True, source_version=source_version, last_stage=last_stage)
+        run_stages(spark, stages, str(tmp_path), options, settings)
+        return "".join(ran)
+
+    assert list(map(stages_run, ["a", "b", None, "b"])) == ["a", "b", "c", "ab"]
+    assert stages_run("b", source_version="2") == "ab"
+    assert stages_run(source_version="2", strategy="drop") == "abc"
+
+
+def test_the_first_readable_time_of_an_export_decides_its_format(spark, tmp_path):
+    skipped_by_the_session_zone = datetime(2024, 3, 10, 2, 30)
+    cells = [
+        ("a", "soon", None),
+        ("a", "02/30/2024 01:00:00 PM", None),
+        ("a", " 2024/03/10 02:30:00\t", skipped_by_the_session_zone),
+        ("a", "2024-01-01 08:00:00", None),
+        ("a", "2024/01/01 24:00:00", None),
+        ("b", "01/02/0001 12:05:00 AM", datetime(1, 1, 2, 0, 5)),
+        ("b", "12/31/9999 12:05:00 PM", datetime(9999, 12, 31, 12, 5)),
+        ("b", "01/02/2024 00:05:00 AM", None),
+        ("b", "01/02/2024 01:05:00 pm", None),
+        (None, "1/2/2024 1:05:00 PM", None),
+    ]
+    rows = [{"vendorid": export, PICKUP: cell} for export, cell, _ in cells]
+    trips = clean(made_up.table(spark, "taxi_trips", rows))
+    tables = etl.transform_stage(trips, str(tmp_path), "csv", "zero", "infer", ["vendorid"]).tables
+    pickups = tables["transformed"].read(spark).select("src_row_id", "pickup_datetime")
+    assert_same_rows(pickups, enumerate((time for *_, time in cells), start=1))
+    formats = [("a", 2, 4, 0, 0), ("b", 1, 2, 0, 0), (None, None, 1, 0, 0)]
+    assert_same_rows(tables["time_formats"].read(spark), formats)
+
+    report = etl.transform_stage(trips, str(tmp_path), time_format="M/d/yyyy h:mm:ss a").report
+    assert report["unreadable_pickup_datetime"] == 6
+
+
 def test_a_resumed_run_repeats_only_the_load_and_replaces_its_partial_output(spark, tmp_path):
     trips = [made_up.trip(datetime(2024, 1, 1 + n % 9, n % 24)) for n in range(100)]
 
