@@ -9,6 +9,10 @@ _STEPS = 600
 _LEARNING_RATE = 0.3
 _FACTOR_LEARNING_RATE = 0.03
 
+# The L2 penalties, as multiples of the L1 penalty.
+_WEIGHT_RIDGE = 0.4
+_FACTOR_RIDGE = 8
+
 
 class FactorizationMachine(NamedTuple):
     """The log odds are `bias`, plus the `weights` of the features present, plus the dot product of
@@ -43,7 +47,7 @@ def fit_machine(
     """Minimize the log loss by proximal Adam, on rows of `features` bits as `np.packbits` gives.
 
     An L1 `penalty` on the summed loss lets the few terms that decide a label explain away the many
-    that merely go with it. An L2 penalty keeps factors to the pairs that weights cannot explain.
+    that merely go with it. A stronger L2 one keeps factors to pairs that weights cannot explain.
     """
     random = np.random.default_rng(seed)
     odds = (labels.sum() + 0.1) / ((1 - labels).sum() + 0.9)
@@ -61,7 +65,8 @@ def fit_machine(
         batch = random.choice(len(labels), min(len(labels), _BATCH_ROWS), replace=False)
         present = np.unpackbits(packed[batch], axis=1, count=features).astype(np.float32)
         gradients = machine._gradients(present, labels[batch])
-        gradients[2] += 4 * strength * machine.factors
+        gradients[1] += _WEIGHT_RIDGE * strength * machine.weights
+        gradients[2] += _FACTOR_RIDGE * strength * machine.factors
         for part, gradient, mean, square, rate in zip(machine, gradients, means, squares, rates):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (np.square(gradient) - square)

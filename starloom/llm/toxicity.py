@@ -29,8 +29,8 @@ _ROW_MASK = np.uint64((1 << 24) - 1)
 _COUNTING_BLOCK_BYTES = 2 * 1024 * 1024
 _SCORING_ROWS = 1024
 
-# The G statistic that one in a thousand unrelated terms reaches.
-_LEAST_ASSOCIATION = 10.83
+# The G statistic that one in a hundred unrelated terms reaches.
+_LEAST_ASSOCIATION = 6.63
 
 # Latin-1, general and CJK punctuation and spaces, which end a term as ASCII marks do.
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\xa0-\xbf]|\xe2[\x80\x81].|\xe3\x80.")
@@ -55,7 +55,7 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
     rank: int = 8,
-    penalty: float = 0.5,
+    penalty: float = 0.25,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_examples` rows of `labels` (`doc_id`, `toxic`).
