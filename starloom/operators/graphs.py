@@ -6,8 +6,8 @@ Each loop stores its state, which keeps plans short and lets it survive lost exe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import LookupTable, lookup
-from starloom.workspace import LoopState, checkpoint, materialize
+from starloom.operators.joins import LookupTable, lookup, lookup_metrics
+from starloom.workspace import LoopState, checkpoint_with, materialize
 
 _STEPS_BETWEEN_SAVES = 5
 
@@ -19,26 +19,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond", 2014): no step adds an edge, and a long chain takes logarithmically many.
     """
     links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    links = checkpoint(links.where("high <> low").distinct())
+    links, size = checkpoint_with(links.where("high <> low").distinct(), links="count(*)")
     state = LoopState(edges.sparkSession)
-    while True:
+    while size["links"]:
         lowest = links.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS lowest"))
         raised = lookup(links, lowest, ["low"]).selectExpr(
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
         )
-        lowest = raised.groupBy("high").agg(F.expr("min(low) AS lowest"))
-        gathered = lookup(raised, lowest, ["high"]).selectExpr(
-            "if(low = lowest, high, low) AS high",
-            "lowest AS low",
-            "moved OR low <> lowest AS moved",
-        )
-        links, outcome = state.save(
-            gathered.groupBy("high", "low").agg(F.expr("max(moved) AS moved")),
+        lowest, seen = checkpoint_with(
+            raised.groupBy("high").agg(
+                F.expr("min(low) AS lowest"), F.expr("max(moved) OR min(low) < max(low) AS moved")
+            ),
             moved="count_if(moved)",
+            **lookup_metrics(["high", "lowest"]),
         )
-        if not outcome["moved"]:
-            return links.selectExpr("high AS node", "low AS root")
-        links = links.drop("moved")
+        if not seen["moved"]:
+            break
+        gathered = LookupTable(lowest.drop("moved"), ["high"], seen).join(raised)
+        gathered = gathered.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+        links, size = state.save(gathered.distinct(), links="count(*)")
+    return links.selectExpr("high AS node", "low AS root")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
