@@ -39,7 +39,8 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and keep those that pass the rules and read like trusted text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return apply_quality_rules(docs, _ngram_ratio(docs, data_dir)).drop("text")
+    judged = apply_quality_rules(docs, _ngram_ratio(docs, data_dir))
+    return judged.selectExpr("* EXCEPT (text, log_ratio)", "log_ratio")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
-from starloom.llm import jobs
+from starloom.llm.__main__ import main
 from starloom.llm.sharding import address, assign_shards, write_shards
 from tests.llm import corpus
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql
@@ -49,7 +49,9 @@ def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert write_shards(corpus.table(spark, []), str(tmp_path / "shards")).read(spark).count() == 0
 
 
-def test_the_job_lists_every_document_from_its_shard(spark):
+def test_the_job_lists_every_document_from_its_shard(spark, tmp_path):
     folder = data_folder("sf0.001")
+    main(["document_shards", "--data", folder, "--out", str(tmp_path)], spark)
     expected = run_sql("SELECT doc_id, 's', 0, strlen(text) FROM documents", folder).fetchall()
-    assert_same_rows(jobs.document_shards(spark, folder), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), expected)
+    assert spark.read.parquet(str(tmp_path / "shards" / "shard=s")).count() == len(expected)
