@@ -28,12 +28,13 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back. Spark frees the shuffle files behind them at once."""
         path, conf = f"{self._folder}/{next(self._numbers)}", self._spark.conf
-        earlier = conf.get(_SHUFFLE_CLEANUP_SETTING)
+        was_on = conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
         conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
         try:
             rows.write.parquet(path)
         finally:
-            conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+            if not was_on:
+                conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_with(self, rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict]:
