@@ -4,7 +4,6 @@ Those that write do so below `out_dir`, or below a new folder in the shared one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.feeds import etl, intake, profiling, rules, trip_report
 from starloom.operators.gates import exactly
