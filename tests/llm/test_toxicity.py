@@ -22,7 +22,8 @@ def test_the_log_odds_sum_over_all_pairs_of_features():
     machine = FactorizationMachine(np.array([0.3]), rng.normal(size=3), rng.normal(size=(3, 2)))
     first, _, third = machine.factors
     log_odds = 0.3 + machine.weights[0] + machine.weights[2] + first @ third
-    assert machine.probabilities(np.array([[1.0, 0, 1]])) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+    probability = machine.probabilities(np.array([[1.0, 0, 1]]))
+    assert probability == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
 def test_the_machine_learns_what_no_linear_weights_can():
@@ -52,7 +53,8 @@ def test_odd_rows_are_scored_and_clean_ones_stay_unchanged(spark):
     clean = corpus.odd_rows()
     rude = [(1000 + n, f"{corpus.prose(rng, 30)} Blorg{n % 7}.", None) for n in range(40)]
     unseen = (None, f"{corpus.prose(rng, 100_000)} BLORGISH", None)
-    labels = [(id, 0) for id, *_ in clean] + [(id, 1) for id, *_ in rude] + [(1000, None), (5000, 1)]
+    labels = [(id, 0) for id, *_ in clean] + [(id, 1) for id, *_ in rude]
+    labels += [(1000, None), (5000, 1)]
     docs = corpus.table(spark, [*clean, *rude, unseen])
     model = fit_toxicity(docs, literal_table(spark, labels, LABELS))
     assert_same_rows(drop_toxic(docs, model), corpus.with_extras(clean))
