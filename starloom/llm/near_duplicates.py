@@ -1,7 +1,7 @@
 """Near-duplicate classes from fast similarity sketches, banding and exact verification.
 
 Documents with equal shingle sets become one node, so exact copies cost nothing further. Nodes that
-agree in a band share a bucket, and each is verified against the bucket's first node only. That
+agree in a band share a bucket, and each is verified against its most central node only. That
 settles a bucket of near copies of any size with one comparison per member. The members of buckets
 that still span several classes then go through an exact join, so no bucket is capped and none is
 expanded into all its pairs.
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.documents import KEY, id_of, key_columns, unwrap, wrap
@@ -120,11 +120,7 @@ def _components(
 ) -> list[LookupTable]:
     """Tables from a `component` to its `root`, which applied in turn take a node to its class."""
     threshold = Fraction(similarity.threshold).limit_denominator(10_000)
-    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    leads = placed.groupBy("bucket").agg(F.min("node").alias("lead"), F.count("*").alias("nodes"))
-    leads = scratch.store(leads.where("nodes > 1").drop("nodes"))
-    followers = scratch.store(placed.join(leads, "bucket").where("node <> lead"))
-
+    followers = scratch.store(_followers(nodes, scratch))
     involved = followers.select(F.explode(F.array("node", "lead")).alias("node")).distinct()
     sets = scratch.store(_full_sets(docs, nodes.join(involved, "node"), similarity.shingle_words))
     stars = followers.selectExpr("node AS source", "lead AS target")
@@ -143,6 +139,19 @@ def _components(
     return merges
 
 
+def _followers(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `node` of a shared `bucket` but its `lead`, the member that has most bucket mates.
+
+    The centre of a group of near copies has the most, so nearly all of the group links to it.
+    """
+    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = scratch.store(placed.groupBy("bucket").count().where("count > 1"))
+    mates = F.sum(F.col("count") - 1).over(Window.partitionBy("node")).alias("mates")
+    members = scratch.store(placed.join(shared, "bucket").select("bucket", "node", mates))
+    leads = members.groupBy("bucket").agg(F.expr("max_by(node, (mates, -node)) AS lead"))
+    return members.join(scratch.store(leads), "bucket").where("node <> lead")
+
+
 def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """The `shingles` of `nodes`, made again from the text of each one's first document."""
     wanted = LookupTable(nodes.select("first.*", "node", "size"), KEY)

@@ -54,13 +54,13 @@ def pairs_across_components(sets: DataFrame, threshold: Fraction, scratch: Scrat
     smaller = prefixes.where(overlap_suffices(left, size, size, threshold)).withColumnsRenamed(
         {"component": "rival", "node": "target", "size": "target_size", "left": "target_left"}
     )
-    rivals = smaller.select("shingle", "rival").distinct()
-    reachable = F.least("left", "target_left")
-    return (
-        prefixes.join(rivals, "shingle")
-        .where("component <> rival")
-        .join(smaller, ["shingle", "rival"])
-        .where("target_size <= size")
-        .where(overlap_suffices(reachable, size, F.col("target_size"), threshold))
-        .selectExpr("node AS source", "target")
+    target_size, overlap = F.col("target_size"), F.least(left, "target_left")
+    may_link = (target_size <= size) & overlap_suffices(overlap, size, target_size, threshold)
+
+    # A set meets the members of another component only if the best case among them could link.
+    rivals = smaller.groupBy("shingle", "rival").agg(
+        F.min("target_size").alias("target_size"), F.max("target_left").alias("target_left")
     )
+    meetings = prefixes.join(rivals, "shingle").where(F.expr("component <> rival") & may_link)
+    pairs = meetings.drop("target_size", "target_left").join(smaller, ["shingle", "rival"])
+    return pairs.where(may_link).selectExpr("node AS source", "target")
