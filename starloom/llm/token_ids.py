@@ -1,7 +1,7 @@
 """Token ids from a `tokenizers` file, with the ids of common words remembered by each worker."""
 
 import json
-import os
+import re
 from array import array
 from collections.abc import Sequence
 from pathlib import Path
@@ -18,10 +18,17 @@ ID_BYTES = 4
 
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 32
-_WORDS_AT_ONCE = 4096
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_IS_BLANK_OR_PUNCTUATION = bytes(byte in b" \n.,!?:;" for byte in range(256))
+
+# Latin or Cyrillic letters after at most one space, which a byte-level pre-tokenizer never splits.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7]|[\xc4-\xc9\xd0\xd1].)++")
+
+# A byte-level vocabulary spells visible bytes as in Latin-1, and the others from U+0100 onwards.
+_INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_SPELLING = [256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b for b in range(256)]
 
 
 class Encoder:
@@ -30,23 +37,27 @@ class Encoder:
     The file is read here and broadcast, so executors need no copy of it. A Python worker keeps a
     broadcast value from task to task, and with it the tokenizer and the cache that it adds.
 
-    A byte-level pre-tokenizer always starts a new token at the last blank before a word, so texts
-    are cut there and each distinct word is encoded once. Other tokenizers get whole texts.
+    A byte-level pre-tokenizer always starts a new token at the last blank before a word and at the
+    punctuation after it. Texts are cut there, each distinct word is encoded once, and a plain one
+    goes straight to the tokenizer's model. Other kinds of tokenizer get whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text("utf-8")
-        self._word_starts = _word_starts(json.loads(definition))
         self._per_worker = spark.sparkContext.broadcast({"definition": definition, "cache": {}})
+        parts = json.loads(definition)
+        self._is_byte_level = _is_plainly_byte_level(parts)
+        added = [token["content"].encode() for token in parts["added_tokens"]]
+        reserved = [*range(ord(" ") + 1), *_WIDE_SPACE_LEADS, *(token[0] for token in added)]
+        self._starts_word = ~np.isin(np.arange(256), reserved)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         content, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
-        data = np.frombuffer(content, np.uint8)
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[bounds] = True
-        is_cut[blanks[self._word_starts[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
+        if self._is_byte_level:
+            is_cut[self._token_borders(content, is_cut)] = True
         cuts = np.flatnonzero(is_cut)
 
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
@@ -56,41 +67,49 @@ class Encoder:
         by_text = pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), ids)
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
+    def _token_borders(self, content: bytes, starts_text: np.ndarray) -> np.ndarray:
+        data = np.frombuffer(content, np.uint8)
+        is_mark = np.frombuffer(content.translate(_IS_BLANK_OR_PUNCTUATION), bool)
+        marks = np.flatnonzero(is_mark[1:-1]) + 1
+        before_word = self._starts_word[data[marks + 1]] & ~starts_text[marks + 1]
+        blanks = marks[(data[marks] <= ord(" ")) & before_word]
+        after_letter = (data[marks - 1] | 0x20) - ord("a") < 26
+        punctuation = marks[(data[marks] > ord(" ")) & after_letter]
+        return np.concatenate([blanks, blanks[data[blanks] == ord("\n")] + 1, punctuation])
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        cache = self._per_worker.value["cache"]
-        found = list(map(cache.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            spelled = [words[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer().encode_batch_fast(spelled, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(cache) < _CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
-                    cache[words[place]] = found[place]
+        cache, tokenizer = self._per_worker.value["cache"], self._tokenizer()
+        found, merge = list(map(cache.get, words)), tokenizer.model.tokenize
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            if self._is_byte_level and _PLAIN_WORD.fullmatch(word):
+                ids = [token.id for token in merge(word.decode("latin-1").translate(_SPELLING))]
+            else:
+                ids = tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            found[place] = array("I", ids).tobytes()
+            if len(cache) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+                cache[word] = found[place]
         return found
 
     def _tokenizer(self) -> Tokenizer:
         kept = self._per_worker.value
         if "tokenizer" not in kept:
-            # Spark gives a task one core, so the tokenizer must not start threads for all of them.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             kept["tokenizer"] = Tokenizer.from_str(kept["definition"])
             kept["tokenizer"].no_truncation()
             kept["tokenizer"].no_padding()
         return kept["tokenizer"]
 
 
-def _word_starts(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a blank that this byte follows."""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    cuts_at_blanks = (
-        not definition.get("normalizer")
+def _is_plainly_byte_level(definition: dict) -> bool:
+    """Whether only the usual byte-level splitting and markers like `<|end|>` precede the model."""
+    splitter = definition["pre_tokenizer"] or {}
+    return (
+        not definition["normalizer"]
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(token["rstrip"] or set(token["content"]) & set(" \n") for token in added)
+        and not splitter["add_prefix_space"]
+        and all(
+            re.fullmatch(r"[<\[][\w|/>\]]+", token["content"]) and not token["rstrip"]
+            for token in definition["added_tokens"]
+        )
     )
-    starts = (np.arange(256) > ord(" ")) & bool(cuts_at_blanks)
-    starts[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return starts
