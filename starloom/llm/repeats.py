@@ -27,7 +27,7 @@ from starloom.llm.texts import blocks
 from starloom.operators.joins import LookupTable
 
 MIN_BYTES = 200
-BUCKET_SUFFIXES = 16_384
+BUCKET_SUFFIXES = 65_536
 
 _PIECE_BYTES = 64 * 1024
 _LONGEST_MIN_BYTES = 4096
@@ -176,7 +176,10 @@ def _segment_batch(*columns) -> pa.RecordBatch:
 
 
 def _bounded_buckets(segments: DataFrame, depth: int, limit: int, scratch: Scratch) -> DataFrame:
-    """The distinct segments, each with its matches in a `bucket` of about `limit` suffixes."""
+    """The distinct segments, each in one `bucket` with its matches.
+
+    No anchor keeps over `limit` suffixes, and the others in its bucket add about a quarter of that.
+    """
     suffixes = f"coalesce(sum(length(content) - {depth - 1}), 0)"
     settled, total = [], 0
     for finer in [*_anchor_sizes(depth)[1:], None]:
@@ -194,7 +197,7 @@ def _bounded_buckets(segments: DataFrame, depth: int, limit: int, scratch: Scrat
             break
         settled.append(crowded.join(distinct, "left_anti"))
         segments = _finer_segments(crowded.join(distinct, "left_semi"), depth, finer)
-    bucket = F.pmod("anchor", F.lit(total // limit + 1))
+    bucket = F.pmod("anchor", F.lit(4 * total // limit + 1))
     return reduce(DataFrame.unionByName, settled).withColumn("bucket", bucket)
 
 
