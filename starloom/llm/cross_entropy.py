@@ -27,13 +27,19 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import GOLDEN_RATIO
 from starloom.llm.documents import seeded_hash
+from starloom.llm.packs import pack_records, shard_count, unpack_column
 from starloom.llm.scratch import Scratch
 from starloom.llm.texts import TERMS_AND_MARKS, Tokens, blocks, tokenize
 
 BROADCAST_NGRAMS = 1 << 20
 
 _MODELS = ("target", "background")
-_COUNTING_BLOCK_BYTES = 4 * 1024 * 1024
+_SHARD_TEXT_BYTES = 6 * 1024 * 1024
+_SCORING_BLOCK_BYTES = 2 * 1024 * 1024
+
+_RECORD = {"context": np.uint64, "word": np.uint64, "target": np.uint32, "background": np.uint32}
+_SUMS = "key long, doc_id long, tokens long, target double, background double"
+_SUM_NAMES = [field.split()[0] for field in _SUMS.split(",")]
 
 # Ends every text, and is the context of its first token.
 _BOUNDARY = GOLDEN_RATIO
@@ -44,11 +50,13 @@ class ModelPair:
     """Both models as one stored table, which grows with the corpus.
 
     `terms` has an `ngram` hash, its `occurrences`, and what it adds to the `target` and to the
-    `background` log probability, over the `unknown` token's, which every token starts from.
+    `background` log probability, over the `unknown` token's, which every token starts from. Cut
+    into so many `shards`, each part of it fits a task.
     """
 
     terms: DataFrame
     unknown: tuple[float, float]
+    shards: int
 
 
 def fit_model_pair(docs: DataFrame, is_target: str) -> ModelPair:
@@ -56,7 +64,7 @@ def fit_model_pair(docs: DataFrame, is_target: str) -> ModelPair:
 
     Nothing is sampled or capped. A model without any text is uniform over the vocabulary.
     """
-    spark = docs.sparkSession
+    spark, shards = docs.sparkSession, shard_count(docs, _SHARD_TEXT_BYTES)
     is_total, is_word = "context = 0 AND word = 0", "context = 0 AND word <> 0"
     metrics = {"vocabulary": f"count_if({is_word}) + 1"}
     for model in _MODELS:
@@ -69,7 +77,7 @@ def fit_model_pair(docs: DataFrame, is_target: str) -> ModelPair:
         return (count + types / seen["vocabulary"]) / (seen[f"{model}_tokens"] + types)
 
     with Scratch(spark) as scratch:
-        counts, seen = scratch.store_with(_repeated_ngrams(docs, is_target), **metrics)
+        counts, seen = scratch.store_with(_repeated_ngrams(docs, is_target, shards), **metrics)
         unknown = {
             model: log(unigram_probability(model, seen[f"{model}_tokens"] - seen[f"{model}_known"]))
             for model in _MODELS
@@ -88,7 +96,7 @@ def fit_model_pair(docs: DataFrame, is_target: str) -> ModelPair:
             )
         )
         terms = Scratch(spark).store(_word_terms(words, unknown).union(_pair_terms(bigrams, words)))
-    return ModelPair(terms, tuple(unknown.values()))
+    return ModelPair(terms, tuple(unknown.values()), shards)
 
 
 def score_cross_entropy(
@@ -98,53 +106,24 @@ def score_cross_entropy(
 
     Losses are in nats per token. The score is the first less the second: the lower, the more the
     text is like the target. The commonest n-grams, `broadcast_ngrams` at most, are looked up where
-    the text lies. All others are joined by shuffle, which is thus free of hot keys.
+    the text lies. All others are shuffled to their part of the table, and none of them is hot.
 
     The end of a text is a token, so a null or empty text has one. Ids may be null, repeated rows
     score alike, and an empty table gives no rows.
     """
-    common = docs.sparkSession.sparkContext.broadcast(_commonest(models.terms, broadcast_ngrams))
-    unknown = models.unknown
+    shards = max(shard_count(docs, _SHARD_TEXT_BYTES), models.shards)
+    terms = models.terms.select(F.pmod("ngram", F.lit(shards)).alias("home"), "ngram", *_MODELS)
+    lookups = _common_terms_and_rare_ngrams(docs, models, broadcast_ngrams, shards).groupBy("shard")
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, *columns = common.value
-        for batch in batches:
-            for rows, texts in blocks(batch["text"]):
-                words, owners = _tokens(texts)
-                contexts = np.roll(words, 1)
-                bigrams = (contexts << 1 | contexts >> 63) ^ words
-                ngrams = np.concatenate([words, bigrams]).view(np.int64)
-                lengths, owners = np.bincount(owners), np.tile(owners, 2)
-                places = index.get_indexer(ngrams)
-                sums = [
-                    np.bincount(owners, terms[places]) + lengths * base
-                    for terms, base in zip(columns, unknown)
-                ]
-                own = pa.StructArray.from_arrays(
-                    [batch["doc_id"][rows], lengths, *sums], ["doc_id", "tokens", *_MODELS]
-                )
-                keys, rare = batch["key"][rows].to_numpy(), np.flatnonzero(places < 0)
-                others = [keys[owners[rare]], ngrams[rare], pa.nulls(len(rare), own.type)]
-                for part in ([keys, keys, own], others):
-                    yield pa.record_batch(part, ["key", "ngram", "own"])
-
-    # A document's own row passes through the join under its key, which matches no n-gram.
-    own = "struct<doc_id: long, tokens: long, target: double, background: double>"
-    keyed = docs.select(seeded_hash(0).alias("key"), F.col("doc_id").cast("long"), "text")
-    parts = keyed.mapInArrow(look_up, f"key long, ngram long, own {own}")
-    losses = (
-        parts.join(models.terms, "ngram", "left")
-        .groupBy("key")
-        .agg(
-            F.max("own.doc_id").alias("doc_id"),
-            F.max("own.tokens").alias("n_tokens"),
-            F.count("own").alias("copies"),
-            *(F.expr(f"-sum(nvl(own.{m}, {m})) / sum(own.tokens) AS {m}_loss") for m in _MODELS),
-        )
-        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
-    )
-    score = "target_loss - background_loss AS score"
-    return losses.selectExpr("doc_id", "n_tokens", "target_loss", "background_loss", score)
+    def add_rare_terms(packs: pa.Table, own_terms: pa.Table) -> pa.Table:
+        return _rare_term_sums(packs, own_terms, shards)
+
+    parts = f"shard long, keys binary, target binary, background binary, sums struct<{_SUMS}>"
+    partial = lookups.cogroup(terms.groupBy("home")).applyInArrow(add_rare_terms, parts)
+    totals = partial.groupBy("shard").applyInArrow(_document_sums, _SUMS)
+    losses = (f"-{model} / tokens AS {model}_loss" for model in _MODELS)
+    score = "(background - target) / tokens AS score"
+    return totals.selectExpr("doc_id", "tokens AS n_tokens", *losses, score)
 
 
 def _tokens(texts: Sequence[bytes]) -> Tokens:
@@ -155,29 +134,49 @@ def _tokens(texts: Sequence[bytes]) -> Tokens:
     return Tokens(np.insert(hashes, ends, _BOUNDARY), np.insert(rows, ends, numbers))
 
 
-def _repeated_ngrams(docs: DataFrame, is_target: str) -> DataFrame:
+def _ngram_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hash of each word after its context; after 0, that of the word itself."""
+    return ((contexts << 1 | contexts >> 63) ^ words).view(np.int64)
+
+
+def _tally(contexts: np.ndarray, words: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct pairs of context and word, with the sums of their counts."""
+    codes, distinct = pd.factorize(_ngram_hashes(contexts, words))
+    examples = np.empty(len(distinct), np.int64)
+    examples[codes] = np.arange(len(codes))
+    sums = (np.bincount(codes, column).astype(np.uint64) for column in counts)
+    return [contexts[examples], words[examples], *sums]
+
+
+def _repeated_ngrams(docs: DataFrame, is_target: str, shards: int) -> DataFrame:
     """Both counts of each `word` after a `context`, if it is seen twice; 0 stands for any token."""
 
-    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["context", "word", *_MODELS]
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in blocks(batch["text"], _COUNTING_BLOCK_BYTES):
+            for rows, texts in blocks(batch["text"], _SHARD_TEXT_BYTES):
                 words, owners = _tokens(texts)
-                words, in_target = words.view(np.int64), batch["in_target"][rows].to_numpy()[owners]
-                contexts = np.roll(words, 1)
-                yield pa.record_batch([contexts, words, in_target, np.ones_like(words)], names)
-                codes, distinct = pd.factorize(words)
-                counts = np.bincount(codes, in_target).astype(np.int64), np.bincount(codes)
-                yield pa.record_batch([np.zeros_like(distinct), distinct, *counts], names)
-                yield pa.record_batch([[0], [0], [in_target.sum()], [len(words)]], names)
-
-    in_target = F.coalesce(F.col(is_target).cast("boolean"), F.lit(False)).cast("long")
+                in_target, blank = batch["in_target"][rows].to_numpy()[owners], np.zeros_like(words)
+                kinds = (np.roll(words, 1), words), (blank, words), (blank, blank)
+                for contexts, predicted in kinds:
+                    records = _tally(contexts, predicted, in_target, np.ones_like(in_target))
+                    homes = _ngram_hashes(*records[:2]) % shards
+                    # Equal contexts side by side make a pack compress well.
+                    order = np.argsort(homes.view(np.uint64) << 32 | records[0] >> 32)
+                    columns = (c[order].astype(kind) for c, kind in zip(records, _RECORD.values()))
+                    yield pack_records(homes[order], **dict(zip(_RECORD, columns)))
+
+    def count_shard(packs: pa.Table) -> pa.Table:
+        records = _tally(*(unpack_column(packs[name], kind) for name, kind in _RECORD.items()))
+        _, words, _, occurrences = records
+        wanted = np.flatnonzero((occurrences > 1) | (words == 0))
+        return pa.table([column[wanted].view(np.int64) for column in records], list(_RECORD))
+
+    in_target = F.coalesce(F.col(is_target).cast("boolean"), F.lit(False)).cast("byte")
     return (
         docs.select("text", in_target.alias("in_target"))
-        .mapInArrow(list_ngrams, "context long, word long, target long, background long")
-        .groupBy("context", "word")
-        .agg(*(F.sum(model).alias(model) for model in _MODELS))
-        .where("background > 1 OR word = 0")
+        .mapInArrow(count_blocks, "shard long" + "".join(f", {name} binary" for name in _RECORD))
+        .groupBy("shard")
+        .applyInArrow(count_shard, ", ".join(f"{name} long" for name in _RECORD))
     )
 
 
@@ -198,6 +197,70 @@ def _pair_terms(bigrams: DataFrame, words: DataFrame) -> DataFrame:
     return described.selectExpr(ngram, "background AS occurrences", *terms)
 
 
+def _common_terms_and_rare_ngrams(
+    docs: DataFrame, models: ModelPair, limit: int, shards: int
+) -> DataFrame:
+    """Packs of the `ngrams` that are not broadcast, with their documents' `keys`; and for each
+    document, in the shard of its key, a row with the `sums` of its other terms."""
+    common = docs.sparkSession.sparkContext.broadcast(_commonest(models.terms, limit))
+    unknown = models.unknown
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, *columns = common.value
+        for batch in batches:
+            for rows, texts in blocks(batch["text"], _SCORING_BLOCK_BYTES):
+                words, owners = _tokens(texts)
+                bigrams = _ngram_hashes(np.roll(words, 1), words)
+                ngrams = np.concatenate([words.view(np.int64), bigrams])
+                lengths, owners = np.bincount(owners), np.tile(owners, 2)
+                keys, places = batch["key"][rows].to_numpy(), index.get_indexer(ngrams)
+                sums = [
+                    np.bincount(owners, terms[places]) + lengths * base
+                    for terms, base in zip(columns, unknown)
+                ]
+                own = pa.record_batch([keys, batch["doc_id"][rows], lengths, *sums], _SUM_NAMES)
+                own, no_packs = own.to_struct_array(), [pa.nulls(len(keys), pa.binary())] * 2
+
+                rare = np.flatnonzero(places < 0)
+                placed = np.sort((ngrams[rare] % shards) << 32 | rare)
+                rare = placed & 0xFFFFFFFF
+                packs = pack_records(placed >> 32, keys=keys[owners[rare]], ngrams=ngrams[rare])
+                packs = packs.append_column("sums", pa.nulls(len(packs), own.type))
+                yield packs
+                yield pa.record_batch([keys % shards, *no_packs, own], schema=packs.schema)
+
+    keyed = docs.select(seeded_hash(0).alias("key"), F.col("doc_id").cast("long"), "text")
+    schema = f"shard long, keys binary, ngrams binary, sums struct<{_SUMS}>"
+    return keyed.mapInArrow(look_up, schema)
+
+
+def _rare_term_sums(lookups: pa.Table, terms: pa.Table, shards: int) -> pa.Table:
+    """Pass on a shard's `sums`, and pack each document's sums of its terms for its own shard."""
+    places = pd.Index(terms["ngram"].to_numpy()).get_indexer(unpack_column(lookups["ngrams"], int))
+    found = np.flatnonzero(places >= 0)
+    codes, keys = pd.factorize(unpack_column(lookups["keys"], int)[found])
+    order = np.argsort(keys % shards)
+    sums = {
+        model: np.bincount(codes, terms[model].to_numpy()[places[found]]).astype(np.float32)[order]
+        for model in _MODELS
+    }
+    packs = pa.table(pack_records(keys[order] % shards, keys=keys[order], **sums))
+    own = lookups.select(["shard", "sums"]).drop_null()
+    return pa.concat_tables([packs, own], promote_options="default")
+
+
+def _document_sums(parts: pa.Table) -> pa.Table:
+    """Add the packed sums to their documents. Repeated rows have one key, and share its sums."""
+    own = pa.Table.from_struct_array(parts["sums"].drop_null().combine_chunks())
+    codes, keys = pd.factorize(own["key"].to_numpy())
+    owners = pd.Index(keys).get_indexer(unpack_column(parts["keys"], int))
+    for model in _MODELS:
+        added = np.bincount(owners, unpack_column(parts[model], np.float32), len(keys))
+        total = own[model].to_numpy() + (added / np.bincount(codes))[codes]
+        own = own.drop_columns(model).append_column(model, pa.array(total))
+    return own
+
+
 def _commonest(terms: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray, np.ndarray]:
     """At most `limit` n-grams, and their terms in both models with a last 0 for all others."""
     graded = terms.withColumn("grade", F.floor(4 * F.log2("occurrences")))
