@@ -1,18 +1,63 @@
-"""A second-order factorization machine (Rendle, 2010) for binary features and labels."""
+"""A second-order factorization machine (Rendle, 2010) for sparse binary features and labels."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from starloom.llm.arrays import bounds_of
+
 _BATCH_ROWS = 512
 _STEPS = 600
 _LEARNING_RATE = 0.3
 _FACTOR_LEARNING_RATE = 0.03
 
+# Then the weights' rate falls, so that their jitter does not drown the errors that pairs leave.
+_FULL_RATE_STEPS = 50
+
+# Adam does not scale up gradients that are smaller than this error of a single row.
+_LEAST_ERROR = 0.25
+
 # The L2 penalties, as multiples of the L1 penalty.
 _WEIGHT_RIDGE = 0.4
 _FACTOR_RIDGE = 8
 
+# The steps at which factors may leave 0, once the weights have had a head start.
+_WAKING_STEPS = range(100, 500, 25)
+_PUSH = 0.1
+_SEARCH_COLUMNS = 512
+
+
+class SparseRows(NamedTuple):
+    """A matrix of zeros and ones: how many ones each row has, and their `columns`, row by row."""
+
+    sizes: np.ndarray
+    columns: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Sequence[np.ndarray]) -> "SparseRows":
+        """The matrix of one or more rows, each given as its distinct columns."""
+        return cls(np.array([len(row) for row in rows]), np.concatenate(rows, dtype=np.intp))
+
+    def within(self, wanted: np.ndarray) -> "SparseRows":
+        """The matrix of the columns that `wanted` marks, numbered anew."""
+        kept = np.flatnonzero(wanted.take(self.columns))
+        numbers = np.empty(len(wanted), np.intp)
+        numbers[wanted] = np.arange(np.count_nonzero(wanted))
+        sizes = np.diff(np.searchsorted(kept, bounds_of(self.sizes)))
+        return SparseRows(sizes, numbers.take(self.columns.take(kept)))
+
+    def row_sums(self, by_column: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the values of its columns."""
+        sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
+        starts = bounds_of(self.sizes)[:-1][filled]
+        sums[filled] = np.add.reduceat(by_column.take(self.columns), starts, dtype=float)
+        return sums
+
+    def column_sums(self, by_row: np.ndarray, width: int) -> np.ndarray:
+        """For each of `width` columns, the sum of the values of its rows."""
+        return np.bincount(self.columns, np.repeat(by_row, self.sizes), width).astype(np.float32)
+
 
 class FactorizationMachine(NamedTuple):
     """The log odds are `bias`, plus the `weights` of the features present, plus the dot product of
@@ -22,57 +67,138 @@ class FactorizationMachine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of a matrix of zeros and ones."""
-        return self._forward(present)[0]
+    def probabilities(self, present: SparseRows) -> np.ndarray:
+        """The probability of label 1 for each row."""
+        return self._forward(present, self.factors.any(axis=1))[0]
 
-    def _forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, present: SparseRows, paired: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's probability and sum of factors. `paired` marks the factors that are not 0."""
+        factors, rows = self.factors[np.flatnonzero(paired)], present.within(paired)
+        sums = np.zeros((len(rows.sizes), factors.shape[1]))
+        for axis, values in enumerate(factors.T):
+            sums[:, axis] = rows.row_sums(values)
         # The sum over all pairs is half the square of the sum, less the squares.
-        sums = present @ self.factors
-        singles = present @ (self.weights - np.square(self.factors).sum(axis=1) / 2)
-        log_odds = self.bias + singles + np.square(sums).sum(axis=1) / 2
+        pairs = (np.square(sums).sum(axis=1) - rows.row_sums(np.square(factors).sum(axis=1))) / 2
+        log_odds = self.bias + present.row_sums(self.weights) + pairs
         return (1 + np.tanh(log_odds / 2)) / 2, sums
 
-    def _gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        probabilities, sums = self._forward(present)
-        errors = (probabilities - labels) / len(labels)
-        by_weight = errors @ present
-        by_factor = present.T @ (errors[:, None] * sums) - by_weight[:, None] * self.factors
-        return [errors.sum(keepdims=True), by_weight, by_factor]
-
 
 def fit_machine(
-    packed: np.ndarray, labels: np.ndarray, features: int, rank: int, penalty: float, seed: int
+    rows: Sequence[np.ndarray],
+    labels: np.ndarray,
+    features: int,
+    rank: int,
+    penalty: float,
+    seed: int,
 ) -> FactorizationMachine:
-    """Minimize the log loss by proximal Adam, on rows of `features` bits as `np.packbits` gives.
+    """Minimize the log loss by proximal Adam, on `rows` that list their distinct features.
 
     An L1 `penalty` on the summed loss lets the few terms that decide a label explain away the many
     that merely go with it. A stronger L2 one keeps factors to pairs that weights cannot explain.
+
+    Factors start at 0, because random ones learn long rows by heart. They have no gradient there,
+    so the pair that best explains the remaining errors is pushed off at intervals, and draws others
+    after it. Rows are fetched one batch at a time.
     """
     random = np.random.default_rng(seed)
     odds = (labels.sum() + 0.1) / ((1 - labels).sum() + 0.9)
     machine = FactorizationMachine(
         np.log([odds], dtype=np.float32),
         np.zeros(features, np.float32),
-        random.normal(0, 0.01, (features, rank)).astype(np.float32),
+        np.zeros((features, rank), np.float32),
     )
     if not features:
         return machine
-    means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
-    rates = _LEARNING_RATE, _LEARNING_RATE, _FACTOR_LEARNING_RATE
-    strength = penalty / len(labels)
+    descent, errors = _Descent(machine, penalty / len(labels)), np.zeros(len(labels))
     for step in range(1, _STEPS + 1):
         batch = random.choice(len(labels), min(len(labels), _BATCH_ROWS), replace=False)
-        present = np.unpackbits(packed[batch], axis=1, count=features).astype(np.float32)
-        gradients = machine._gradients(present, labels[batch])
-        gradients[1] += _WEIGHT_RIDGE * strength * machine.weights
-        gradients[2] += _FACTOR_RIDGE * strength * machine.factors
-        for part, gradient, mean, square, rate in zip(machine, gradients, means, squares, rates):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (np.square(gradient) - square)
-            scale = np.sqrt(square / (1 - 0.99**step)) + strength
-            stride = rate * min(1, 2 - 2 * step / _STEPS) / scale
-            part -= stride * mean
-            if part is machine.weights:
-                part -= np.clip(part, -stride * strength, stride * strength)
+        present = SparseRows.of([rows[n] for n in batch])
+        errors[batch] = descent.advance(step, present, labels[batch])
+        if rank and step in _WAKING_STEPS and errors.any():
+            wrong = random.choice(len(labels), _BATCH_ROWS, p=abs(errors) / abs(errors).sum())
+            present = SparseRows.of([rows[n] for n in wrong])
+            descent.push(*_steepest_pair(present, np.sign(errors[wrong]), features))
     return machine
+
+
+class _Descent:
+    """Proximal Adam, which changes a machine in place. `strength` is the L1 penalty per row."""
+
+    def __init__(self, machine: FactorizationMachine, strength: float):
+        self._machine, self._strength = machine, strength
+        self._means = [np.zeros(part.shape, np.float32) for part in machine]
+        self._squares = [np.zeros(size, np.float32) for size in (1, len(machine.weights), 1)]
+        self._paired = machine.factors.any(axis=1)
+
+    def advance(self, step: int, present: SparseRows, labels: np.ndarray) -> np.ndarray:
+        """Take a step on a batch, and return the errors that its rows had before."""
+        (_, weights, factors), strength = self._machine, self._strength
+        probabilities, sums = self._machine._forward(present, self._paired)
+        # Rounding keeps subnormal numbers, which are very slow, out of the moments.
+        errors = (probabilities - labels).round(6)
+        shares = errors / len(labels)
+
+        def move(part: int, where, gradient: np.ndarray, size, rate: float) -> None:
+            values, mean, square = self._machine[part], self._means[part], self._squares[part]
+            mean[where] += 0.1 * (gradient - mean[where])
+            square += 0.01 * (np.square(size) - square)
+            scale = np.sqrt(square / (1 - 0.99**step)) + _LEAST_ERROR / len(labels)
+            stride = rate * min(1, 2 - 2 * step / _STEPS) / scale
+            values[where] -= stride * mean[where]
+            if values is not self._machine.bias:
+                stride *= strength
+                values[where] -= np.clip(values[where], -stride, stride)
+
+        by_bias, by_weight = shares.sum(keepdims=True), present.column_sums(shares, len(weights))
+        move(0, ..., by_bias, by_bias, _LEARNING_RATE)
+        gradient = by_weight + _WEIGHT_RIDGE * strength * weights
+        move(1, ..., gradient, gradient, _LEARNING_RATE * min(1, _FULL_RATE_STEPS / step))
+        if self._paired.any():
+            free = self._paired
+            if step in _WAKING_STEPS:
+                # A factor stays at 0 if even this bound of its gradient is within the L1 penalty.
+                bounds = present.column_sums(abs(shares) * abs(sums).max(axis=1), len(weights))
+                free = free | (bounds > strength)
+            where, rows = np.flatnonzero(free), present.within(free)
+            by_factor = np.stack([rows.column_sums(shares * by, len(where)) for by in sums.T], 1)
+            by_factor -= by_weight[where, None] * factors[where]
+            gradient = by_factor + _FACTOR_RIDGE * strength * factors[where]
+            # With a scale each, the rare features of a long row would all leap together.
+            move(2, where, gradient, np.linalg.norm(by_factor, axis=(0, 1)), _FACTOR_LEARNING_RATE)
+            self._paired[where] = factors[where].any(axis=1)
+        return errors
+
+    def push(self, pair: list[int], slope: float) -> None:
+        """Move the factors of two features downhill, along the axis that is used least."""
+        if slope:
+            factors = self._machine.factors
+            axis = np.square(factors[self._paired]).sum(axis=0).argmin()
+            factors[pair, axis] += _PUSH, -np.sign(slope) * _PUSH
+            self._paired[pair] = True
+
+
+def _steepest_pair(present: SparseRows, errors: np.ndarray, width: int) -> tuple[list[int], float]:
+    """Of all pairs of features, the one whose common rows have the summed error farthest from 0.
+
+    No pair gets beyond the errors of one sign that either of its features has. Features are taken
+    in the order of that bound, until none is left that could beat the best pair.
+    """
+    bounds = np.maximum(*(present.column_sums(side.clip(0), width) for side in (errors, -errors)))
+    order, seen, pair, slope = np.argsort(-bounds, kind="stable"), [], [], 0.0
+    for start in range(0, width, _SEARCH_COLUMNS):
+        if bounds[order[start]] <= abs(slope):
+            break
+        columns, wanted = np.sort(order[start : start + _SEARCH_COLUMNS]), np.zeros(width, bool)
+        wanted[columns] = True
+        rows, block = present.within(wanted), np.zeros((len(errors), len(columns)), bool)
+        block[np.repeat(np.arange(len(errors)), rows.sizes), rows.columns] = True
+        seen.append((columns, block))
+        weighted = block.T * errors.astype(np.float32)
+        for others, other_block in seen:
+            slopes = weighted @ other_block.astype(np.float32)
+            if others is columns:
+                np.fill_diagonal(slopes, 0)
+            first, second = np.unravel_index(abs(slopes).argmax(), slopes.shape)
+            if abs(slopes[first, second]) > abs(slope):
+                pair, slope = [columns[first], others[second]], slopes[first, second]
+    return pair, slope

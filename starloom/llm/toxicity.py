@@ -5,63 +5,55 @@ alone. The features of a text are its lower-cased terms and their stems, present
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from tempfile import TemporaryFile
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import changes
-from starloom.llm.factorization import FactorizationMachine, fit_machine
+from starloom.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from starloom.llm.scratch import Scratch
-from starloom.llm.texts import TERMS, Tokens, blocks, joined, text_columns, token_stems, tokenize
+from starloom.llm.texts import TERMS, joined, text_columns, token_stems, tokenize
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
-MAX_FEATURES = 2048
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A feature is a hash without its low bits, which leaves room there for the number of a row.
-_ROW_MASK = np.uint64((1 << 24) - 1)
-_COUNTING_BLOCK_BYTES = 2 * 1024 * 1024
-_SCORING_ROWS = 1024
-
-# The G statistic that one in a hundred unrelated terms reaches.
-_LEAST_ASSOCIATION = 6.63
+_BUCKET_BITS = 20
+_BUCKETS = 1 << _BUCKET_BITS
 
 # Latin-1, general and CJK punctuation and spaces, which end a term as ASCII marks do.
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\xa0-\xbf]|\xe2[\x80\x81].|\xe3\x80.")
 
 
 class ToxicityModel(NamedTuple):
-    """The hashed `features` that the `machine` knows, in the order of its weights."""
+    """The buckets, ascending, whose weight or factors in the `machine` are not 0."""
 
     features: np.ndarray
     machine: FactorizationMachine
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability that each text is toxic."""
-        parts = [texts[row : row + _SCORING_ROWS] for row in range(0, len(texts), _SCORING_ROWS)]
-        matrices = (_presence(part, self.features).astype(np.float64) for part in parts)
-        return np.concatenate([self.machine.probabilities(matrix) for matrix in matrices]).round(9)
+        known = np.zeros(_BUCKETS, bool)
+        known[self.features] = True
+        return self.machine.probabilities(_features(texts).within(known)).round(9)
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
     rank: int = 8,
     penalty: float = 0.25,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_examples` rows of `labels` (`doc_id`, `toxic`).
 
-    Spark counts the features of the sample and picks the `max_features` that depend most on the
-    label. Each example is collected as that many bits, 13 MB at most by default.
+    Spark hashes every term and stem into one of 2^20 buckets, and all of them enter the fit. The
+    examples wait in a local temporary file, at four bytes for each bucket of each text.
 
     Labels with a null are ignored. Equal texts are one example with their mean label. Without
     examples, every text scores 0.1.
@@ -70,21 +62,14 @@ def fit_toxicity(
     sample = known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "toxic").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     distinct = labelled.groupBy("text").agg(F.avg("toxic").cast("float").alias("toxic"))
-    with Scratch(docs.sparkSession) as scratch:
-        examples, totals = scratch.store_with(
-            distinct, texts="count(*)", toxic="coalesce(sum(toxic), 0D)"
-        )
-        features = _telling_features(examples, totals["texts"], totals["toxic"], max_features)
-        bits = text_columns(
-            lambda texts: [list(map(bytes, np.packbits(_presence(texts, features), axis=1)))],
-            "bits binary",
-        )
-        table = examples.select(bits["bits"], "toxic").toArrow()
-    table = table.sort_by([("bits", "ascending"), ("toxic", "ascending")])
-    packed = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8)
-    packed = packed.reshape(len(table), (len(features) + 7) // 8)
-    machine = fit_machine(packed, table["toxic"].to_numpy(), len(features), rank, penalty, seed)
-    return ToxicityModel(features, machine)
+    buckets = text_columns(lambda texts: [_packed_features(texts)], "buckets binary")["buckets"]
+    with Scratch(docs.sparkSession) as scratch, TemporaryFile() as file:
+        stored = scratch.store(distinct.select(F.xxhash64("text").alias("key"), "toxic", buckets))
+        examples = _Examples(stored.toLocalIterator(), file)
+        machine = fit_machine(examples, examples.labels, len(examples.buckets), rank, penalty, seed)
+    used = (machine.weights != 0) | machine.factors.any(axis=1)
+    machine = FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used])
+    return ToxicityModel(examples.buckets[used], machine)
 
 
 def score_toxicity(
@@ -105,7 +90,36 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(score < threshold)
 
 
-def _features(texts: Sequence[bytes]) -> Tokens:
+class _Examples(Sequence):
+    """Rows of a key, a label and packed buckets, kept in `file` and ordered by their keys.
+
+    An example lists its features as places in `buckets`, which holds those of all rows.
+    """
+
+    def __init__(self, rows: Iterable[tuple], file: BinaryIO):
+        self._file, self._index, seen = file, [], np.zeros(_BUCKETS, bool)
+        for key, label, packed in rows:
+            self._index.append((key, label, file.tell(), len(packed)))
+            seen[np.frombuffer(packed, "<i4")] = True
+            file.write(packed)
+        places = (np.cumsum(seen) - 1).astype("<i4")
+        for buckets, (*_, offset, _) in zip(self, self._index):
+            file.seek(offset)
+            file.write(places[buckets].tobytes())
+        self._index.sort()
+        self.buckets = np.flatnonzero(seen)
+        self.labels = np.array([label for _, label, *_ in self._index], np.float32)
+
+    def __len__(self) -> int:
+        return len(self._index)
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        offset, size = self._index[number][2:]
+        self._file.seek(offset)
+        return np.frombuffer(self._file.read(size), "<i4")
+
+
+def _features(texts: Sequence[bytes]) -> SparseRows:
     def folded(text: bytes) -> bytes:
         if text.isascii():
             return text.lower()
@@ -113,49 +127,12 @@ def _features(texts: Sequence[bytes]) -> Tokens:
 
     texts = [folded(text) for text in texts]
     hashes, rows = joined([tokenize(texts, TERMS), *token_stems(texts, TERMS, STEM_BYTES)])
-    return Tokens(hashes & ~_ROW_MASK, rows)
-
-
-def _presence(texts: Sequence[bytes], features: np.ndarray) -> np.ndarray:
-    hashes, rows = _features(texts)
-    columns = pd.Index(features).get_indexer(hashes.view(np.int64))
-    present = np.zeros((len(texts), len(features)), bool)
-    present[rows[columns >= 0], columns[columns >= 0]] = True
-    return present
-
-
-def _telling_features(examples: DataFrame, texts: int, toxic: float, limit: int) -> np.ndarray:
-    """The features with the largest G statistic against the label."""
-
-    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, block in blocks(batch["text"], _COUNTING_BLOCK_BYTES):
-                hashes, owners = _features(block)
-                pairs = np.sort(hashes | owners.view(np.uint64))
-                pairs = pairs[changes(pairs)]
-                hashes, labels = pairs & ~_ROW_MASK, batch["toxic"][rows].to_numpy()
-                heads = np.flatnonzero(changes(hashes))
-                yield pa.record_batch(
-                    {
-                        "feature": hashes[heads].view(np.int64),
-                        "texts": np.diff(heads, append=len(pairs)),
-                        "toxic": np.add.reduceat(labels[pairs & _ROW_MASK], heads, dtype=float),
-                    }
-                )
-
-    def fit(hits: str, trials: str) -> str:
-        """SQL for the log likelihood of `hits` in `trials` at their own rate."""
-        outcomes = (hits, f"({trials} - {hits})")
-        return " + ".join(f"if({n} > 0, {n} * ln(try_divide({n}, {trials})), 0)" for n in outcomes)
-
-    apart = f"{fit('toxic', 'texts')} + {fit(f'({toxic}D - toxic)', f'({texts} - texts)')}"
-    chosen = (
-        examples.mapInArrow(count_features, "feature long, texts long, toxic double")
-        .groupBy("feature")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .withColumn("association", F.expr(f"2 * ({apart} - ({fit(f'{toxic}D', f'{texts}D')}))"))
-        .where(F.col("association") >= _LEAST_ASSOCIATION)
-        .orderBy(F.desc("association"), "feature")
-        .limit(limit)
-    )
-    return np.sort(chosen.toArrow()["feature"].to_numpy())
+    cells = np.sort(rows << _BUCKET_BITS | (hashes >> (64 - _BUCKET_BITS)).view(np.int64))
+    cells = cells[changes(cells)]
+    sizes = np.bincount(cells >> _BUCKET_BITS, minlength=len(texts))
+    return SparseRows(sizes, cells & (_BUCKETS - 1))
+
+
+def _packed_features(texts: Sequence[bytes]) -> list[bytes]:
+    sizes, buckets = _features(texts)
+    return [row.tobytes() for row in np.split(buckets.astype("<i4"), np.cumsum(sizes)[:-1])]

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
 import pytest
 
 from starloom.llm import jobs
-from starloom.llm.factorization import FactorizationMachine, fit_machine
+from starloom.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from starloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from starloom.operators.columns import literal_table
 from tests.llm import corpus
@@ -17,22 +18,31 @@ from tests.support import assert_same_rows, data_folder, rows_of, run_sql
 LABELS = "doc_id bigint, toxic int"
 
 
+def held_out_outcomes(spark, texts, toxic):
+    """Counts of label and prediction for every fourth text, after a fit on the others."""
+    docs = corpus.table(spark, corpus.numbered(texts))
+    labels = literal_table(spark, enumerate(toxic), LABELS).where("doc_id % 4 > 0")
+    scored = score_toxicity(docs.where("doc_id % 4 = 0"), fit_toxicity(docs, labels))
+    return Counter((toxic[id], flag) for id, flag in rows_of(scored.select("doc_id", "predicted")))
+
+
 def test_the_log_odds_sum_over_all_pairs_of_features():
     rng = np.random.default_rng(0)
     machine = FactorizationMachine(np.array([0.3]), rng.normal(size=3), rng.normal(size=(3, 2)))
     first, _, third = machine.factors
     log_odds = 0.3 + machine.weights[0] + machine.weights[2] + first @ third
-    probability = machine.probabilities(np.array([[1.0, 0, 1]]))
+    probability = machine.probabilities(SparseRows.of([np.array([0, 2])]))
     assert probability == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
 def test_the_machine_learns_what_no_linear_weights_can():
     present = np.random.default_rng(0).random((1000, 12)) < 0.5
     labels = (present[:, 0] ^ present[:, 1]).astype(np.float32)
-    accuracy = {}
+    rows, accuracy = [np.flatnonzero(row) for row in present], {}
+    unseen = SparseRows.of(rows[800:])
     for rank in (0, 4):
-        machine = fit_machine(np.packbits(present[:800], axis=1), labels[:800], 12, rank, 0.5, 0)
-        accuracy[rank] = np.mean((machine.probabilities(present[800:]) > 0.5) == labels[800:])
+        machine = fit_machine(rows[:800], labels[:800], 12, rank, 0.5, 0)
+        accuracy[rank] = np.mean((machine.probabilities(unseen) > 0.5) == labels[800:])
     assert accuracy[0] < 0.8 and accuracy[4] == 1
 
 
@@ -48,6 +58,17 @@ def test_an_insult_is_toxic_only_beside_the_group_that_it_targets(spark):
     assert_same_rows(scored.select("doc_id", "predicted"), enumerate(toxic))
 
 
+def test_near_copies_of_a_long_text_do_not_crowd_out_the_insults(spark):
+    rng = random.Random(4)
+    long = " ".join("".join(rng.choices(ascii_lowercase, k=8)) for _ in range(1000))
+    insults = ("blorg", "snurf", "gribble", "wazzle", "frump")
+    texts = [f"{corpus.prose(rng, 30)} {insults[n % 5]}" for n in range(100)]
+    texts += [corpus.prose(rng, 31) for _ in range(400)]
+    texts += [f"{corpus.with_typos(rng, long, 3)} blorg" for _ in range(80)]
+    toxic = [1] * 100 + [0] * 400 + [1] * 80
+    assert held_out_outcomes(spark, texts, toxic) == {(1, 1): 45, (0, 0): 100}
+
+
 def test_odd_rows_are_scored_and_clean_ones_stay_unchanged(spark):
     rng = random.Random(6)
     clean = corpus.odd_rows()
