@@ -58,6 +58,15 @@ def test_an_insult_is_toxic_only_beside_the_group_that_it_targets(spark):
     assert_same_rows(scored.select("doc_id", "predicted"), enumerate(toxic))
 
 
+@pytest.mark.parametrize("words", [9, 150])
+def test_a_pair_is_learned_although_neither_term_goes_with_the_label(spark, words):
+    rng = random.Random(8)
+    pairs = {"grub Zorks": 1, "grub Plims": 0, "wombat Zorks": 0, "wombat Plims": 1}
+    texts = [f"{corpus.prose(rng, words)} {pair}" for pair in pairs for _ in range(200)]
+    toxic = [label for label in pairs.values() for _ in range(200)]
+    assert held_out_outcomes(spark, texts, toxic) == {(1, 1): 100, (0, 0): 100}
+
+
 def test_near_copies_of_a_long_text_do_not_crowd_out_the_insults(spark):
     rng = random.Random(4)
     long = " ".join("".join(rng.choices(ascii_lowercase, k=8)) for _ in range(1000))
