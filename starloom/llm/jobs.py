@@ -75,7 +75,7 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document the standard mix takes."""
-    streams = SourceStreams(read_table(spark, data_dir, "documents"))
+    streams = SourceStreams(read_table(spark, data_dir, "documents"), keep_text=False)
     shares = streams.shares(standard_mix(streams))
     return shares.select("doc_id", "size", "source_size", "target", "taken")
 

@@ -75,17 +75,20 @@ class SourceStreams:
     """The documents of each `source` in seeded order, measured in words, ready to be drawn from.
 
     A source is cut into bands of that order, so that a large one is spread over all tasks. Only
-    `sizes`, one number per source in code point order, is collected.
+    `sizes`, one number per source in code point order, is collected. Without `keep_text`, the texts
+    are only measured: they are not shuffled, and the results lack them.
 
     A null source is a source of its own, and comes last. A null or empty text has size 0 and is
     never taken. Repeated rows and rows without an id each take their own place in the stream. An
     empty table has no sources and gives no rows.
     """
 
-    def __init__(self, docs: DataFrame, seed: int = 0):
+    def __init__(self, docs: DataFrame, seed: int = 0, keep_text: bool = True):
         size = text_columns(lambda texts: [count_tokens(texts)], "size long")["size"]
         band = F.shiftright("place", 64 - (4 * shuffle_tasks(docs)).bit_length())
         rows = wrap(docs, "source", size, seeded_hash(seed).alias("place"))
+        if not keep_text:
+            rows = rows.withColumn("row", F.col("row").dropFields("text"))
         # A struct is never null, so the null source joins like any other.
         rows = rows.withColumn("part", F.struct("source", band.alias("band")))
         parts = rows.groupBy("part").agg(F.sum("size").alias("words"))
@@ -97,8 +100,9 @@ class SourceStreams:
         offsets = parts.withColumn("base", _sum_before("words", "part.source", "part.band"))
         self._rows = (
             rows.withColumn("within", _sum_before("size", "part", "place"))
+            .withColumn("number", F.row_number().over(Window.partitionBy("part").orderBy("place")))
             .join(offsets, "part")
-            .selectExpr("row", "source", "size", "base + within AS position")
+            .selectExpr("row", "source", "part", "number", "size", "base + within AS position")
         )
 
     def shares(self, plan: MixPlan) -> DataFrame:
@@ -114,29 +118,46 @@ class SourceStreams:
         return unwrap(rows.select("row", F.explode(F.expr("array_repeat(0, int(copies))"))))
 
     def pieces(self, plan: MixPlan) -> DataFrame:
-        """The mix to the word: rows with `shard`, `epoch`, and the `first_word` and `n_words` used.
+        """The mix to the word: rows with `shard`, `epoch`, `first_word` and `n_words`."""
+        pieces = self._dealt(plan).where("n_words > 0")
+        return unwrap(pieces, "shard", "epoch", "first_word", "n_words")
+
+    def _taken(self, plan: MixPlan) -> DataFrame:
+        """Every row once, with the words of all its pieces as `taken`."""
+        # The rows lie by `part` already, so this window does not move the texts again.
+        document = Window.partitionBy("part", "number")
+        return (
+            self._dealt(plan)
+            .withColumn("piece", F.row_number().over(document.orderBy("epoch")))
+            .withColumn("taken", F.sum("n_words").over(document))
+            .where("piece = 1")
+        )
+
+    def _dealt(self, plan: MixPlan) -> DataFrame:
+        """Every row at least once, with the `n_words`, maybe 0, that a `shard` takes in an `epoch`.
 
         This is a range join. Both sides are keyed by the stretches of the stream that they touch,
         each about a shard long, and a pair counts in the stretch where its overlap starts.
         """
+        epochs = "sequence(0, int((drawn - position - 1) div source_size))"
+        epochs = f"if(size > 0 AND position < drawn, {epochs}, NULL)"
         copies = (
-            self._taken(plan)
-            .where("taken > 0")
-            .withColumn("epoch", F.expr("explode(sequence(0, int((taken - 1) div size)))"))
+            self._with_draws(plan)
+            .withColumn("epoch", F.explode_outer(F.expr(epochs)))
             .withColumn("start", F.expr("epoch * source_size + position"))
             .withColumn("stretch", _stretches("start", "start + size"))
         )
         ranges = _shard_ranges(copies.sparkSession, plan)
         ranges = ranges.withColumn("stretch", _stretches("opens", "closes")).drop("stretch_words")
-        overlaps = (
-            lookup(copies, ranges, ["source", "stretch"], "inner")
+        counts = "closes > start AND (start + first_word) div stretch_words = stretch"
+        overlap = "greatest(least(closes - start, size) - first_word, 0)"
+        return (
+            lookup(copies, ranges, ["source", "stretch"])
             .withColumn("first_word", F.expr("greatest(opens - start, 0)"))
-            .withColumn("n_words", F.expr("least(closes - start, size) - first_word"))
-            .where("n_words > 0 AND (start + first_word) div stretch_words = stretch")
+            .withColumn("n_words", F.expr(f"if({counts}, {overlap}, 0)"))
         )
-        return unwrap(overlaps, "shard", "epoch", "first_word", "n_words")
 
-    def _taken(self, plan: MixPlan) -> DataFrame:
+    def _with_draws(self, plan: MixPlan) -> DataFrame:
         draws = [
             (
                 source,
@@ -149,9 +170,7 @@ class SourceStreams:
         ]
         schema = "source string, source_size long, target double, drawn long, stretch_words long"
         sources = LookupTable(literal_table(self._rows.sparkSession, draws, schema), ["source"])
-        in_last_epoch = "least(greatest(drawn % source_size - position, 0), size)"
-        taken = f"if(size = 0, 0, size * (drawn div source_size) + {in_last_epoch})"
-        return sources.join(self._rows, "inner").withColumn("taken", F.expr(taken))
+        return sources.join(self._rows, "inner")
 
 
 def _sum_before(words: str, group: str, order: str) -> Column:
@@ -164,7 +183,8 @@ def _stretch_words(plan: MixPlan, source: str | None) -> int:
 
 
 def _stretches(start: str, end: str) -> Column:
-    return F.expr(f"explode(sequence({start} div stretch_words, ({end} - 1) div stretch_words))")
+    touched = f"sequence({start} div stretch_words, ({end} - 1) div stretch_words)"
+    return F.explode_outer(F.expr(touched))
 
 
 def _shard_ranges(spark: SparkSession, plan: MixPlan) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm import jobs
+from starloom.llm import jobs, mixing
 from starloom.llm.apportionment import capped_shares, sainte_lague
 from starloom.llm.mixing import SourceStreams, plan_mix
 from tests.llm import corpus
@@ -81,6 +81,16 @@ def test_odd_rows_are_mixed_to_the_word_and_alike_in_every_run(spark, cramped_sp
         assert [-(-by_shard[source, shard] // plan.block_words) for shard in range(7)] == quotas
 
 
+def test_only_words_that_are_dealt_to_a_shard_are_taken(spark, monkeypatch):
+    ranges = mixing._shard_ranges
+    monkeypatch.setattr(mixing, "_shard_ranges", lambda *given: ranges(*given).where("shard != 1"))
+    streams = SourceStreams(corpus.table(spark, corpus.numbered(["ka lo mi to ra"] * 8)))
+    plan = plan_mix(streams.sizes, {"web": 1}, shards=4)
+    taken = dict(rows_of(streams.shares(plan).select("doc_id", "taken")))
+    assert Counter(taken.values()) == {5: 6, 0: 2}
+    assert_same_rows(streams.documents(plan).select("doc_id"), [(id,) for id in taken if taken[id]])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     streams = SourceStreams(corpus.table(spark, []))
     plan = jobs.standard_mix(streams)
