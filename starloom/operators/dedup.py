@@ -1,14 +1,18 @@
 """One row per key, chosen by an order instead of by chance as `dropDuplicates` does.
 
-Both operators are aggregations, so each task reduces its copies of a key before the shuffle.
+All operators are aggregations, so each task merges its copies of a frequent key before the shuffle.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql_text import identifier, identifiers
+from starloom.sizing import task_rows
+
+_SAMPLED_ROWS_PER_TASK = 1000
 
 
 def keep_first(
@@ -27,6 +31,36 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(*_picks("max_by", rows, keys, order))
 
 
+def merge_copies(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by keys of which most occur once, in tasks that do not grow with the table.
+
+    A plain grouping would hold nearly all of a task's input in memory, only to merge very little.
+    So a large table is first dealt out by key, to as many tasks as its rows need. Keys that would
+    crowd their task are merged where they lie instead. A sample finds those; it decides only which
+    way a key takes, and both ways give the same row.
+    """
+    columns, limit = [F.col(identifier(name)) for name in keys], task_rows(rows)
+
+    def merged(part: DataFrame) -> DataFrame:
+        return part.groupBy(*columns).agg(*aggregates)
+
+    needed = ceil(rows.count() / limit)
+    if needed <= 1:
+        return merged(rows)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    digest = F.xxhash64(*columns)
+    is_frequent = digest.isin(_frequent_values(rows, digest, limit))
+    rare = rows.where(~is_frequent).repartition(tasks, *columns)
+    return merged(rare).unionByName(merged(rows.where(is_frequent)))
+
+
+def _frequent_values(rows: DataFrame, value: Column, limit: int) -> list:
+    """The values that seem to fill over half a task of `limit` rows: at most two per task."""
+    share = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
+    counts = rows.sample(share, seed=0).groupBy(value).count()
+    return [row[0] for row in counts.where(F.col("count") > share * limit / 2).collect()]
+
+
 def _picks(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
     """One aggregate per column rather than one struct, so that unused columns are still pruned."""
     rank = identifiers(order)

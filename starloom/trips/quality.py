@@ -7,6 +7,7 @@ from starloom.functions import cells
 from starloom.functions.clock import period_start
 from starloom.functions.sql_text import literal
 from starloom.operators.columns import literal_table
+from starloom.operators.dedup import merge_copies
 from starloom.operators.gates import GateError
 from starloom.operators.order_statistics import exact_quantiles
 from starloom.plans.stages import StageResult
@@ -122,15 +123,13 @@ def first_of_copies(raw: DataFrame) -> DataFrame:
     Copies agree in every cell, missing ones being alike; only their id and arrival differ.
     """
     content = [name for name in raw.columns if name not in (ROW_ID, "received_at")]
-    return (
-        cells.missing_as_null(raw)
-        .groupBy(*content)
-        .agg(
-            F.expr(f"min({ROW_ID}) AS {ROW_ID}"),
-            F.expr(f"min_by(received_at, {ROW_ID}) AS received_at"),
-            F.expr("count(*) AS copies"),
-            F.expr("max(received_at) AS last_received_at"),
-        )
+    return merge_copies(
+        cells.missing_as_null(raw),
+        content,
+        F.expr(f"min({ROW_ID}) AS {ROW_ID}"),
+        F.expr(f"min_by(received_at, {ROW_ID}) AS received_at"),
+        F.expr("count(*) AS copies"),
+        F.expr("max(received_at) AS last_received_at"),
     )
 
 

@@ -1,13 +1,17 @@
 """Properties of the physical plans that matter on a cluster but not on small data."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from starloom.epidemic import jobs as epidemic
 from starloom.feeds import jobs as feeds
+from starloom.operators.columns import literal_table
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import number_by_id
 from starloom.trips import jobs as trips
-from tests.support import data_folder
+from starloom.trips.quality import first_of_copies
+from tests.support import assert_same_rows, data_folder
 
 
 def plan_of(frame) -> str:
@@ -52,3 +56,23 @@ def test_numbering_spreads_the_rows_over_tasks(cramped_spark):
     by_task = numbered.selectExpr("spark_partition_id() AS task", "number - id AS lead")
     sizes = by_task.groupBy("task", "lead").count().collect()
     assert {row.lead for row in sizes} == {1} and max(row["count"] for row in sizes) < 1_200_000
+
+
+@pytest.mark.parametrize(("resends", "shuffles"), [(3, 1), (300, 2)])
+def test_copies_are_merged_in_small_tasks_and_frequent_ones_where_they_lie(
+    cramped_spark, resends, shuffles
+):
+    # Made-up records. The last single one hashes like the resent one, but is no copy of it.
+    single = [*((str(n), "N") for n in range(300)), ("1.0", "N"), (None, "x")]
+    resent = [("x", (None, "", "NA")[n % 3]) for n in range(resends)]
+    arrivals = [datetime(2024, 1, 1) + timedelta(minutes=n) for n in range(len(single) + resends)]
+    rows = [(n, *content, arrivals[n]) for n, content in enumerate(single + resent)]
+    schema = "src_row_id bigint, fare_amount string, flag string, received_at timestamp_ntz"
+    firsts = first_of_copies(literal_table(cramped_spark, rows[::-1], schema))
+
+    expected = [(*content, n, arrivals[n], 1, arrivals[n]) for n, content in enumerate(single)]
+    expected.append(("x", None, len(single), arrivals[len(single)], resends, arrivals[-1]))
+    assert plan_of(firsts).count("Exchange") == shuffles
+    assert_same_rows(firsts, expected)
+    sizes = firsts.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in sizes) <= 40
