@@ -38,7 +38,7 @@ def land(
     partition_by: Sequence[str] = (),
     also_required: Column | bool = True,
 ) -> StageResult:
-    """Gate a feed's files and replace its landing, in one pass over the bodies.
+    """Gate a feed's files and replace its landing.
 
     `landed` holds the passing files whole. `rejected` lists the others without their bodies. Both
     have each file's `header` and number of `records`.

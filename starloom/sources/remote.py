@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starloom.functions import csv_text
 from starloom.operators.dedup import keep_first
 from starloom.operators.joins import LookupTable, lookup
-from starloom.sources.stored import StoredTable, write_split, write_table
+from starloom.sources.stored import StoredTable, write_table
 from starloom.workspace import materialize, observed
 
 # Executors get this module's task functions by value, so they need not have the package.
@@ -58,14 +58,14 @@ class FetchOptions:
 
 @dataclass(frozen=True)
 class Downloads:
-    """What a fetch stored: the answers that succeeded, and the last of those that never did."""
+    """What a fetch stored: each attempt's answers, and the last of those that never succeeded."""
 
-    successes: list[StoredTable]
+    answers: list[StoredTable]
     failures: list[StoredTable]
 
     def parts(self, spark: SparkSession) -> DataFrame:
         """Every fetched file once, in parts. Each `body` has the header and whole `records`."""
-        return _read_all(spark, self.successes)
+        return _read_all(spark, self.answers).where("fetched")
 
     def given_up(self, spark: SparkSession) -> DataFrame:
         """The files that failed every attempt, with their last answer."""
@@ -113,21 +113,21 @@ def fetch(
     """
     if options.attempts < 1:
         raise ValueError("At least one attempt is needed")
-    spark, successes = requests.sparkSession, []
+    spark, landed = requests.sparkSession, []
     if "timeout_seconds" not in requests.columns:
         requests = requests.withColumn("timeout_seconds", F.lit(float(options.timeout_seconds)))
     for attempt in range(1, options.attempts + 1):
         if attempt > 1:
             time.sleep(options.pause_seconds)
         answers = transport(requests, attempt).withColumn("attempt", F.lit(attempt))
-        fetched, failed = _land(answers, f"{folder}/attempt-{attempt}")
-        successes.append(fetched)
+        stored, failed = _land(answers, f"{folder}/attempt-{attempt}")
+        landed.append(stored)
         if not failed.rows:
             break
         requests = failed.read(spark).select(*requests.columns)
     else:
         log.warning("%d files failed %d times; see %s", failed.rows, options.attempts, failed.path)
-    return Downloads(successes, [failed])
+    return Downloads(landed, [failed])
 
 
 def fetch_from_log(
@@ -153,19 +153,20 @@ def fetch_from_log(
 
 
 def _land(answers: DataFrame, path: str) -> tuple[StoredTable, StoredTable]:
-    """Write the parts of the files that were `fetched`, and apart from them the failures."""
-    succeeded = F.expr(_SUCCEEDED)
+    """Write the answers as they come, marked if `fetched`, and then list the failures apart."""
+    spark, succeeded = answers.sparkSession, F.expr(_SUCCEEDED)
     kept = {"body": F.col("body"), "records": csv_text.record_count("body")}
     answers = answers.withColumns({name: F.when(succeeded, cell) for name, cell in kept.items()})
     answers, seen = observed(
         answers.withColumn("fetched", succeeded), broke_off="count_if(NOT fetched AND part > 0)"
     )
-    sides = write_split(answers, F.col("fetched"), path)
+    stored = write_table(answers, f"{path}/answers")
+    failed = write_table(stored.read(spark).where("NOT fetched"), f"{path}/failures")
     if seen.get["broke_off"]:
-        parts, failures = (side.read(answers.sparkSession) for side in sides)
-        whole = lookup(parts, failures.select("file_id"), ["file_id"], "left_anti")
-        sides = write_split(materialize(whole.unionByName(failures))[0], F.col("fetched"), path)
-    return sides
+        broken = failed.read(spark).select("file_id")
+        whole = lookup(stored.read(spark), broken, ["file_id"], "left_anti")
+        stored = write_table(materialize(whole)[0], stored.path)
+    return stored, failed
 
 
 def _read_all(spark: SparkSession, tables: list[StoredTable]) -> DataFrame:

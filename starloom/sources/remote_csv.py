@@ -67,7 +67,7 @@ def fetch_pages(
         stop = start + pages * page_rows
         rows = range(start, min(stop, row_limit or stop), page_rows)
         wave = fetch(paged_requests(spark, url, rows), f"{folder}/from-{start}", options, transport)
-        done.successes.extend(wave.successes)
+        done.answers.extend(wave.answers)
         outcomes = wave.outcomes(spark)
         last = outcomes.where(F.col("records") != page_rows).agg(F.min("file_id")).first()[0]
         is_wanted = F.col("file_id") <= (stop if last is None else last)
