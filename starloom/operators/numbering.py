@@ -7,7 +7,9 @@ rows, and `weight_total`, summed over all.
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil, inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,19 +40,32 @@ def number_sorted_with(
     return parts.selectExpr(number, *map(identifier, rows.columns)), seen
 
 
-def number_by_id(rows: DataFrame, key: str, name: str, after: int = 0) -> DataFrame:
+def number_by_id(
+    rows: DataFrame, key: str, name: str, after: int = 0, stretch: str | None = None
+) -> DataFrame:
     """Number rows `after + 1`, `after + 2`, ... by a unique bigint key, in one shuffle of them.
 
     A band of 2^16 consecutive keys cannot hold more rows than that, however the keys are spread.
     The bands are counted from the key column alone, and only those counts are sorted.
+
+    With `stretch`, the bands are quantiles of the key, each in a task of its own of up to about
+    `spark.starloom.taskRows`. They are added as that column, and grouping by it needs no shuffle.
     """
-    banded = rows.withColumn("_band", F.shiftright(key, _ID_BAND_BITS))
-    offsets = running_total(banded.groupBy("_band").count(), "_band", "count")
-    place = f"row_number() OVER (PARTITION BY _band ORDER BY {identifier(key)})"
+    if stretch:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        band, tasks = stretch, max(2, cores, ceil(rows.count() / task_rows(rows)))
+        banded = rows = _with_quantile(rows, key, band, tasks)
+    else:
+        band, banded = "_band", rows.withColumn("_band", F.shiftright(key, _ID_BAND_BITS))
+    counts = banded.groupBy(band).count()
+    offsets = running_total(counts, band, "count").select(band, "weight_before")
+    if stretch:
+        banded, offsets = banded.repartitionById(tasks, band), F.broadcast(offsets)
+    place = f"row_number() OVER (PARTITION BY {identifier(band)} ORDER BY {identifier(key)})"
     number = f"{after} + weight_before + _place AS {identifier(name)}"
     return (
         banded.withColumn("_place", F.expr(place))
-        .join(offsets.select("_band", "weight_before"), "_band")
+        .join(offsets, band)
         .selectExpr(number, *map(identifier, rows.columns))
     )
 
@@ -103,6 +118,13 @@ def position_in_partition() -> Column:
     return F.expr(f"monotonically_increasing_id() & {(1 << POSITION_BITS) - 1}")
 
 
+def _with_quantile(rows: DataFrame, key: str, name: str, parts: int) -> DataFrame:
+    """Add the number, from 0, of a row's range of keys among up to `parts` about equally full."""
+    cuts = rows.approxQuantile(key, [n / parts for n in range(1, parts)], 0.1 / parts) or [0.0]
+    ranges = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol=key, outputCol=name)
+    return ranges.transform(rows).withColumn(name, F.col(name).cast("int"))
+
+
 def _in_sorted_parts(
     rows: DataFrame, order: Sequence[str], weight: str, /, **metrics: str
 ) -> tuple[DataFrame, dict]:

@@ -36,6 +36,8 @@ PART_CHARS = 4 * 1024 * 1024
 # a row for each `part` of the `body`.
 Transport = Callable[[DataFrame, int], DataFrame]
 
+# Whole CSV bodies gain nothing from Parquet's encodings, so their size depends on the codec alone.
+_BODY_CODEC = "zstd"
 _SUCCEEDED = "(http_status < 400) IS TRUE AND (wait_seconds > timeout_seconds) IS NOT TRUE"
 _ANSWER = pa.schema(
     {"http_status": "int32", "wait_seconds": "double", "part": "int32", "body": "string"}
@@ -160,12 +162,12 @@ def _land(answers: DataFrame, path: str) -> tuple[StoredTable, StoredTable]:
     answers, seen = observed(
         answers.withColumn("fetched", succeeded), broke_off="count_if(NOT fetched AND part > 0)"
     )
-    stored = write_table(answers, f"{path}/answers")
+    stored = write_table(answers, f"{path}/answers", compression=_BODY_CODEC)
     failed = write_table(stored.read(spark).where("NOT fetched"), f"{path}/failures")
     if seen.get["broke_off"]:
         broken = failed.read(spark).select("file_id")
         whole = lookup(stored.read(spark), broken, ["file_id"], "left_anti")
-        stored = write_table(materialize(whole)[0], stored.path)
+        stored = write_table(materialize(whole)[0], stored.path, compression=_BODY_CODEC)
     return stored, failed
 
 

@@ -42,11 +42,18 @@ class StoredTable:
 
 
 def write_table(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> StoredTable:
-    """Write a table to `path`, in place of its earlier version, and count the rows meanwhile."""
+    """Write a table to `path`, in place of its earlier version, and count the rows meanwhile.
+
+    A `compression` replaces the session's codec; CSV is always written as plain text.
+    """
     filesystem.claim(rows.sparkSession, path)
-    return _replace(rows, path, file_format, partition_by)
+    return _replace(rows, path, file_format, partition_by, compression)
 
 
 def write_split(
@@ -78,13 +85,19 @@ def write_split(
 
 
 def _replace(
-    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> StoredTable:
     counted, observation = observed(rows, rows="count(*)")
     if file_format == "csv":
         write_csv(counted, path, partition_by)
     else:
         writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if compression:
+            writer = writer.option("compression", compression)
         writer.partitionBy(*partition_by).format(file_format).save(path)
     table = StoredTable(path, file_format, rows.schema, observation.get["rows"])
     log.info("Wrote %d rows and %d columns to %s", table.rows, len(table.schema), path)

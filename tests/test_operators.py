@@ -19,6 +19,7 @@ from starloom.operators.regression import fit_least_squares, fitted_value
 from starloom.operators.sampling import stratified_sample
 from starloom.operators.similarity import one_edit_links
 from starloom.operators.trimming import trim_until_stable
+from starloom.sizing import TASK_ROWS_SETTING
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -36,6 +37,19 @@ def test_rows_are_numbered_without_gaps(any_spark, rng):
     assert_same_rows(number_sorted(table, ["id"], "number", after=10), expected)
 
 
+def test_stretches_of_unevenly_spread_ids_are_numbered_in_small_tasks(spark, rng):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "50")
+    ids = {rng.getrandbits(bits) - 2 ** (bits - 1) for bits in (8, 20, 44, 64) for _ in range(300)}
+    table = literal_table(session, zip(ids), "id bigint")
+    numbered = number_by_id(table, "id", "number", after=10, stretch="stretch")
+    found = sorted(rows_of(numbered.selectExpr("*", "spark_partition_id()")))
+    assert [row[:2] for row in found] == list(enumerate(sorted(ids), start=11))
+    *_, stretches, tasks = zip(*found)
+    assert tasks == stretches == tuple(sorted(stretches))
+    assert max(map(tasks.count, set(tasks))) <= 60
+
+
 def test_lookup_matches_null_and_hot_keys(any_spark):
     keys = [None] * 30 + [1] * 60 + [2, 3]
     rows = literal_table(any_spark, zip(keys), "key bigint")

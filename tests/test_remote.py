@@ -110,6 +110,17 @@ def test_a_download_that_breaks_off_leaves_none_of_its_parts(spark, tmp_path):
     assert {body for bodies in stored for body in bodies.to_pylist()} == {None, "a\n1", "a\n2"}
 
 
+def test_the_answers_of_whole_and_broken_off_attempts_are_stored_with_zstd(spark, tmp_path):
+    attempts = {1: [(200, "a\nlost"), (None, None)], 2: [(200, "a\n1")]}
+    source = answering(lambda url, attempt: attempts[attempt if url == URL else 2])
+    requests = literal_table(spark, enumerate([URL, f"{URL}?2"]), "file_id bigint, url string")
+    remote.fetch(requests, str(tmp_path), transport=source)
+    for attempt in attempts:
+        files = map(pq.read_metadata, tmp_path.glob(f"attempt-{attempt}/answers/*.parquet"))
+        groups = [group for file in files for group in file.to_dict()["row_groups"]]
+        assert {cells["compression"] for group in groups for cells in group["columns"]} == {"ZSTD"}
+
+
 def test_pages_cover_exactly_the_rows_asked_for(spark, tmp_path):
     assert rows_of(remote_csv.paged_requests(spark, URL, range(0, 1000, 600))) == [
         (0, f"{URL}?$order=:id&$limit=600&$offset=0"),
